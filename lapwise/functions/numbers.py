@@ -16,6 +16,11 @@ def positive(value: Column) -> Column:
     return F.when(value > 0, value)
 
 
+def clamp(value: Column, lowest: float, highest: float) -> Column:
+    """The value, moved into a range if it lies outside. It must not be null."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
 def or_zero(value: Column | str) -> Column:
     """The value, with null counting as zero."""
     return F.coalesce(value, F.lit(0))

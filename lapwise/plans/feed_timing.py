@@ -105,7 +105,7 @@ def enrich_laps(
     return attach_pit_visits(attach_stint(attach_driver_code(laps, drivers), stints), pits)
 
 
-def lap_table_columns(enriched_race_laps: DataFrame) -> DataFrame:
+def lap_table_columns(enriched_race_laps: DataFrame, *also_keep: str) -> DataFrame:
     """Shape laps that have been through `enrich_laps` and `attach_race` as the lap table."""
     start, previous = F.col("start_time"), F.col("previous_stop")
     derived = {
@@ -116,7 +116,7 @@ def lap_table_columns(enriched_race_laps: DataFrame) -> DataFrame:
     return (
         enriched_race_laps.withColumns(derived)
         .withColumnsRenamed(SECONDS_COLUMNS)
-        .select("row_id", *timing_columns.LAPS)
+        .select("row_id", *timing_columns.LAPS, *also_keep)
     )
 
 

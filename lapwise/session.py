@@ -1,10 +1,13 @@
 """The Spark session that the jobs are tuned for, and ways to share it."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -27,6 +30,9 @@ SETTINGS = {
 
 CONCURRENT_JOBS = 6
 
+# What a failed Spark job raises.
+JOB_ERRORS = (PySparkException, Py4JJavaError)
+
 
 def build_session(
     app_name: str = "lapwise",
@@ -40,11 +46,38 @@ def build_session(
     return builder.getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of `defaults` that the session has not set."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have tables of many folders listed with one task per core instead of one per folder."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return default_settings(
+        spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+    )
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def error_summary(error: Exception) -> str:
+    """The first line of an error's message, without the JVM's stack trace."""
+    message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    return message.strip().partition("\n")[0]
+
+
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -1,4 +1,6 @@
-"""Declared schemas of the input tables."""
+"""Declared schemas of the input tables and of the feed's JSON payloads."""
+
+from typing import NamedTuple
 
 _WEEKEND_SESSIONS = ", ".join(
     f"session{n} string, session{n}_local string, session{n}_utc timestamp" for n in range(1, 6)
@@ -63,7 +65,40 @@ TABLES = {**RESULTS_TABLES, **FEED_TABLES}
 FEED_SECTORS = ("duration_sector_1", "duration_sector_2", "duration_sector_3")
 FEED_DURATIONS = ("lap_duration", *FEED_SECTORS)
 
-# One element of a weather response's body.
-WEATHER_READING = """
-    date string, air_temperature double, humidity double, pressure double, rainfall double,
-    track_temperature double, wind_direction double, wind_speed double"""
+
+class Endpoint(NamedTuple):
+    """A feed endpoint: the key that it is asked by, and the fields of an element of its answer."""
+
+    scope: str
+    fields: str
+
+
+ENDPOINTS = {
+    "sessions": Endpoint(
+        "season_id",
+        """session_key bigint, meeting_key bigint, session_name string, date_start string,
+        date_end string, is_cancelled boolean""",
+    ),
+    "meetings": Endpoint("season_id", "meeting_key bigint, meeting_name string"),
+    "drivers": Endpoint(
+        "session_key", "driver_number bigint, name_acronym string, team_name string"
+    ),
+    "stints": Endpoint(
+        "session_key",
+        """driver_number bigint, stint_number int, compound string, lap_start int, lap_end int,
+        tyre_age_at_start int""",
+    ),
+    "laps": Endpoint(
+        "session_key",
+        """driver_number bigint, lap_number int, date_start string, lap_duration double,
+        duration_sector_1 double, duration_sector_2 double, duration_sector_3 double""",
+    ),
+    "pit": Endpoint(
+        "session_key", "driver_number bigint, lap_number int, date string, lane_duration double"
+    ),
+    "weather": Endpoint(
+        "session_key",
+        """date string, air_temperature double, humidity double, pressure double,
+        rainfall double, track_temperature double, wind_direction double, wind_speed double""",
+    ),
+}

@@ -20,9 +20,15 @@ def _without_nan(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: nan_to_null(F.col(name)) for name in doubles})
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table with its declared schema. NaN and absent columns are read as null."""
-    return _without_nan(spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name)))
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, skip_damaged: bool = False
+) -> DataFrame:
+    """Scan a table with its declared schema. NaN and absent columns are read as null.
+
+    A file that cannot be read is an error, unless `skip_damaged` is on.
+    """
+    reader = spark.read.schema(TABLES[name]).option("ignoreCorruptFiles", skip_damaged)
+    return _without_nan(reader.parquet(table_path(data_dir, name)))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -32,20 +38,28 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """No rows of the given schema, in a form that the optimiser knows to be empty."""
-    return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*")
+    nothing = spark.range(0).where(F.lit(False))
+    return nothing.select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*")
 
 
-def read_table_if_present(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table_if_present(
+    spark: SparkSession, data_dir: str, name: str, skip_damaged: bool = False
+) -> DataFrame:
     """Like `read_table`, but a table that has not been delivered yet has no rows."""
     if storage.exists(spark, table_path(data_dir, name)):
-        return read_table(spark, data_dir, name)
+        return read_table(spark, data_dir, name, skip_damaged)
     return empty_frame(spark, TABLES[name])
 
 
 def stream_table(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
-    """Stream the files that land in a table's folder, typed as in `read_table`."""
+    """Stream the files that land in a table's folder, typed as in `read_table`.
+
+    The stream can start ahead of the first delivery, and takes a file however old its date.
+    """
+    folder = table_path(landing_dir, name)
+    storage.make_folder(spark, folder)
     landed = spark.readStream.schema(TABLES[name]).option("maxFileAge", "36500d")
-    return _without_nan(landed.parquet(table_path(landing_dir, name)))
+    return _without_nan(landed.parquet(folder))
 
 
 def in_seasons(rows: DataFrame, seasons: Sequence[int] | None) -> DataFrame:

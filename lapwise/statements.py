@@ -5,9 +5,10 @@ formulation over the scalable one, which makes them a second opinion on the Spar
 that begins with `-- uses: a, b` can select from the statements `a` and `b` as from views.
 """
 
+import re
 from pathlib import Path
 
-_USES = "-- uses:"
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def _text(name: str) -> str:
@@ -17,10 +18,9 @@ def _text(name: str) -> str:
 
 def _dependencies(text: str) -> dict[str, str]:
     """The statements that `text` builds on, each after those that it builds on itself."""
-    first_line = text.lstrip().partition("\n")[0]
     found: dict[str, str] = {}
-    if first_line.startswith(_USES):
-        for name in map(str.strip, first_line.removeprefix(_USES).split(",")):
+    for names in _USES.findall(text):
+        for name in names.split(", "):
             found |= {**_dependencies(_text(name)), name: _text(name)}
     return found
 

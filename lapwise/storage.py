@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,17 +32,32 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
-    """The visible entries of a folder, by name. A missing folder has none."""
-    file_system, location = _resolve(spark, folder)
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they are there already."""
+    file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
-        return []
-    entries = []
-    for status in file_system.listStatus(location):
-        name = status.getPath().getName()
-        if not name.startswith(("_", ".")):
-            entries.append(Entry(name, f"{folder}/{name}", status.isDirectory()))
-    return sorted(entries)
+        file_system.mkdirs(location)
+
+
+def _visible_entries(spark: SparkSession, folder: str) -> Iterator[Entry]:
+    file_system, location = _resolve(spark, folder)
+    if file_system.exists(location):
+        listing = file_system.listStatusIterator(location)
+        while listing.hasNext():
+            status = listing.next()
+            name = status.getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield Entry(name, f"{folder}/{name}", status.isDirectory())
+
+
+def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
+    """The entries of a folder by name, without those that Spark hides. It need not exist."""
+    return sorted(_visible_entries(spark, folder))
+
+
+def has_entries(spark: SparkSession, folder: str) -> bool:
+    """Whether `list_folder` would find anything."""
+    return any(_visible_entries(spark, folder))
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
@@ -57,6 +74,11 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write `rows` to shared working space and read them back.
 
@@ -64,6 +86,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     it keeps column pruning, filter pushdown and a known size for choosing joins.
     """
     spark = rows.sparkSession
-    path = new_work_folder(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(spark, rows, new_work_folder(spark, purpose))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a block its own `materialize`, whose tables last only until the block ends."""
+    own_folder = new_work_folder(spark, purpose)
+    make_folder(spark, own_folder)
+    try:
+        yield lambda rows: _write_and_read(spark, rows, f"{own_folder}/{uuid.uuid4().hex}")
+    finally:
+        file_system, location = _resolve(spark, own_folder)
+        file_system.delete(location, True)
