@@ -1,6 +1,7 @@
 """CSV extracts of single inputs, in the same text forms as the reporting tables.
 
-Each export replaces the earlier one, and each import decodes its files without loss.
+Each export replaces the earlier one. An import gives back the exported values, except that empty
+text has become null.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from lapwise.layouts.forms import (
     LIST,
     MICROS_DURATION,
     MILLIS_DURATION,
+    NON_EMPTY_TEXT,
     POINT_ZERO,
     TEXT,
     Layout,
@@ -30,13 +32,13 @@ RESULTS = Layout(
     "race_results",
     ("Round", "round_no", INT),
     ("DriverNumber", "driver_number", BIGINT),
-    ("Abbreviation", "abbreviation", TEXT),
-    ("FullName", "full_name", TEXT),
-    ("TeamName", "team_name", TEXT),
+    ("Abbreviation", "abbreviation", NON_EMPTY_TEXT),
+    ("FullName", "full_name", NON_EMPTY_TEXT),
+    ("TeamName", "team_name", NON_EMPTY_TEXT),
     ("Position", "position_no", POINT_ZERO),
     ("GridPosition", "grid_position", POINT_ZERO),
     ("Points", "points", DECIMAL),
-    ("Status", "status", TEXT),
+    ("Status", "status", NON_EMPTY_TEXT),
     ("Time", "time_ms", MILLIS_DURATION),
 )
 
@@ -44,10 +46,10 @@ LAPS = Layout(
     "laps",
     ("Round", "round_no", INT),
     ("DriverNumber", "driver_number", BIGINT),
-    ("Driver", "driver", TEXT),
+    ("Driver", "driver", NON_EMPTY_TEXT),
     ("LapNumber", "lap_number", POINT_ZERO),
     ("Stint", "stint", POINT_ZERO),
-    ("Compound", "compound", TEXT),
+    ("Compound", "compound", NON_EMPTY_TEXT),
     ("TyreLife", "tyre_life", POINT_ZERO),
     ("FreshTyre", "fresh_tyre", FLAG),
     ("IsAccurate", "is_accurate", FLAG),
@@ -77,7 +79,7 @@ WEATHER = Layout(
 DRIVER_STANDINGS = Layout(
     "driver_standings",
     ("fetchedAt", "fetched_at", INSTANT),
-    ("driverId", "driver_id", TEXT),
+    ("driverId", "driver_id", NON_EMPTY_TEXT),
     ("position", "position_no", INT),
     ("points", "points", DECIMAL),
     ("wins", "wins", INT),

@@ -14,7 +14,6 @@ _COMMON = {
 WRITE_OPTIONS = {
     **_COMMON,
     "lineSep": "\n",
-    "emptyValue": "",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "maxRecordsPerFile": "1000000",
 }
@@ -25,3 +24,7 @@ READ_OPTIONS = {
     "multiLine": "true",
     "timestampFormat": "yyyy-MM-dd['T'][ ]HH:mm:ss[.SSSSSS]['Z']",
 }
+
+# For files that were written with `WRITE_OPTIONS`. Their headers are checked, and empty text,
+# which they write as a pair of quotes, is told from null.
+READ_BACK_OPTIONS = {**READ_OPTIONS, "lineSep": "\n", "enforceSchema": "false", "nullValue": "\0"}

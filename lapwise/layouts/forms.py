@@ -23,6 +23,7 @@ def _plain(data_type: str) -> Form:
 
 
 TEXT = Form(lambda value: value, lambda text: text)
+NON_EMPTY_TEXT = Form(lambda value: F.nullif(value, F.lit("")), TEXT.read)
 INT = _plain("int")
 BIGINT = _plain("bigint")
 DATE = _plain("date")
@@ -85,7 +86,15 @@ class Layout:
         return rows.select(*SEASON, *texts)
 
     def decode(self, records: DataFrame) -> DataFrame:
-        """Turn text records into typed rows. A column written twice is read from its last field."""
-        sources = {column: (header, form) for header, column, form in self.fields}
-        values = (form.read(F.col(header)).alias(name) for name, (header, form) in sources.items())
+        """Turn text records into typed rows.
+
+        A column is read from the last of its fields that the records have, and is null if they
+        have none of them.
+        """
+        present, absent = set(records.columns), F.lit(None).cast("string")
+        sources = {column: (absent, form) for _, column, form in self.fields}
+        for header, column, form in self.fields:
+            if header in present:
+                sources[column] = (F.col(header), form)
+        values = (form.read(text).alias(column) for column, (text, form) in sources.items())
         return records.select(*SEASON, *values)

@@ -30,7 +30,7 @@ def race_condition_clusters(weather: DataFrame, clusters: int = 4) -> DataFrame:
     count, *moments = races.agg(
         F.count("*"), *(F.array(F.avg(name), F.stddev_pop(name)) for name in MEASURES)
     ).first()
-    if not count:
+    if not count or all(spread <= _NO_SPREAD for _, spread in moments):
         return races.withColumn("cluster_no", F.lit(0))
 
     standardised = [

@@ -1,5 +1,7 @@
 SELECT * REPLACE (
-       nullif(air_temp, 'NaN') AS air_temp, nullif(humidity, 'NaN') AS humidity,
-       nullif(pressure, 'NaN') AS pressure, nullif(track_temp, 'NaN') AS track_temp,
-       nullif(wind_speed, 'NaN') AS wind_speed)
+       if(isnan(air_temp), NULL, air_temp) AS air_temp,
+       if(isnan(humidity), NULL, humidity) AS humidity,
+       if(isnan(pressure), NULL, pressure) AS pressure,
+       if(isnan(track_temp), NULL, track_temp) AS track_temp,
+       if(isnan(wind_speed), NULL, wind_speed) AS wind_speed)
 FROM session_weather

@@ -16,6 +16,8 @@ Result = TypeVar("Result")
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every expression costs ten calls into the JVM for each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     # One open-entry race can hold a large share of all laps. Split its join partitions even
     # where that costs another shuffle afterwards.

@@ -22,6 +22,10 @@ _DERBY = "jdbc:derby:"
 _DERBY_DROPPED = "08006"
 
 
+class MissingAddress(ValueError):
+    """No database address was given."""
+
+
 class LoadMismatch(RuntimeError):
     """A database table does not hold the rows that were sent to it."""
 
@@ -42,7 +46,7 @@ class Database:
         max_connections: int = 8,
     ):
         if not url or not url.strip():
-            raise ValueError("A JDBC address is required to mirror tables to a database.")
+            raise MissingAddress("A JDBC address is required to mirror tables to a database.")
         self._spark = spark
         self._url = url
         self._properties = dict(properties or {})

@@ -68,15 +68,6 @@ class VersionedTable:
             rows = rows.withColumn(_VERSION, age).where(F.col(_VERSION) == 1)
         return rows.drop(_VERSION)
 
-    def next_version(self) -> int:
-        """The number that the next write will take. That of a stopped write is not used again."""
-        return max(self._folders(), default=0) + 1
-
-    def is_committed(self, version: int) -> bool:
-        """Whether the write with this number was completed."""
-        folder = self._folders().get(version)
-        return folder is not None and self._is_complete(folder)
-
     def obsolete_folders(self) -> list[str]:
         """The folders that no reader needs any more, for a retention job to clear."""
         live = self._live()
@@ -117,7 +108,7 @@ class VersionedTable:
         return self._spark.read.schema(schema).parquet(*folders)
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        version = self.next_version()
+        version = max(self._folders(), default=0) + 1
         folder = f"{self._path}/{version:08d}-{kind}"
         stamped = conform(rows, self._schema).withColumn(_VERSION, F.lit(version))
         writer = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -6,7 +6,9 @@ import pytest
 
 from lapwise.operators.windows import CROWDED_ROWS_SETTING
 from lapwise.session import build_session
-from tests.support import settings
+from lapwise.sinks.database import session_database
+from tests.odd_rows import odd_tables
+from tests.support import land, settings
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +19,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
@@ -37,6 +40,26 @@ def medium_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    for name, rows in odd_tables(seed=1).items():
+        land(folder, name, rows)
+    return str(folder)
+
+
+@pytest.fixture(params=["medium_data", "odd_data"])
+def any_data(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def database(spark):
+    """An in-memory database inside Spark's own process."""
+    with session_database(spark) as embedded:
+        yield embedded
+
+
 @pytest.fixture
 def crowded_at_ten_rows(spark):
     """Send even small groups down the route that very large ones take."""

@@ -1,5 +1,6 @@
 """Helpers for building small inputs and comparing results."""
 
+import json
 import math
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -9,10 +10,11 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lapwise.sources.schemas import TABLES
+from lapwise.sources.schemas import ENDPOINTS, TABLES
 from lapwise.sources.tables import table_path
 
 
@@ -25,6 +27,12 @@ def records(columns: str, *values: tuple, **shared) -> list[dict]:
     return [{**shared, **dict(zip(columns.split(), row, strict=True))} for row in values]
 
 
+def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    named = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, fields))
+
+
 def _arrow_table(name: str, rows: list[dict]) -> pa.Table:
     schema = to_arrow_schema(StructType.fromDDL(TABLES[name]))
     unknown = {column for row in rows for column in row} - set(schema.names)
@@ -45,6 +53,19 @@ def land(data_dir: Path, name: str, rows: list[dict]) -> None:
     pq.write_table(_arrow_table(name, rows), folder / f"delivery-{number}.parquet")
 
 
+def land_payloads(landing_dir: Path, endpoint: str, *payloads: tuple) -> None:
+    """Land an endpoint's payloads, each given as (session or season, page, body)."""
+    (landing_dir / endpoint).mkdir(parents=True)
+    lines = map(json.dumps, records(f"{ENDPOINTS[endpoint].scope} page body", *payloads))
+    (landing_dir / endpoint / "payloads.json").write_text("\n".join(lines))
+
+
+def failing(rows: DataFrame, column: str) -> DataFrame:
+    """The same rows, except that any task which computes `column` fails."""
+    error = F.when(F.spark_partition_id() >= 0, F.raise_error("lost")).otherwise(F.col(column))
+    return rows.repartition(2).withColumn(column, error)
+
+
 def _tuples(rows: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in rows.columns)))
 
@@ -79,7 +100,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
             path = Path(table_path(data_dir, name))
             rows = database.read_parquet(str(path / "*.parquet" if path.is_dir() else path))
             columns = (
-                f"nullif({column}, 'NaN') AS {column}" if kind == "DOUBLE" else column
+                f"if(isnan({column}), NULL, {column}) AS {column}" if kind == "DOUBLE" else column
                 for column, kind in zip(rows.columns, rows.types)
             )
             rows.project(", ".join(columns)).create_view(name)
@@ -92,11 +113,21 @@ def sql_rows(sql: str, data_dir: str) -> list[tuple]:
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     actual, expected = frame.toArrow(), run_sql(sql, data_dir)
+    assert expected.num_rows, "the input gives the comparison nothing to check"
     assert actual.column_names == expected.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert_same_rows(_tuples(actual), _tuples(expected))
 
 
+def edit_distance(left: str, right: str) -> int:
+    costs = list(range(len(right) + 1))
+    for done, letter in enumerate(left, 1):
+        previous, costs = costs, [done]
+        for at, other in enumerate(right):
+            costs.append(min(previous[at] + (letter != other), previous[at + 1] + 1, costs[-1] + 1))
+    return costs[-1]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
     """Change session settings for the length of a block."""
