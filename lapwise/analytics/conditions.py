@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lapwise.functions.racing import WET_COMPOUNDS
 from lapwise.keys import RACE, RACE_CAR_LAP
-from lapwise.operators.joins import as_of_join
+from lapwise.operators.joins import as_of_join, join_group
 from lapwise.operators.picks import drop_missing
 from lapwise.operators.windows import with_run_number
 from lapwise.plans.core_timing import distinct_laps, distinct_readings
@@ -47,7 +47,8 @@ def rain_spells(weather: DataFrame, laps: DataFrame) -> DataFrame:
         .drop("spell")
     )
 
-    in_wet_races = laps.join(weather.where("rainfall"), list(RACE), "left_semi")
+    wet_races = weather.where("rainfall").select(*RACE).distinct()
+    in_wet_races = join_group(laps, wet_races, RACE, "left_semi")
     lap_counts = (
         as_of_join(
             distinct_laps(in_wet_races, "lap_start_ms", "compound"),

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from lapwise.functions.numbers import or_zero, positive, sum_or_zero
 from lapwise.functions.racing import is_podium, is_win
 from lapwise.keys import RACE, RACE_CAR, SEASON, SessionKind
+from lapwise.operators.crowding import find_crowded
 from lapwise.operators.joins import join_group
 from lapwise.operators.picks import drop_missing
-from lapwise.operators.windows import Ordering, block_of, find_crowded, sum_of, with_preceding
+from lapwise.operators.windows import Ordering, block_of, sum_of, with_preceding
 from lapwise.plans.results import distinct_results
 from lapwise.plans.schedule import attach_event
 
@@ -123,7 +124,7 @@ def driver_careers(results: DataFrame, schedule: DataFrame) -> DataFrame:
     by_date = Ordering(
         keys=["driver_id"],
         order=["event_date", *RACE_CAR],
-        slices=["event_date", block_of("season_id", _SEASONS_PER_SLICE)],
+        slices=[F.col("event_date"), block_of("season_id", _SEASONS_PER_SLICE)],
         crowded=find_crowded(known, ["driver_id"]),
     )
     streaks = (

@@ -7,10 +7,11 @@ from lapwise.functions.numbers import positive
 from lapwise.functions.racing import is_clean_lap
 from lapwise.functions.times import seconds_to_millis
 from lapwise.keys import RACE, RACE_CAR, SESSION_CAR
+from lapwise.operators.crowding import colocate
 from lapwise.operators.histograms import medians, with_rank
 from lapwise.operators.joins import join_group
 from lapwise.plans.core_timing import distinct_laps
-from lapwise.plans.feed_timing import current_per_lap
+from lapwise.plans.feed_timing import current_per_lap, with_lap_key
 from lapwise.sources.schemas import FEED_DURATIONS, FEED_SECTORS
 
 # The field counts as slowed when its median lap exceeds the race's median by this factor.
@@ -20,7 +21,7 @@ SLOW_FACTOR = 1.25
 def race_pace(laps: DataFrame) -> DataFrame:
     """Each car's median clean lap, set against the whole field's and ranked within the race."""
     clean = laps.where(is_clean_lap(F.col("is_accurate"), F.col("lap_time_ms")))
-    clean = distinct_laps(clean, "lap_time_ms")
+    clean = distinct_laps(colocate(clean, RACE_CAR), "lap_time_ms")
     cars = clean.groupBy(*RACE_CAR).agg(
         F.count("*").alias("clean_laps"),
         F.min("lap_time_ms").alias("best_ms"),
@@ -66,7 +67,7 @@ def ideal_laps(feed_laps: DataFrame) -> DataFrame:
     ]
     ideal = F.col("best_sector1_ms") + F.col("best_sector2_ms") + F.col("best_sector3_ms")
     return (
-        current_per_lap(feed_laps, *FEED_DURATIONS)
+        current_per_lap(colocate(with_lap_key(feed_laps), SESSION_CAR), *FEED_DURATIONS)
         .groupBy(*SESSION_CAR)
         .agg(*bests)
         .withColumns({"ideal_lap_ms": ideal, "time_left_ms": F.col("best_lap_ms") - ideal})

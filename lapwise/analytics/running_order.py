@@ -8,17 +8,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lapwise.keys import RACE, RACE_CAR
+from lapwise.operators.crowding import colocate, find_crowded
 from lapwise.operators.inversions import count_inversions
 from lapwise.operators.picks import drop_missing
-from lapwise.operators.windows import (
-    Ordering,
-    block_of,
-    find_crowded,
-    max_of,
-    min_of,
-    sum_of,
-    with_preceding,
-)
+from lapwise.operators.windows import Ordering, block_of, max_of, min_of, sum_of, with_preceding
 from lapwise.plans.core_timing import distinct_laps
 
 # A stop is an undercut if the car ahead answers it within this many laps.
@@ -79,7 +72,7 @@ def overtake_counts(laps: DataFrame) -> DataFrame:
     Each order breaks its ties by the other, so cars that were level on either lap never swap.
     """
     pitted = F.col("pit_in_ms").isNotNull() | F.col("pit_out_ms").isNotNull()
-    ends = _lap_ends(laps.withColumn("pitted", pitted), "pitted")
+    ends = _lap_ends(colocate(laps, RACE_CAR).withColumn("pitted", pitted), "pitted")
     ends = ends.withColumn("previous_end_ms", on_adjacent_lap("end_ms", -1))
     racing = drop_missing(ends, "previous_end_ms", "end_ms").where(~F.col("pitted"))
     crowded = find_crowded(laps, RACE)
@@ -109,7 +102,7 @@ def _stops(ends: DataFrame) -> DataFrame:
 
 def undercut_attempts(laps: DataFrame) -> DataFrame:
     """The stops made up to three laps before the car ahead, and whether they won the place."""
-    ends = _lap_ends(laps, "pit_in_ms")
+    ends = _lap_ends(colocate(laps, RACE_CAR), "pit_in_ms")
     lap, ahead = F.col("lap_number"), F.col("ahead")
     chases = with_preceding(
         drop_missing(ends, "end_ms"),

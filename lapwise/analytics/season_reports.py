@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from lapwise.functions.numbers import rounded_mean, rounded_stddev
 from lapwise.keys import RACE, SEASON
+from lapwise.operators.crowding import find_crowded
 from lapwise.operators.histograms import with_rank
 from lapwise.operators.joins import join_group
 from lapwise.operators.picks import drop_missing
-from lapwise.operators.windows import Ordering, block_of, find_crowded, with_trailing
+from lapwise.operators.windows import Ordering, block_of, with_trailing
 
 _REPORT_NAMES = {
     "abbreviation": "driver",
@@ -40,7 +41,7 @@ def driver_rolling_form(races: DataFrame, results: int = 3) -> DataFrame:
     by_round = Ordering(
         keys=_DRIVER,
         order=["round_no", "driver_number"],
-        slices=["round_no", block_of("driver_number", _CARS_PER_SLICE)],
+        slices=[F.col("round_no"), block_of("driver_number", _CARS_PER_SLICE)],
         crowded=find_crowded(finishes, _DRIVER),
     )
     recent = with_trailing(finishes, by_round, "finish_position", results, "recent")

@@ -1,7 +1,8 @@
 -- uses: unique_results
 WITH races AS (
     SELECT *, row_number() OVER (
-               PARTITION BY driver_id ORDER BY event_date, season_id, round_no, driver_number) AS nth
+               PARTITION BY driver_id
+               ORDER BY event_date, season_id, round_no, driver_number) AS nth
     FROM unique_results JOIN event_schedule USING (season_id, round_no)
     WHERE kind = 'R' AND driver_id IS NOT NULL AND event_date IS NOT NULL
 ), streaks AS (

@@ -1,6 +1,7 @@
 -- uses: unique_laps
 WITH racing AS (
-    SELECT season_id, round_no, lap.lap_number, driver_number, earlier.end_ms AS began_ms, lap.end_ms
+    SELECT season_id, round_no, lap.lap_number, driver_number, earlier.end_ms AS began_ms,
+           lap.end_ms
     FROM unique_laps lap JOIN unique_laps earlier USING (season_id, round_no, driver_number)
     WHERE earlier.lap_number = lap.lap_number - 1
       AND earlier.end_ms IS NOT NULL AND lap.end_ms IS NOT NULL

@@ -8,6 +8,7 @@ from lapwise.functions.numbers import or_zero
 from lapwise.functions.racing import UNKNOWN_COMPOUND, is_win
 from lapwise.functions.times import seconds_to_millis
 from lapwise.keys import RACE_CAR, RACE_CAR_LAP, SEASON, SESSION, SESSION_CAR, SessionKind
+from lapwise.operators.crowding import colocate
 from lapwise.operators.histograms import medians, with_rank
 from lapwise.operators.joins import join_group
 from lapwise.operators.picks import drop_missing, latest_per_key
@@ -25,7 +26,7 @@ def tyre_degradation(laps: DataFrame) -> DataFrame:
     which makes them, and the rounding of the slope, independent of the order of the rows.
     """
     measures = ("stint", "compound", "tyre_life", "lap_time_ms")
-    usable = distinct_laps(drop_missing(laps.where("is_accurate"), *measures), *measures)
+    usable = drop_missing(colocate(laps, RACE_CAR).where("is_accurate"), *measures)
     age, time, count = F.col("tyre_life").cast("double"), F.col("lap_time_ms"), F.count("*")
     slope = F.try_divide(
         count * F.sum(age * time) - F.sum(age) * F.sum(time),
@@ -36,7 +37,8 @@ def tyre_degradation(laps: DataFrame) -> DataFrame:
         (F.min(age) + F.max(age)) * F.sum(age) - F.sum(age * age) - count * F.min(age) * F.max(age)
     )
     return (
-        usable.groupBy(*RACE_CAR, "stint", "compound")
+        distinct_laps(usable, *measures)
+        .groupBy(*RACE_CAR, "stint", "compound")
         .agg(
             count.alias("laps"),
             F.avg(time).alias("mean_ms"),
@@ -81,7 +83,8 @@ def strategy_outcomes(laps: DataFrame, results: DataFrame, schedule: DataFrame)
 
 def pit_time_loss(laps: DataFrame) -> DataFrame:
     """What each stop cost: its in-lap and out-lap against two of the car's typical laps."""
-    own = distinct_laps(laps, "lap_time_ms", "compound", "is_accurate", "pit_in_ms", "pit_out_ms")
+    columns = ("lap_time_ms", "compound", "is_accurate", "pit_in_ms", "pit_out_ms")
+    own = distinct_laps(colocate(laps, RACE_CAR), *columns)
     time = F.col("lap_time_ms")
     typical = F.median(F.when(F.col("is_accurate"), time)).over(Window.partitionBy(*RACE_CAR))
     stops = own.select(

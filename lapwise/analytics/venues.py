@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from lapwise.functions.racing import is_clean_lap, is_podium, is_win
 from lapwise.keys import RACE, SessionKind
+from lapwise.operators.crowding import find_crowded
 from lapwise.operators.histograms import medians
 from lapwise.operators.picks import drop_missing, first_per_key
-from lapwise.operators.windows import Ordering, block_of, find_crowded, min_of, with_preceding
+from lapwise.operators.windows import Ordering, block_of, min_of, with_preceding
 from lapwise.plans.results import distinct_results
 from lapwise.plans.schedule import attach_event
 
@@ -45,7 +46,7 @@ def lap_record_history(laps: DataFrame, schedule: DataFrame) -> DataFrame:
     by_date = Ordering(
         keys=["venue"],
         order=["event_date", *RACE],
-        slices=["event_date", block_of("season_id", _SEASONS_PER_SLICE)],
+        slices=[F.col("event_date"), block_of("season_id", _SEASONS_PER_SLICE)],
         crowded=find_crowded(schedule, ["venue"]),
     )
     time, record = F.col("lap_time_ms"), F.col("record_ms")

@@ -59,7 +59,8 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
 
 def weekly(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Publish the core tables, then the feed tables, then mirror them to the database."""
-    run = weekly_refresh(spark, args.data, args.out, _database(spark, args), args.as_of, args.seasons)
+    database = _database(spark, args)
+    run = weekly_refresh(spark, args.data, args.out, database, args.as_of, args.seasons)
     return bool(run.problems)
 
 
@@ -128,7 +129,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--as-of": {
             "type": datetime.fromisoformat,
             "default": datetime.now(timezone.utc),
-            "help": "ISO time up to which events count, UTC unless it says otherwise (default: now)",
+            "help": "ISO time up to which events count, UTC without an offset (default: now)",
         },
         "--seasons": {"type": int, "nargs": "+", "help": "season ids (default: all)"},
         "--database-url": {"help": "JDBC address (default: $DATABASE_URL)"},

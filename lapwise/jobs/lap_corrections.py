@@ -19,9 +19,9 @@ _SCHEMA = """
 class CorrectedLaps:
     """A stored table in which each lap has the values of its highest `row_id`.
 
-    Beside the laps, the table holds a receipt for every row that a lap has outgrown. Rows that
-    were seen before are thus recognised, and batches can be repeated, overlap or come in any
-    order. Laps and receipts are committed in one write.
+    Beside the laps, the table holds a receipt with the id of every row that was applied. Rows
+    that were seen before are thus recognised, and batches can be repeated, overlap or come in
+    any order. Laps and receipts are committed in one write.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -36,18 +36,20 @@ class CorrectedLaps:
         """Insert the new laps of a batch of feed rows and update the known ones."""
         lap = list(SESSION_CAR_LAP)
         arrived = with_lap_key(batch).withColumnRenamed("landed_at", "first_landed_at")
+        arrived = arrived.withColumns({"versions": F.lit(1), "receipt": F.col("row_id")})
         with scratch_tables(self._spark, "lap-corrections") as keep:
-            known = keep(self._table.read(only=arrived))
-            unseen = arrived.join(known, "row_id", "left_anti").withColumn("versions", F.lit(1))
-            outdated = known.where(F.col("receipt").isNull()).join(unseen, lap, "left_semi")
-            contenders = union_all([outdated, unseen])
-            laps = contenders.groupBy(lap).agg(
-                F.max("row_id").alias("row_id"),
-                *(F.max_by(name, "row_id").alias(name) for name in FEED_DURATIONS),
-                F.sum("versions").alias("versions"),
-                F.min("first_landed_at").alias("first_landed_at"),
+            known = keep(self._table.read(only=arrived.select(lap)))
+            unseen = arrived.join(known, "receipt", "left_anti")
+            laps = (
+                union_all([known.where(F.col("receipt").isNull()), unseen])
+                .groupBy(lap)
+                .agg(
+                    F.max("row_id").alias("row_id"),
+                    *(F.max_by(name, "row_id").alias(name) for name in FEED_DURATIONS),
+                    F.sum("versions").alias("versions"),
+                    F.min("first_landed_at").alias("first_landed_at"),
+                    F.count("receipt").alias("new_rows"),
+                )
+                .where(F.col("new_rows") > 0)
             )
-            receipts = contenders.join(laps, "row_id", "left_anti").select(
-                *lap, "row_id", F.col("row_id").alias("receipt")
-            )
-            self._table.upsert(union_all([laps, receipts]))
+            self._table.upsert(union_all([laps, unseen.select(*lap, "receipt")]))

@@ -30,7 +30,8 @@ class StandingsHistory:
         Only an entrant's open version is read and rewritten. Rows that are not newer than it
         are ignored, so merging a batch again changes nothing.
         """
-        open_versions = self._table.read(only=snapshots).where(F.col("valid_to").isNull())
+        entrants = snapshots.select(*_ENTRANT)
+        open_versions = self._table.read(only=entrants).where(F.col("valid_to").isNull())
         fetched = F.col("fetched_at")
         unseen = (
             snapshots.join(open_versions.select(*_ENTRANT, "last_seen"), list(_ENTRANT), "left")

@@ -3,7 +3,7 @@
 A normal lap is learned in three layers, each from what the one before leaves unexplained:
 
 1. The field's median time on that lap, which absorbs safety cars, rain and fuel burn.
-2. A regression on tyres and pit visits, fitted over all sessions.
+2. A regression on compound and tyre age, fitted over all sessions.
 3. The car's own median offset in the session.
 
 A lap's score is its distance from that expectation, in robust standard deviations.
@@ -13,19 +13,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapwise.functions.numbers import clamp, or_zero, positive
-from lapwise.functions.racing import DRY_COMPOUNDS, WET_COMPOUNDS
 from lapwise.keys import SESSION, SESSION_CAR, SESSION_CAR_LAP
 from lapwise.models.linear import GAUSSIAN, fit_linear
-from lapwise.operators.histograms import medians
+from lapwise.models.tyre_features import tyre_features
 from lapwise.operators.joins import join_group
 from lapwise.plans.feed_timing import attach_pit_visits, attach_stint, current_per_lap
 from lapwise.quality.validation import sectors_disagree
 from lapwise.sources.schemas import FEED_DURATIONS, FEED_SECTORS
-from lapwise.storage import materialize
+from lapwise.storage import materialize, scratch_tables
 
 # Scores from this one up are anomalies.
 THRESHOLD = 6.0
 
+_LAP_OF_SESSION = (*SESSION, "lap_number")
 # A lap number needs this many timed cars to set its own pace; otherwise the session's is used.
 _QUORUM = 3
 # Laps further than this from the field's pace, as a log ratio, teach the regression nothing.
@@ -37,14 +37,19 @@ _MAD_TO_DEVIATION = 1.4826
 _ONE_SECTOR = 0.6
 
 
+def _neighbours(value: Column) -> tuple[Column, Column]:
+    by_lap = Window.partitionBy(*SESSION_CAR).orderBy("lap_number")
+    return F.lag(value).over(by_lap), F.lead(value).over(by_lap)
+
+
 def _in_context(feed_laps: DataFrame, stints: DataFrame, pits: DataFrame) -> DataFrame:
-    """Each current lap with its tyres, whether it `pitted`, and the `field_seconds` of its lap."""
-    laps = attach_pit_visits(attach_stint(current_per_lap(feed_laps, *FEED_DURATIONS), stints), pits)
+    """Each current lap with its tyres, and whether it `pitted`, is `mistimed` or is `racing`."""
+    laps = attach_stint(current_per_lap(feed_laps, *FEED_DURATIONS), stints)
     # The feed misses stops, so a change of stint counts as one too.
-    stint, by_lap = F.col("stint"), Window.partitionBy(*SESSION_CAR).orderBy("lap_number")
-    changed_tyres = (F.lag(stint).over(by_lap) != stint) | (F.lead(stint).over(by_lap) != stint)
+    before, after = _neighbours(F.col("stint"))
+    changed_tyres = (before != F.col("stint")) | (after != F.col("stint"))
     stopped = F.col("stop").isNotNull() | F.col("previous_stop").isNotNull()
-    laps = laps.select(
+    flagged = attach_pit_visits(laps, pits).select(
         "row_id",
         *SESSION_CAR_LAP,
         *FEED_DURATIONS,
@@ -52,31 +57,24 @@ def _in_context(feed_laps: DataFrame, stints: DataFrame, pits: DataFrame) -> Dat
         "tyre_life",
         (stopped | changed_tyres).eqNullSafe(True).alias("pitted"),
         ((F.col("lap_duration") <= 0) | sectors_disagree()).eqNullSafe(True).alias("mistimed"),
-    ).withColumn("racing", ~F.col("pitted") & ~F.col("mistimed"))
-    laps = materialize(laps, "laps-in-context")
-
-    racing = laps.where(F.col("racing") & F.col("lap_duration").isNotNull())
-    lap = [*SESSION, "lap_number"]
-    quorate = racing.groupBy(lap).count().where(F.col("count") >= _QUORUM)
-    per_lap = medians(racing, lap, "lap_duration", "lap_pace").join(quorate, lap, "left_semi")
-    per_session = medians(racing, SESSION, "lap_duration", "session_pace")
-    paced = join_group(join_group(laps, per_lap, lap, "left"), per_session, SESSION, "left")
-    return paced.select(*laps.columns, F.coalesce("lap_pace", "session_pace").alias("field_seconds"))
+    )
+    return flagged.withColumn("racing", ~F.col("pitted") & ~F.col("mistimed"))
 
 
-def _tyre_features() -> dict[str, Column]:
-    features = {"tyre_life": F.col("tyre_life"), "lap_number": F.col("lap_number")}
-    for name in (*DRY_COMPOUNDS, *WET_COMPOUNDS):
-        fitted = F.upper("compound").eqNullSafe(name)
-        features[f"on_{name}"] = fitted
-        features[f"wear_{name}"] = F.when(fitted, F.col("tyre_life")).otherwise(0)
-    return features
+def _field_pace(laps: DataFrame) -> DataFrame:
+    """The `field_seconds` of each lap number of each session, from sketches of bounded size."""
+    seconds = F.when(F.col("racing"), F.col("lap_duration"))
+    lap_pace = F.percentile_approx(seconds, 0.5)
+    session_pace = F.median(lap_pace).over(Window.partitionBy(*SESSION))
+    return laps.groupBy(*_LAP_OF_SESSION).agg(
+        F.when(F.count(seconds) >= _QUORUM, lap_pace).otherwise(session_pace).alias("field_seconds")
+    )
 
 
-def _with_residuals(laps: DataFrame) -> DataFrame:
-    """Add `expected_seconds`, the log `residual`, and the `worst_sector_loss` in seconds."""
+def _residuals(laps: DataFrame) -> DataFrame:
+    """Each lap's `expected_seconds` and log `residual`, and where its time was lost."""
     racing, seconds = F.col("racing"), positive(F.col("lap_duration"))
-    gap, features = F.log(seconds / F.col("field_seconds")), _tyre_features()
+    gap, features = F.log(seconds / F.col("field_seconds")), tyre_features()
     usual = laps.where(racing & (F.abs(gap) < _USUAL_GAP))
     tyres = fit_linear(usual, features, gap, GAUSSIAN, penalty=1e-6, prior=0.0)
 
@@ -84,12 +82,23 @@ def _with_residuals(laps: DataFrame) -> DataFrame:
         return F.median(F.when(racing, value)).over(Window.partitionBy(*SESSION_CAR))
 
     tyre_gap, expected = F.col("tyre_gap"), F.col("expected_seconds")
-    offset = or_zero(car_median(gap - tyre_gap))
+    offset, residual = or_zero(car_median(gap - tyre_gap)), F.log(seconds / expected)
     losses = [F.col(name) - expected * car_median(F.col(name) / seconds) for name in FEED_SECTORS]
     return (
         laps.withColumn("tyre_gap", clamp(tyres.predict(features), -_USUAL_GAP, _USUAL_GAP))
         .withColumn("expected_seconds", F.col("field_seconds") * F.exp(tyre_gap + offset))
-        .withColumns({"residual": F.log(seconds / expected), "worst_sector_loss": F.greatest(*losses)})
+        .select(
+            "row_id",
+            *SESSION_CAR_LAP,
+            "lap_duration",
+            "expected_seconds",
+            "pitted",
+            "mistimed",
+            "racing",
+            residual.alias("residual"),
+            F.greatest(*_neighbours(F.when(racing, residual))).alias("neighbour_residual"),
+            (F.greatest(*losses) < _ONE_SECTOR * (seconds - expected)).alias("slow_all_round"),
+        )
     )
 
 
@@ -102,34 +111,28 @@ def lap_anomaly_scores(feed_laps: DataFrame, stints: DataFrame, pits: DataFrame)
 
     Laps through the pits may be as slow as they like. A lap without a time has no score.
     """
-    laps = materialize(_in_context(feed_laps, stints, pits), "laps-with-pace")
-    laps = materialize(_with_residuals(laps), "lap-residuals")
+    with scratch_tables(feed_laps.sparkSession, "anomalies") as keep:
+        laps = keep(_in_context(feed_laps, stints, pits))
+        paced = join_group(laps, keep(_field_pace(laps)), _LAP_OF_SESSION)
+        laps = materialize(_residuals(paced), "lap-residuals")
+
+    deviations = laps.where("racing").groupBy(*SESSION)
+    deviations = deviations.agg(F.percentile_approx(F.abs("residual"), 0.5).alias("mad"))
+    spread = F.greatest(_MAD_TO_DEVIATION * F.col("mad"), F.lit(_LEAST_SPREAD))
     residual = F.col("residual")
-    deviations = laps.where("racing").select(*SESSION, F.round(F.abs(residual), 5).alias("size"))
-    spreads = medians(deviations, SESSION, "size", "mad")
-
-    signed = residual / F.greatest(_MAD_TO_DEVIATION * F.col("mad"), F.lit(_LEAST_SPREAD))
-    signed = F.when(F.col("pitted") & (signed > 0), 0.0).otherwise(signed)
-    deviation, by_lap = F.col("deviation"), Window.partitionBy(*SESSION_CAR).orderBy("lap_number")
-    lasts = F.greatest(F.lag(deviation).over(by_lap), F.lead(deviation).over(by_lap)) >= THRESHOLD
-    loss = F.col("lap_duration") - F.col("expected_seconds")
-    all_round = F.col("worst_sector_loss") < _ONE_SECTOR * loss
+    signed = F.when(F.col("pitted") & (residual > 0), 0.0).otherwise(residual / spread)
+    lasts = F.col("neighbour_residual") / spread >= THRESHOLD
     cause = (
-        F.when(F.col("mistimed") | (deviation <= -THRESHOLD), "timing_fault")
-        .when((deviation >= THRESHOLD) & (lasts | all_round), "car_trouble")
-        .when(deviation >= THRESHOLD, "driver_error")
+        F.when(F.col("mistimed") | (signed <= -THRESHOLD), "timing_fault")
+        .when((signed >= THRESHOLD) & (lasts | F.col("slow_all_round")), "car_trouble")
+        .when(signed >= THRESHOLD, "driver_error")
     )
-    score = F.greatest(F.abs(deviation), F.when(F.col("mistimed"), THRESHOLD))
-    return (
-        join_group(laps, spreads, SESSION, "left")
-        .withColumn("deviation", signed)
-        .select(
-            "row_id",
-            *SESSION_CAR_LAP,
-            "lap_duration",
-            "expected_seconds",
-            F.col("pitted").alias("is_pit_lap"),
-            score.alias("score"),
-            cause.alias("cause"),
-        )
+    return join_group(laps, deviations, SESSION, "left").select(
+        "row_id",
+        *SESSION_CAR_LAP,
+        "lap_duration",
+        "expected_seconds",
+        F.col("pitted").alias("is_pit_lap"),
+        F.greatest(F.abs(signed), F.when(F.col("mistimed"), THRESHOLD)).alias("score"),
+        cause.alias("cause"),
     )

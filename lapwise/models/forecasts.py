@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from lapwise.analytics.conditions import laps_with_weather
 from lapwise.functions.numbers import clamp, positive
-from lapwise.functions.racing import DRY_COMPOUNDS, WET_COMPOUNDS, is_clean_lap, is_podium
+from lapwise.functions.racing import WET_COMPOUNDS, is_clean_lap, is_podium
 from lapwise.keys import RACE, RACE_CAR, RACE_CAR_LAP, SEASON, SessionKind
 from lapwise.models.linear import BINOMIAL, GAUSSIAN, fit_linear
+from lapwise.models.tyre_features import is_on, tyre_features
 from lapwise.operators.joins import join_group
 from lapwise.operators.picks import drop_missing
 from lapwise.plans.results import distinct_results
@@ -22,23 +23,16 @@ USUAL_PODIUM_RATE = 0.15
 
 
 def _lap_features() -> dict[str, Column]:
-    compound, rain = F.upper("compound"), F.col("rainfall")
-    features = {
-        "lap_number": F.col("lap_number"),
-        "track_temp": F.col("track_temp"),
+    rain = F.col("rainfall")
+    return {
+        **tyre_features(),
+        **{f"rain_on_{name}": is_on(name) & rain for name in WET_COMPOUNDS},
         "rain": rain,
+        "track_temp": F.col("track_temp"),
         "field_pace": F.col("field_q1_ms") / F.col("q1_ms"),
         "q2_pace": positive(F.col("q2_ms")) / F.col("q1_ms"),
         "q3_pace": positive(F.col("q3_ms")) / F.col("q1_ms"),
-        "tyre_life": F.col("tyre_life"),
     }
-    for name in (*DRY_COMPOUNDS, *WET_COMPOUNDS):
-        fitted = compound.eqNullSafe(name)
-        features[f"on_{name}"] = fitted
-        features[f"wear_{name}"] = F.when(fitted, F.col("tyre_life")).otherwise(0)
-    for name in WET_COMPOUNDS:
-        features[f"rain_on_{name}"] = compound.eqNullSafe(name) & rain
-    return features
 
 
 def predict_lap_times(

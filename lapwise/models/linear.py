@@ -63,7 +63,7 @@ def fit_linear(
     pass aggregates a matrix as small as the number of features, whatever the number of rows.
     """
     columns = {**features, "label": label}
-    examples = training.select([value.cast("double").alias(name) for name, value in columns.items()])
+    examples = training.select([value.cast("double") for value in columns.values()]).toDF(*columns)
     profile = examples.agg(
         *(F.expr(f"struct(avg({name}), min({name}) < max({name})) AS {name}") for name in columns)
     ).first()

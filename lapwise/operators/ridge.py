@@ -1,9 +1,11 @@
 """Ridge regression on two crossed factors that both have very many levels.
 
 MLlib keeps a model's coefficients in one vector, which cannot hold an effect for every level.
-Here the effects stay in tables, and only a few sums per step leave the cluster.
+Here the effects stay in tables, and only three numbers per step leave the cluster.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -12,13 +14,79 @@ from lapwise.operators.unions import union_all
 from lapwise.storage import materialize, scratch_tables
 
 _MAX_STEPS = 500
-_STATE = ("entries", "effect", "residual", "direction", "image")
 
 
 class NotConverged(RuntimeError):
     """The effects could not be brought within the tolerance."""
 
 
+def _fit_a(cells: DataFrame, penalty: float) -> DataFrame:
+    """The effects of `a` that best explain the cells' sums `y` of `entries` rows each."""
+    entries = F.sum("entries")
+    return cells.groupBy("a").agg(
+        entries.alias("entries"), (F.sum("y") / (entries + penalty)).alias("effect")
+    )
+
+
+def _with_absorbed(levels: DataFrame, cells: DataFrame, a_effects: DataFrame) -> DataFrame:
+    """Sum `levels` by `b`, and add how much of each level the `a` effects have `absorbed`."""
+    absorbed = join_group(cells, a_effects.drop("entries"), ["a"]).select(
+        "b", (F.col("entries") * F.col("effect")).alias("absorbed")
+    )
+    stacked = union_all([levels, absorbed])
+    sums = (F.sum(name).alias(name) for name in stacked.columns if name != "b")
+    return stacked.groupBy("b").agg(*sums)
+
+
+def _solve_b(
+    cells: DataFrame, penalty: float, tolerance: float, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Diagonally scaled conjugate gradients with one pass per step (Chronopoulos and Gear)."""
+    residual = F.col("residual")
+    scaled = residual / (F.col("entries") + penalty)
+    # The equations' matrix times `scaled`.
+    product = residual - F.col("absorbed")
+
+    state = keep(
+        _with_absorbed(cells.drop("a"), cells, _fit_a(cells, penalty)).select(
+            "b",
+            "entries",
+            (F.col("y") - F.col("absorbed")).alias("residual"),
+            *(F.lit(0.0).alias(name) for name in ("effect", "direction", "image")),
+        )
+    )
+    last_size = last_step = float("inf")
+    for _ in range(_MAX_STEPS):
+        probe = join_group(cells, state.select("b", scaled.alias("scaled")), ["b"])
+        probe = probe.withColumn("y", F.col("entries") * F.col("scaled"))
+        sums = Observation()
+        state = keep(
+            _with_absorbed(state, cells, _fit_a(probe, penalty)).observe(
+                sums,
+                F.sum(residual * scaled).alias("size"),
+                F.sum(product * scaled).alias("curvature"),
+                F.max(F.abs(residual)).alias("worst"),
+            )
+        )
+        found = sums.get
+        if (found["worst"] or 0.0) <= penalty * tolerance:
+            return state.select("b", "entries", "effect")
+
+        momentum = found["size"] / last_size
+        step = found["size"] / (found["curvature"] - momentum * found["size"] / last_step)
+        direction = scaled + momentum * F.col("direction")
+        image = product + momentum * F.col("image")
+        moved = {
+            "effect": F.col("effect") + step * direction,
+            "residual": residual - step * image,
+            "direction": direction,
+            "image": image,
+        }
+        state = state.withColumns(moved).drop("absorbed")
+        last_size, last_step = found["size"], step
+    raise NotConverged(f"The effects are not within {tolerance} after {_MAX_STEPS} steps.")
+
+
 def fit_crossed_effects(
     observations: DataFrame, penalty: float, tolerance: float
 ) -> tuple[DataFrame, DataFrame]:
@@ -27,68 +95,15 @@ def fit_crossed_effects(
     `observations` has the columns `a`, `b` and `y`. The result is a table for each factor, with
     its levels, their `entries` and their `effect`.
 
-    Given the effects of `b`, those of `a` follow directly, so they are eliminated. What is left
-    is solved by conjugate gradients, scaled by the diagonal, in the arrangement of Chronopoulos
-    and Gear that needs one pass per step. The equations are diagonally dominant by `penalty`,
-    so no effect is further from the exact one than the largest residual divided by `penalty`.
-    The steps stop when that bound is within `tolerance`.
+    Given the effects of `b`, those of `a` follow directly, so only `b` is solved for. The
+    equations are diagonally dominant by `penalty`, so no effect is further from the exact one
+    than the largest residual divided by `penalty`. The steps stop once that is within `tolerance`.
     """
-    count, weight = F.col("n"), F.col("entries") + penalty
-    residual = F.col("residual")
-    scaled = residual / weight
-
+    sums = observations.groupBy("a", "b").agg(F.count("*").alias("entries"), F.sum("y").alias("y"))
     with scratch_tables(observations.sparkSession, "ridge") as keep:
-        cells = keep(observations.groupBy("a", "b").agg(F.count("*").alias("n"), F.sum("y").alias("y")))
-
-        def absorbed_by_a(valued_cells: DataFrame) -> DataFrame:
-            """Fit the `a` effects to the cells' `y`, and give each cell its `fitted` sum."""
-            fit = valued_cells.groupBy("a").agg((F.sum("y") / (F.sum(count) + penalty)).alias("fit"))
-            return join_group(cells, fit, ["a"]).select("b", (count * F.col("fit")).alias("fitted"))
-
-        state = keep(
-            union_all([cells.drop("a"), absorbed_by_a(cells)])
-            .groupBy("b")
-            .agg(F.sum(count).alias("entries"), (F.sum("y") - F.sum("fitted")).alias("residual"))
-            .withColumns({name: F.lit(0.0) for name in ("effect", "direction", "image")})
-        )
-
-        previous = None
-        for _ in range(_MAX_STEPS):
-            probe = join_group(cells, state.select("b", scaled.alias("scaled")), ["b"])
-            fitted = absorbed_by_a(probe.withColumn("y", count * F.col("scaled")))
-            sums = Observation()
-            state = keep(
-                union_all([state, fitted])
-                .groupBy("b")
-                .agg(*(F.sum(name).alias(name) for name in (*_STATE, "fitted")))
-                .observe(
-                    sums,
-                    F.sum(residual * scaled).alias("size"),
-                    F.sum((residual - F.col("fitted")) * scaled).alias("curvature"),
-                    F.max(F.abs(residual)).alias("worst"),
-                )
-            )
-            size, curvature, worst = (sums.get[name] for name in ("size", "curvature", "worst"))
-            if (worst or 0.0) <= penalty * tolerance:
-                break
-
-            momentum = size / previous[0] if previous else 0.0
-            step = size / (curvature - (momentum * size / previous[1] if previous else 0.0))
-            previous = (size, step)
-            direction = scaled + momentum * F.col("direction")
-            image = residual - F.col("fitted") + momentum * F.col("image")
-            state = state.select(
-                "b", "entries", F.col("effect") + step * direction, residual - step * image,
-                direction, image,
-            ).toDF("b", *_STATE)
-        else:
-            raise NotConverged(f"The effects are not within {tolerance} after {_MAX_STEPS} steps.")
-
-        b_effects = materialize(state.select("b", "entries", "effect"), "effects")
-        unexplained = F.sum(F.col("y") - count * F.col("effect"))
-        a_effects = (
-            join_group(cells, b_effects.drop("entries"), ["b"])
-            .groupBy("a")
-            .agg(F.sum(count).alias("entries"), (unexplained / (F.sum(count) + penalty)).alias("effect"))
+        cells = keep(sums)
+        b_effects = materialize(_solve_b(cells, penalty, tolerance, keep), "effects")
+        unexplained = join_group(cells, b_effects.drop("entries"), ["b"]).withColumn(
+            "y", F.col("y") - F.col("entries") * F.col("effect")
         )
-        return materialize(a_effects, "effects"), b_effects
+        return materialize(_fit_a(unexplained, penalty), "effects"), b_effects

@@ -1,8 +1,8 @@
 """Ordered windows that do not put a crowded group into one task.
 
 Ordinary groups go through a plain window. A crowded group is cut into consecutive slices of its
-order; each slice is windowed by itself and is then completed with a one-row summary of the
-slices before it. Both routes give the same rows.
+order; each slice is windowed by itself, together with a one-row summary of the slices before
+it. Both routes give the same rows.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,28 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lapwise.functions.numbers import or_zero
 from lapwise.operators.joins import join_group
-
-CROWDED_ROWS_SETTING = "spark.lapwise.crowdedGroupRows"
-DEFAULT_CROWDED_ROWS = 100_000
-
-_HASH_BUCKETS = 65_536
-
-
-def find_crowded(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A predicate on `keys` that holds for every crowded group, or `None` if there is none.
-
-    This runs one job over the key columns. It counts rows per hash bucket, not per key, so at
-    most 65,536 counts are shuffled per task and fetched. A bucket is crowded if it holds more
-    rows than `spark.lapwise.crowdedGroupRows` and more than twice its even share.
-    """
-    limit = int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(_HASH_BUCKETS))
-    sizes = dict(rows.groupBy(bucket).count().where(F.col("count") > limit).collect())
-    even_share = sum(sizes.values()) / _HASH_BUCKETS
-    crowded = sorted(number for number, size in sizes.items() if size > 2 * even_share)
-    return bucket.isin(crowded) if crowded else None
+from lapwise.operators.unions import union_all
 
 
 def block_of(column: str, size: int) -> Column:
@@ -54,17 +34,25 @@ class Ordering:
 
     keys: Sequence[str]
     order: Sequence[str]
-    slices: Sequence[Column | str]
+    slices: Sequence[Column]
     crowded: Column | None
 
+    @property
+    def slice_columns(self) -> list[str]:
+        return [f"_slice{number}" for number in range(len(self.slices))]
+
+    @property
+    def slice_keys(self) -> list[str]:
+        return [*self.keys, *self.slice_columns]
+
     def over_group(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*self.order)
 
-    def over_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
+    def over_slice(self, *first: str) -> WindowSpec:
+        return Window.partitionBy(*self.slice_keys).orderBy(*first, *self.order)
 
     def over_summaries(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy("_slice")
+        return Window.partitionBy(*self.keys).orderBy(*self.slice_columns)
 
     def route(
         self,
@@ -72,71 +60,64 @@ class Ordering:
         whole: Callable[[DataFrame], DataFrame],
         sliced: Callable[[DataFrame], DataFrame],
     ) -> DataFrame:
-        """Send ordinary groups through `whole`, and crowded ones with `_slice` through `sliced`."""
+        """Send ordinary groups through `whole`, and crowded ones, cut up, through `sliced`."""
         if self.crowded is None:
             return whole(rows)
-        cut = rows.where(self.crowded).withColumn("_slice", F.struct(*self.slices))
+        cut = rows.where(self.crowded).withColumns(dict(zip(self.slice_columns, self.slices)))
         ordinary = whole(rows.where(~self.crowded))
         return ordinary.unionByName(sliced(cut).select(*ordinary.columns))
 
 
 @dataclass(frozen=True)
 class Measure:
-    """An aggregate whose results for two runs of rows can be merged. Nulls are skipped."""
+    """An aggregate that can be applied to its own results, and its value for no rows."""
 
     value: Column
-    aggregate: Callable[[Column], Column]
-    merge: Callable[[Column, Column], Column]
+    aggregate: Callable[[str], Column]
+    empty: int | None = None
 
 
 def sum_of(value: Column) -> Measure:
     """The sum, which is zero for no rows."""
-    return Measure(value, F.sum, lambda left, right: or_zero(left) + or_zero(right))
+    return Measure(value, F.sum, empty=0)
 
 
 def min_of(value: Column) -> Measure:
     """The lowest value, which is null for no rows."""
-    return Measure(value, F.min, F.least)
+    return Measure(value, F.min)
 
 
 def max_of(value: Column) -> Measure:
     """The highest value. For a struct that starts with the order columns, the previous row."""
-    return Measure(value, F.max, F.greatest)
+    return Measure(value, F.max)
 
 
 def with_preceding(rows: DataFrame, ordering: Ordering, **measures: Measure) -> DataFrame:
     """Add a column for each measure, taken over all earlier rows of the row's group."""
 
-    def preceding(measure: Measure, value: Column, window: WindowSpec) -> Column:
-        return measure.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
-
-    def complete(part: DataFrame, window: WindowSpec, carried: Callable[[str], Column]):
+    def over_earlier(part: DataFrame, window: WindowSpec) -> DataFrame:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return part.withColumns(
             {
-                name: measure.merge(preceding(measure, measure.value, window), carried(name))
+                name: F.coalesce(measure.aggregate(name).over(earlier), F.lit(measure.empty))
                 for name, measure in measures.items()
             }
         )
 
     def whole(part: DataFrame) -> DataFrame:
-        return complete(part, ordering.over_group(), lambda name: F.lit(None))
+        return over_earlier(part, ordering.over_group())
 
     def sliced(part: DataFrame) -> DataFrame:
-        slice_keys = [*ordering.keys, "_slice"]
-        summaries = part.groupBy(*slice_keys).agg(
-            *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
+        summaries = part.groupBy(ordering.slice_keys).agg(
+            *(measure.aggregate(name).alias(name) for name, measure in measures.items())
         )
-        carried = summaries.select(
-            *slice_keys,
-            *(
-                preceding(measure, F.col(name), ordering.over_summaries()).alias(f"_carried_{name}")
-                for name, measure in measures.items()
-            ),
-        )
-        joined = join_group(part, carried, slice_keys)
-        return complete(joined, ordering.over_slice(), lambda name: F.col(f"_carried_{name}"))
+        # A stand-in row at the head of each slice brings in all that came before the slice.
+        stand_ins = over_earlier(summaries, ordering.over_summaries())
+        headed = union_all([part.withColumn("_real", F.lit(True)), stand_ins])
+        return over_earlier(headed, ordering.over_slice("_real")).where("_real")
 
-    return ordering.route(rows, whole, sliced)
+    values = {name: measure.value for name, measure in measures.items()}
+    return ordering.route(rows.withColumns(values), whole, sliced)
 
 
 def with_trailing(
@@ -157,7 +138,6 @@ def with_trailing(
         return part.withColumn(name, trailing(value, ordering.over_group(), 0))
 
     def sliced(part: DataFrame) -> DataFrame:
-        slice_keys = [*ordering.keys, "_slice"]
         local = part.withColumns(
             {
                 name: trailing(value, ordering.over_slice(), 0),
@@ -165,10 +145,10 @@ def with_trailing(
             }
         )
         carried = local.where("_ends_slice").select(
-            *slice_keys,
+            *ordering.slice_keys,
             newest(F.flatten(trailing(name, ordering.over_summaries(), -1))).alias("_carried"),
         )
-        joined = join_group(local, carried, slice_keys)
+        joined = join_group(local, carried, ordering.slice_keys)
         return joined.withColumn(name, newest(F.concat(name, "_carried")))
 
     return ordering.route(rows, whole, sliced)

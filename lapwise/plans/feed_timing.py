@@ -1,8 +1,8 @@
 """Lap, stint and pit tables from the raw timing feed.
 
-Codes, stints and stops are each reduced to one row per car and session before they meet the
-laps. So no join changes the number of laps, and all three joins share one shuffle of the laps
-by car, which spreads even the largest session evenly.
+The race, the code, the stints and the stops are each reduced to one row per car and session
+before they meet the laps. So no join multiplies laps, and all four joins share a single shuffle
+of the laps by car, which spreads even the largest session evenly.
 """
 
 from pyspark.sql import DataFrame
@@ -124,7 +124,9 @@ def lap_table(
     laps: DataFrame, stints: DataFrame, pits: DataFrame, drivers: DataFrame, calendar: DataFrame
 ) -> DataFrame:
     """One row per delivered lap of the calendar's races, re-sent laps included."""
-    return lap_table_columns(enrich_laps(attach_race(laps, calendar), stints, pits, drivers))
+    starters = attach_race(laps.select(*SESSION_CAR).distinct(), calendar)
+    race_laps = join_group(laps, starters, SESSION_CAR)
+    return lap_table_columns(enrich_laps(race_laps, stints, pits, drivers))
 
 
 def tyre_strategy(stints: DataFrame, drivers: DataFrame, calendar: DataFrame) -> DataFrame:

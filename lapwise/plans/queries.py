@@ -4,8 +4,15 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapwise.plans import combined, core_timing, feed_calendar, feed_timing, results, schedule
-from lapwise.plans import standings
+from lapwise.plans import (
+    combined,
+    core_timing,
+    feed_calendar,
+    feed_timing,
+    results,
+    schedule,
+    standings,
+)
 from lapwise.plans.feed_weather import weather_table
 from lapwise.sources.tables import read_table, read_tables
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lapwise.functions.racing import is_championship_event
 from lapwise.functions.times import instant
 from lapwise.keys import RACE
+from lapwise.operators.joins import join_group
 from lapwise.operators.picks import drop_missing
 
 
@@ -29,9 +30,9 @@ def started_rounds(schedule: DataFrame, as_of: datetime) -> DataFrame:
 
 def attach_round(facts: DataFrame, rounds: DataFrame) -> DataFrame:
     """Keep the facts of the given rounds and add `event_name`."""
-    return facts.join(rounds, list(RACE))
+    return join_group(facts, rounds, RACE)
 
 
 def attach_event(facts: DataFrame, schedule: DataFrame, *columns: str) -> DataFrame:
     """Add schedule columns to the facts whose round has a value for each of them."""
-    return facts.join(drop_missing(schedule, *columns).select(*RACE, *columns), list(RACE))
+    return join_group(facts, drop_missing(schedule, *columns).select(*RACE, *columns), RACE)

@@ -120,7 +120,8 @@ def team_names(
 
     probe = [*SEASON, "probe"]
     exact = teams.withColumns({"probe": F.col("candidate"), "distance": F.lit(0)})
-    near = edit_distance_join(spellings.join(exact, probe, "left_anti"), teams, SEASON, max_distance)
+    unmatched = spellings.join(exact, probe, "left_anti")
+    near = edit_distance_join(unmatched, teams, SEASON, max_distance)
     nearest = first_per_key(
         near.join(teams, [*SEASON, "candidate"]), probe, "distance", "constructor_id"
     )

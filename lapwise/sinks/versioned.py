@@ -53,16 +53,14 @@ class VersionedTable:
         self._write(self.read(), _FULL)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that match a row of `only` on the key columns that it has."""
+        """The current rows, or those that match a row of `only`, which has some key columns."""
         folders = self._live()
         if only is None:
             rows = self._scan(folders.values())
         else:
-            columns = [name for name in self._key if name in only.columns]
-            wanted = only.select(*columns).distinct()
             if len(folders) > _FEW_VERSIONS:
-                folders = self._holding(folders, wanted, columns[0])
-            rows = join_group(self._scan(folders.values()), wanted, columns, "left_semi")
+                folders = self._holding(folders, only, only.columns[0])
+            rows = join_group(self._scan(folders.values()), only, only.columns, "left_semi")
         if len(folders) > 1:
             age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc(_VERSION)))
             rows = rows.withColumn(_VERSION, age).where(F.col(_VERSION) == 1)

@@ -56,7 +56,7 @@ class SessionLeaderboard(UpsertStream):
         return laps.select(*SESSION_CAR_LAP, "row_id", "lap_duration")
 
     def _merge(self, batch: DataFrame) -> None:
-        versions = self._laps.read(only=batch).unionByName(batch)
+        versions = self._laps.read(only=batch.select(*SESSION_CAR).distinct()).unionByName(batch)
         laps = self._laps.upsert(current_per_lap(versions, "lap_duration"))
         seconds = positive(F.col("lap_duration"))
         best = F.min(F.when(seconds.isNotNull(), F.struct("lap_duration", "lap_number")))
@@ -65,7 +65,7 @@ class SessionLeaderboard(UpsertStream):
             best.lap_duration.alias("best_seconds"),
             best.lap_number.alias("best_lap"),
         )
-        rivals = self.table.read(only=laps.select(*SESSION)).drop("best_rank")
+        rivals = self.table.read(only=laps.select(*SESSION).distinct()).drop("best_rank")
         board = prefer(cars, rivals, SESSION_CAR)
         self.table.upsert(with_rank(board, SESSION, ["best_seconds"], "best_rank"))
 

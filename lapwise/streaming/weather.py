@@ -38,7 +38,7 @@ class WeatherIngest(UpsertStream):
     def _merge(self, batch: DataFrame) -> None:
         stored = F.col("stored_row_id")
         newer = (
-            self.table.read(only=batch)
+            self.table.read(only=batch.select(*SESSION))
             .groupBy(*SESSION)
             .agg(F.max("row_id").alias("stored_row_id"))
             .join(newest_responses(usable_responses(batch)), list(SESSION), "right")

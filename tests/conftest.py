@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from lapwise.operators.windows import CROWDED_ROWS_SETTING
+from lapwise.operators.crowding import CROWDED_ROWS_SETTING
 from lapwise.session import build_session
 from lapwise.sinks.database import session_database
 from tests.odd_rows import odd_tables

@@ -97,7 +97,7 @@ def _results(dice):
                 "points": dice.pick(0.0, 0.0, 12.5, 25.0, float("nan")),
                 "status": dice.pick("Finished", "Lapped", "Retired", "Did not start", "finished"),
                 "time_ms": dice.pick(0, 80_000, 80_500, -1_500, 90_061_001),
-                **{f"q{n}_ms": dice.pick(0, 70_000, 70_001, 71_500, missing=0.3) for n in (1, 2, 3)},
+                **{f"q{n}_ms": dice.pick(0, 70_000, 70_001, 71_500, missing=0.3) for n in "123"},
                 "landed_at": dice.monday(),
             }
             for season, round_no in _races()

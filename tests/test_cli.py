@@ -24,7 +24,8 @@ def test_the_weekly_job_refuses_to_start_without_a_database(tmp_path, small_data
 
 
 def test_a_feed_without_finished_races_is_a_failure(tmp_path, small_data):
-    assert main(["feed", "--data", small_data, "--out", str(tmp_path), "--as-of", "1999-01-01"]) == 1
+    arguments = ["--data", small_data, "--out", str(tmp_path), "--as-of", "1999-01-01"]
+    assert main(["feed", *arguments]) == 1
 
 
 def test_sql_is_shown(tmp_path, capsys):

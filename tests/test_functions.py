@@ -2,7 +2,7 @@
 
 import random
 from decimal import ROUND_HALF_UP, Decimal
-from statistics import stdev
+from statistics import mean, stdev
 
 import pandas as pd
 import pytest
@@ -73,7 +73,8 @@ def test_numbers_are_written_plainly(spark):
 
 
 def test_lists_read_like_those_of_python_and_round_trip(spark):
-    lists = [[], [""], ["a", "b, c"], ["O'Neil"], ['say "hi"'], ["'\"\\"], ["end\\", " 車隊 🏁 ", "']"]]
+    lists = [[], [""], ["a", "b, c"], ["O'Neil"], ['say "hi"'], ["'\"\\"]]
+    lists += [["end\\", " 車隊 🏁 ", "']"]]
     texts = list(map(repr, lists))
     assert apply(spark, text_forms.list_text, "array<string>", [*lists, None]) == [*texts, None]
     assert apply(spark, text_forms.parse_list, "string", [*texts, None]) == [*lists, None]
@@ -123,6 +124,6 @@ def test_means_and_deviations_round_halves_away_from_zero(spark):
         return float(value.quantize(Decimal("0.01"), ROUND_HALF_UP))
 
     assert rows_of(rounded) == [
-        (n, two_decimals(Decimal(sum(group)) / len(group)), two_decimals(stdev(map(Decimal, group))))
+        (n, two_decimals(mean(map(Decimal, group))), two_decimals(stdev(map(Decimal, group))))
         for n, group in enumerate(groups)
     ]

@@ -41,11 +41,14 @@ def sources(tmp_path):
         race = {"season_id": season, "round_no": 1}
         car = {**race, "driver_number": 7, "landed_at": NOW}
         lap = {"driver": "AAA", "lap_number": 1, "stint": 1, "compound": "SOFT", "fresh_tyre": True}
-        land(folder, "event_schedule", [{**race, "event_name": "GP", "session1_utc": utc(2026, 6, 5)}])
+        event = {"event_name": "GP", "session1_utc": utc(2026, 6, 5)}
+        land(folder, "event_schedule", [{**race, **event}])
         land(folder, "session_results", [{**car, "kind": "R", "position_no": 1, "points": 25.0}])
         land(folder, "session_laps", [{**car, **lap, "lap_time_ms": 80_500, "pit_in_ms": 80_000}])
-    land(folder, "feed_sessions", [{"session_key": 9, "season_id": 2, "session_name": "Race", **RACE_TIMES}])
-    land(folder, "feed_laps", records("row_id lap_number", (1, 1), (2, 2), session_key=9, driver_number=7))
+    session = {"session_key": 9, "season_id": 2, "session_name": "Race"}
+    land(folder, "feed_sessions", [{**session, **RACE_TIMES}])
+    laps = records("row_id lap_number", (1, 1), (2, 2), session_key=9, driver_number=7)
+    land(folder, "feed_laps", laps)
     return folder
 
 
@@ -144,7 +147,8 @@ def test_reports_are_written_in_reading_order_and_replace_older_ones(spark, odd_
     for layout in reports.REPORT_INPUTS:
         rows = getattr(tables, layout.name)(spark, odd_data)
         publish_csv(rows, layout, published)
-        assert rows_of(read_published(spark, published, layout).select(rows.columns)) == rows_of(rows)
+        read_back = read_published(spark, published, layout)
+        assert rows_of(read_back.select(rows.columns)) == rows_of(rows)
     (out / "cumulative_points" / "season_id=1999").mkdir(parents=True)
     layouts = reports.publish_reports(spark, published, str(out))
     assert not list(out.glob("*/season_id=1999"))
@@ -208,7 +212,13 @@ def test_standings_history_has_one_version_per_change(spark, tmp_path):
     snapshots = [(utc(2026, 6, day), total) for day, total in points.items()]
     random.Random(8).shuffle(snapshots)
     standings = table(
-        spark, "standings", "fetched_at points", *snapshots, season_id=1, kind="driver", entrant_id="a"
+        spark,
+        "standings",
+        "fetched_at points",
+        *snapshots,
+        season_id=1,
+        kind="driver",
+        entrant_id="a",
     )
     early = F.col("fetched_at") < utc(2026, 6, 4)
     history = StandingsHistory(spark, str(tmp_path))

@@ -1,7 +1,7 @@
 """The models, against brute force and held-out years."""
 
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import groupby
 
 import numpy as np
@@ -44,7 +44,8 @@ def test_elo_ratings_move_once_a_month(spark, any_data):
     for _, month in groupby(duels, lambda duel: duel[0]):
         start = dict(ratings)
         for _, own, other, outcome in month:
-            ratings[own] += 16 * ((1 + outcome) / 2 - 1 / (1 + 10 ** ((start[other] - start[own]) / 400)))
+            chance = 1 / (1 + 10 ** ((start[other] - start[own]) / 400))
+            ratings[own] += 16 * ((1 + outcome) / 2 - chance)
     counts = Counter(driver for _, driver, _, _ in duels)
     expected = [(driver, counts[driver], rating) for driver, rating in ratings.items()]
     assert_same_rows(rows_of(queries.driver_elo_ratings(spark, any_data)), expected)
@@ -92,7 +93,8 @@ def test_lap_predictions_do_not_see_held_out_times(spark, odd_data):
     names = ("session_laps", "session_results", "session_weather", "event_schedule")
     laps, *others = read_tables(spark, odd_data, *names)
     time = F.col("lap_time_ms")
-    slower = laps.withColumn("lap_time_ms", F.when(F.col("season_id") > 7, time * 2).otherwise(time))
+    doubled_later = F.when(F.col("season_id") > 7, time * 2).otherwise(time)
+    slower = laps.withColumn("lap_time_ms", doubled_later)
     before, after = (
         rows_of(forecasts.predict_lap_times(version, *others, 2024).drop("lap_time_ms"))
         for version in (laps, slower)
@@ -122,7 +124,9 @@ def test_podium_chances_do_not_see_the_outcome_or_later_rounds(spark, odd_data):
     position = F.col("position_no")
     upset = results.withColumn("position_no", F.when(unknown_yet, 6 - position).otherwise(position))
     before, after = (
-        rows_of(forecasts.predict_podiums(version, schedule, 2025).where("round_no <= 5").drop("podium"))
+        rows_of(
+            forecasts.predict_podiums(version, schedule, 2025).where("round_no <= 5").drop("podium")
+        )
         for version in (results, upset)
     )
     assert before == after
@@ -182,13 +186,16 @@ def test_planted_incidents_are_found_and_ordinary_events_are_not(spark):
             pace = 30 + car / 10 + (0.04 * lap if lap <= stop else 0.3) + 12 * (lap in (8, 9))
             losses = planted.get((car, lap), (None, (15 * (lap == stop + 1), 0, 6 * (lap == stop))))
             sectors = [round(pace + dice.gauss(0, 0.1) + loss, 3) for loss in losses[1]]
-            laps.append((len(laps), car, lap, sum(sectors) + 0.3 * ((car, lap) == (4, 6)), *sectors))
+            miscount = 0.3 if (car, lap) == (4, 6) else 0
+            laps.append((len(laps), car, lap, sum(sectors) + miscount, *sectors))
     laps.append((len(laps), 6, 26, None, None, None, None))
 
     durations = "lap_duration duration_sector_1 duration_sector_2 duration_sector_3"
     tyres = "stint_number compound lap_start lap_end"
     scored = anomalies.lap_anomaly_scores(
-        table(spark, "feed_laps", f"row_id driver_number lap_number {durations}", *laps, session_key=1),
+        table(
+            spark, "feed_laps", f"row_id driver_number lap_number {durations}", *laps, session_key=1
+        ),
         table(spark, "feed_stints", f"row_id driver_number {tyres}", *stints, session_key=1),
         table(spark, "feed_pits", "row_id driver_number lap_number", *pits, session_key=1),
     )

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from lapwise.operators import histograms, picks, unions, windows
 from lapwise.operators.components import connected_components
+from lapwise.operators.crowding import find_crowded
 from lapwise.operators.inversions import count_inversions
 from lapwise.operators.joins import as_of_join, join_group
 from lapwise.operators.ridge import fit_crossed_effects
 from lapwise.operators.similarity import edit_distance_join
-from lapwise.operators.windows import Ordering, block_of, find_crowded
+from lapwise.operators.windows import Ordering, block_of
 from tests.support import assert_same_rows, edit_distance, frame, rows_of
 
 SCHEMA = "k string, n bigint, x bigint, y bigint"
@@ -115,7 +116,8 @@ def test_runs_treat_null_as_a_value(spark):
 
 
 def test_the_latest_row_wins_even_with_null(spark):
-    rows = frame(spark, "k int, row_id int, x string", [(1, 1, "old"), (1, 2, None), (2, 3, "only")])
+    versions = [(1, 1, "old"), (1, 2, None), (2, 3, "only")]
+    rows = frame(spark, "k int, row_id int, x string", versions)
     assert rows_of(picks.latest_per_key(rows, ["k"], ["x"])) == [(1, 2, None), (2, 3, "only")]
 
 
@@ -127,7 +129,9 @@ def test_a_null_key_finds_its_group(rows):
 @pytest.mark.parametrize("bucket_width", [1, 10, 10_000])
 def test_as_of_join_finds_the_last_entry_of_any_age(spark, bucket_width):
     dice = random.Random(4)
-    series = [(k, t, dice.choice([None, t])) for k in (1, 2) for t in dice.sample(range(-50, 50), 9)]
+    series = [
+        (k, t, dice.choice([None, t])) for k in (1, 2) for t in dice.sample(range(-50, 50), 9)
+    ]
     probes = [(k, t) for k in (1, 2, 3, None) for t in [*range(-60, 60), 10**12, None]]
     joined = as_of_join(
         frame(spark, "k int, at bigint", probes),
@@ -154,7 +158,8 @@ def test_conform_orders_fills_and_drops_columns(spark):
 def test_a_preferred_group_replaces_the_whole_fallback_group(spark):
     preferred = frame(spark, "k int, x string", [(1, "new"), (1, "new")])
     fallback = frame(spark, "k int, x string", [(1, "old"), (2, "old")])
-    assert rows_of(unions.prefer(preferred, fallback, ["k"])) == [(1, "new"), (1, "new"), (2, "old")]
+    chosen = unions.prefer(preferred, fallback, ["k"])
+    assert rows_of(chosen) == [(1, "new"), (1, "new"), (2, "old")]
 
 
 def test_edit_distance_join_misses_no_pair_at_any_length(spark):

@@ -14,7 +14,7 @@ from lapwise.sinks.database import Database, LoadMismatch, MissingAddress, sessi
 from lapwise.sinks.folders import publish_csv, publish_rounds, published_rounds
 from lapwise.sinks.versioned import VersionedTable
 from lapwise.sources.published import read_published
-from tests.support import failing, frame, rows_of, settings
+from tests.support import failing, frame, rows_of
 
 
 def notes(spark, *rows):
@@ -22,7 +22,8 @@ def notes(spark, *rows):
 
 
 def test_csv_keeps_awkward_text_and_tells_empty_from_null(spark, tmp_path):
-    texts = [None, "", " ", ' a, "b" ', "back\\", '\\"', '""', "#1", "two\nlines", "cr\r\nlf\r", "車 🏁"]
+    texts = [None, "", " ", ' a, "b" ', "back\\", '\\"', '""', "#1"]
+    texts += ["two\nlines", "cr\r\nlf\r", "車 🏁"]
     rows = notes(spark, *[(1, n, text) for n, text in enumerate(texts)])
     layout = Layout.of("notes", rows)
     assert publish_csv(rows, layout, str(tmp_path), order=["round_no"]) == len(texts)

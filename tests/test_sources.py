@@ -56,7 +56,10 @@ def test_an_endpoint_without_a_folder_has_no_rows(spark, tmp_path):
 @pytest.fixture
 def csv_folder(tmp_path):
     (tmp_path / "odd names.csv").write_text(
-        'Id,Note.Text,Local,Won\r\n1,"a, ""b""\nc\\",2026-03-06 12:30:00+11:00,True\r\n2, ,,\r\n3,,,False\r\n',
+        "Id,Note.Text,Local,Won\r\n"
+        '1,"a, ""b""\nc\\",2026-03-06 12:30:00+11:00,True\r\n'
+        "2, ,,\r\n"
+        "3,,,False\r\n",
         newline="",
     )
     for season, points in ((1, "25.0\n18.0"), (2, "12.5")):
