@@ -12,10 +12,14 @@ from lapwise.keys import SEASON
 
 
 class Form(NamedTuple):
-    """How one kind of value is written as text and read back."""
+    """How one kind of value is written as text and read back.
+
+    `stays_text` marks the forms that a database has no portable type for.
+    """
 
     write: Callable[[Column], Column]
     read: Callable[[Column], Column]
+    stays_text: bool = False
 
 
 def _plain(data_type: str) -> Form:
@@ -31,7 +35,7 @@ POINT_ZERO = Form(text_forms.whole_number_text, text_forms.parse_whole_number)
 DECIMAL = Form(text_forms.decimal_text, lambda text: text.try_cast("double"))
 FLAG = Form(text_forms.flag_text, lambda text: text.try_cast("boolean"))
 INSTANT = Form(text_forms.instant_text, text_forms.parse_instant)
-LIST = Form(text_forms.list_text, text_forms.parse_list)
+LIST = Form(text_forms.list_text, text_forms.parse_list, stays_text=True)
 
 # Seconds as a number, to the microsecond, which drops the noise of adding doubles.
 SECONDS = Form(
@@ -40,14 +44,16 @@ SECONDS = Form(
 )
 
 # Durations, by the unit of the typed column.
-MICROS_DURATION = Form(text_forms.duration_text, text_forms.parse_duration)
+MICROS_DURATION = Form(text_forms.duration_text, text_forms.parse_duration, stays_text=True)
 MILLIS_DURATION = Form(
     lambda millis: text_forms.duration_text(F.try_multiply(millis, F.lit(1000))),
     lambda text: F.call_function("div", text_forms.parse_duration(text), F.lit(1000)),
+    stays_text=True,
 )
 SECONDS_DURATION = Form(
     lambda seconds: text_forms.duration_text(seconds_to_micros(seconds)),
     lambda text: text_forms.parse_duration(text) / MICROS_PER_SECOND,
+    stays_text=True,
 )
 
 _BY_TYPE = {
@@ -85,6 +91,14 @@ class Layout:
         texts = (form.write(F.col(column)).alias(header) for header, column, form in self.fields)
         return rows.select(*SEASON, *texts)
 
+    def for_database(self, records: DataFrame) -> DataFrame:
+        """Type the fields of text records under their headers. Durations and lists stay text."""
+        values = (
+            (TEXT if form.stays_text else form).read(F.col(header)).alias(header)
+            for header, _, form in self.fields
+        )
+        return records.select(*values, *SEASON)
+
     def decode(self, records: DataFrame) -> DataFrame:
         """Turn text records into typed rows.
 

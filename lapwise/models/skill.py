@@ -1,15 +1,19 @@
 """Telling the driver from the car. Teammates share a car, so only they compare directly."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapwise.analytics.entrants import teammate_duels
+from lapwise.functions.numbers import sum_or_zero
 from lapwise.keys import RACE, SEASON, SessionKind
 from lapwise.operators.components import connected_components
 from lapwise.operators.joins import join_group
 from lapwise.operators.picks import drop_missing
 from lapwise.operators.ridge import fit_crossed_effects
-from lapwise.operators.unions import union_labelled
+from lapwise.operators.unions import union_all, union_labelled
 from lapwise.plans.results import distinct_results, of_kind
 from lapwise.plans.schedule import attach_event
 from lapwise.storage import materialize, scratch_tables
@@ -18,6 +22,7 @@ INITIAL_RATING = 1500.0
 # The most that one duel can move a rating, and the lead that makes a win ten times as likely.
 ELO_STAKE = 16
 ELO_SCALE = 400
+_MONTHS_PER_WRITE = 3
 
 EFFECT_PENALTY = 5.0
 EFFECT_TOLERANCE = 0.002
@@ -47,47 +52,55 @@ def teammate_groups(results: DataFrame) -> DataFrame:
 
 
 def _monthly_matches(results: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Per month and pair of teammates, their `duels` and what the first of them scored."""
+    """Per month, driver and `opponent`, their `duels` and the driver's `score` in them."""
     entries = distinct_results(results, [SessionKind.RACE], "driver_id", "team_name", "position_no")
     duels = attach_event(teammate_duels(entries, "driver_id"), schedule, "event_date")
     score = (1 + F.signum(F.col("position_b").cast("bigint") - F.col("position_a"))) / 2
-    return duels.groupBy(F.trunc("event_date", "month").alias("month"), "driver_a", "driver_b").agg(
-        F.count("*").alias("duels"), F.sum(score).alias("score_a")
+    sides = F.stack(F.lit(2), "driver_a", "driver_b", score, "driver_b", "driver_a", 1 - score)
+    month = F.trunc("event_date", "month").alias("month")
+    return (
+        duels.select(month, sides.alias("driver_id", "opponent", "score"))
+        .groupBy("month", "driver_id", "opponent")
+        .agg(F.count("*").alias("duels"), F.sum("score").alias("score"))
     )
 
 
-def _play_month(standing: DataFrame, matches: DataFrame) -> DataFrame:
-    """Add one month's matches to each driver's `duels` and rating `gain` so far."""
-    for side in ("a", "b"):
-        gains = standing.select("driver_id", "gain").toDF(f"driver_{side}", f"gain_{side}")
-        matches = join_group(matches, gains, [f"driver_{side}"], "left")
-    lead = F.coalesce("gain_a", F.lit(0)) - F.coalesce("gain_b", F.lit(0))
-    expected = F.col("duels") / (1 + F.pow(10, -lead / ELO_SCALE))
-    won = ELO_STAKE * (F.col("score_a") - expected)
-    sides = F.stack(F.lit(2), "driver_a", "duels", won, "driver_b", "duels", -won)
-    return (
-        standing.union(matches.select(sides))
-        .groupBy("driver_id")
-        .agg(F.sum("duels").alias("duels"), F.sum("gain").alias("gain"))
-    )
+def _play(ratings: DataFrame, matches: DataFrame, months: Sequence[date]) -> DataFrame:
+    """Take the ratings through the matches of successive months.
+
+    A match is two rows, one for each side, which swap their ratings. Every driver also has a bye,
+    a row without a month, that carries their rating through the months in which they do not race.
+    """
+    rating, sides = F.col("rating"), ("driver_id", "opponent")
+    match = Window.partitionBy(F.least(*sides), F.greatest(*sides))
+    opponent_rating = F.sum(rating).over(match) - rating
+    expected = F.col("duels") / (1 + F.pow(10, (opponent_rating - rating) / ELO_SCALE))
+    change = (ELO_STAKE * (F.col("score") - expected)).alias("change")
+    updated = (F.max(rating) + sum_or_zero("change")).alias("rating")
+    for month in months:
+        due = matches.where(F.col("month").isNull() | (F.col("month") == month))
+        played = join_group(due, ratings, ["driver_id"])
+        ratings = played.select("driver_id", rating, change).groupBy("driver_id").agg(updated)
+    return ratings
 
 
 def elo_ratings(results: DataFrame, schedule: DataFrame) -> DataFrame:
     """Elo ratings from race duels between teammates.
 
     Ratings move once a month, so all of a month's duels are scored in parallel. The loop runs
-    over the calendar, not the data, and each month's ratings are stored before the next.
+    over the calendar, not the data, and stores the ratings every few months.
     """
     with scratch_tables(results.sparkSession, "elo") as keep:
-        by_month = _monthly_matches(results, schedule).repartitionByRange("month", "driver_a")
-        matches = keep(by_month.sortWithinPartitions("month"))
-        standing = matches.where(F.lit(False)).select(
-            F.col("driver_a").alias("driver_id"), "duels", F.lit(0.0).alias("gain")
-        )
-        for (month,) in sorted(matches.select("month").distinct().collect()):
-            standing = keep(_play_month(standing, matches.where(F.col("month") == month)))
-        rating = (INITIAL_RATING + F.col("gain")).alias("rating")
-        return materialize(standing.select("driver_id", "duels", rating), "elo-ratings")
+        matches = keep(_monthly_matches(results, schedule))
+        months = sorted(month for (month,) in matches.select("month").distinct().collect())
+        drivers = matches.groupBy("driver_id").agg(F.sum("duels").alias("duels"))
+        # Stored in order of month, so that each month's scan skips the others' rows.
+        with_byes = union_all([matches, drivers.select("driver_id")])
+        matches = keep(with_byes.orderBy("month", "driver_id", "opponent"))
+        ratings = drivers.select("driver_id", F.lit(INITIAL_RATING).alias("rating"))
+        for start in range(0, len(months), _MONTHS_PER_WRITE):
+            ratings = keep(_play(ratings, matches, months[start : start + _MONTHS_PER_WRITE]))
+        return materialize(drivers.join(ratings, "driver_id"), "elo-ratings")
 
 
 def driver_team_effects(results: DataFrame) -> DataFrame:

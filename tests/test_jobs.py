@@ -107,7 +107,7 @@ def test_the_weekly_job_survives_a_stop_and_knows_when_nothing_changed(
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(weekly, "mirror_folder", stop)
+        patch.setattr(database, "replace", stop)
         weekly.weekly_refresh(spark, str(sources), out, database, NOW)
 
     first = weekly.weekly_refresh(spark, str(sources), out, database, NOW)
@@ -115,7 +115,11 @@ def test_the_weekly_job_survives_a_stop_and_knows_when_nothing_changed(
     assert rows_of(laps, "season_id source row_count") == [(1, "core", 1), (2, "feed", 2)]
     assert first.manifest.where("source = 'feed'").count() == 1
     assert first.changed == first.manifest.count() == 14
-    assert rows_of(database.count_rows("lap_by_lap_data", "season_id")) == [(1, 1), (2, 2)]
+    assert rows_of(database.read("lap_by_lap_data"), "season_id LapNumber LapTime FreshTyre") == [
+        (1, 1, "0 days 00:01:20.500000", True),
+        (2, 1, None, False),
+        (2, 2, None, False),
+    ]
 
     with caplog.at_level(logging.INFO, "lapwise"):
         outage = weekly.weekly_refresh(spark, str(tmp_path / "nothing"), out, database, NOW)
