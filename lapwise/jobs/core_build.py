@@ -22,6 +22,9 @@ log = logging.getLogger(__name__)
 
 LOAD_REPORT = "_reports/load_report"
 
+# Spark's error class for an input file that it cannot read.
+_DAMAGED_FILE = "FAILED_READ_FILE"
+
 
 @dataclass
 class CoreBuild:
@@ -104,14 +107,18 @@ def build_core(
     def publish(table: tuple[Layout, DataFrame]) -> None:
         layout, rows = table
         try:
-            if layout.name not in build.written:
-                build.written[layout.name] = publish_csv(rows, layout, destination)
+            build.written[layout.name] = publish_csv(rows, layout, destination)
         except JOB_ERRORS as error:
             build.report(layout.name, error_summary(error))
 
-    for skip_damaged in (False, True):
-        if len(build.written) < len(reporting.ALL_TABLES):
-            run_concurrently(spark, publish, core_tables(sources(skip_damaged), as_of).items())
+    def met_damage(layout: Layout) -> bool:
+        return _DAMAGED_FILE in build.problems.get(layout.name, "")
+
+    run_concurrently(spark, publish, core_tables(sources(skip_damaged=False), as_of).items())
+    damaged = list(filter(met_damage, reporting.ALL_TABLES))
+    if damaged:
+        salvaged = core_tables(sources(skip_damaged=True), as_of)
+        run_concurrently(spark, publish, [(layout, salvaged[layout]) for layout in damaged])
 
     try:
         build.missing_datasets = _write_load_report(sources(skip_damaged=True), as_of, destination)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lapwise.keys import SEASON
 from lapwise.operators.windows import with_run_number
-from lapwise.sinks.versioned import VersionedTable
+from lapwise.sinks.versioned import UpsertTable
 
 _ENTRANT = (*SEASON, "kind", "entrant_id")
 _TRACKED = ("position_no", "points", "wins")
@@ -18,7 +18,7 @@ class StandingsHistory:
     """A stored table with one version per change in an entrant's position, points or wins."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path, _SCHEMA, [*_ENTRANT, "valid_from"])
+        self._table = UpsertTable(spark, path, _SCHEMA, [*_ENTRANT, "valid_from"])
 
     def read(self) -> DataFrame:
         """Every version, with the `snapshots` that showed it. The last has no `valid_to`."""
@@ -41,7 +41,7 @@ class StandingsHistory:
         columns = [*_ENTRANT, *_TRACKED, "valid_from", "last_seen", "snapshots"]
         timeline = open_versions.select(columns).union(unseen.select(columns))
         in_time = Window.partitionBy(*_ENTRANT).orderBy("valid_from")
-        self._table.upsert(
+        self._table.write(
             with_run_number(timeline, _ENTRANT, "valid_from", _TRACKED, "version")
             .groupBy(*_ENTRANT, "version", *_TRACKED)
             .agg(

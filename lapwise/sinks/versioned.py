@@ -1,6 +1,12 @@
-"""A Parquet table that takes upserts, for jobs that keep a table current batch by batch."""
+"""Parquet tables for jobs that keep a table current batch by batch.
+
+Each write adds one numbered folder, so its cost follows the batch and not the table. A folder
+counts once Spark has marked it `_SUCCESS` and is never touched again, so a job that stops at any
+moment leaves the last good table readable. There must be one writer at a time.
+"""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,104 +17,125 @@ from lapwise.operators.unions import conform
 from lapwise.sources.tables import empty_frame
 
 _VERSION = "_version"
-_CHANGES, _FULL = "changes", "full"
 
-# With more versions than this, a lookup first finds out which of them it has to read.
-_FEW_VERSIONS = 4
+# With more folders than this, a lookup first finds out which of them it has to read.
+_FEW_FOLDERS = 4
+
+
+class _Folder(NamedTuple):
+    """A folder that stands for the versions `since` to `version`, `merges` merges deep."""
 
+    version: int
+    since: int
+    merges: int
 
-class VersionedTable:
-    """A table kept as numbered folders, in which each key has the rows of its newest folder.
+    @property
+    def name(self) -> str:
+        return f"{self.version:08d}-{self.since:08d}-{self.merges}"
 
-    An upsert writes one new folder with only the keys that changed, so its cost follows the
-    batch and not the table. A folder counts once Spark has marked it `_SUCCESS` and is never
-    touched again, so a job that stops at any moment leaves the last good table readable.
 
-    There must be one writer at a time. A key should have few rows: a lap, or a car's runs.
+class AppendOnlyTable:
+    """A table that only gains rows.
+
+    Whenever `merge_every` folders of the same depth have piled up, they are merged into one. So
+    folders stay few, while old rows are rewritten ever more rarely.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str],
-        compact_after: int = 32,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge_every: int = 16):
         self._spark = spark
         self._path = path
         self._schema = schema
-        self._key = list(key)
-        self._compact_after = compact_after
-
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Replace all rows of each key in `rows`, and return them as they were stored."""
-        stored = self._write(rows, _CHANGES)
-        if len(self._live()) > self._compact_after:
-            self.compact()
+        self._merge_every = merge_every
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Commit `rows`, and return them as they were stored."""
+        version = self._next_version()
+        stored = self._write(rows, _Folder(version, version, 0))
+        while pile := self._full_pile():
+            merged = _Folder(self._next_version(), pile[-1].since, pile[-1].merges + 1)
+            self._write(self._current(self._scan(pile)), merged)
         return stored
 
-    def compact(self) -> None:
-        """Write the whole table as one folder, so that readers can ignore the earlier ones."""
-        self._write(self.read(), _FULL)
-
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that match a row of `only`, which has some key columns."""
+        """The table's rows, or those that equal a row of `only` in the columns that it has.
+
+        Folders are ruled out by the first of these columns, which should be the coarsest.
+        """
         folders = self._live()
-        if only is None:
-            rows = self._scan(folders.values())
-        else:
-            if len(folders) > _FEW_VERSIONS:
-                folders = self._holding(folders, only, only.columns[0])
-            rows = join_group(self._scan(folders.values()), only, only.columns, "left_semi")
-        if len(folders) > 1:
-            age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc(_VERSION)))
-            rows = rows.withColumn(_VERSION, age).where(F.col(_VERSION) == 1)
-        return rows.drop(_VERSION)
+        if only is not None and len(folders) > _FEW_FOLDERS:
+            folders = self._holding(folders, only.select(only.columns[0]).distinct())
+        rows = self._scan(folders)
+        if only is not None:
+            rows = join_group(rows, only, only.columns, "left_semi")
+        return (self._current(rows) if len(folders) > 1 else rows).drop(_VERSION)
 
     def obsolete_folders(self) -> list[str]:
-        """The folders that no reader needs any more, for a retention job to clear."""
+        """The folders that no new reader needs, for a retention job to clear."""
         live = self._live()
-        return [
-            folder
-            for version, folder in self._folders().items()
-            if version not in live and version < max(live, default=0)
-        ]
-
-    def _folders(self) -> dict[int, str]:
-        entries = storage.list_folder(self._spark, self._path)
-        return {int(entry.name.partition("-")[0]): entry.path for entry in entries}
-
-    def _is_complete(self, folder: str) -> bool:
-        return storage.exists(self._spark, f"{folder}/_SUCCESS")
-
-    def _live(self) -> dict[int, str]:
-        """The complete folders back to the last full one."""
-        live = {}
-        for version, folder in sorted(self._folders().items(), reverse=True):
-            if self._is_complete(folder):
-                live[version] = folder
-                if folder.endswith(_FULL):
-                    break
+        superseded = (each for each in self._folders() if live and each < live[0])
+        return [self._path_of(each) for each in superseded if each not in live]
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        """Those of several folders' rows that are still in force."""
+        return rows
+
+    def _path_of(self, folder: _Folder) -> str:
+        return f"{self._path}/{folder.name}"
+
+    def _folders(self) -> list[_Folder]:
+        """All folders, complete or not, newest first."""
+        names = (entry.name for entry in storage.list_folder(self._spark, self._path))
+        return sorted((_Folder(*map(int, name.split("-"))) for name in names), reverse=True)
+
+    def _next_version(self) -> int:
+        return max((folder.version for folder in self._folders()), default=0) + 1
+
+    def _live(self) -> list[_Folder]:
+        """The complete folders that no later one stands for, newest first."""
+        live: list[_Folder] = []
+        for folder in self._folders():
+            is_covered = live and folder.version >= live[-1].since
+            if not is_covered and storage.exists(self._spark, f"{self._path_of(folder)}/_SUCCESS"):
+                live.append(folder)
         return live
 
-    def _holding(self, folders: dict[int, str], wanted: DataFrame, column: str) -> dict[int, str]:
-        """The folders that have one of the wanted values. Only `column` is read to find out."""
-        contents = self._scan(folders.values()).select(column, _VERSION).distinct()
-        matches = join_group(contents, wanted.select(column).distinct(), [column], "left_semi")
-        versions = matches.select(_VERSION).distinct().collect()
-        return {version: folders[version] for (version,) in versions}
+    def _full_pile(self) -> list[_Folder]:
+        pile = self._live()[: self._merge_every]
+        is_full = len(pile) == self._merge_every and pile[0].merges == pile[-1].merges
+        return pile if is_full else []
+
+    def _holding(self, folders: list[_Folder], wanted: DataFrame) -> list[_Folder]:
+        """The folders that have a wanted value. Only that one column is read to find out."""
+        contents = self._scan(folders).select(*wanted.columns, _VERSION).distinct()
+        matches = join_group(contents, wanted, wanted.columns, "left_semi")
+        versions = {version for (version,) in matches.select(_VERSION).distinct().collect()}
+        return [folder for folder in folders if folder.version in versions]
 
-    def _scan(self, folders) -> DataFrame:
+    def _scan(self, folders: list[_Folder]) -> DataFrame:
         schema = f"{self._schema}, {_VERSION} int"
         if not folders:
             return empty_frame(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(*folders)
+        return self._spark.read.schema(schema).parquet(*map(self._path_of, folders))
 
-    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        version = max(self._folders(), default=0) + 1
-        folder = f"{self._path}/{version:08d}-{kind}"
-        stamped = conform(rows, self._schema).withColumn(_VERSION, F.lit(version))
+    def _write(self, rows: DataFrame, folder: _Folder) -> DataFrame:
+        stamped = conform(rows, self._schema).withColumn(_VERSION, F.lit(folder.version))
         writer = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder)
+        writer.parquet(self._path_of(folder))
         return self._scan([folder]).drop(_VERSION)
+
+
+class UpsertTable(AppendOnlyTable):
+    """A table in which a write replaces all earlier rows of each `key` that it has.
+
+    A key should have few rows, as a lap or a car's runs do. Look rows up by key columns only.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], merge_every: int = 16
+    ):
+        super().__init__(spark, path, schema, merge_every)
+        self._key = key
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc(_VERSION)))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")

@@ -11,12 +11,12 @@ from lapwise.plans.feed_calendar import attach_race, race_calendar
 from lapwise.plans.feed_timing import enrich_laps, lap_table_columns
 from lapwise.sources.tables import read_tables
 from lapwise.storage import scratch_tables
-from lapwise.streaming.base import UpsertStream
+from lapwise.streaming.base import TableStream
 
 FEEDS = ("feed_laps", "feed_stints", "feed_pits", "feed_drivers")
 
 
-class IncrementalLapTable(UpsertStream):
+class IncrementalLapTable(TableStream):
     """Laps with their codes, tyres and stops, rebuilt for the sessions that new files touch.
 
     Laps are stored by session and know nothing of the calendar. A cancellation or a race that
@@ -54,7 +54,7 @@ class IncrementalLapTable(UpsertStream):
                 rows.where(is_recent).join(touched, list(SESSION), "left_semi")
                 for rows in read_tables(self.spark, self.landing_dir, *FEEDS)
             )
-            self.table.upsert(enrich_laps(*feeds))
+            self.table.write(enrich_laps(*feeds))
 
 
 def enrichment_by_race(lap_table: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ from lapwise.functions.numbers import sum_or_zero
 from lapwise.functions.racing import is_win
 from lapwise.keys import RESULT, SEASON, SessionKind
 from lapwise.plans.results import of_kind
-from lapwise.streaming.base import UpsertStream
+from lapwise.streaming.base import TableStream
 
 
-class ChampionshipPoints(UpsertStream):
+class ChampionshipPoints(TableStream):
     """Each car's race and sprint points in a season. A result counts once, however late."""
 
     schema = """

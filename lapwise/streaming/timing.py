@@ -1,183 +1,147 @@
 """Live views of the timing feed. Rows arrive weeks late, so none is dropped for its age."""
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from lapwise import storage
-from lapwise.functions.numbers import positive
 from lapwise.functions.times import elapsed_seconds, parse_utc
 from lapwise.keys import SESSION, SESSION_CAR, SESSION_CAR_LAP
 from lapwise.operators.histograms import with_rank
 from lapwise.operators.picks import drop_missing
-from lapwise.operators.unions import prefer
+from lapwise.operators.unions import prefer, union_labelled
 from lapwise.plans.feed_timing import current_per_lap, with_lap_key
-from lapwise.sinks.versioned import VersionedTable
-from lapwise.sources.tables import empty_frame
-from lapwise.streaming.base import LandingStream, UpsertStream
+from lapwise.storage import scratch_tables
+from lapwise.streaming.base import DerivingStream
 
 PACE_WINDOW = "5 minutes"
 # A car that starts no lap for longer than this has been in the garage or behind a red flag.
 RUN_GAP = "3 minutes"
 # A stop belongs to a lap that began at most this long before it.
-LONGEST_LAP = timedelta(minutes=30)
-
+LONGEST_LAP_SECONDS = 30 * 60
 
-def _forgetting_after(rows: DataFrame, event_time: str, max_delay: str | None) -> DataFrame:
-    return rows.withWatermark(event_time, max_delay) if max_delay else rows
+_LAP = "session_key bigint, driver_number bigint, lap_number int"
 
 
-class SessionLeaderboard(UpsertStream):
-    """Each car's best lap of a session, and its rank.
+class SessionLeaderboard(DerivingStream):
+    """Each car's best lap of a session, and its rank. A correction can withdraw a best lap.
 
-    A correction can withdraw a best lap, so every lap's current time is kept in a second table.
     A batch works out the bests of its own cars again, and the ranks of their sessions.
     """
 
     schema = """
         session_key bigint, driver_number bigint, laps bigint, best_seconds double, best_lap int,
         best_rank int"""
-    key = SESSION_CAR
-
-    def __init__(self, spark: SparkSession, landing_dir: str, store_dir: str):
-        super().__init__(spark, landing_dir, store_dir)
-        self._laps = VersionedTable(
-            spark,
-            f"{store_dir}/laps",
-            """session_key bigint, driver_number bigint, lap_number int, row_id bigint,
-            lap_duration double""",
-            SESSION_CAR,
-        )
+    fact_schema = f"{_LAP}, row_id bigint, lap_duration double"
+    key = group = SESSION_CAR
 
     def _changes(self) -> DataFrame:
-        laps = with_lap_key(self._landed("feed_laps"))
-        return laps.select(*SESSION_CAR_LAP, "row_id", "lap_duration")
-
-    def _merge(self, batch: DataFrame) -> None:
-        versions = self._laps.read(only=batch.select(*SESSION_CAR).distinct()).unionByName(batch)
-        laps = self._laps.upsert(current_per_lap(versions, "lap_duration"))
-        seconds = positive(F.col("lap_duration"))
-        best = F.min(F.when(seconds.isNotNull(), F.struct("lap_duration", "lap_number")))
-        cars = laps.groupBy(*SESSION_CAR).agg(
-            F.count("*").alias("laps"),
-            best.lap_duration.alias("best_seconds"),
-            best.lap_number.alias("best_lap"),
+        return with_lap_key(self._landed("feed_laps"))
+
+    def _update(self, facts: DataFrame) -> None:
+        best = F.min(F.when(F.col("lap_duration") > 0, F.struct("lap_duration", "lap_number")))
+        bests = (
+            current_per_lap(facts, "lap_duration")
+            .groupBy(*SESSION_CAR)
+            .agg(
+                F.count("*").alias("laps"),
+                best.lap_duration.alias("best_seconds"),
+                best.lap_number.alias("best_lap"),
+            )
         )
-        rivals = self.table.read(only=laps.select(*SESSION).distinct()).drop("best_rank")
-        board = prefer(cars, rivals, SESSION_CAR)
-        self.table.upsert(with_rank(board, SESSION, ["best_seconds"], "best_rank"))
+        with scratch_tables(self.spark, "best-laps") as keep:
+            cars = keep(bests)
+            rivals = self.table.read(only=cars.select(*SESSION).distinct()).drop("best_rank")
+            board = prefer(cars, rivals, SESSION_CAR)
+            self.table.write(with_rank(board, SESSION, ["best_seconds"], "best_rank"))
 
 
-class PaceWindows(UpsertStream):
+class PaceWindows(DerivingStream):
     """Each session's pace in five-minute windows of the laps' start times.
 
-    Exact repeats count once, whichever batch they come in. Spotting them takes one state entry
-    per lap. Give a `max_delay`, such as `"90 days"`, to drop older laps and free their state.
+    Exact repeats count once, whichever batch they come in. A corrected time is a further lap.
     """
 
     schema = """
         session_key bigint, window_start timestamp, laps bigint, best_seconds double,
         mean_seconds double"""
-    key = (*SESSION, "window_start")
-
-    def __init__(
-        self, spark: SparkSession, landing_dir: str, store_dir: str, max_delay: str | None = None
-    ):
-        super().__init__(spark, landing_dir, store_dir)
-        self.max_delay = max_delay
+    fact_schema = f"{_LAP}, date_start timestamp, lap_duration double, window_start timestamp"
+    key = group = (*SESSION, "window_start")
 
     def _changes(self) -> DataFrame:
         timed = drop_missing(self._landed("feed_laps"), "date_start")
         timed = timed.where(F.col("lap_duration") > 0)
-        return (
-            _forgetting_after(timed, "date_start", self.max_delay)
-            .select(*SESSION_CAR_LAP, "date_start", "lap_duration")
-            .dropDuplicates()
-            .groupBy(*SESSION, F.window("date_start", PACE_WINDOW))
+        return timed.withColumn("window_start", F.window("date_start", PACE_WINDOW).start)
+
+    def _update(self, facts: DataFrame) -> None:
+        self.table.write(
+            facts.distinct()
+            .groupBy(*self.group)
             .agg(
                 F.count("*").alias("laps"),
                 F.min("lap_duration").alias("best_seconds"),
                 F.avg("lap_duration").alias("mean_seconds"),
             )
-            .withColumn("window_start", F.col("window.start"))
         )
 
 
-class TrackRuns(UpsertStream):
+class TrackRuns(DerivingStream):
     """Each car's runs on track: its laps of a session, split wherever it paused.
 
-    The state is a car's set of lap starts in one session, a few dozen instants. Whenever that
-    set is touched, the car's runs are cut afresh, so a late lap can join two runs into one.
+    All of a car's runs are cut afresh when it gains a lap, so a late lap can join two into one.
     """
 
     schema = """
         session_key bigint, driver_number bigint, first_start timestamp, last_start timestamp,
         laps bigint"""
-    key = SESSION_CAR
+    fact_schema = "session_key bigint, driver_number bigint, date_start timestamp"
+    key = group = SESSION_CAR
 
     def _changes(self) -> DataFrame:
-        laps = drop_missing(self._landed("feed_laps"), "driver_number", "date_start")
-        return laps.groupBy(*SESSION_CAR).agg(F.collect_set("date_start").alias("starts"))
+        return drop_missing(self._landed("feed_laps"), "driver_number", "date_start")
 
-    def _merge(self, batch: DataFrame) -> None:
-        self.table.upsert(
-            batch.select(*SESSION_CAR, F.explode("starts").alias("start"))
-            .groupBy(*SESSION_CAR, F.session_window("start", RUN_GAP))
+    def _update(self, facts: DataFrame) -> None:
+        self.table.write(
+            facts.distinct()
+            .groupBy(*SESSION_CAR, F.session_window("date_start", RUN_GAP))
             .agg(
-                F.min("start").alias("first_start"),
-                F.max("start").alias("last_start"),
+                F.min("date_start").alias("first_start"),
+                F.max("date_start").alias("last_start"),
                 F.count("*").alias("laps"),
             )
         )
 
 
-class PitLapMatch(LandingStream):
+class PitLapMatch(DerivingStream):
     """Every pit stop paired with the lap that it was made on, whichever of the two lands first.
 
-    Both sides wait in state for partners. Give a `max_delay`, such as `"90 days"`, to drop rows
-    that are later than that and free their state.
+    Pairs are only ever appended. One that is found again keeps its single row.
     """
 
-    schema = """
-        pit_row_id bigint, lap_row_id bigint, session_key bigint, driver_number bigint,
-        lap_number int, seconds_into_lap double, lane_duration double"""
-
-    def __init__(
-        self, spark: SparkSession, landing_dir: str, store_dir: str, max_delay: str | None = None
-    ):
-        super().__init__(spark, landing_dir, store_dir)
-        self.max_delay = max_delay
-        self._path = f"{store_dir}/table"
-
-    def read(self) -> DataFrame:
-        if not storage.exists(self.spark, self._path):
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._path)
-
-    def _writer(self) -> DataStreamWriter:
-        entered, began = F.col("entered"), F.col("date_start")
-        stops = with_lap_key(self._landed("feed_pits")).select(
-            *SESSION_CAR_LAP,
-            F.col("row_id").alias("pit_row_id"),
-            parse_utc(F.col("pit_date")).alias("entered"),
-            "lane_duration",
-        )
-        laps = with_lap_key(self._landed("feed_laps")).select(
-            *SESSION_CAR_LAP, F.col("row_id").alias("lap_row_id"), began
-        )
-        stops = _forgetting_after(stops.where(entered.isNotNull()), "entered", self.max_delay)
-        laps = _forgetting_after(laps.where(began.isNotNull()), "date_start", self.max_delay)
-        pairs = (
+    schema = f"""
+        pit_row_id bigint, lap_row_id bigint, {_LAP}, seconds_into_lap double,
+        lane_duration double"""
+    fact_schema = f"feed string, {_LAP}, row_id bigint, time timestamp, lane_duration double"
+    key = ("pit_row_id", "lap_row_id")
+    group = SESSION_CAR
+
+    def _changes(self) -> DataFrame:
+        feeds = {
+            "pit": self._landed("feed_pits").withColumn("time", parse_utc(F.col("pit_date"))),
+            "lap": self._landed("feed_laps").withColumnRenamed("date_start", "time"),
+        }
+        return drop_missing(union_labelled(feeds, "feed"), *SESSION_CAR_LAP, "time")
+
+    def _update(self, facts: DataFrame) -> None:
+        stops, laps = (facts.where(F.col("feed") == name).alias(name) for name in ("pit", "lap"))
+        into_lap = elapsed_seconds(F.col("pit.time"), F.col("lap.time"))
+        self.table.write(
             stops.join(laps, list(SESSION_CAR_LAP))
-            .where((entered >= began) & (entered <= began + F.lit(LONGEST_LAP)))
+            .where(into_lap.between(0, LONGEST_LAP_SECONDS))
             .select(
-                "pit_row_id",
-                "lap_row_id",
+                F.col("pit.row_id").alias("pit_row_id"),
+                F.col("lap.row_id").alias("lap_row_id"),
                 *SESSION_CAR_LAP,
-                elapsed_seconds(entered, began).alias("seconds_into_lap"),
-                "lane_duration",
+                into_lap.alias("seconds_into_lap"),
+                "pit.lane_duration",
             )
+            .distinct()
         )
-        return pairs.writeStream.format("parquet").option("path", self._path)

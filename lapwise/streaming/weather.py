@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from lapwise.keys import SESSION
 from lapwise.plans.feed_weather import decode_readings, newest_responses, usable_responses
-from lapwise.streaming.base import UpsertStream
+from lapwise.streaming.base import TableStream
 
 
-class WeatherIngest(UpsertStream):
+class WeatherIngest(TableStream):
     """Each session's readings from its usable response with the highest `row_id`.
 
     A newer response replaces them as a whole; an older or unusable one changes nothing.
@@ -44,4 +44,4 @@ class WeatherIngest(UpsertStream):
             .join(newest_responses(usable_responses(batch)), list(SESSION), "right")
             .where(stored.isNull() | (F.col("row_id") > stored))
         )
-        self.table.upsert(decode_readings(newer))
+        self.table.write(decode_readings(newer))

@@ -12,7 +12,7 @@ from lapwise.layouts.forms import Layout
 from lapwise.session import JOB_ERRORS
 from lapwise.sinks.database import Database, LoadMismatch, MissingAddress, session_database
 from lapwise.sinks.folders import publish_csv, publish_rounds, published_rounds
-from lapwise.sinks.versioned import VersionedTable
+from lapwise.sinks.versioned import AppendOnlyTable, UpsertTable
 from lapwise.sources.published import read_published
 from tests.support import failing, frame, rows_of
 
@@ -75,43 +75,51 @@ def test_a_partial_or_empty_run_erases_no_round(spark, tmp_path):
 @pytest.fixture
 def versioned(spark, tmp_path):
     schema = "season_id bigint, round_no int, note string"
-    return VersionedTable(spark, str(tmp_path), schema, ["season_id", "round_no"], compact_after=6)
+    return UpsertTable(spark, str(tmp_path), schema, ["season_id", "round_no"], merge_every=7)
 
 
 def test_an_upsert_replaces_all_rows_of_its_keys(spark, versioned):
     assert versioned.read().isEmpty()
-    versioned.upsert(notes(spark, (1, None, "a"), (1, None, "b"), (1, 2, "a")))
-    versioned.upsert(notes(spark, (1, None, "c"), (2, 1, "c")))
-    versioned.upsert(notes(spark))
+    versioned.write(notes(spark, (1, None, "a"), (1, None, "b"), (1, 2, "a")))
+    versioned.write(notes(spark, (1, None, "c"), (2, 1, "c")))
+    versioned.write(notes(spark))
     assert rows_of(versioned.read()) == [(1, None, "c"), (1, 2, "a"), (2, 1, "c")]
 
 
 def test_a_stopped_upsert_leaves_the_last_good_table(spark, versioned, tmp_path):
-    versioned.upsert(notes(spark, (1, 1, "good")))
+    versioned.write(notes(spark, (1, 1, "good")))
     with pytest.raises(JOB_ERRORS):
-        versioned.upsert(failing(notes(spark, (1, 1, "lost")), "note"))
+        versioned.write(failing(notes(spark, (1, 1, "lost")), "note"))
     # A write that was stopped after its files were in place, but before it was marked complete.
     unmarked = notes(spark, (1, 1, "half")).withColumn("_version", F.lit(7)).write
     unmarked.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.parquet(str(tmp_path / "00000007-changes"))
+    unmarked.parquet(str(tmp_path / "00000007-00000007-0"))
     assert rows_of(versioned.read()) == [(1, 1, "good")]
-    versioned.upsert(notes(spark, (1, 1, "better")))
+    versioned.write(notes(spark, (1, 1, "better")))
     assert rows_of(versioned.read()) == [(1, 1, "better")]
 
 
 def test_lookups_skip_unrelated_versions_and_compaction_keeps_the_rows(spark, versioned):
     for week in range(6):
-        versioned.upsert(notes(spark, (week % 3, 1, f"week {week}")))
+        versioned.write(notes(spark, (week % 3, 1, f"week {week}")))
     found = versioned.read(only=frame(spark, "season_id bigint", [(1,)]))
     assert rows_of(found) == [(1, 1, "week 4")]
     assert len({Path(path).parent for path in found.inputFiles()}) == 2
     assert versioned.obsolete_folders() == []
 
-    versioned.upsert(notes(spark, (0, 1, "week 6")))
+    versioned.write(notes(spark, (0, 1, "week 6")))
     assert rows_of(versioned.read(), "note") == [("week 4",), ("week 5",), ("week 6",)]
     assert len(versioned.obsolete_folders()) == 7
 
 
+def test_merges_of_merges_keep_every_appended_row(spark, tmp_path):
+    table = AppendOnlyTable(spark, str(tmp_path), "id bigint", merge_every=2)
+    for _ in range(5):
+        table.write(spark.range(2))
+    assert rows_of(table.read()) == [(0,)] * 5 + [(1,)] * 5
+    assert len({Path(path).parent for path in table.read().inputFiles()}) == 2
+
+
 @pytest.mark.parametrize("url", [None, "", " "])
 def test_a_database_needs_an_address(spark, url):
     with pytest.raises(MissingAddress):
