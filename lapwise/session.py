@@ -1,5 +1,7 @@
 """The Spark session that the jobs are tuned for, and ways to share it."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
@@ -35,6 +37,10 @@ CONCURRENT_JOBS = 6
 # What a failed Spark job raises.
 JOB_ERRORS = (PySparkException, Py4JJavaError)
 
+# How many `default_settings` blocks, in any thread, rely on each session's setting.
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_defaults_lock = threading.Lock()
+
 
 def build_session(
     app_name: str = "lapwise",
@@ -45,20 +51,29 @@ def build_session(
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if is_local(spark) and not spark.conf.get("spark.sql.shuffle.partitions", None):
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
 
 
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those of `defaults` that the session has not set."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+    """Apply those of `defaults` that the session has not set, until the last such block ends."""
+    with _defaults_lock:
+        held = [key for key in defaults if _holders[spark, key] or not spark.conf.get(key, None)]
+        for key in held:
+            _holders[spark, key] += 1
+            spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _defaults_lock:
+            for key in held:
+                _holders[spark, key] -= 1
+                if not _holders[spark, key]:
+                    del _holders[spark, key]
+                    spark.conf.unset(key)
 
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:

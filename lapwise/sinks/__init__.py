@@ -1 +1 @@
-"""Writers for CSV folders, Parquet tables and databases. None erases data on an empty run."""
+"""Writers for CSV folders, Parquet tables and databases."""

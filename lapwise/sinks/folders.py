@@ -3,16 +3,20 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lapwise.keys import RACE, SEASON
 from lapwise.layouts.dialect import WRITE_OPTIONS
 from lapwise.layouts.forms import Layout
-from lapwise.session import batched_listing
+from lapwise.session import batched_listing, default_settings
 
 log = logging.getLogger(__name__)
 
+# A few bytes can stand for hundreds of folders, each a slow call to the file system, so even a
+# small table is worth several writing tasks.
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
+
 
 def _arrange(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Deal the rows out to the writing tasks in equal ranges of `order`.
@@ -20,23 +24,24 @@ def _arrange(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     A small season goes to one task and makes one file, while a large one is shared by as many
     tasks as its size calls for. The files of a folder, taken by name, are in order.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = rows.repartitionByRange(tasks, *order, F.xxhash64(*rows.columns))
-    return spread.sortWithinPartitions(*order)
-
-
-def _replacing(
-    rows: DataFrame, folders: Sequence[str], keep_others: bool, counter: Observation
-) -> DataFrameWriter:
-    return (
-        rows.observe(counter, F.count("*").alias("rows"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-        .partitionBy(*folders)
-    )
+    # A recomputed sum of doubles can differ in its last digit, and must not change its task.
+    exact = [name for name, data_type in rows.dtypes if data_type != "double"]
+    return rows.repartitionByRange(*order, F.xxhash64(*exact)).sortWithinPartitions(*order)
 
 
-def _report(path: str, written: int, keep_others: bool) -> int:
+def _replace_folders(
+    rows: DataFrame, path: str, folders: Sequence[str], keep_others: bool, **options: str
+) -> int:
+    counter = Observation()
+    with default_settings(rows.sparkSession, _SMALL_TASKS):
+        rows.observe(counter, F.count("*").alias("rows")).write.save(
+            path,
+            mode="overwrite",
+            partitionBy=list(folders),
+            partitionOverwriteMode="dynamic" if keep_others else "static",
+            **options,
+        )
+    written = counter.get["rows"]
     if written or not keep_others:
         log.info("Wrote %d rows to %s.", written, path)
     else:
@@ -56,11 +61,11 @@ def publish_csv(
     Each season that has rows is replaced as a whole. The others are left as they are, unless
     `keep_other_seasons` is off.
     """
-    path, counter = f"{destination}/{layout.name}", Observation()
-    arranged = _arrange(rows.select(*SEASON, *layout.columns), [*SEASON, *order])
-    writer = _replacing(layout.encode(arranged), SEASON, keep_other_seasons, counter)
-    writer.options(**WRITE_OPTIONS).csv(path)
-    return _report(path, counter.get["rows"], keep_other_seasons)
+    records = layout.encode(_arrange(rows.select(*SEASON, *layout.columns), [*SEASON, *order]))
+    path = f"{destination}/{layout.name}"
+    return _replace_folders(
+        records, path, SEASON, keep_other_seasons, format="csv", **WRITE_OPTIONS
+    )
 
 
 def publish_rounds(rows: DataFrame, path: str, run_no: int) -> int:
@@ -68,10 +73,8 @@ def publish_rounds(rows: DataFrame, path: str, run_no: int) -> int:
 
     Rows are stamped with `published_by`. A partial or empty run erases nothing.
     """
-    counter = Observation()
     stamped = _arrange(rows, RACE).withColumn("published_by", F.lit(run_no))
-    _replacing(stamped, RACE, True, counter).parquet(path)
-    return _report(path, counter.get["rows"], keep_others=True)
+    return _replace_folders(stamped, path, RACE, keep_others=True, format="parquet")
 
 
 def published_rounds(spark: SparkSession, path: str) -> DataFrame:

@@ -14,7 +14,7 @@ from lapwise.sinks.database import Database, LoadMismatch, MissingAddress, sessi
 from lapwise.sinks.folders import publish_csv, publish_rounds, published_rounds
 from lapwise.sinks.versioned import AppendOnlyTable, UpsertTable
 from lapwise.sources.published import read_published
-from tests.support import failing, frame, rows_of
+from tests.support import failing, frame, rows_of, settings
 
 
 def notes(spark, *rows):
@@ -57,8 +57,15 @@ def test_a_failed_run_leaves_the_published_rows(spark, tmp_path):
     assert rows_of(read_published(spark, str(tmp_path), layout)) == [(1, 1, "old")]
 
 
+def test_a_small_season_makes_one_file_however_many_partitions(spark, tmp_path):
+    rows = spark.range(1000).withColumn("season_id", F.lit(1))
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        publish_csv(rows, Layout.of("ids", rows), str(tmp_path))
+    assert len(list(tmp_path.glob("ids/*/*.csv"))) == 1
+
+
 def test_a_large_season_is_written_by_several_tasks(spark, tmp_path):
-    rows = spark.range(3000).select(F.least("id", F.lit(20)).alias("season_id"), "id")
+    rows = spark.range(300_000).select(F.least("id", F.lit(20)).alias("season_id"), "id")
     publish_csv(rows, Layout.of("ids", rows), str(tmp_path))
     assert len(list(tmp_path.glob("ids/season_id=3/*.csv"))) == 1
     assert len(list(tmp_path.glob("ids/season_id=20/*.csv"))) > 4
