@@ -17,7 +17,7 @@ from lapwise.keys import SESSION, SESSION_CAR, SESSION_CAR_LAP
 from lapwise.models.linear import GAUSSIAN, fit_linear
 from lapwise.models.tyre_features import tyre_features
 from lapwise.operators.joins import join_group
-from lapwise.plans.feed_timing import attach_pit_visits, attach_stint, current_per_lap
+from lapwise.plans.feed_timing import cars_with_laps, current_per_lap, enrich_laps
 from lapwise.quality.validation import sectors_disagree
 from lapwise.sources.schemas import FEED_DURATIONS, FEED_SECTORS
 from lapwise.storage import materialize, scratch_tables
@@ -44,12 +44,12 @@ def _neighbours(value: Column) -> tuple[Column, Column]:
 
 def _in_context(feed_laps: DataFrame, stints: DataFrame, pits: DataFrame) -> DataFrame:
     """Each current lap with its tyres, and whether it `pitted`, is `mistimed` or is `racing`."""
-    laps = attach_stint(current_per_lap(feed_laps, *FEED_DURATIONS), stints)
+    laps = current_per_lap(feed_laps, *FEED_DURATIONS)
     # The feed misses stops, so a change of stint counts as one too.
     before, after = _neighbours(F.col("stint"))
     changed_tyres = (before != F.col("stint")) | (after != F.col("stint"))
     stopped = F.col("stop").isNotNull() | F.col("previous_stop").isNotNull()
-    flagged = attach_pit_visits(laps, pits).select(
+    flagged = enrich_laps(laps, cars_with_laps(feed_laps), stints, pits).select(
         "row_id",
         *SESSION_CAR_LAP,
         *FEED_DURATIONS,

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapwise.operators.joins import join_group
+
 # Deletion signatures are the most selective, but their number grows with a power of the length.
 # Names longer than this are signed by segments instead.
 _SHORT_NAME = 48
@@ -58,6 +60,7 @@ def edit_distance_join(
     all of these and `distance`, which counts insertions, deletions and replacements.
     """
     probes = probes.select(*keys, "probe").distinct()
+    candidates = join_group(candidates, probes.select(*keys).distinct(), keys, "left_semi")
     candidates = candidates.select(*keys, "candidate").distinct()
     probe_length, candidate_length = F.length("probe"), F.length("candidate")
 

@@ -120,12 +120,31 @@ def with_preceding(rows: DataFrame, ordering: Ordering, **measures: Measure) ->
     return ordering.route(rows.withColumns(values), whole, sliced)
 
 
+def _fold_copies(rows: DataFrame, keep: int) -> DataFrame:
+    """Keep `keep` numbered copies of each row, the last of which `_stands_for` the rest too."""
+    copy, copies = F.col("_copy"), F.col("_copies")
+    return (
+        rows.groupBy(rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(keep)))))
+        .withColumn("_stands_for", F.when(copy == keep, copies - keep + 1).otherwise(1))
+    )
+
+
+def _unfold_copies(rows: DataFrame, per_task: int = 100_000) -> DataFrame:
+    """Bring back the copies that `_fold_copies` took out, sharing the work among the tasks."""
+    left = F.explode(F.sequence("_stands_for", F.lit(1), F.lit(-per_task)))
+    share = F.sequence(F.lit(1), F.least("_left", F.lit(per_task)))
+    return rows.withColumn("_left", left).hint("rebalance").withColumn("_copy", F.explode(share))
+
+
 def with_trailing(
     rows: DataFrame, ordering: Ordering, value: str, length: int, name: str
 ) -> DataFrame:
     """Add the list of `value` in this row and up to `length - 1` rows before it, newest first.
 
-    `value` must not be null.
+    `value` must not be null. No slice can part exact copies of a row, but all from the
+    `length`-th on get the same list, so a crowded group sends only that many through the window.
     """
 
     def newest(values: Column) -> Column:
@@ -138,10 +157,11 @@ def with_trailing(
         return part.withColumn(name, trailing(value, ordering.over_group(), 0))
 
     def sliced(part: DataFrame) -> DataFrame:
-        local = part.withColumns(
+        in_slice = ordering.over_slice().orderBy(*ordering.order, "_copy")
+        local = _fold_copies(part, keep=length).withColumns(
             {
-                name: trailing(value, ordering.over_slice(), 0),
-                "_ends_slice": F.lead(value).over(ordering.over_slice()).isNull(),
+                name: trailing(value, in_slice, 0),
+                "_ends_slice": F.lead(value).over(in_slice).isNull(),
             }
         )
         carried = local.where("_ends_slice").select(
@@ -149,7 +169,7 @@ def with_trailing(
             newest(F.flatten(trailing(name, ordering.over_summaries(), -1))).alias("_carried"),
         )
         joined = join_group(local, carried, ordering.slice_keys)
-        return joined.withColumn(name, newest(F.concat(name, "_carried")))
+        return _unfold_copies(joined.withColumn(name, newest(F.concat(name, "_carried"))))
 
     return ordering.route(rows, whole, sliced)
 

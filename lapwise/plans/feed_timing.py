@@ -1,8 +1,8 @@
 """Lap, stint and pit tables from the raw timing feed.
 
-The race, the code, the stints and the stops are each reduced to one row per car and session
-before they meet the laps. So no join multiplies laps, and all four joins share a single shuffle
-of the laps by car, which spreads even the largest session evenly.
+Codes, stints and stops are reduced to one row per car and session before they meet the laps. So
+no join multiplies laps, and the laps are shuffled once, by car, which spreads even the largest
+session evenly.
 """
 
 from pyspark.sql import DataFrame
@@ -46,11 +46,10 @@ def attach_driver_code(facts: DataFrame, drivers: DataFrame) -> DataFrame:
     return join_group(facts, driver_directory(drivers), SESSION_CAR, "left")
 
 
-def attach_stint(facts: DataFrame, stints: DataFrame) -> DataFrame:
-    """Add `stint`, `compound`, `tyre_life` and `fresh_tyre` for each fact's `lap_number`.
+def _stints_per_car(stints: DataFrame) -> DataFrame:
+    """Each car's `stints` in order of delivery, and whether its session `has_ages` for tyres.
 
-    Where stints overlap, the one delivered first counts. Later copies of a lap range can never
-    win and are dropped up front, which leaves each car a list of its few distinct ranges.
+    Later copies of a lap range can never win and are dropped, so the list stays short.
     """
     ranges = drop_missing(stints, "driver_number").where(F.col("lap_start") <= F.col("lap_end"))
     stint = F.struct(
@@ -59,54 +58,73 @@ def attach_stint(facts: DataFrame, stints: DataFrame) -> DataFrame:
     per_car = (
         first_per_key(ranges, [*SESSION_CAR, "lap_start", "lap_end"], "row_id")
         .groupBy(*SESSION_CAR)
-        .agg(F.sort_array(F.collect_list(stint)).alias("_stints"))
+        .agg(F.sort_array(F.collect_list(stint)).alias("stints"))
     )
-    ages = stints.groupBy(*SESSION).agg((F.count("tyre_age_at_start") > 0).alias("_has_ages"))
+    ages = stints.groupBy(*SESSION).agg((F.count("tyre_age_at_start") > 0).alias("has_ages"))
+    return join_group(per_car, ages, SESSION)
+
 
-    lap, match = F.col("lap_number"), F.col("_stint")
-    covering = F.filter("_stints", lambda each: lap.between(each.lap_start, each.lap_end))
+def _pick_stint(facts: DataFrame) -> DataFrame:
+    """Replace the columns of `_stints_per_car` by the tyres of each fact's `lap_number`."""
+    lap, match = F.col("lap_number"), F.col("covering")
+    covering = F.filter("stints", lambda each: lap.between(each.lap_start, each.lap_end))
     age = match.tyre_age_at_start
-    return (
-        join_group(facts, join_group(per_car, ages, SESSION), SESSION_CAR, "left")
-        .withColumn("_stint", F.get(covering, 0))
-        .select(
-            *facts.columns,
-            match.stint_number.alias("stint"),
-            match.compound.alias("compound"),
-            tyre_life(age, lap, match.lap_start).alias("tyre_life"),
-            is_fresh_tyre(match.isNotNull(), age, F.col("_has_ages")).alias("fresh_tyre"),
-        )
-    )
+    tyres = {
+        "stint": match.stint_number,
+        "compound": match.compound,
+        "tyre_life": tyre_life(age, lap, match.lap_start),
+        "fresh_tyre": is_fresh_tyre(match.isNotNull(), age, F.col("has_ages")),
+    }
+    matched = facts.withColumn("covering", F.get(covering, 0))
+    return matched.withColumns(tyres).drop("stints", "has_ages", "covering")
 
 
-def attach_pit_visits(laps: DataFrame, pits: DataFrame) -> DataFrame:
-    """Add `stop`, made at the end of this lap, and `previous_stop`, made on the lap before.
+def attach_stint(facts: DataFrame, stints: DataFrame) -> DataFrame:
+    """Add `stint`, `compound`, `tyre_life` and `fresh_tyre` for each fact's `lap_number`.
 
-    Each has the instant it was `entered` and its `lane_duration`. Stops are looked up by lap
-    number, so a missing out-lap does not pass its exit on to a later lap.
+    Where stints overlap, the one delivered first counts.
     """
+    return _pick_stint(join_group(facts, _stints_per_car(stints), SESSION_CAR, "left"))
+
+
+def _stops_per_car(pits: DataFrame) -> DataFrame:
+    """Each car's `stops` as last delivered, by lap number."""
     stops = current_per_lap(
         pits.withColumn("entered", parse_utc(F.col("pit_date"))), "entered", "lane_duration"
     )
+    entry = F.struct(F.col("lap_number").cast("bigint"), F.struct("entered", "lane_duration"))
+    return stops.groupBy(*SESSION_CAR).agg(F.map_from_entries(F.collect_list(entry)).alias("stops"))
+
+
+def cars_with_laps(laps: DataFrame) -> DataFrame:
+    """Each session and car number that has laps, a missing number included."""
+    return laps.select(*SESSION_CAR).distinct()
+
+
+def enrich_laps(laps: DataFrame, cars: DataFrame, stints: DataFrame, pits: DataFrame) -> DataFrame:
+    """The laps of `cars`, with their car's columns, their tyres and their pit visits.
+
+    `stop` is made at the end of the lap and `previous_stop` on the lap before. Each has the
+    instant it was `entered` and its `lane_duration`. Stops are looked up by lap number, so a
+    missing out-lap does not pass its exit on to a later lap.
+    """
+    for lookup in (_stints_per_car(stints), _stops_per_car(pits)):
+        cars = cars.join(lookup, list(SESSION_CAR), "left")
     lap = F.col("lap_number").cast("bigint")
-    by_lap = F.map_from_entries(F.collect_list(F.struct(lap, F.struct("entered", "lane_duration"))))
-    per_car = stops.groupBy(*SESSION_CAR).agg(by_lap.alias("_stops"))
-    return join_group(laps, per_car, SESSION_CAR, "left").select(
-        *laps.columns,
-        F.try_element_at("_stops", lap).alias("stop"),
-        F.try_element_at("_stops", lap - 1).alias("previous_stop"),
-    )
+    visits = {
+        "stop": F.try_element_at("stops", lap),
+        "previous_stop": F.try_element_at("stops", lap - 1),
+    }
+    return _pick_stint(join_group(laps, cars, SESSION_CAR).withColumns(visits).drop("stops"))
 
 
-def enrich_laps(
-    laps: DataFrame, stints: DataFrame, pits: DataFrame, drivers: DataFrame
-) -> DataFrame:
-    """Give every lap its driver code, tyres and pit visits. This needs no calendar."""
-    return attach_pit_visits(attach_stint(attach_driver_code(laps, drivers), stints), pits)
+def coded_cars(cars: DataFrame, drivers: DataFrame) -> DataFrame:
+    """`attach_driver_code` for rows that are one per car, and so cannot be skewed."""
+    return cars.join(driver_directory(drivers), list(SESSION_CAR), "left")
 
 
 def lap_table_columns(enriched_race_laps: DataFrame, *also_keep: str) -> DataFrame:
-    """Shape laps that have been through `enrich_laps` and `attach_race` as the lap table."""
+    """Shape enriched laps that have their `driver` and their race's columns as the lap table."""
     start, previous = F.col("start_time"), F.col("previous_stop")
     derived = {
         "is_accurate": is_fully_timed(*map(F.col, FEED_DURATIONS)),
@@ -124,9 +142,8 @@ def lap_table(
     laps: DataFrame, stints: DataFrame, pits: DataFrame, drivers: DataFrame, calendar: DataFrame
 ) -> DataFrame:
     """One row per delivered lap of the calendar's races, re-sent laps included."""
-    starters = attach_race(laps.select(*SESSION_CAR).distinct(), calendar)
-    race_laps = join_group(laps, starters, SESSION_CAR)
-    return lap_table_columns(enrich_laps(race_laps, stints, pits, drivers))
+    starters = coded_cars(attach_race(cars_with_laps(laps), calendar), drivers)
+    return lap_table_columns(enrich_laps(laps, starters, stints, pits))
 
 
 def tyre_strategy(stints: DataFrame, drivers: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -144,7 +161,7 @@ def pit_stops(
     pits: DataFrame, stints: DataFrame, drivers: DataFrame, calendar: DataFrame
 ) -> DataFrame:
     """One row per delivered stop of the calendar's races, with the tyres that came off."""
-    stops = attach_stint(attach_driver_code(attach_race(pits, calendar), drivers), stints)
+    stops = attach_stint(attach_race(attach_driver_code(pits, drivers), calendar), stints)
     entered = elapsed_seconds(parse_utc(F.col("pit_date")), F.col("start_time"))
     return (
         stops.withColumn("pit_in_seconds", entered)
@@ -164,7 +181,7 @@ def fastest_laps(
     per_car = first_per_key(
         drop_missing(laps, "driver_number", "lap_duration"), SESSION_CAR, *quickest
     )
-    coded = per_car.join(driver_directory(drivers), list(SESSION_CAR))
+    coded = drop_missing(coded_cars(per_car, drivers), "driver")
     per_code = first_per_key(coded, [*SESSION, "driver"], *quickest)
     return (
         attach_stint(attach_race(per_code, calendar), stints)

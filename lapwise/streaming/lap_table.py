@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapwise.keys import RACE, SESSION
+from lapwise.operators.joins import join_group
 from lapwise.operators.unions import union_all
 from lapwise.plans.feed_calendar import attach_race, race_calendar
-from lapwise.plans.feed_timing import enrich_laps, lap_table_columns
+from lapwise.plans.feed_timing import cars_with_laps, coded_cars, enrich_laps, lap_table_columns
 from lapwise.sources.tables import read_tables
 from lapwise.storage import scratch_tables
 from lapwise.streaming.base import TableStream
@@ -50,11 +51,12 @@ class IncrementalLapTable(TableStream):
             if since is None:
                 return
             is_recent = F.col("landed_at") >= F.timestamp_micros(F.lit(since))
-            feeds = (
-                rows.where(is_recent).join(touched, list(SESSION), "left_semi")
+            laps, stints, pits, drivers = (
+                join_group(rows.where(is_recent), touched, SESSION, "left_semi")
                 for rows in read_tables(self.spark, self.landing_dir, *FEEDS)
             )
-            self.table.write(enrich_laps(*feeds))
+            cars = coded_cars(cars_with_laps(laps), drivers)
+            self.table.write(enrich_laps(laps, cars, stints, pits))
 
 
 def enrichment_by_race(lap_table: DataFrame) -> DataFrame:

@@ -1,17 +1,21 @@
 """Season totals that follow the results as they land."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapwise.functions.numbers import sum_or_zero
 from lapwise.functions.racing import is_win
-from lapwise.keys import RESULT, SEASON, SessionKind
+from lapwise.keys import SEASON, SessionKind
 from lapwise.plans.results import of_kind
 from lapwise.streaming.base import TableStream
 
 
 class ChampionshipPoints(TableStream):
-    """Each car's race and sprint points in a season. A result counts once, however late."""
+    """Each car's race and sprint points in a season. A result counts once, however late.
+
+    The state is one row per car and season: the set of its results, which the calendar bounds
+    and in which repeats vanish before they are shuffled.
+    """
 
     schema = """
         season_id bigint, driver_number bigint, race_points double, sprint_points double,
@@ -19,18 +23,18 @@ class ChampionshipPoints(TableStream):
     key = (*SEASON, "driver_number")
 
     def _changes(self) -> DataFrame:
-        def points_where(condition: Column) -> Column:
-            return sum_or_zero(F.when(condition, F.col("points")))
-
-        is_race = F.col("kind") == SessionKind.RACE
-        return (
-            of_kind(self._landed("session_results"), SessionKind.RACE, SessionKind.SPRINT)
-            .select(*RESULT, "position_no", "points")
-            .dropDuplicates(list(RESULT))
+        scores = of_kind(self._landed("session_results"), SessionKind.RACE, SessionKind.SPRINT)
+        result = F.struct("round_no", "kind", "position_no", "points")
+        return scores.groupBy(*self.key).agg(F.collect_set(result).alias("results"))
+
+    def _merge(self, batch: DataFrame) -> None:
+        is_race, points = F.col("kind") == SessionKind.RACE, F.col("points")
+        self.table.write(
+            batch.select(*self.key, F.inline("results"))
             .groupBy(*self.key)
             .agg(
-                points_where(is_race).alias("race_points"),
-                points_where(~is_race).alias("sprint_points"),
+                sum_or_zero(F.when(is_race, points)).alias("race_points"),
+                sum_or_zero(F.when(~is_race, points)).alias("sprint_points"),
                 F.count_if(is_race).alias("races"),
                 F.count_if(is_race & is_win(F.col("position_no"))).alias("wins"),
                 F.max("round_no").alias("last_round"),

@@ -80,6 +80,20 @@ def test_trailing_values_reach_across_slices(rows, groups, crowded, slice_size):
     assert_same_rows(rows_of(windows.with_trailing(rows, ordering, "x", 4, "recent")), expected)
 
 
+def test_trailing_values_keep_every_copy_of_a_much_repeated_row(spark):
+    n = F.when(F.col("id") == 0, 0).when(F.col("id") <= 250_002, 1).otherwise(2)
+    rows = spark.range(250_004).select(F.lit("k").alias("k"), n.alias("n"))
+    ordering = Ordering(["k"], ["n"], [F.col("n")], find_crowded(rows, ["k"]))
+    lists = windows.with_trailing(rows, ordering, "n", 3, "recent").groupBy("recent").count()
+    assert rows_of(lists) == [
+        ([0], 1),
+        ([1, 0], 1),
+        ([1, 1, 0], 1),
+        ([1, 1, 1], 250_000),
+        ([2, 1, 1], 1),
+    ]
+
+
 def test_inversions_are_the_pairs_that_strictly_swap(rows, groups, crowded):
     before = Ordering(["k"], ["x", "y", "n"], [block_of("x", 3)], crowded)
     after = Ordering(["k"], ["y", "x", "n"], [block_of("y", 3)], crowded)
