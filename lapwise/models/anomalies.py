@@ -2,7 +2,8 @@
 
 A normal lap is learned in three layers, each from what the one before leaves unexplained:
 
-1. The field's median time on that lap, which absorbs safety cars, rain and fuel burn.
+1. The median time on that lap of the cars on the same kind of tyre, wet or dry. This absorbs
+   safety cars, rain and fuel burn.
 2. A regression on compound and tyre age, fitted over all sessions.
 3. The car's own median offset in the session.
 
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapwise.functions.numbers import clamp, or_zero, positive
+from lapwise.functions.racing import WET_COMPOUNDS
 from lapwise.keys import SESSION, SESSION_CAR, SESSION_CAR_LAP
 from lapwise.models.linear import GAUSSIAN, fit_linear
 from lapwise.models.tyre_features import tyre_features
@@ -25,8 +27,10 @@ from lapwise.storage import materialize, scratch_tables
 # Scores from this one up are anomalies.
 THRESHOLD = 6.0
 
-_LAP_OF_SESSION = (*SESSION, "lap_number")
-# A lap number needs this many timed cars to set its own pace; otherwise the session's is used.
+_PEERS = (*SESSION, "lap_number", "on_wets")
+# Standing starts and wet laps scatter more than the rest, so each has a spread of its own.
+_LIKE_LAPS = (*SESSION, "is_first_lap", "on_wets")
+# It takes this many timed cars to set a pace.
 _QUORUM = 3
 # Laps further than this from the field's pace, as a log ratio, teach the regression nothing.
 _USUAL_GAP = 0.05
@@ -55,6 +59,7 @@ def _in_context(feed_laps: DataFrame, stints: DataFrame, pits: DataFrame) -> Dat
         *FEED_DURATIONS,
         "compound",
         "tyre_life",
+        F.upper("compound").isin(*WET_COMPOUNDS).alias("on_wets"),
         (stopped | changed_tyres).eqNullSafe(True).alias("pitted"),
         ((F.col("lap_duration") <= 0) | sectors_disagree()).eqNullSafe(True).alias("mistimed"),
     )
@@ -62,12 +67,19 @@ def _in_context(feed_laps: DataFrame, stints: DataFrame, pits: DataFrame) -> Dat
 
 
 def _field_pace(laps: DataFrame) -> DataFrame:
-    """The `field_seconds` of each lap number of each session, from sketches of bounded size."""
+    """The `field_seconds` of each set of peers, from sketches of bounded size.
+
+    Too few peers take the pace of the largest set on their lap, or else that of the session.
+    """
     seconds = F.when(F.col("racing"), F.col("lap_duration"))
-    lap_pace = F.percentile_approx(seconds, 0.5)
-    session_pace = F.median(lap_pace).over(Window.partitionBy(*SESSION))
-    return laps.groupBy(*_LAP_OF_SESSION).agg(
-        F.when(F.count(seconds) >= _QUORUM, lap_pace).otherwise(session_pace).alias("field_seconds")
+    peers = laps.groupBy(*_PEERS).agg(
+        F.count(seconds).alias("cars"), F.percentile_approx(seconds, 0.5).alias("pace")
+    )
+    settled = F.when(F.col("cars") >= _QUORUM, F.struct("cars", "pace"))
+    of_lap = F.max(settled).over(Window.partitionBy(*SESSION, "lap_number"))
+    of_session = F.median("pace").over(Window.partitionBy(*SESSION))
+    return peers.select(
+        *_PEERS, F.coalesce(settled.pace, of_lap.pace, of_session).alias("field_seconds")
     )
 
 
@@ -95,6 +107,8 @@ def _residuals(laps: DataFrame) -> DataFrame:
             "pitted",
             "mistimed",
             "racing",
+            "on_wets",
+            (F.col("lap_number") == 1).alias("is_first_lap"),
             residual.alias("residual"),
             F.greatest(*_neighbours(F.when(racing, residual))).alias("neighbour_residual"),
             (F.greatest(*losses) < _ONE_SECTOR * (seconds - expected)).alias("slow_all_round"),
@@ -113,10 +127,10 @@ def lap_anomaly_scores(feed_laps: DataFrame, stints: DataFrame, pits: DataFrame)
     """
     with scratch_tables(feed_laps.sparkSession, "anomalies") as keep:
         laps = keep(_in_context(feed_laps, stints, pits))
-        paced = join_group(laps, keep(_field_pace(laps)), _LAP_OF_SESSION)
+        paced = join_group(laps, keep(_field_pace(laps)), _PEERS)
         laps = materialize(_residuals(paced), "lap-residuals")
 
-    deviations = laps.where("racing").groupBy(*SESSION)
+    deviations = laps.where("racing").groupBy(*_LIKE_LAPS)
     deviations = deviations.agg(F.percentile_approx(F.abs("residual"), 0.5).alias("mad"))
     spread = F.greatest(_MAD_TO_DEVIATION * F.col("mad"), F.lit(_LEAST_SPREAD))
     residual = F.col("residual")
@@ -127,7 +141,7 @@ def lap_anomaly_scores(feed_laps: DataFrame, stints: DataFrame, pits: DataFrame)
         .when((signed >= THRESHOLD) & (lasts | F.col("slow_all_round")), "car_trouble")
         .when(signed >= THRESHOLD, "driver_error")
     )
-    return join_group(laps, deviations, SESSION, "left").select(
+    return join_group(laps, deviations, _LIKE_LAPS, "left").select(
         "row_id",
         *SESSION_CAR_LAP,
         "lap_duration",

@@ -87,7 +87,11 @@ def standings_points(standings: DataFrame, results: DataFrame) -> DataFrame:
         *driver, "after_round", F.col("points").alias("official_points")
     )
     kinds = {"race_points": SessionKind.RACE, "sprint_points": SessionKind.SPRINT}
-    scores = distinct_results(results, list(kinds.values()), "driver_id", "points")
+    scores = (
+        distinct_results(results, list(kinds.values()), "driver_id", "points")
+        .groupBy(*driver, "round_no", "kind")
+        .agg(F.sum("points").alias("points"))
+    )
     counted = F.when(F.col("round_no") <= F.col("after_round"), F.col("points"))
     sums = [
         sum_or_zero(F.when(F.col("kind") == kind, counted)).alias(name)

@@ -3,20 +3,22 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapwise.functions.payloads import array_elements, is_well_formed
+from lapwise.functions.payloads import (
+    HTTP_NOT_FOUND,
+    HTTP_OK,
+    HTTP_TOO_MANY_REQUESTS,
+    array_elements,
+    is_well_formed,
+)
 from lapwise.functions.racing import is_fully_timed
 from lapwise.keys import SESSION, SESSION_CAR_LAP
 from lapwise.operators.joins import join_group
 from lapwise.plans.feed_timing import with_lap_key
-from lapwise.plans.feed_weather import HTTP_OK
 from lapwise.sources.schemas import FEED_DURATIONS, FEED_SECTORS
 
 OK = "ok"
 EMPTY = "empty"
 
-HTTP_NOT_FOUND = 404
-HTTP_TOO_MANY_REQUESTS = 429
-
 # Three sector times, each rounded to a millisecond, can be this far from the lap time.
 SECTOR_TOLERANCE_SECONDS = 0.0015
 

@@ -20,7 +20,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression costs ten calls into the JVM for each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The tables share many stages, and loops repeat theirs, so keep their generated code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.adaptive.enabled": "true",
+    # Lookup tables are too large to broadcast but small per partition: hash them, do not sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One open-entry race can hold a large share of all laps. Split its join partitions even
     # where that costs another shuffle afterwards.
     "spark.sql.adaptive.skewJoin.enabled": "true",

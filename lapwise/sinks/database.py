@@ -143,7 +143,10 @@ def session_database(spark: SparkSession) -> Iterator[Database]:
         return
 
     url = f"{_DERBY}memory:lapwise_{uuid.uuid4().hex}"
-    manager = spark._jvm.java.sql.DriverManager
+    java = spark._jvm.java
+    # Derby would otherwise leave a log file in the working directory.
+    java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    manager = java.sql.DriverManager
     manager.getConnection(f"{url};create=true").close()
     try:
         yield Database(spark, url)

@@ -4,6 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +62,12 @@ def has_entries(spark: SparkSession, folder: str) -> bool:
     return any(_visible_entries(spark, folder))
 
 
+@cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    """A folder of this process's own, which goes away with it."""
+    return tempfile.TemporaryDirectory(prefix="lapwise-", ignore_cleanup_errors=True)
+
+
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """Name an unused folder below `spark.checkpoint.dir`, which every executor can reach.
 
@@ -69,7 +77,7 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     if not root:
         if not is_local(spark):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lapwise-"))
+        spark.sparkContext.setCheckpointDir(Path(_temporary_folder().name).as_uri())
         root = spark.sparkContext.getCheckpointDir()
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 

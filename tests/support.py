@@ -55,9 +55,10 @@ def land(data_dir: Path, name: str, rows: list[dict]) -> None:
 
 def land_payloads(landing_dir: Path, endpoint: str, *payloads: tuple) -> None:
     """Land an endpoint's payloads, each given as (session or season, page, body)."""
-    (landing_dir / endpoint).mkdir(parents=True)
+    folder = landing_dir / endpoint
+    folder.mkdir(parents=True, exist_ok=True)
     lines = map(json.dumps, records(f"{ENDPOINTS[endpoint].scope} page body", *payloads))
-    (landing_dir / endpoint / "payloads.json").write_text("\n".join(lines))
+    (folder / f"delivery-{len(list(folder.iterdir()))}.json").write_text("\n".join(lines))
 
 
 def failing(rows: DataFrame, column: str) -> DataFrame:

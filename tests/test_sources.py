@@ -49,6 +49,15 @@ def test_payload_order_runs_through_the_good_pages(spark, tmp_path):
     ]
 
 
+def test_a_page_that_lands_again_replaces_the_old_one_unless_it_is_bad(spark, tmp_path):
+    old, new = json.dumps([{"compound": "SOFT"}] * 2), json.dumps([{"compound": "HARD"}])
+    land_payloads(tmp_path, "stints", (1, 1, old), (1, 2, old))
+    # The second made-up payload is deliberately cut off.
+    land_payloads(tmp_path, "stints", (1, 1, new), (1, 2, new[:-1]))
+    stints = scan_feed(spark, str(tmp_path), "stints")
+    assert rows_of(stints, "payload_order compound") == [(1, "HARD"), (2, "SOFT"), (3, "SOFT")]
+
+
 def test_an_endpoint_without_a_folder_has_no_rows(spark, tmp_path):
     assert rows_of(scan_feed(spark, str(tmp_path), "pit"), "lane_duration") == []
 
