@@ -1,8 +1,9 @@
 """The records of drivers and teams."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
+from operator import gt, lt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapwise.functions.numbers import or_zero, positive, sum_or_zero
@@ -10,9 +11,10 @@ from lapwise.functions.racing import is_podium, is_win
 from lapwise.keys import RACE, RACE_CAR, SEASON, SessionKind
 from lapwise.operators.crowding import find_crowded
 from lapwise.operators.joins import join_group
+from lapwise.operators.pairs import pairs_within
 from lapwise.operators.picks import drop_missing
 from lapwise.operators.windows import Ordering, block_of, sum_of, with_preceding
-from lapwise.plans.results import distinct_results
+from lapwise.plans.results import distinct_results, of_kind
 from lapwise.plans.schedule import attach_event
 
 # The ways a race ends, as the results source words them.
@@ -27,39 +29,42 @@ _SEGMENTS = ("q1_ms", "q2_ms", "q3_ms")
 _SEASONS_PER_SLICE = 65_536
 
 
-def teammate_duels(entries: DataFrame, who: str, carry: Sequence[str] = ()) -> DataFrame:
-    """One row per two entries of the same team in the same session, with `_a` and `_b` columns.
+def teammate_head_to_head(results: DataFrame) -> DataFrame:
+    """For each pair of teammates, how often each was ahead in qualifying and in races.
 
-    `who` tells entrants apart, and side `a` is the lower. `carry` names further columns that
-    are the same for a whole session. Pairs form only inside one garage at one session.
+    A car's season with a team is first folded into one row, so each pair is formed only once.
     """
-    garage = [*RACE, "kind", "team_name", *carry]
-
-    def side(suffix: str) -> DataFrame:
-        return drop_missing(entries, who, "team_name", "position_no").select(
-            *garage,
-            F.col(who).alias(f"driver_{suffix}"),
-            F.col("position_no").alias(f"position_{suffix}"),
-        )
-
-    return side("a").join(side("b"), garage).where(F.col("driver_a") < F.col("driver_b"))
-
-
-def teammate_head_to_head(results: DataFrame) -> DataFrame:
-    """For each pair of teammates, how often each was ahead in qualifying and in races."""
     kinds = {"quali": SessionKind.QUALIFYING, "race": SessionKind.RACE}
-    entries = distinct_results(results, list(kinds.values()), "team_name", "position_no")
-    first, second = F.col("position_a"), F.col("position_b")
-    tallies = []
-    for label, kind in kinds.items():
-        met = F.col("kind") == kind
-        tallies += [
-            F.count_if(met).alias(f"{label}_duels"),
-            F.count_if(met & (first < second)).alias(f"{label}_wins_a"),
-            F.count_if(met & (first > second)).alias(f"{label}_wins_b"),
-        ]
-    duels = teammate_duels(entries, "driver_number")
-    return duels.groupBy(*SEASON, "team_name", "driver_a", "driver_b").agg(*tallies)
+    finish = F.struct("round_no", "position_no")
+    positions_by_round = [
+        F.map_from_entries(F.collect_set(F.when(F.col("kind") == kind, finish))).alias(label)
+        for label, kind in kinds.items()
+    ]
+    team = [*SEASON, "team_name"]
+    cars = (
+        drop_missing(of_kind(results, *kinds.values()), "team_name", "position_no")
+        .groupBy(*team, "driver_number")
+        .agg(*positions_by_round)
+    )
+
+    def rounds_where(label: str, outcome: Callable[[Column, Column], Column]) -> Column:
+        def holds(round_no: Column, own: Column) -> Column:
+            return outcome(own, F.try_element_at(f"b.{label}", round_no))
+
+        return F.size(F.map_filter(f"a.{label}", holds)).cast("bigint")
+
+    outcomes = {"duels": lambda _, other: other.isNotNull(), "wins_a": lt, "wins_b": gt}
+    scores = pairs_within(cars, team, "driver_number").select(
+        *team,
+        F.col("a.driver_number").alias("driver_a"),
+        F.col("b.driver_number").alias("driver_b"),
+        *(
+            rounds_where(label, outcome).alias(f"{label}_{name}")
+            for label in kinds
+            for name, outcome in outcomes.items()
+        ),
+    )
+    return scores.where(F.col("quali_duels") + F.col("race_duels") > 0)
 
 
 def qualifying_gaps(results: DataFrame) -> DataFrame:

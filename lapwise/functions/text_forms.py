@@ -50,14 +50,12 @@ def duration_text(micros: Column) -> Column:
 
 def parse_duration(text: Column) -> Column:
     """Decode `duration_text` to microseconds."""
-    days = F.substring_index(text, " ", 1).try_cast("bigint")
-    clock = F.ltrim(F.substring_index(text, " ", -1), F.lit("+"))
-    hours, minutes, seconds = (F.substring(clock, at, 2).try_cast("bigint") for at in (1, 4, 7))
-    fraction = F.rpad(F.substring(clock, 10, 6), 6, "0").try_cast("bigint")
-    return F.when(
-        text.rlike(_DURATION),
-        days * _DAY + hours * _HOUR + minutes * _MINUTE + seconds * MICROS_PER_SECOND + fraction,
-    )
+    days = F.when(text.rlike(_DURATION), F.substring_index(text, " ", 1)).try_cast("bigint")
+    # The clock as one number, HHMMSSffffff, which is cheaper than parsing four.
+    digits = F.replace(F.replace(F.substring_index(text, " ", -1), F.lit(":")), F.lit("."))
+    clock = F.rpad(F.replace(digits, F.lit("+")), 12, "0").try_cast("bigint")
+    hours, minutes = _quotient(clock, 10**10), _quotient(clock, 10**8) % 100
+    return days * _DAY + hours * _HOUR + minutes * _MINUTE + clock % 10**8
 
 
 def whole_number_text(number: Column) -> Column:

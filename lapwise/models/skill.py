@@ -6,11 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapwise.analytics.entrants import teammate_duels
 from lapwise.functions.numbers import sum_or_zero
 from lapwise.keys import RACE, SEASON, SessionKind
 from lapwise.operators.components import connected_components
 from lapwise.operators.joins import join_group
+from lapwise.operators.pairs import pairs_within
 from lapwise.operators.picks import drop_missing
 from lapwise.operators.ridge import fit_crossed_effects
 from lapwise.operators.unions import union_all, union_labelled
@@ -22,11 +22,14 @@ INITIAL_RATING = 1500.0
 # The most that one duel can move a rating, and the lead that makes a win ten times as likely.
 ELO_STAKE = 16
 ELO_SCALE = 400
-_MONTHS_PER_WRITE = 3
 
 EFFECT_PENALTY = 5.0
 EFFECT_TOLERANCE = 0.002
 
+# One team's cars at one race.
+_GARAGE = (*RACE, "team_name")
+_MONTHS_PER_WRITE = 3
+
 
 def teammate_groups(results: DataFrame) -> DataFrame:
     """Each driver's group of all who are linked to them by a chain of race teammates.
@@ -34,9 +37,8 @@ def teammate_groups(results: DataFrame) -> DataFrame:
     A garage's drivers are each linked to its first one, which connects them without pairing them.
     """
     entries = drop_missing(of_kind(results, SessionKind.RACE), "driver_id")
-    garage = [*RACE, "team_name"]
-    seated = drop_missing(entries, "team_name").select(*garage, F.col("driver_id").alias("a"))
-    links = join_group(seated, seated.groupBy(garage).agg(F.min("a").alias("b")), garage)
+    seated = drop_missing(entries, "team_name").select(*_GARAGE, F.col("driver_id").alias("a"))
+    links = join_group(seated, seated.groupBy(*_GARAGE).agg(F.min("a").alias("b")), _GARAGE)
     components = connected_components(links).withColumnRenamed("node", "driver_id")
 
     drivers = (
@@ -54,9 +56,12 @@ def teammate_groups(results: DataFrame) -> DataFrame:
 def _monthly_matches(results: DataFrame, schedule: DataFrame) -> DataFrame:
     """Per month, driver and `opponent`, their `duels` and the driver's `score` in them."""
     entries = distinct_results(results, [SessionKind.RACE], "driver_id", "team_name", "position_no")
-    duels = attach_event(teammate_duels(entries, "driver_id"), schedule, "event_date")
-    score = (1 + F.signum(F.col("position_b").cast("bigint") - F.col("position_a"))) / 2
-    sides = F.stack(F.lit(2), "driver_a", "driver_b", score, "driver_b", "driver_a", 1 - score)
+    entries = drop_missing(entries, "driver_id", "team_name", "position_no")
+    entries = entries.select(*_GARAGE, "driver_id", "position_no")
+    duels = attach_event(pairs_within(entries, _GARAGE, "driver_id"), schedule, "event_date")
+    a, b = F.col("a"), F.col("b")
+    score = (1 + F.signum(b.position_no.cast("bigint") - a.position_no)) / 2
+    sides = F.stack(F.lit(2), a.driver_id, b.driver_id, score, b.driver_id, a.driver_id, 1 - score)
     month = F.trunc("event_date", "month").alias("month")
     return (
         duels.select(month, sides.alias("driver_id", "opponent", "score"))

@@ -16,6 +16,12 @@ from lapwise.operators.joins import join_group
 _SHORT_NAME = 48
 
 
+def _spread_out(names: DataFrame) -> DataFrame:
+    """The distinct names over all tasks. Going by their size, Spark would use far too few."""
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return names.repartition(tasks, *names.columns).distinct()
+
+
 def _by_deletion(names: DataFrame, name: str, distance: int) -> DataFrame:
     """Sign a name by all that is left after deleting up to `distance` characters.
 
@@ -59,9 +65,9 @@ def edit_distance_join(
     `probes` has the keys and `probe`; `candidates` has the keys and `candidate`. The result has
     all of these and `distance`, which counts insertions, deletions and replacements.
     """
-    probes = probes.select(*keys, "probe").distinct()
+    probes = _spread_out(probes.select(*keys, "probe"))
     candidates = join_group(candidates, probes.select(*keys).distinct(), keys, "left_semi")
-    candidates = candidates.select(*keys, "candidate").distinct()
+    candidates = _spread_out(candidates.select(*keys, "candidate"))
     probe_length, candidate_length = F.length("probe"), F.length("candidate")
 
     signed_candidates = _by_deletion(

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH classified AS (
     SELECT *, CASE WHEN http_status = 404 THEN 'no_data'
                    WHEN http_status = 429 THEN 'rate_limited'
                    WHEN http_status IS DISTINCT FROM 200 THEN 'failed'
@@ -12,4 +12,4 @@ SELECT row_id, session_key, verdict,
        (CASE WHEN verdict = 'ok' THEN json_array_length(body) ELSE 0 END)::INT AS readings,
        row_id IS NOT DISTINCT FROM
            max(row_id) FILTER (verdict = 'ok') OVER (PARTITION BY session_key) AS is_current
-FROM judged
+FROM classified

@@ -42,14 +42,15 @@ def with_response_verdicts(responses: DataFrame) -> DataFrame:
 
 
 def audit_responses(responses: DataFrame, destination: str) -> DataFrame:
-    """Judge every response, and mark the one that is in force for each session.
+    """Classify every response, and mark the one that is in force for each session.
 
     One pass writes `response_audit/outcome=quarantine`, which keeps the bodies that could not
     be used, and `response_audit/outcome=accepted`, which lists the rest without their bodies.
     """
     accepted = F.col("verdict").isin(OK, EMPTY)
-    judged = with_response_verdicts(responses).withColumn("body", F.when(~accepted, F.col("body")))
-    stored = _write_by_outcome(judged, accepted, f"{destination}/response_audit")
+    classified = with_response_verdicts(responses)
+    classified = classified.withColumn("body", F.when(~accepted, F.col("body")))
+    stored = _write_by_outcome(classified, accepted, f"{destination}/response_audit")
     in_force = stored.where(F.col("verdict") == OK).groupBy(*SESSION)
     in_force = in_force.agg(F.max("row_id").alias("current_row_id"))
     return join_group(stored, in_force, SESSION, "left").select(
@@ -105,8 +106,8 @@ def validate_laps(feed_laps: DataFrame, sessions: DataFrame, destination: str) -
     return stored.groupBy(*SESSION, "verdict").agg(F.count("*").alias("row_count"))
 
 
-def _write_by_outcome(judged: DataFrame, accepted: Column, path: str) -> DataFrame:
-    routed = judged.withColumn("outcome", F.when(accepted, "accepted").otherwise("quarantine"))
+def _write_by_outcome(classified: DataFrame, accepted: Column, path: str) -> DataFrame:
+    routed = classified.withColumn("outcome", F.when(accepted, "accepted").otherwise("quarantine"))
     writer = routed.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy("outcome").parquet(path)
-    return judged.sparkSession.read.schema(routed.schema).parquet(path)
+    return classified.sparkSession.read.schema(routed.schema).parquet(path)

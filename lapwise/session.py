@@ -15,7 +15,11 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# The JVM never compiles a longer method, so wide projections must not be fused into one.
+COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 SETTINGS = {
+    **COMPILABLE_CODE,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression costs ten calls into the JVM for each.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lapwise.keys import RACE, SEASON
 from lapwise.layouts.dialect import WRITE_OPTIONS
 from lapwise.layouts.forms import Layout
-from lapwise.session import batched_listing, default_settings
+from lapwise.session import COMPILABLE_CODE, batched_listing, default_settings
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +33,7 @@ def _replace_folders(
     rows: DataFrame, path: str, folders: Sequence[str], keep_others: bool, **options: str
 ) -> int:
     counter = Observation()
-    with default_settings(rows.sparkSession, _SMALL_TASKS):
+    with default_settings(rows.sparkSession, _SMALL_TASKS | COMPILABLE_CODE):
         rows.observe(counter, F.count("*").alias("rows")).write.save(
             path,
             mode="overwrite",

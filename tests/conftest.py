@@ -40,7 +40,7 @@ def medium_data() -> str:
 
 
 @pytest.fixture(scope="session")
-def odd_data(tmp_path_factory) -> str:
+def odd_data(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd")
     for name, rows in odd_tables(seed=1).items():
         land(folder, name, rows)

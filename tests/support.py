@@ -46,11 +46,12 @@ def table(spark: SparkSession, name: str, columns: str = "", *values: tuple, **s
 
 
 def land(data_dir: Path, name: str, rows: list[dict]) -> None:
-    """Add a file with `rows` to an input table's folder."""
+    """Add a file with `rows` to an input table's folder. It is hidden until it is complete."""
     folder = Path(table_path(str(data_dir), name))
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    pq.write_table(_arrow_table(name, rows), folder / f"delivery-{number}.parquet")
+    pq.write_table(_arrow_table(name, rows), folder / ".landing")
+    (folder / ".landing").rename(folder / f"delivery-{number}.parquet")
 
 
 def land_payloads(landing_dir: Path, endpoint: str, *payloads: tuple) -> None:

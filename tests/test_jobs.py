@@ -34,7 +34,7 @@ def lines_of(folder: Path, name: str, season: int) -> list[str]:
 
 
 @pytest.fixture
-def sources(tmp_path):
+def sources(spark, tmp_path):
     """Two seasons of one race. The feed covers the second; there is no weather or standings."""
     folder = tmp_path / "in"
     for season in (1, 2):

@@ -14,6 +14,7 @@ from lapwise.operators.components import connected_components
 from lapwise.operators.crowding import find_crowded
 from lapwise.operators.inversions import count_inversions
 from lapwise.operators.joins import as_of_join, join_group
+from lapwise.operators.pairs import pairs_within
 from lapwise.operators.ridge import fit_crossed_effects
 from lapwise.operators.similarity import edit_distance_join
 from lapwise.operators.windows import Ordering, block_of
@@ -163,6 +164,15 @@ def test_as_of_join_finds_the_last_entry_of_any_age(spark, bucket_width):
     assert_same_rows(rows_of(joined), [(*probe, *last_entry(*probe)) for probe in probes])
 
 
+@pytest.mark.parametrize("block_rows", [3, 100])
+def test_each_pair_of_a_group_is_formed_once(rows, groups, block_rows):
+    pairs = pairs_within(rows, ["k"], "n", block_rows).selectExpr("k", "a.n AS low", "b.n AS high")
+    expected = [
+        (key, a[1], b[1]) for key, group in groups.items() if key for a, b in combinations(group, 2)
+    ]
+    assert_same_rows(rows_of(pairs), expected)
+
+
 def test_conform_orders_fills_and_drops_columns(spark):
     rows = unions.conform(frame(spark, "extra int, b int", [(0, 1)]), "a string, b bigint")
     assert rows.dtypes == [("a", "string"), ("b", "bigint")]

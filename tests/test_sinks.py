@@ -153,6 +153,15 @@ def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark
     assert sorted(shared.iterdir()) == before
 
 
+def test_a_local_session_without_a_shared_folder_gets_a_temporary_one():
+    folders = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    folder = storage.new_work_folder(SimpleNamespace(conf={}, sparkContext=context), "trial")
+    assert folder.startswith(f"{folders[1]}/trial-")
+
+
 def test_a_cluster_gets_neither_a_local_folder_nor_a_local_database():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
