@@ -29,14 +29,25 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_data(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_data("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data() -> str:
+    return sample_data("sf0.1")
 
 
 @pytest.fixture(scope="session")
