@@ -12,6 +12,7 @@ _MINUTE = 60 * MICROS_PER_SECOND
 _HOUR = 60 * _MINUTE
 _DAY = 24 * _HOUR
 _DURATION = r"^-?\d{1,8} days \+?\d{2}:\d{2}:\d{2}(\.\d{1,9})?\z"
+_WHOLE_NUMBER = r"^-?\d+(\.0+)?\z"
 
 # Bracketed lists are JSON arrays, apart from these liberties.
 _LIST_SYNTAX = {
@@ -65,7 +66,7 @@ def whole_number_text(number: Column) -> Column:
 
 def parse_whole_number(text: Column) -> Column:
     """Decode `7.0` or `7`. A direct cast to an integer would reject the first."""
-    return text.try_cast("double").try_cast("int")
+    return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1)).try_cast("int")
 
 
 def decimal_text(number: Column) -> Column:

@@ -69,7 +69,8 @@ def test_numbers_are_written_plainly(spark):
     texts = ["25.0", "12.5", "-0.1", "10000000.0", "0.0000125", "1" + "0" * 21 + ".0", None]
     assert apply(spark, text_forms.decimal_text, "double", doubles) == texts
     assert apply(spark, text_forms.whole_number_text, "int", [7, None]) == ["7.0", None]
-    assert apply(spark, text_forms.parse_whole_number, "string", ["7.0", "7", "x"]) == [7, 7, None]
+    whole = {"7.0": 7, "7": 7, "-7.00": -7, "x": None, "7.9": None, "7e1": None, "9" * 12: None}
+    assert apply(spark, text_forms.parse_whole_number, "string", whole) == list(whole.values())
 
 
 def test_lists_read_like_those_of_python_and_round_trip(spark):
@@ -100,6 +101,7 @@ def test_only_a_whole_json_array_has_elements(spark):
         "[1] trailing": (False, None),
         "[1], [2]": (False, None),
         "[1]]": (False, None),
+        '[1],["end of payload"]] junk': (False, None),
         "[1,]": (False, None),
         "['a']": (False, None),
         " ": (False, None),
