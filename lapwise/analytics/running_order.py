@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lapwise.keys import RACE, RACE_CAR
-from lapwise.operators.crowding import colocate, find_crowded
+from lapwise.operators.crowding import colocate_unless, find_crowded, find_crowds
 from lapwise.operators.inversions import count_inversions
 from lapwise.operators.picks import drop_missing
 from lapwise.operators.windows import Ordering, block_of, max_of, min_of, sum_of, with_preceding
@@ -45,6 +45,12 @@ def _on_track(crowded: Column | None, *times: str) -> Ordering:
     return Ordering(_LAP_OF_RACE, [*times, "driver_number"], slices, crowded)
 
 
+def _by_car(laps: DataFrame) -> tuple[DataFrame, Column | None]:
+    """The laps colocated by car, and the crowded races, from one look at the keys."""
+    crowded_cars, crowded_races = find_crowds(laps, RACE_CAR, RACE)
+    return colocate_unless(crowded_cars, laps, RACE_CAR), crowded_races
+
+
 def lap_chart(laps: DataFrame) -> DataFrame:
     """Each car's position and gaps at the end of every lap."""
     end = F.col("end_ms")
@@ -72,10 +78,10 @@ def overtake_counts(laps: DataFrame) -> DataFrame:
     Each order breaks its ties by the other, so cars that were level on either lap never swap.
     """
     pitted = F.col("pit_in_ms").isNotNull() | F.col("pit_out_ms").isNotNull()
-    ends = _lap_ends(colocate(laps, RACE_CAR).withColumn("pitted", pitted), "pitted")
+    by_car, crowded = _by_car(laps)
+    ends = _lap_ends(by_car.withColumn("pitted", pitted), "pitted")
     ends = ends.withColumn("previous_end_ms", on_adjacent_lap("end_ms", -1))
     racing = drop_missing(ends, "previous_end_ms", "end_ms").where(~F.col("pitted"))
-    crowded = find_crowded(laps, RACE)
     return count_inversions(
         racing,
         before=_on_track(crowded, "previous_end_ms", "end_ms"),
@@ -102,11 +108,12 @@ def _stops(ends: DataFrame) -> DataFrame:
 
 def undercut_attempts(laps: DataFrame) -> DataFrame:
     """The stops made up to three laps before the car ahead, and whether they won the place."""
-    ends = _lap_ends(colocate(laps, RACE_CAR), "pit_in_ms")
+    by_car, crowded = _by_car(laps)
+    ends = _lap_ends(by_car, "pit_in_ms")
     lap, ahead = F.col("lap_number"), F.col("ahead")
     chases = with_preceding(
         drop_missing(ends, "end_ms"),
-        _on_track(find_crowded(laps, RACE), "end_ms"),
+        _on_track(crowded, "end_ms"),
         ahead=max_of(F.struct("end_ms", "driver_number")),
     ).select(
         *RACE_CAR,

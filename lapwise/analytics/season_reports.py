@@ -31,10 +31,13 @@ def _classified(table: DataFrame) -> DataFrame:
     return drop_missing(table, "position_no").withColumnsRenamed(_REPORT_NAMES)
 
 
-def driver_rolling_form(races: DataFrame, results: int = 3) -> DataFrame:
+def driver_rolling_form(
+    races: DataFrame, results: int = 3, drawn_from: DataFrame | None = None
+) -> DataFrame:
     """Each result beside the mean of the driver's last `results` finishing positions.
 
-    The mean runs across team changes and passes over missed rounds.
+    The mean runs across team changes and passes over missed rounds. If `races` is costly to
+    compute, give the stored rows that it is `drawn_from`, in which to look for crowded drivers.
     """
     finishes = _classified(races)
     # All cars without a code count as one driver, who can be a crowd in an open-entry season.
@@ -42,7 +45,7 @@ def driver_rolling_form(races: DataFrame, results: int = 3) -> DataFrame:
         keys=_DRIVER,
         order=["round_no", "driver_number"],
         slices=[F.col("round_no"), block_of("driver_number", _CARS_PER_SLICE)],
-        crowded=find_crowded(finishes, _DRIVER),
+        crowded=find_crowded(finishes if drawn_from is None else _classified(drawn_from), _DRIVER),
     )
     recent = with_trailing(finishes, by_round, "finish_position", results, "recent")
     total = F.aggregate("recent", F.lit(0).cast("bigint"), lambda so_far, place: so_far + place)
@@ -102,9 +105,11 @@ def qualifying_race_delta(races: DataFrame, qualifying: DataFrame) -> DataFrame:
 
 def recent_team_points(races: DataFrame, rounds: int) -> DataFrame:
     """Each team's `recent_points` in the season's last `rounds` round numbers."""
-    latest = races.groupBy(*SEASON).agg(F.max("round_no").alias("latest_round"))
+    per_round = races.groupBy(*RACE, "team_name").agg(F.sum("points").alias("points"))
+    # Looking at the points too keeps both uses of the sums alike, so that Spark computes them once.
+    last = F.max(F.struct("round_no", "points")).round_no
     return (
-        join_group(races, latest, SEASON)
+        join_group(per_round, per_round.groupBy(*SEASON).agg(last.alias("latest_round")), SEASON)
         .where(F.col("round_no") > F.col("latest_round") - rounds)
         .groupBy(*SEASON, F.col("team_name").alias("team"))
         .agg(F.sum("points").alias("recent_points"))
@@ -120,11 +125,12 @@ def constructor_momentum(
     that a spelling mismatch is not taken for a slump.
     """
     teams = constructor_standings.withColumnRenamed("constructor_name", "team")
-    return teams.join(recent_team_points(races, rounds), [*SEASON, "team"], "left").select(
+    recent = F.when(F.col("team").isNotNull(), F.col("recent_points"))
+    return join_group(teams, recent_team_points(races, rounds), [*SEASON, "team"], "left").select(
         *SEASON,
         "constructor_id",
         "team",
         F.col("position_no").alias("season_position"),
         F.col("points").alias("season_points"),
-        F.col("recent_points").alias(f"points_last_{rounds}_rounds"),
+        recent.alias(f"points_last_{rounds}_rounds"),
     )

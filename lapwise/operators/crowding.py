@@ -11,19 +11,35 @@ DEFAULT_CROWDED_ROWS = 100_000
 _HASH_BUCKETS = 65_536
 
 
-def find_crowded(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A predicate on `keys` that holds for every crowded group, or `None` if there is none.
+def find_crowds(rows: DataFrame, *groupings: Sequence[str]) -> list[Column | None]:
+    """For each set of keys, a predicate that holds for every crowded group, or `None` if none is.
 
     This runs one job over the key columns. It counts rows per hash bucket, not per key, so at
-    most 65,536 counts are shuffled per task and fetched. A bucket is crowded if it holds more
-    rows than `spark.lapwise.crowdedGroupRows` and more than twice its even share.
+    most 65,536 counts per set are shuffled by a task and fetched. A bucket is crowded if it holds
+    more rows than `spark.lapwise.crowdedGroupRows` and more than twice its even share.
     """
     limit = int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(_HASH_BUCKETS))
-    sizes = dict(rows.groupBy(bucket).count().where(F.col("count") > limit).collect())
-    even_share = sum(sizes.values()) / _HASH_BUCKETS
-    crowded = sorted(number for number, size in sizes.items() if size > 2 * even_share)
-    return bucket.isin(crowded) if crowded else None
+    buckets = [F.pmod(F.xxhash64(*keys), F.lit(_HASH_BUCKETS)) for keys in groupings]
+    placed = rows.select(F.posexplode(F.array(buckets)).alias("grouping", "bucket"))
+    large = placed.groupBy("grouping", "bucket").count().where(F.col("count") > limit).collect()
+
+    def predicate(grouping: int) -> Column | None:
+        sizes = {number: size for own, number, size in large if own == grouping}
+        even_share = sum(sizes.values()) / _HASH_BUCKETS
+        crowded = sorted(number for number, size in sizes.items() if size > 2 * even_share)
+        return buckets[grouping].isin(crowded) if crowded else None
+
+    return [predicate(grouping) for grouping in range(len(groupings))]
+
+
+def find_crowded(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """`find_crowds` for one set of keys."""
+    return find_crowds(rows, keys)[0]
+
+
+def colocate_unless(crowded: Column | None, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`colocate`, where the crowds of `keys` are known already."""
+    return rows.repartition(*keys) if crowded is None else rows
 
 
 def colocate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -32,4 +48,4 @@ def colocate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     If a key is crowded, the rows are left as they are. Each later step then shuffles for
     itself, but only after thinning the crowd out within the tasks.
     """
-    return rows.repartition(*keys) if find_crowded(rows, keys) is None else rows
+    return colocate_unless(find_crowded(rows, keys), rows, keys)
