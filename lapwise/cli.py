@@ -10,23 +10,35 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapwise import storage
 from lapwise.catalog import named_queries
-from lapwise.jobs.core_build import build_core
+from lapwise.jobs.core_build import BuildFailed, build_core
 from lapwise.jobs.feed_build import NoFinishedRace, build_feed, feeds_from_tables
 from lapwise.jobs.lap_corrections import CorrectedLaps
 from lapwise.jobs.mirror import FAILED, mirror_folder
-from lapwise.jobs.reports import publish_reports
+from lapwise.jobs.reports import MissingInput, publish_flat_reports, publish_reports
+from lapwise.jobs.response_ingest import ingest_responses
 from lapwise.jobs.standings_history import StandingsHistory
 from lapwise.jobs.weekly import weekly_refresh
+from lapwise.plans.combined import seasons_of_year
 from lapwise.quality.validation import audit_responses, validate_laps
 from lapwise.session import build_session
-from lapwise.sinks.database import URL_SETTING, Database, LoadMismatch, MissingAddress
+from lapwise.sinks.database import (
+    DEFAULT_CONNECTIONS,
+    URL_SETTING,
+    Database,
+    LoadMismatch,
+    UnusableAddress,
+)
 from lapwise.sources.csv_catalog import query_catalog
+from lapwise.sources.flat_files import season_folders
 from lapwise.sources.landed_json import feeds_from_payloads
-from lapwise.sources.tables import read_table, read_tables
+from lapwise.sources.saved_responses import feeds_from_responses
+from lapwise.sources.tables import in_seasons, read_table, read_table_if_present, read_tables
 from lapwise.streaming.lap_table import IncrementalLapTable
 from lapwise.streaming.points import ChampionshipPoints
 from lapwise.streaming.timing import PaceWindows, PitLapMatch, SessionLeaderboard, TrackRuns
+from lapwise.streaming.timing_tables import IncrementalTimingTables
 from lapwise.streaming.weather import WeatherIngest
 
 log = logging.getLogger(__name__)
@@ -43,11 +55,35 @@ STREAMS = {
     "points": ChampionshipPoints,
     "weather": WeatherIngest,
 }
+MERGED_TABLES = {"corrected-laps": CorrectedLaps, "standings-history": StandingsHistory}
 
 
 def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
     configured = os.environ.get("DATABASE_URL") or spark.conf.get(URL_SETTING, None)
-    return Database(spark, args.database_url or configured)
+    properties = dict(setting.partition("=")[::2] for setting in args.database_property)
+    if args.jdbc_class:
+        properties["driver"] = args.jdbc_class
+    return Database(spark, args.database_url or configured, properties, args.connections)
+
+
+def _seasons(
+    spark: SparkSession, args: argparse.Namespace, sessions: DataFrame | None = None
+) -> list[int] | None:
+    """The seasons that `--seasons` and `--year` both allow, or `None` for all."""
+    if args.year is None:
+        return args.seasons
+    if sessions is None:
+        sessions = read_table_if_present(spark, args.data, "feed_sessions")
+    schedule = read_table_if_present(spark, args.data, "event_schedule")
+    chosen = in_seasons(seasons_of_year(schedule, sessions, args.year), args.seasons).collect()
+    if not chosen:
+        raise MissingInput(f"There is no such season in {args.year}.")
+    return sorted(season for (season,) in chosen)
+
+
+def _require_store(spark: SparkSession, args: argparse.Namespace) -> None:
+    if not storage.has_entries(spark, args.store):
+        raise MissingInput(f"There is no stored table in {args.store}.")
 
 
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
@@ -60,19 +96,33 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
 def weekly(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Publish the core tables, then the feed tables, then mirror them to the database."""
     database = _database(spark, args)
-    run = weekly_refresh(spark, args.data, args.out, database, args.as_of, args.seasons)
+    run = weekly_refresh(spark, args.data, args.out, database, args.as_of, _seasons(spark, args))
     return bool(run.problems)
 
 
 def core(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Publish the fourteen reporting tables from the results source."""
-    return bool(build_core(spark, args.data, args.out, args.as_of, args.seasons).problems)
+    return bool(build_core(spark, args.data, args.out, args.as_of, _seasons(spark, args)).problems)
 
 
 def feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the five timing tables from the timing feed."""
-    read_feeds = feeds_from_payloads if args.payloads else feeds_from_tables
-    build_feed(spark, args.data, args.out, args.as_of, args.seasons, read_feeds)
+    feeds = args.read_feeds(spark, args.data)
+    seasons = _seasons(spark, args, feeds["feed_sessions"])
+    build_feed(spark, args.data, args.out, args.as_of, seasons, lambda *_: feeds)
+
+
+def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take in newly landed feed files, and publish the timing tables of the seasons they change."""
+    tables = IncrementalTimingTables(spark, args.data, args.store)
+    sessions = read_table(spark, args.data, "feed_sessions")
+    tables.catch_up()
+    tables.publish(sessions, args.out, args.as_of, _seasons(spark, args))
+
+
+def ingest(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Load a folder of saved feed responses into one typed table per endpoint."""
+    return bool(ingest_responses(spark, args.data, args.out))
 
 
 def mirror(spark: SparkSession, args: argparse.Namespace) -> bool:
@@ -86,6 +136,15 @@ def reports(spark: SparkSession, args: argparse.Namespace) -> None:
     publish_reports(spark, args.tables, args.out)
 
 
+def flat_reports(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Publish the five season reports from season folders of flat CSV files."""
+    if args.season is None:
+        folders = season_folders(spark, args.tables)
+    else:
+        folders = {args.season: args.tables}
+    return bool(publish_flat_reports(spark, folders, args.out).missing)
+
+
 def validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Split the feed's laps and responses into accepted and quarantined rows."""
     validate_laps(*read_tables(spark, args.data, "feed_laps", "feed_sessions"), args.out)
@@ -107,6 +166,25 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     STREAMS[args.stream](spark, args.data, args.out).start(args.every).awaitTermination()
 
 
+def publish_laps(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish what the lap-table stream has stored as lap_by_lap_data."""
+    _require_store(spark, args)
+    sessions = in_seasons(read_table(spark, args.data, "feed_sessions"), _seasons(spark, args))
+    meetings = read_table_if_present(spark, args.data, "feed_meetings")
+    laps = IncrementalLapTable(spark, args.data, args.store)
+    laps.publish(sessions, meetings, args.out, args.as_of)
+
+
+def export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Read out the current rows of a table that a stream or a merge has stored."""
+    _require_store(spark, args)
+    if args.table in STREAMS:
+        stored = STREAMS[args.table](spark, landing_dir="", store_dir=args.store)
+    else:
+        stored = MERGED_TABLES[args.table](spark, args.store)
+    _deliver(stored.read(), args)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query by name on the input tables."""
     function = named_queries()[args.query]
@@ -122,35 +200,59 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
+
+    def feed_format(read_feeds: Callable, description: str) -> dict:
+        reader = {"dest": "read_feeds", "const": read_feeds, "default": feeds_from_tables}
+        return {"action": "store_const", **reader, "help": f"--data holds {description}"}
+
     options = {
         "--data": {"required": True, "help": "folder of the input tables"},
         "--tables": {"required": True, "help": "folder of CSV tables"},
         "--out": {"required": True, "help": "folder to write to"},
+        "--store": {"required": True, "help": "folder of a stream's or a merge's stored table"},
         "--as-of": {
             "type": datetime.fromisoformat,
             "default": datetime.now(timezone.utc),
             "help": "ISO time up to which events count, UTC without an offset (default: now)",
         },
         "--seasons": {"type": int, "nargs": "+", "help": "season ids (default: all)"},
-        "--database-url": {"help": "JDBC address (default: $DATABASE_URL)"},
-        "--payloads": {"action": "store_true", "help": "--data holds raw JSON payloads"},
+        "--year": {"type": int, "help": "only the seasons of this year"},
+        "--season": {"type": int, "help": "--tables is itself the folder of this season"},
+        "--database-url": {"help": "JDBC address or postgresql:// URI (default: $DATABASE_URL)"},
+        "--database-property": {"action": "append", "default": [], "metavar": "NAME=VALUE"},
+        "--jdbc-class": {"help": "class of the JDBC library, if it was given with --jars"},
+        "--connections": {
+            "type": int,
+            "default": DEFAULT_CONNECTIONS,
+            "help": "how many tasks write to one database table (default: %(default)s)",
+        },
+        "--payloads": feed_format(feeds_from_payloads, "JSON Lines files of raw payloads"),
+        "--responses": feed_format(feeds_from_responses, "saved responses, one JSON array each"),
         "--every": {"help": "keep running and look for files this often, as in '30 seconds'"},
         "--save": {"help": "new folder to write the result to as Parquet, instead of showing it"},
         "--show": {"type": int, "default": 20, "help": "how many rows to show"},
         "stream": {"choices": STREAMS},
+        "table": {"choices": STREAMS | MERGED_TABLES},
         "query": {"choices": named_queries(), "metavar": "query", "help": "one of %(choices)s"},
         "file": {"type": Path},
     }
+    database = "--database-url --database-property --jdbc-class --connections"
+    period = "--as-of --seasons --year"
     commands: dict[Command, str] = {
-        weekly: "--data --out --as-of --seasons --database-url",
-        core: "--data --out --as-of --seasons",
-        feed: "--data --out --as-of --seasons --payloads",
-        mirror: "--tables --database-url",
+        weekly: f"--data --out {period} {database}",
+        core: f"--data --out {period}",
+        feed: f"--data --out {period} --payloads --responses",
+        refresh: f"--data --store --out {period}",
+        ingest: "--data --out",
+        mirror: f"--tables {database}",
         reports: "--tables --out",
+        flat_reports: "--tables --season --out",
         validate: "--data --out",
         merge_laps: "--data --out",
         merge_standings: "--data --out",
         stream: "stream --data --out --every",
+        publish_laps: f"--data --store --out {period}",
+        export: "table --store --save --show",
         query: "query --data --as-of --save --show",
         sql: "file --tables --seasons --save --show",
     }
@@ -173,6 +275,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("lapwise").setLevel(logging.INFO)
     try:
         return int(bool(args.command(build_session(), args)))
-    except (MissingAddress, NoFinishedRace, LoadMismatch) as reason:
+    except (BuildFailed, LoadMismatch, MissingInput, NoFinishedRace, UnusableAddress) as reason:
         log.error("%s", reason)
         return 1

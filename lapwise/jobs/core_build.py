@@ -1,7 +1,7 @@
 """Publishing the fourteen reporting tables from the results source."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -9,21 +9,37 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lapwise import storage
+from lapwise.keys import RACE, SEASON
 from lapwise.layouts import reporting
 from lapwise.layouts.forms import Layout
+from lapwise.operators.unions import prefer, union_all
 from lapwise.plans import core_timing, results, schedule, standings
 from lapwise.quality.completeness import load_report
 from lapwise.session import JOB_ERRORS, error_summary, run_concurrently
 from lapwise.sinks.folders import publish_csv
+from lapwise.sources.published import read_published, stack_tables
 from lapwise.sources.schemas import RESULTS_TABLES
-from lapwise.sources.tables import in_seasons, read_table_if_present, table_path
+from lapwise.sources.tables import (
+    empty_frame,
+    in_seasons,
+    literal_frame,
+    read_table_if_present,
+    table_path,
+)
 
 log = logging.getLogger(__name__)
 
 LOAD_REPORT = "_reports/load_report"
+PROBLEMS = "_reports/problems"
 
 # Spark's error class for an input file that it cannot read.
 _DAMAGED_FILE = "FAILED_READ_FILE"
+_KEPT = "table_name string, season_id bigint, round_no int"
+_LOGGED_ROUNDS = 20
+
+
+class BuildFailed(RuntimeError):
+    """Tables could not be written, for another reason than a missing or damaged source."""
 
 
 @dataclass
@@ -31,20 +47,40 @@ class CoreBuild:
     """What a build did.
 
     Attributes:
+        seasons: The seasons that it covered, or `None` for all.
         written: The rows written, by table.
-        problems: What went wrong, by source or table.
+        problems: What went wrong, by source or table. `<destination>/_reports/problems` lists
+            them, with every round that kept its published rows because of a damaged file.
+        failed: The tables that could not be written.
         missing_datasets: How many results, lap sets and weather sets of started rounds have not
             arrived. `<destination>/_reports/load_report` lists them.
     """
 
+    seasons: Sequence[int] | None
     written: dict[str, int] = field(default_factory=dict)
     problems: dict[str, str] = field(default_factory=dict)
+    failed: set[str] = field(default_factory=set)
     missing_datasets: int = 0
 
     def report(self, name: str, problem: str) -> None:
         log.error("%s: %s", name, problem)
         self.problems[name] = problem
 
+    def attempt(self, name: str, write: Callable[[], None]) -> None:
+        """Note whether `write` succeeds, so that a failure does not stop the other tables."""
+        try:
+            write()
+            self.failed.discard(name)
+        except JOB_ERRORS as error:
+            self.report(name, error_summary(error))
+            self.failed.add(name)
+
+    def attempt_all(
+        self, spark: SparkSession, write: Callable[[Layout], None], layouts: Iterable[Layout]
+    ) -> None:
+        """`attempt` several tables side by side."""
+        run_concurrently(spark, lambda each: self.attempt(each.name, lambda: write(each)), layouts)
+
 
 def core_tables(sources: Mapping[str, DataFrame], as_of: datetime) -> dict[Layout, DataFrame]:
     """The plans of all fourteen tables, from the five input tables by name."""
@@ -80,20 +116,89 @@ def _write_load_report(sources: Mapping[str, DataFrame], as_of: datetime, destin
     return gaps.get["missing"]
 
 
+def _endangered_rows(
+    published: Mapping[Layout, DataFrame], readable: Mapping[Layout, DataFrame]
+) -> dict[Layout, DataFrame]:
+    """The published rows that a build from the readable files alone could lose.
+
+    A damaged file does not tell what it held. So these are all rounds of which any table now has
+    fewer rows, and all of the tables that are drawn from a season's standings as a whole.
+    """
+    by_round = [layout for layout in readable if "round_no" in layout.columns]
+    if not by_round:
+        return dict(published)
+
+    def sizes(tables: Mapping[Layout, DataFrame], sign: int) -> DataFrame:
+        chosen = {layout: tables[layout] for layout in by_round}
+        return stack_tables(chosen, lambda rows: rows.select(*RACE, F.lit(sign).alias("gain")))
+
+    both = sizes(readable, 1).union(sizes(published, -1))
+    gains = both.groupBy("table_name", *RACE).agg(F.sum("gain").alias("gain"))
+    shrunk = storage.materialize(gains.where("gain < 0").select(*RACE), "unreadable-rounds")
+    return {
+        layout: rows.join(shrunk, list(RACE), "left_semi") if layout in by_round else rows
+        for layout, rows in published.items()
+    }
+
+
+def _salvage(
+    spark: SparkSession,
+    readable: Mapping[Layout, DataFrame],
+    destination: str,
+    feed_folders: DataFrame | None,
+    build: CoreBuild,
+) -> DataFrame:
+    """Publish what can be read beside what could otherwise be lost, and list the latter."""
+
+    def own(layout: Layout, rows: DataFrame) -> DataFrame:
+        if feed_folders is None:
+            return rows
+        foreign = feed_folders.where(F.col("table_name") == layout.name)
+        return rows.join(foreign, list(SEASON), "left_anti")
+
+    readable = {layout: own(layout, rows) for layout, rows in readable.items()}
+    published = {
+        layout: own(layout, in_seasons(read_published(spark, destination, layout), build.seasons))
+        for layout in readable
+    }
+    endangered, kept = _endangered_rows(published, readable), [empty_frame(spark, _KEPT)]
+    with storage.scratch_tables(spark, "carried-over") as keep:
+
+        def publish(layout: Layout) -> None:
+            unit = RACE if "round_no" in layout.columns else SEASON
+            carried = keep(endangered[layout])
+            rows = prefer(carried, readable[layout].select(carried.columns), unit)
+            build.written[layout.name] = publish_csv(rows, layout, destination)
+            kept.append(carried.select(F.lit(layout.name).alias("table_name"), *unit))
+
+        build.attempt_all(spark, publish, readable)
+        listed = storage.materialize(union_all(kept).distinct(), "kept-rounds")
+    rounds = listed.select(*RACE).dropna().distinct().orderBy(*RACE)
+    for season, round_no in rounds.take(_LOGGED_ROUNDS):
+        log.error("Season %d, round %d is unreadable and keeps its rows.", season, round_no)
+    return listed.withColumn("problem", F.lit("unreadable, so the published rows are kept"))
+
+
 def build_core(
     spark: SparkSession,
     data_dir: str,
     destination: str,
     as_of: datetime,
     seasons: Sequence[int] | None = None,
+    feed_folders: DataFrame | None = None,
 ) -> CoreBuild:
     """Publish the reporting tables of `seasons`, or of all, as they stand at `as_of`.
 
     A season's table is replaced when it has rows and kept when it has none. Nothing that goes
-    wrong with one source or round stops the rest: a missing source has no rows, and a table
-    that meets a damaged file is built again from the other files. Both are reported.
+    wrong with one source or round stops the rest, and all of it is reported. A missing source has
+    no rows. A table that meets a damaged file is built from the other files, and the rounds that
+    would lose rows keep those that were published. The `feed_folders` (`table_name`, `season_id`)
+    number their rounds differently, and are then left as they are.
+
+    Raises:
+        BuildFailed: After the other tables are done, if one could not be written.
     """
-    build = CoreBuild()
+    build = CoreBuild(seasons)
     for name in RESULTS_TABLES:
         if not storage.exists(spark, table_path(data_dir, name)):
             build.report(name, "the source is missing")
@@ -104,26 +209,31 @@ def build_core(
             for name in RESULTS_TABLES
         }
 
-    def publish(table: tuple[Layout, DataFrame]) -> None:
-        layout, rows = table
-        try:
-            build.written[layout.name] = publish_csv(rows, layout, destination)
-        except JOB_ERRORS as error:
-            build.report(layout.name, error_summary(error))
+    tables, kept = core_tables(sources(skip_damaged=False), as_of), [empty_frame(spark, _KEPT)]
 
-    def met_damage(layout: Layout) -> bool:
-        return _DAMAGED_FILE in build.problems.get(layout.name, "")
+    def publish(layout: Layout) -> None:
+        build.written[layout.name] = publish_csv(tables[layout], layout, destination)
 
-    run_concurrently(spark, publish, core_tables(sources(skip_damaged=False), as_of).items())
-    damaged = list(filter(met_damage, reporting.ALL_TABLES))
-    if damaged:
-        salvaged = core_tables(sources(skip_damaged=True), as_of)
-        run_concurrently(spark, publish, [(layout, salvaged[layout]) for layout in damaged])
+    def salvage() -> None:
+        damaged = [each for each in tables if _DAMAGED_FILE in build.problems.get(each.name, "")]
+        if damaged:
+            readable = core_tables(sources(skip_damaged=True), as_of)
+            readable = {layout: readable[layout] for layout in damaged}
+            kept.append(_salvage(spark, readable, destination, feed_folders, build))
 
-    try:
+    def write_load_report() -> None:
         build.missing_datasets = _write_load_report(sources(skip_damaged=True), as_of, destination)
-    except JOB_ERRORS as error:
-        build.report(LOAD_REPORT, error_summary(error))
+
+    def write_problems() -> None:
+        found = literal_frame(spark, build.problems.items(), "table_name string, problem string")
+        union_all([*kept, found]).write.mode("overwrite").parquet(f"{destination}/{PROBLEMS}")
+
+    build.attempt_all(spark, publish, tables)
+    build.attempt("salvage", salvage)
+    build.attempt(LOAD_REPORT, write_load_report)
+    build.attempt(PROBLEMS, write_problems)
     if build.missing_datasets:
         log.warning("Started rounds lack %d datasets; see %s.", build.missing_datasets, LOAD_REPORT)
+    if build.failed:
+        raise BuildFailed(f"Could not write {', '.join(sorted(build.failed))}; see {PROBLEMS}.")
     return build

@@ -1,5 +1,7 @@
 """The history of the standings, which overwriting them every week would lose."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from lapwise.keys import SEASON
 from lapwise.operators.windows import with_run_number
 from lapwise.sinks.versioned import UpsertTable
 
+log = logging.getLogger(__name__)
+
 _ENTRANT = (*SEASON, "kind", "entrant_id")
 _TRACKED = ("position_no", "points", "wins")
 _SCHEMA = """
@@ -28,15 +32,17 @@ class StandingsHistory:
         """Add a batch of standings rows. Batches must come oldest first.
 
         Only an entrant's open version is read and rewritten. Rows that are not newer than it
-        are ignored, so merging a batch again changes nothing.
+        are ignored, so merging a batch again changes nothing. A warning tells of older ones.
         """
         entrants = snapshots.select(*_ENTRANT)
         open_versions = self._table.read(only=entrants).where(F.col("valid_to").isNull())
         fetched = F.col("fetched_at")
-        unseen = (
-            snapshots.join(open_versions.select(*_ENTRANT, "last_seen"), list(_ENTRANT), "left")
-            .where(F.col("last_seen").isNull() | (fetched > F.col("last_seen")))
-            .withColumns({"valid_from": fetched, "last_seen": fetched, "snapshots": F.lit(1)})
+        dated = snapshots.join(open_versions.select(*_ENTRANT, "last_seen"), list(_ENTRANT), "left")
+        if outdated := dated.where(fetched < F.col("last_seen")).count():
+            log.warning("%d standings rows are older than the history and are ignored.", outdated)
+        unseen = dated.where(F.col("last_seen").isNull() | (fetched > F.col("last_seen")))
+        unseen = unseen.withColumns(
+            {"valid_from": fetched, "last_seen": fetched, "snapshots": F.lit(1)}
         )
         columns = [*_ENTRANT, *_TRACKED, "valid_from", "last_seen", "snapshots"]
         timeline = open_versions.select(columns).union(unseen.select(columns))

@@ -19,7 +19,7 @@ from lapwise.keys import SESSION, SESSION_CAR, SESSION_CAR_LAP
 from lapwise.models.linear import GAUSSIAN, fit_linear
 from lapwise.models.tyre_features import tyre_features
 from lapwise.operators.joins import join_group
-from lapwise.plans.feed_timing import cars_with_laps, current_per_lap, enrich_laps
+from lapwise.plans.feed_timing import car_details, cars_with_laps, current_per_lap, enrich_laps
 from lapwise.quality.validation import sectors_disagree
 from lapwise.sources.schemas import FEED_DURATIONS, FEED_SECTORS
 from lapwise.storage import materialize, scratch_tables
@@ -53,7 +53,7 @@ def _in_context(feed_laps: DataFrame, stints: DataFrame, pits: DataFrame) -> Dat
     before, after = _neighbours(F.col("stint"))
     changed_tyres = (before != F.col("stint")) | (after != F.col("stint"))
     stopped = F.col("stop").isNotNull() | F.col("previous_stop").isNotNull()
-    flagged = enrich_laps(laps, cars_with_laps(feed_laps), stints, pits).select(
+    flagged = enrich_laps(laps, cars_with_laps(feed_laps), car_details(stints, pits=pits)).select(
         "row_id",
         *SESSION_CAR_LAP,
         *FEED_DURATIONS,
@@ -150,3 +150,24 @@ def lap_anomaly_scores(feed_laps: DataFrame, stints: DataFrame, pits: DataFrame)
         F.greatest(F.abs(signed), F.when(F.col("mistimed"), THRESHOLD)).alias("score"),
         cause.alias("cause"),
     )
+
+
+def recall_by_cause(scored: DataFrame, reports: DataFrame) -> DataFrame:
+    """Hold `lap_anomaly_scores` against the officials' log, which the scores have not seen.
+
+    A lap's last report counts. Laps without one are `unreported`, which does not make them normal,
+    so their `flagged_share` is only an upper bound on false alarms.
+    """
+    cause = F.coalesce(F.translate(F.lower(F.trim("cause")), " ", "_"), F.lit("unstated"))
+    reported = current_per_lap(reports.withColumn("reported_cause", cause), "reported_cause")
+    return (
+        scored.join(reported.drop("row_id"), list(SESSION_CAR_LAP), "left")
+        .fillna({"reported_cause": "unreported"})
+        .groupBy("reported_cause")
+        .agg(
+            F.count("*").alias("laps"),
+            F.count("cause").alias("flagged"),
+            F.count_if(F.col("cause") == F.col("reported_cause")).alias("same_cause"),
+        )
+        .withColumn("flagged_share", F.col("flagged") / F.col("laps"))
+    )

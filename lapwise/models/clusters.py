@@ -1,7 +1,5 @@
 """Grouping races by their weather, so that like can be compared with like."""
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -17,13 +15,16 @@ MEASURES = ("air_temp", "track_temp", "humidity", "wind_speed")
 
 # K-means can settle on a poor split, so the best of several starts is kept.
 _SEEDS = (1, 2, 3)
-_RACES_PER_TASK = 500_000
 # Means of equal readings can differ by rounding error; a smaller spread than this is none.
 _NO_SPREAD = 1e-9
 
 
-def race_condition_clusters(weather: DataFrame, clusters: int = 4) -> DataFrame:
-    """Each race's mean weather, and its `cluster_no` by k-means on the standardised means."""
+def race_condition_clusters(weather: DataFrame, clusters: int = 4, tasks: int = 32) -> DataFrame:
+    """Each race's mean weather, and its `cluster_no` by k-means on the standardised means.
+
+    The races are dealt to a fixed number of `tasks` by their keys, at any size and however the
+    input is partitioned. Another number draws other starting centres.
+    """
     means = distinct_readings(weather, *MEASURES).groupBy(*RACE)
     means = means.agg(*(F.avg(name).alias(name) for name in MEASURES))
     races = materialize(drop_missing(means, *MEASURES), "race-conditions")
@@ -39,7 +40,7 @@ def race_condition_clusters(weather: DataFrame, clusters: int = 4) -> DataFrame:
     ]
     points = races.withColumn("features", array_to_vector(F.array(standardised)))
     # The starting centres are drawn per partition, so a fixed arrangement makes reruns agree.
-    arranged = points.repartition(math.ceil(count / _RACES_PER_TASK), *RACE)
+    arranged = points.repartition(tasks, *RACE)
     arranged = arranged.sortWithinPartitions(*RACE).select("features").persist()
     try:
         starts = [KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-2) for seed in _SEEDS]

@@ -42,3 +42,9 @@ def lap_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual every feed lap is, and the likely cause where it stands out."""
     tables = read_tables(spark, data_dir, "feed_laps", "feed_stints", "feed_pits")
     return anomalies.lap_anomaly_scores(*tables)
+
+
+def lap_anomaly_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the laps that officials reported the anomaly scores find, by reported cause."""
+    reports = read_table(spark, data_dir, "incident_reports")
+    return anomalies.recall_by_cause(lap_anomaly_scores(spark, data_dir), reports)

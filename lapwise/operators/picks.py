@@ -11,7 +11,7 @@ def drop_missing(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[Column | str], *order: Column | str) -> DataFrame:
     """The first row of each key in the given order."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")

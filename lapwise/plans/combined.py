@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapwise.functions.times import with_seconds
+from lapwise.functions.times import parse_utc, with_seconds
 from lapwise.keys import SEASON
 from lapwise.operators.unions import conform, prefer, union_labelled
 from lapwise.plans.feed_timing import SECONDS_COLUMNS
@@ -29,6 +29,18 @@ def prefer_feed(core: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def seasons_of_year(schedule: DataFrame, sessions: DataFrame, year: int) -> DataFrame:
+    """The ids of a year's seasons. One that the schedule lacks goes by its first feed session."""
+    start = F.col("date_start")
+    local_year = F.when(parse_utc(start).isNotNull(), F.substring(start, 1, 4).cast("int"))
+    years = prefer(
+        schedule.select(*SEASON, "season_year").distinct(),
+        sessions.groupBy(*SEASON).agg(F.min(local_year).alias("season_year")),
+        SEASON,
+    )
+    return years.where(F.col("season_year") == year).select(*SEASON)
+
+
 def conformed_laps(session_laps: DataFrame, feed_laps: DataFrame) -> DataFrame:
     """Every lap row of both sources under one layout, with its `source`."""
     core = with_seconds(session_laps, "lap_time", "sector1", "sector2", "sector3")

@@ -5,7 +5,7 @@ no join multiplies laps, and the laps are shuffled once, by car, which spreads e
 session evenly.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapwise.functions.racing import is_fresh_tyre, is_fully_timed, stint_length, tyre_life
@@ -13,6 +13,7 @@ from lapwise.functions.times import elapsed_seconds, parse_utc
 from lapwise.keys import SESSION, SESSION_CAR, SESSION_CAR_LAP
 from lapwise.operators.joins import join_group
 from lapwise.operators.picks import drop_missing, first_per_key, latest_per_key
+from lapwise.operators.unions import conform, union_labelled
 from lapwise.plans import timing_columns
 from lapwise.plans.feed_calendar import attach_race
 from lapwise.sources.schemas import FEED_DURATIONS
@@ -24,6 +25,11 @@ SECONDS_COLUMNS = {
     "duration_sector_3": "sector3_seconds",
 }
 
+# What one delivered row says about a car. A stop has its lap as `lap_start`.
+_DETAIL = """
+    kind string, row_id bigint, lap_start int, lap_end int, stint_number int, text string,
+    tyre_age_at_start int, entered timestamp, lane_duration double"""
+
 
 def with_lap_key(rows: DataFrame) -> DataFrame:
     """The lap or stop rows that say which car and lap they are about."""
@@ -35,10 +41,14 @@ def current_per_lap(rows: DataFrame, *values: str) -> DataFrame:
     return latest_per_key(with_lap_key(rows), SESSION_CAR_LAP, values)
 
 
+def _with_code(drivers: DataFrame) -> DataFrame:
+    return drop_missing(drivers, "driver_number").where(F.col("name_acronym") != "")
+
+
 def driver_directory(drivers: DataFrame) -> DataFrame:
     """Each car's last delivered code in a session. An empty code erases nothing."""
-    coded = drop_missing(drivers, "driver_number").where(F.col("name_acronym") != "")
-    return coded.groupBy(*SESSION_CAR).agg(F.max_by("name_acronym", "row_id").alias("driver"))
+    newest = F.max_by("name_acronym", "row_id").alias("driver")
+    return _with_code(drivers).groupBy(*SESSION_CAR).agg(newest)
 
 
 def attach_driver_code(facts: DataFrame, drivers: DataFrame) -> DataFrame:
@@ -46,54 +56,61 @@ def attach_driver_code(facts: DataFrame, drivers: DataFrame) -> DataFrame:
     return join_group(facts, driver_directory(drivers), SESSION_CAR, "left")
 
 
-def _stints_per_car(stints: DataFrame) -> DataFrame:
-    """Each car's `stints` in order of delivery, and whether its session `has_ages` for tyres.
+def car_details(
+    stints: DataFrame, drivers: DataFrame | None = None, pits: DataFrame | None = None
+) -> DataFrame:
+    """One row per car and session, whose `details` are its stints, its code and its stops.
 
-    Later copies of a lap range can never win and are dropped, so the list stays short.
+    Only the rows that can count are listed, in order of delivery: the first stint for a range of
+    laps, the last code, and the last stop on a lap. So the list stays short.
     """
-    ranges = drop_missing(stints, "driver_number").where(F.col("lap_start") <= F.col("lap_end"))
-    stint = F.struct(
-        "row_id", "lap_start", "lap_end", "stint_number", "compound", "tyre_age_at_start"
-    )
-    per_car = (
-        first_per_key(ranges, [*SESSION_CAR, "lap_start", "lap_end"], "row_id")
-        .groupBy(*SESSION_CAR)
-        .agg(F.sort_array(F.collect_list(stint)).alias("stints"))
-    )
-    ages = stints.groupBy(*SESSION).agg((F.count("tyre_age_at_start") > 0).alias("has_ages"))
-    return join_group(per_car, ages, SESSION)
-
-
-def _pick_stint(facts: DataFrame) -> DataFrame:
-    """Replace the columns of `_stints_per_car` by the tyres of each fact's `lap_number`."""
-    lap, match = F.col("lap_number"), F.col("covering")
-    covering = F.filter("stints", lambda each: lap.between(each.lap_start, each.lap_end))
-    age = match.tyre_age_at_start
-    tyres = {
-        "stint": match.stint_number,
-        "compound": match.compound,
-        "tyre_life": tyre_life(age, lap, match.lap_start),
-        "fresh_tyre": is_fresh_tyre(match.isNotNull(), age, F.col("has_ages")),
-    }
-    matched = facts.withColumn("covering", F.get(covering, 0))
-    return matched.withColumns(tyres).drop("stints", "has_ages", "covering")
+    # A stint without a car covers no lap, but may show that its session reports tyre ages.
+    first_lap = F.when(F.col("driver_number").isNotNull(), F.col("lap_start"))
+    kinds = {"stint": stints.withColumns({"text": F.col("compound"), "lap_start": first_lap})}
+    if drivers is not None:
+        kinds["code"] = _with_code(drivers).withColumnRenamed("name_acronym", "text")
+    if pits is not None:
+        stops = with_lap_key(pits).withColumn("entered", parse_utc(F.col("pit_date")))
+        kinds["stop"] = stops.withColumnRenamed("lap_number", "lap_start")
+    delivered = drop_missing(union_labelled(kinds, "kind"), *SESSION).fillna({"driver_number": 0})
+    delivered = conform(delivered, f"session_key bigint, driver_number bigint, {_DETAIL}")
 
+    subject = [*SESSION_CAR, "kind", "lap_start", "lap_end", F.col("tyre_age_at_start").isNull()]
+    precedence = F.when(F.col("kind") == "stint", F.col("row_id")), F.desc("row_id")
+    detail = F.struct(*delivered.drop(*SESSION_CAR).columns)
+    in_force = first_per_key(delivered, subject, *precedence).groupBy(*SESSION_CAR)
+    return in_force.agg(F.sort_array(F.collect_list(detail)).alias("details"))
 
-def attach_stint(facts: DataFrame, stints: DataFrame) -> DataFrame:
-    """Add `stint`, `compound`, `tyre_life` and `fresh_tyre` for each fact's `lap_number`.
 
-    Where stints overlap, the one delivered first counts.
-    """
-    return _pick_stint(join_group(facts, _stints_per_car(stints), SESSION_CAR, "left"))
+def _first_detail(kind: str, on_lap: Column | None = None) -> Column:
+    def applies(each: Column) -> Column:
+        last_lap = each.lap_end if kind == "stint" else each.lap_start
+        is_kind = each.kind == kind
+        return is_kind if on_lap is None else on_lap.between(each.lap_start, last_lap) & is_kind
+
+    return F.get(F.filter("details", applies), 0)
+
+
+def _with_driver(cars: DataFrame) -> DataFrame:
+    return cars.withColumn("driver", _first_detail("code").text)
 
 
-def _stops_per_car(pits: DataFrame) -> DataFrame:
-    """Each car's `stops` as last delivered, by lap number."""
-    stops = current_per_lap(
-        pits.withColumn("entered", parse_utc(F.col("pit_date"))), "entered", "lane_duration"
+def _with_age_reports(rows: DataFrame, details: DataFrame) -> DataFrame:
+    """Add whether each row's session `has_ages` for any tyres."""
+    aged = F.exists("details", lambda each: each.tyre_age_at_start.isNotNull())
+    sessions = details.groupBy(*SESSION).agg(F.bool_or(aged).alias("has_ages"))
+    return join_group(rows, sessions, SESSION, "left")
+
+
+def _with_stint(facts: DataFrame) -> DataFrame:
+    """Add the stint `covering` each fact's `lap_number`, and its `stint` number and `compound`.
+
+    Where stints overlap, the one delivered first counts.
+    """
+    matched = facts.withColumn("covering", _first_detail("stint", F.col("lap_number")))
+    return matched.withColumns(
+        {"stint": F.col("covering.stint_number"), "compound": F.col("covering.text")}
     )
-    entry = F.struct(F.col("lap_number").cast("bigint"), F.struct("entered", "lane_duration"))
-    return stops.groupBy(*SESSION_CAR).agg(F.map_from_entries(F.collect_list(entry)).alias("stops"))
 
 
 def cars_with_laps(laps: DataFrame) -> DataFrame:
@@ -101,26 +118,32 @@ def cars_with_laps(laps: DataFrame) -> DataFrame:
     return laps.select(*SESSION_CAR).distinct()
 
 
-def enrich_laps(laps: DataFrame, cars: DataFrame, stints: DataFrame, pits: DataFrame) -> DataFrame:
-    """The laps of `cars`, with their car's columns, their tyres and their pit visits.
+def enrich_laps(
+    laps: DataFrame, cars: DataFrame, details: DataFrame, calendar: DataFrame | None = None
+) -> DataFrame:
+    """The laps of `cars`, with their `driver`, their tyres and their pit visits.
 
     `stop` is made at the end of the lap and `previous_stop` on the lap before. Each has the
     instant it was `entered` and its `lane_duration`. Stops are looked up by lap number, so a
-    missing out-lap does not pass its exit on to a later lap.
+    missing out-lap does not pass its exit on to a later lap. With a `calendar`, only the laps of
+    its races are kept, and get their race's columns.
     """
-    for lookup in (_stints_per_car(stints), _stops_per_car(pits)):
-        cars = cars.join(lookup, list(SESSION_CAR), "left")
-    lap = F.col("lap_number").cast("bigint")
-    visits = {
-        "stop": F.try_element_at("stops", lap),
-        "previous_stop": F.try_element_at("stops", lap - 1),
+    cars = _with_driver(cars.join(details, list(SESSION_CAR), "left"))
+    if calendar is None:
+        cars = _with_age_reports(cars, details)
+    else:
+        cars = attach_race(cars, _with_age_reports(calendar, details))
+    lap, stint = F.col("lap_number").cast("bigint"), F.col("covering")
+    visits = {"stop": _first_detail("stop", lap), "previous_stop": _first_detail("stop", lap - 1)}
+    derived = {
+        name: F.when(F.col(name).isNotNull(), F.struct(f"{name}.entered", f"{name}.lane_duration"))
+        for name in visits
+    } | {
+        "tyre_life": tyre_life(stint.tyre_age_at_start, lap, stint.lap_start),
+        "fresh_tyre": is_fresh_tyre(stint.isNotNull(), stint.tyre_age_at_start, F.col("has_ages")),
     }
-    return _pick_stint(join_group(laps, cars, SESSION_CAR).withColumns(visits).drop("stops"))
-
-
-def coded_cars(cars: DataFrame, drivers: DataFrame) -> DataFrame:
-    """`attach_driver_code` for rows that are one per car, and so cannot be skewed."""
-    return cars.join(driver_directory(drivers), list(SESSION_CAR), "left")
+    matched = _with_stint(join_group(laps, cars, SESSION_CAR)).withColumns(visits)
+    return matched.withColumns(derived).drop("details", "has_ages", "covering")
 
 
 def lap_table_columns(enriched_race_laps: DataFrame, *also_keep: str) -> DataFrame:
@@ -138,12 +161,9 @@ def lap_table_columns(enriched_race_laps: DataFrame, *also_keep: str) -> DataFra
     )
 
 
-def lap_table(
-    laps: DataFrame, stints: DataFrame, pits: DataFrame, drivers: DataFrame, calendar: DataFrame
-) -> DataFrame:
+def lap_table(laps: DataFrame, details: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per delivered lap of the calendar's races, re-sent laps included."""
-    starters = coded_cars(attach_race(cars_with_laps(laps), calendar), drivers)
-    return lap_table_columns(enrich_laps(laps, starters, stints, pits))
+    return lap_table_columns(enrich_laps(laps, cars_with_laps(laps), details, calendar))
 
 
 def tyre_strategy(stints: DataFrame, drivers: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -157,22 +177,19 @@ def tyre_strategy(stints: DataFrame, drivers: DataFrame, calendar: DataFrame) ->
     )
 
 
-def pit_stops(
-    pits: DataFrame, stints: DataFrame, drivers: DataFrame, calendar: DataFrame
-) -> DataFrame:
+def pit_stops(pits: DataFrame, details: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per delivered stop of the calendar's races, with the tyres that came off."""
-    stops = attach_stint(attach_race(attach_driver_code(pits, drivers), calendar), stints)
+    stops = join_group(attach_race(pits, calendar), _with_driver(details), SESSION_CAR, "left")
     entered = elapsed_seconds(parse_utc(F.col("pit_date")), F.col("start_time"))
     return (
-        stops.withColumn("pit_in_seconds", entered)
+        _with_stint(stops)
+        .withColumn("pit_in_seconds", entered)
         .withColumn("pit_out_seconds", F.col("pit_in_seconds") + F.col("lane_duration"))
         .select("row_id", *timing_columns.PIT_STOPS)
     )
 
 
-def fastest_laps(
-    laps: DataFrame, stints: DataFrame, drivers: DataFrame, calendar: DataFrame
-) -> DataFrame:
+def fastest_laps(laps: DataFrame, details: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each driver code's quickest lap of a race; the lap delivered first wins a tie.
 
     Each car's best lap is picked before any join, so only one lap per car is looked up.
@@ -181,10 +198,10 @@ def fastest_laps(
     per_car = first_per_key(
         drop_missing(laps, "driver_number", "lap_duration"), SESSION_CAR, *quickest
     )
-    coded = drop_missing(coded_cars(per_car, drivers), "driver")
+    coded = drop_missing(_with_driver(per_car.join(details, list(SESSION_CAR))), "driver")
     per_code = first_per_key(coded, [*SESSION, "driver"], *quickest)
     return (
-        attach_stint(attach_race(per_code, calendar), stints)
+        _with_stint(attach_race(per_code, calendar))
         .withColumnsRenamed(SECONDS_COLUMNS)
         .select(*timing_columns.FASTEST_LAPS)
     )

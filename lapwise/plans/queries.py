@@ -123,20 +123,24 @@ def feed_tyre_strategy(spark: SparkSession, data_dir: str, as_of: datetime = AS_
 
 def feed_lap_table(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every lap of the finished races with its code, tyres and pit times, from the timing feed."""
-    tables = read_tables(spark, data_dir, "feed_laps", "feed_stints", "feed_pits", "feed_drivers")
-    return feed_timing.lap_table(*tables, race_calendar(spark, data_dir, as_of))
+    names = ("feed_laps", "feed_stints", "feed_drivers", "feed_pits")
+    laps, *about_cars = read_tables(spark, data_dir, *names)
+    details = feed_timing.car_details(*about_cars)
+    return feed_timing.lap_table(laps, details, race_calendar(spark, data_dir, as_of))
 
 
 def feed_pit_stops(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The pit stops of the finished races, from the timing feed."""
-    tables = read_tables(spark, data_dir, "feed_pits", "feed_stints", "feed_drivers")
-    return feed_timing.pit_stops(*tables, race_calendar(spark, data_dir, as_of))
+    pits, *about_cars = read_tables(spark, data_dir, "feed_pits", "feed_stints", "feed_drivers")
+    details = feed_timing.car_details(*about_cars)
+    return feed_timing.pit_stops(pits, details, race_calendar(spark, data_dir, as_of))
 
 
 def feed_fastest_laps(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each driver's fastest lap of every finished race, from the timing feed."""
-    tables = read_tables(spark, data_dir, "feed_laps", "feed_stints", "feed_drivers")
-    return feed_timing.fastest_laps(*tables, race_calendar(spark, data_dir, as_of))
+    laps, *about_cars = read_tables(spark, data_dir, "feed_laps", "feed_stints", "feed_drivers")
+    details = feed_timing.car_details(*about_cars)
+    return feed_timing.fastest_laps(laps, details, race_calendar(spark, data_dir, as_of))
 
 
 def feed_weather(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -5,6 +5,7 @@ import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
+from urllib.parse import parse_qsl, unquote, urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,20 @@ log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.lapwise.database.url"
 
+DEFAULT_CONNECTIONS = 8
+
 _LOAD_ATTEMPTS = 3
+_ROWS_PER_INSERT = 10_000
 _DERBY = "jdbc:derby:"
 # Derby reports a successful drop as an error with this SQL state.
 _DERBY_DROPPED = "08006"
 
 
-class MissingAddress(ValueError):
+class UnusableAddress(ValueError):
+    """No connection can be made to a database address."""
+
+
+class MissingAddress(UnusableAddress):
     """No database address was given."""
 
 
@@ -30,11 +38,24 @@ class LoadMismatch(RuntimeError):
     """A database table does not hold the rows that were sent to it."""
 
 
+def jdbc_address(url: str) -> tuple[str, dict[str, str]]:
+    """The JDBC address and connection properties for a `postgresql://` URI or a JDBC address."""
+    if url.startswith("jdbc:"):
+        return url, {}
+    parts = urlsplit(url)
+    if parts.scheme.partition("+")[0] not in ("postgres", "postgresql") or not parts.hostname:
+        raise UnusableAddress("A database address must begin with jdbc: or postgresql://host.")
+    login = {"user": parts.username, "password": parts.password}
+    properties = {name: unquote(value) for name, value in login.items() if value is not None}
+    server = parts.netloc.rpartition("@")[2]
+    return f"jdbc:postgresql://{server}{parts.path or '/'}", dict(parse_qsl(parts.query)) | properties
+
+
 class Database:
-    """A database at a JDBC address. Its JDBC library must be on Spark's class path.
+    """A database at a JDBC address or `postgresql://` URI. Its JDBC library must be given to Spark.
 
     Args:
-        properties: Connection properties, such as `user` and `password`.
+        properties: Connection properties, such as `user`, `password` and the JDBC `driver` class.
         max_connections: How many tasks may write to one table at the same time.
     """
 
@@ -43,17 +64,29 @@ class Database:
         spark: SparkSession,
         url: str | None,
         properties: Mapping[str, str] | None = None,
-        max_connections: int = 8,
+        max_connections: int = DEFAULT_CONNECTIONS,
     ):
         if not url or not url.strip():
-            raise MissingAddress("A JDBC address is required to mirror tables to a database.")
+            raise MissingAddress("An address is required to mirror tables to a database.")
         self._spark = spark
-        self._url = url
-        self._properties = dict(properties or {})
+        self._url, in_address = jdbc_address(url.strip())
+        self._properties = in_address | dict(properties or {})
         self._max_connections = max_connections
-        self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+        self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._url)
         self._swapping = threading.Lock()
 
+    def require_connection(self) -> None:
+        """Connect once, so that a job can fail before it has done anything.
+
+        Raises:
+            UnusableAddress: Without the address itself, which may hold a password.
+        """
+        try:
+            self._connect().close()
+        except Py4JJavaError as error:
+            reason = error.java_exception.toString().replace(self._url, "the address")
+            raise UnusableAddress(f"Cannot connect to the database: {reason}") from None
+
     def quote(self, name: str) -> str:
         """A table or column name as it has to be written in this database's SQL."""
         return self._dialect.quoteIdentifier(name)
@@ -93,11 +126,15 @@ class Database:
         raise LoadMismatch(f"Could not load {table} without lost or doubled rows.")
 
     def _load(self, table: str, rows: DataFrame) -> None:
-        writer = rows.write.option("numPartitions", self._max_connections)
+        # A shuffle, unlike the writer's own limit, leaves the parsing before it fully parallel.
+        writer = rows.repartition(self._max_connections).write.option("batchsize", _ROWS_PER_INSERT)
         writer.jdbc(self._url, self.quote(table), properties=self._properties)
 
     def _connect(self):
         java = self._spark._jvm.java
+        if "driver" in self._properties:
+            jdbc = self._spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+            jdbc.DriverRegistry.register(self._properties["driver"])
         properties = java.util.Properties()
         for key, value in self._properties.items():
             properties.setProperty(key, value)

@@ -3,6 +3,9 @@
 Each write adds one numbered folder, so its cost follows the batch and not the table. A folder
 counts once Spark has marked it `_SUCCESS` and is never touched again, so a job that stops at any
 moment leaves the last good table readable. There must be one writer at a time.
+
+Every folder is partitioned by blocks of one integer column and sorted by it. A lookup filters on
+that column, so it reads what it is after and not the table's history.
 """
 
 from collections.abc import Sequence
@@ -13,13 +16,20 @@ from pyspark.sql import functions as F
 
 from lapwise import storage
 from lapwise.operators.joins import join_group
+from lapwise.operators.pruning import key_block, key_ranges
 from lapwise.operators.unions import conform
+from lapwise.session import batched_listing
 from lapwise.sources.tables import empty_frame
 
 _VERSION = "_version"
+_FOLDER = "folder"
+_BLOCK = "_block"
 
-# With more folders than this, a lookup first finds out which of them it has to read.
-_FEW_FOLDERS = 4
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    # A page is the least that a lookup reads.
+    "parquet.page.row.count.limit": "2000",
+}
 
 
 class _Folder(NamedTuple):
@@ -31,20 +41,24 @@ class _Folder(NamedTuple):
 
     @property
     def name(self) -> str:
-        return f"{self.version:08d}-{self.since:08d}-{self.merges}"
+        return f"{_FOLDER}={self.version:08d}-{self.since:08d}-{self.merges}"
 
 
 class AppendOnlyTable:
     """A table that only gains rows.
 
-    Whenever `merge_every` folders of the same depth have piled up, they are merged into one. So
-    folders stay few, while old rows are rewritten ever more rarely.
+    Rows are arranged by the integer column `cluster`, which must not be null. Whenever
+    `merge_every` folders of the same depth have piled up, they are merged into one. So folders
+    stay few, while old rows are rewritten ever more rarely.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge_every: int = 16):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, cluster: str, merge_every: int = 16
+    ):
         self._spark = spark
         self._path = path
         self._schema = schema
+        self._cluster = cluster
         self._merge_every = merge_every
 
     def write(self, rows: DataFrame) -> DataFrame:
@@ -59,14 +73,15 @@ class AppendOnlyTable:
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The table's rows, or those that equal a row of `only` in the columns that it has.
 
-        Folders are ruled out by the first of these columns, which should be the coarsest.
+        These columns must include the one by which the table is arranged.
         """
         folders = self._live()
-        if only is not None and len(folders) > _FEW_FOLDERS:
-            folders = self._holding(folders, only.select(only.columns[0]).distinct())
-        rows = self._scan(folders)
-        if only is not None:
-            rows = join_group(rows, only, only.columns, "left_semi")
+        if only is None or not folders:
+            rows = self._scan(folders)
+        else:
+            wanted = key_ranges(only, self._cluster)
+            nearby = self._scan(folders, wanted.blocks).where(wanted.covers)
+            rows = join_group(nearby, only, only.columns, "left_semi")
         return (self._current(rows) if len(folders) > 1 else rows).drop(_VERSION)
 
     def obsolete_folders(self) -> list[str]:
@@ -85,7 +100,8 @@ class AppendOnlyTable:
     def _folders(self) -> list[_Folder]:
         """All folders, complete or not, newest first."""
         names = (entry.name for entry in storage.list_folder(self._spark, self._path))
-        return sorted((_Folder(*map(int, name.split("-"))) for name in names), reverse=True)
+        numbers = (map(int, name.removeprefix(f"{_FOLDER}=").split("-")) for name in names)
+        return sorted((_Folder(*each) for each in numbers), reverse=True)
 
     def _next_version(self) -> int:
         return max((folder.version for folder in self._folders()), default=0) + 1
@@ -104,23 +120,23 @@ class AppendOnlyTable:
         is_full = len(pile) == self._merge_every and pile[0].merges == pile[-1].merges
         return pile if is_full else []
 
-    def _holding(self, folders: list[_Folder], wanted: DataFrame) -> list[_Folder]:
-        """The folders that have a wanted value. Only that one column is read to find out."""
-        contents = self._scan(folders).select(*wanted.columns, _VERSION).distinct()
-        matches = join_group(contents, wanted, wanted.columns, "left_semi")
-        versions = {version for (version,) in matches.select(_VERSION).distinct().collect()}
-        return [folder for folder in folders if folder.version in versions]
-
-    def _scan(self, folders: list[_Folder]) -> DataFrame:
+    def _scan(self, folders: list[_Folder], blocks: list[int] | None = None) -> DataFrame:
         schema = f"{self._schema}, {_VERSION} int"
         if not folders:
             return empty_frame(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(*map(self._path_of, folders))
+        reader = self._spark.read.schema(f"{schema}, {_FOLDER} string, {_BLOCK} int")
+        with batched_listing(self._spark):
+            rows = reader.option("basePath", self._path).parquet(*map(self._path_of, folders))
+        if blocks is not None:
+            rows = rows.where(F.col(_BLOCK).isin(blocks))
+        return rows.drop(_FOLDER, _BLOCK)
 
     def _write(self, rows: DataFrame, folder: _Folder) -> DataFrame:
-        stamped = conform(rows, self._schema).withColumn(_VERSION, F.lit(folder.version))
-        writer = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._path_of(folder))
+        placed = conform(rows, self._schema).withColumns(
+            {_VERSION: F.lit(folder.version), _BLOCK: key_block(self._cluster)}
+        )
+        arranged = placed.hint("rebalance", _BLOCK).sortWithinPartitions(_BLOCK, self._cluster)
+        arranged.write.options(**_WRITE_OPTIONS).parquet(self._path_of(folder), partitionBy=_BLOCK)
         return self._scan([folder]).drop(_VERSION)
 
 
@@ -128,12 +144,13 @@ class UpsertTable(AppendOnlyTable):
     """A table in which a write replaces all earlier rows of each `key` that it has.
 
     A key should have few rows, as a lap or a car's runs do. Look rows up by key columns only.
+    The table is arranged by the first of them.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, key: Sequence[str], merge_every: int = 16
     ):
-        super().__init__(spark, path, schema, merge_every)
+        super().__init__(spark, path, schema, key[0], merge_every)
         self._key = key
 
     def _current(self, rows: DataFrame) -> DataFrame:

@@ -60,7 +60,14 @@ FEED_TABLES = {
         row_id bigint, session_key bigint, http_status int, body string, landed_at timestamp""",
 }
 
-TABLES = {**RESULTS_TABLES, **FEED_TABLES}
+# What the officials noted about single laps. It is far from complete.
+OFFICIALS_TABLES = {
+    "incident_reports": """
+        row_id bigint, session_key bigint, driver_number bigint, lap_number int, cause string,
+        landed_at timestamp""",
+}
+
+TABLES = {**RESULTS_TABLES, **FEED_TABLES, **OFFICIALS_TABLES}
 
 FEED_SECTORS = ("duration_sector_1", "duration_sector_2", "duration_sector_3")
 FEED_DURATIONS = ("lap_duration", *FEED_SECTORS)

@@ -1,14 +1,18 @@
 """Typed scans of the input tables, each a Parquet file or folder named `<table>.parquet`."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lapwise import storage
 from lapwise.functions.numbers import nan_to_null
 from lapwise.sources.schemas import TABLES
 
+_STREAM_OPTIONS = {"maxFileAge": "36500d", "maxBytesPerTrigger": str(256 << 30)}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies within a data folder."""
@@ -42,6 +46,14 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return nothing.select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*")
 
 
+def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Some rows of plain values. Unlike `createDataFrame`, this runs no Python on executors."""
+    names = StructType.fromDDL(schema).names
+    text = json.dumps([dict(zip(names, row, strict=True)) for row in rows])
+    listed = F.from_json(F.lit(text), f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
+
+
 def read_table_if_present(
     spark: SparkSession, data_dir: str, name: str, skip_damaged: bool = False
 ) -> DataFrame:
@@ -55,10 +67,11 @@ def stream_table(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
     """Stream the files that land in a table's folder, typed as in `read_table`.
 
     The stream can start ahead of the first delivery, and takes a file however old its date.
+    A large backlog is worked off in several batches.
     """
     folder = table_path(landing_dir, name)
     storage.make_folder(spark, folder)
-    landed = spark.readStream.schema(TABLES[name]).option("maxFileAge", "36500d")
+    landed = spark.readStream.schema(TABLES[name]).options(**_STREAM_OPTIONS)
     return _without_nan(landed.parquet(folder))
 
 

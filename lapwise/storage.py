@@ -34,6 +34,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def address_path(spark: SparkSession, path: str) -> str:
+    """The path within a file's full address, escaped as in the metadata of Spark's scans."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().getRawPath()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they are there already."""
     file_system, location = _resolve(spark, path)

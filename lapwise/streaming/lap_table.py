@@ -6,27 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapwise.keys import RACE, SESSION
-from lapwise.operators.joins import join_group
-from lapwise.operators.unions import union_all
+from lapwise.layouts import reporting
 from lapwise.plans.feed_calendar import attach_race, race_calendar
-from lapwise.plans.feed_timing import cars_with_laps, coded_cars, enrich_laps, lap_table_columns
-from lapwise.sources.tables import read_tables
-from lapwise.storage import scratch_tables
-from lapwise.streaming.base import TableStream
+from lapwise.plans.feed_timing import car_details, cars_with_laps, enrich_laps, lap_table_columns
+from lapwise.sinks.folders import publish_csv
+from lapwise.streaming.feeds import SessionFeedStream
 
-FEEDS = ("feed_laps", "feed_stints", "feed_pits", "feed_drivers")
 
-
-class IncrementalLapTable(TableStream):
+class IncrementalLapTable(SessionFeedStream):
     """Laps with their codes, tyres and stops, rebuilt for the sessions that new files touch.
 
     Laps are stored by session and know nothing of the calendar. A cancellation or a race that
     has only just finished therefore renumbers the rounds without anything being rebuilt.
-
-    The state is one row per session: when its first row landed. A batch reads the landed files
-    back only as far as that, so old deliveries are skipped by their Parquet statistics.
     """
 
+    feeds = ("feed_laps", "feed_stints", "feed_drivers", "feed_pits")
     schema = """
         session_key bigint, row_id bigint, driver_number bigint, lap_number int,
         lap_duration double, duration_sector_1 double, duration_sector_2 double,
@@ -37,26 +31,19 @@ class IncrementalLapTable(TableStream):
 
     def lap_table(self, sessions: DataFrame, meetings: DataFrame, as_of: datetime) -> DataFrame:
         """The lap table, with `session_key`, under the calendar as it stands at `as_of`."""
-        laps = attach_race(self.read(), race_calendar(sessions, meetings, as_of))
-        return lap_table_columns(laps, *SESSION)
-
-    def _changes(self) -> DataFrame:
-        arrivals = union_all(self._landed(feed).select(*SESSION, "landed_at") for feed in FEEDS)
-        return arrivals.groupBy(*SESSION).agg(F.min("landed_at").alias("first_landed_at"))
-
-    def _merge(self, batch: DataFrame) -> None:
-        with scratch_tables(self.spark, "touched-sessions") as keep:
-            touched = keep(batch)
-            (since,) = touched.agg(F.unix_micros(F.min("first_landed_at"))).first()
-            if since is None:
-                return
-            is_recent = F.col("landed_at") >= F.timestamp_micros(F.lit(since))
-            laps, stints, pits, drivers = (
-                join_group(rows.where(is_recent), touched, SESSION, "left_semi")
-                for rows in read_tables(self.spark, self.landing_dir, *FEEDS)
-            )
-            cars = coded_cars(cars_with_laps(laps), drivers)
-            self.table.write(enrich_laps(laps, cars, stints, pits))
+        calendar = race_calendar(sessions, meetings, as_of)
+        laps = self.table.read(only=calendar.select(*SESSION))
+        return lap_table_columns(attach_race(laps, calendar), *SESSION)
+
+    def publish(
+        self, sessions: DataFrame, meetings: DataFrame, destination: str, as_of: datetime
+    ) -> int:
+        """Write `lap_table` as `lap_by_lap_data`, for the seasons of `sessions`; count its rows."""
+        return publish_csv(self.lap_table(sessions, meetings, as_of), reporting.LAPS, destination)
+
+    def _update(self, facts: DataFrame) -> None:
+        laps, *about_cars = self._by_feed(facts).values()
+        self.table.write(enrich_laps(laps, cars_with_laps(laps), car_details(*about_cars)))
 
 
 def enrichment_by_race(lap_table: DataFrame) -> DataFrame:

@@ -7,30 +7,27 @@ from lapwise.functions.numbers import sum_or_zero
 from lapwise.functions.racing import is_win
 from lapwise.keys import SEASON, SessionKind
 from lapwise.plans.results import of_kind
-from lapwise.streaming.base import TableStream
+from lapwise.streaming.base import DerivingStream
 
 
-class ChampionshipPoints(TableStream):
-    """Each car's race and sprint points in a season. A result counts once, however late.
-
-    The state is one row per car and season: the set of its results, which the calendar bounds
-    and in which repeats vanish before they are shuffled.
-    """
+class ChampionshipPoints(DerivingStream):
+    """Each car's race and sprint points in a season. A result counts once, however late."""
 
     schema = """
         season_id bigint, driver_number bigint, race_points double, sprint_points double,
         races bigint, wins bigint, last_round int"""
-    key = (*SEASON, "driver_number")
+    fact_schema = """
+        season_id bigint, driver_number bigint, round_no int, kind string, position_no int,
+        points double"""
+    key = group = (*SEASON, "driver_number")
 
     def _changes(self) -> DataFrame:
-        scores = of_kind(self._landed("session_results"), SessionKind.RACE, SessionKind.SPRINT)
-        result = F.struct("round_no", "kind", "position_no", "points")
-        return scores.groupBy(*self.key).agg(F.collect_set(result).alias("results"))
+        return of_kind(self._landed("session_results"), SessionKind.RACE, SessionKind.SPRINT)
 
-    def _merge(self, batch: DataFrame) -> None:
+    def _update(self, facts: DataFrame) -> None:
         is_race, points = F.col("kind") == SessionKind.RACE, F.col("points")
         self.table.write(
-            batch.select(*self.key, F.inline("results"))
+            facts.distinct()
             .groupBy(*self.key)
             .agg(
                 sum_or_zero(F.when(is_race, points)).alias("race_points"),

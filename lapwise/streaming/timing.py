@@ -9,6 +9,7 @@ from lapwise.operators.histograms import with_rank
 from lapwise.operators.picks import drop_missing
 from lapwise.operators.unions import prefer, union_labelled
 from lapwise.plans.feed_timing import current_per_lap, with_lap_key
+from lapwise.sinks.versioned import AppendOnlyTable
 from lapwise.storage import scratch_tables
 from lapwise.streaming.base import DerivingStream
 
@@ -24,7 +25,8 @@ _LAP = "session_key bigint, driver_number bigint, lap_number int"
 class SessionLeaderboard(DerivingStream):
     """Each car's best lap of a session, and its rank. A correction can withdraw a best lap.
 
-    A batch works out the bests of its own cars again, and the ranks of their sessions.
+    A batch works out the bests of its own cars again, and the ranks of their sessions. It writes
+    only the rows that have changed.
     """
 
     schema = """
@@ -49,9 +51,10 @@ class SessionLeaderboard(DerivingStream):
         )
         with scratch_tables(self.spark, "best-laps") as keep:
             cars = keep(bests)
-            rivals = self.table.read(only=cars.select(*SESSION).distinct()).drop("best_rank")
-            board = prefer(cars, rivals, SESSION_CAR)
-            self.table.write(with_rank(board, SESSION, ["best_seconds"], "best_rank"))
+            stored = self.table.read(only=cars.select(*SESSION).distinct())
+            board = prefer(cars, stored.drop("best_rank"), SESSION_CAR)
+            ranked = with_rank(board, SESSION, ["best_seconds"], "best_rank")
+            self.table.write(ranked.select(stored.columns).subtract(stored))
 
 
 class PaceWindows(DerivingStream):
@@ -113,7 +116,7 @@ class TrackRuns(DerivingStream):
 class PitLapMatch(DerivingStream):
     """Every pit stop paired with the lap that it was made on, whichever of the two lands first.
 
-    Pairs are only ever appended. One that is found again keeps its single row.
+    A batch appends the pairs that the table lacks, so its files hold each pair exactly once.
     """
 
     schema = f"""
@@ -121,7 +124,10 @@ class PitLapMatch(DerivingStream):
         lane_duration double"""
     fact_schema = f"feed string, {_LAP}, row_id bigint, time timestamp, lane_duration double"
     key = ("pit_row_id", "lap_row_id")
-    group = SESSION_CAR
+    group = SESSION_CAR_LAP
+
+    def _open_table(self, path: str) -> AppendOnlyTable:
+        return AppendOnlyTable(self.spark, path, self.schema, *SESSION)
 
     def _changes(self) -> DataFrame:
         feeds = {
@@ -133,7 +139,7 @@ class PitLapMatch(DerivingStream):
     def _update(self, facts: DataFrame) -> None:
         stops, laps = (facts.where(F.col("feed") == name).alias(name) for name in ("pit", "lap"))
         into_lap = elapsed_seconds(F.col("pit.time"), F.col("lap.time"))
-        self.table.write(
+        pairs = (
             stops.join(laps, list(SESSION_CAR_LAP))
             .where(into_lap.between(0, LONGEST_LAP_SECONDS))
             .select(
@@ -145,3 +151,5 @@ class PitLapMatch(DerivingStream):
             )
             .distinct()
         )
+        stored = self.table.read(only=stops.select(*self.group))
+        self.table.write(pairs.join(stored, list(self.key), "left_anti"))

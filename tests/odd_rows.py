@@ -245,6 +245,11 @@ def _pit(dice, start):
     }
 
 
+def _incident(dice):
+    causes = ("driver error", "CAR TROUBLE", "timing fault", "under review")
+    return {"lap_number": dice.pick(1, 2, 3), "cause": dice.pick(*causes)}
+
+
 def _responses(dice):
     def reading(start):
         fields = {
@@ -273,7 +278,7 @@ def _responses(dice):
 
 
 def odd_tables(seed: int) -> dict[str, list[dict]]:
-    """The rows of all twelve input tables, by name."""
+    """The rows of all input tables, by name."""
     dice = _Dice(seed)
     meetings = [
         {"season_id": season, "meeting_key": dice.maybe(key), "meeting_name": dice.pick(*TEAMS, "")}
@@ -294,4 +299,5 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "feed_laps": _per_car(dice, 50, lambda start: _feed_lap(dice, start)),
         "feed_pits": _per_car(dice, 15, lambda start: _pit(dice, start)),
         "weather_responses": _responses(dice),
+        "incident_reports": _per_car(dice, 3, lambda _: _incident(dice)),
     }

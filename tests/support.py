@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
@@ -144,3 +145,21 @@ def settings(spark: SparkSession, values: dict[str, str]):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def records_read(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Give a function that tells, after the block, how many records its tasks read from files."""
+    context = spark.sparkContext._jsc.sc()
+
+    def newest_stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        return context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+
+    earlier, counts = newest_stages(), []
+    last_before = earlier.next().stageId() if earlier.hasNext() else -1
+    yield lambda: sum(counts)
+    stages = newest_stages()
+    while stages.hasNext() and (stage := stages.next()).stageId() > last_before:
+        counts.append(stage.inputRecords())

@@ -23,6 +23,50 @@ def test_the_weekly_job_refuses_to_start_without_a_database(tmp_path, small_data
     assert not list(tmp_path.iterdir())
 
 
+@pytest.mark.parametrize("address", ["nonsense", "jdbc:unheard-of://db.example/racing"])
+def test_a_bad_database_address_stops_the_weekly_job_at_once(tmp_path, small_data, address):
+    arguments = ["--data", small_data, "--out", str(tmp_path), "--database-url", address]
+    assert main(["weekly", *arguments, "--connections", "2", "--database-property", "a=b"]) == 1
+    assert not list(tmp_path.iterdir())
+
+
+@pytest.mark.parametrize("command", ["reports", "flat-reports"])
+def test_reports_from_a_wrong_folder_fail_and_leave_the_old_ones(tmp_path, command):
+    old = tmp_path / "cumulative_points" / "season_id=1" / "old.csv"
+    old.parent.mkdir(parents=True)
+    old.write_text("round_no\n1\n")
+    assert main([command, "--tables", str(tmp_path / "typo"), "--out", str(tmp_path)]) == 1
+    assert [path for path in tmp_path.rglob("*") if path.is_file()] == [old]
+
+
+def test_a_year_is_chosen_by_the_schedule_or_else_by_the_feed(tmp_path):
+    land(tmp_path, "event_schedule", records("season_id season_year", (1, 2025), (2, 2026)))
+    times = {"date_start": "2026-01-04T13:00:00", "date_end": "2026-01-04T15:00:00"}
+    keys = [(season, season) for season in (1, 2, 3)]
+    races = records("season_id session_key", *keys, session_name="Race", **times)
+    land(tmp_path, "feed_sessions", races)
+    land(tmp_path, "feed_laps", records("row_id session_key", *keys))
+    arguments = ["feed", "--data", str(tmp_path), "--out", str(tmp_path), "--as-of", "2026-02-01"]
+    assert main([*arguments, "--year", "1999"]) == 1
+    assert main([*arguments, "--year", "2026"]) == 0
+    seasons = sorted(path.name for path in tmp_path.glob("lap_by_lap_data/season_id=*"))
+    assert seasons == ["season_id=2", "season_id=3"]
+
+
+@pytest.mark.parametrize(
+    "job, name", [(["stream", "leaderboard"], "leaderboard"), (["merge-laps"], "corrected-laps")]
+)
+def test_a_stored_table_is_exported_without_its_old_versions(spark, tmp_path, job, name):
+    store, saved = str(tmp_path / "store"), str(tmp_path / "saved")
+    assert main(["export", name, "--store", store]) == 1
+    lap = {"session_key": 9, "driver_number": 7, "lap_number": 1}
+    for row_id in (1, 2):
+        land(tmp_path, "feed_laps", [{**lap, "row_id": row_id}])
+        assert main([*job, "--data", str(tmp_path), "--out", store]) == 0
+    assert main(["export", name, "--store", store, "--save", saved]) == 0
+    assert rows_of(spark.read.parquet(saved), "session_key driver_number") == [(9, 7)]
+
+
 def test_a_feed_without_finished_races_is_a_failure(tmp_path, small_data):
     arguments = ["--data", small_data, "--out", str(tmp_path), "--as-of", "1999-01-01"]
     assert main(["feed", *arguments]) == 1

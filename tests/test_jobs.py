@@ -4,13 +4,14 @@ import csv
 import json
 import logging
 import random
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from lapwise.jobs import reports, weekly
-from lapwise.jobs.core_build import LOAD_REPORT, build_core
+from lapwise.jobs import core_build, queries, reports, weekly
+from lapwise.jobs.core_build import LOAD_REPORT, PROBLEMS, BuildFailed, build_core
 from lapwise.jobs.feed_build import NoFinishedRace, build_feed
 from lapwise.jobs.lap_corrections import CorrectedLaps
 from lapwise.jobs.mirror import mirror_folder
@@ -22,7 +23,7 @@ from lapwise.sinks.folders import publish_csv
 from lapwise.sources.landed_json import feeds_from_payloads
 from lapwise.sources.published import count_by_season, read_published
 from lapwise.sources.tables import read_table, read_tables
-from tests.support import land, land_payloads, records, rows_of, table, utc
+from tests.support import failing, land, land_payloads, records, rows_of, settings, table, utc
 
 NOW = utc(2026, 6, 8)
 RACE_TIMES = {"date_start": "2026-06-07T13:00:00Z", "date_end": "2026-06-07T15:00:00Z"}
@@ -69,6 +70,73 @@ def test_the_core_build_reports_gaps_and_publishes_the_rest(spark, sources, tmp_
     ]
 
 
+def test_a_damaged_round_keeps_its_published_rows_and_is_named(spark, sources, tmp_path, caplog):
+    def land_round(round_no, season=1):
+        race = {"season_id": season, "round_no": round_no}
+        land(sources, "event_schedule", [{**race, "session1_utc": utc(2026, 6, 5)}])
+        laps = records("lap_number lap_time_ms", (1, 81_000), (2, 80_000), driver="AAA", **race)
+        land(sources, "session_laps", laps)
+
+    out = str(tmp_path / "out")
+    land_round(2)
+    build_core(spark, str(sources), out, NOW)
+    from_feed = build_feed(spark, str(sources), out, NOW).replaced()
+    before = rows_of(read_published(spark, out, reporting.LAPS))
+
+    # The delivery of round 2 is deliberately damaged.
+    (sources / "session_laps.parquet" / "delivery-2.parquet").write_text("torn in transit")
+    land_round(3)
+    land_round(2, season=2)
+    build_core(spark, str(sources), out, NOW, feed_folders=from_feed)
+
+    laps = read_published(spark, out, reporting.LAPS)
+    assert rows_of(laps.where("round_no < 3")) == before
+    assert rows_of(laps.where("round_no = 3"), "lap_number") == [(1,), (2,)]
+    fastest = read_published(spark, out, reporting.FASTEST_LAPS).where("season_id = 1")
+    assert rows_of(fastest, "round_no lap_time_seconds") == [(1, 80.5), (2, 80.0), (3, 80.0)]
+    named = spark.read.parquet(f"{out}/{PROBLEMS}").dropna()
+    assert rows_of(named, "table_name season_id round_no") == [
+        ("fastest_laps", 1, 2),
+        ("lap_by_lap_data", 1, 2),
+    ]
+    assert "Season 1, round 2" in caplog.text
+
+
+def test_damaged_standings_do_not_bring_back_an_older_snapshot(spark, tmp_path):
+    for day, points in [(1, 10.0), (8, 35.0)]:
+        team = {"season_id": 1, "kind": "constructor", "entrant_id": "a", "points": points}
+        land(tmp_path, "standings", [{**team, "fetched_at": utc(2026, 6, day)}])
+    out = str(tmp_path / "out")
+    build_core(spark, str(tmp_path), out, NOW)
+    # The newer snapshot is deliberately damaged.
+    (tmp_path / "standings.parquet" / "delivery-1.parquet").write_text("torn in transit")
+    build_core(spark, str(tmp_path), out, NOW)
+    assert rows_of(read_published(spark, out, reporting.CONSTRUCTOR_POINTS), "points") == [(35.0,)]
+
+
+@pytest.mark.parametrize("job", [queries.core_season_build, queries.weekly_refresh])
+def test_a_failed_write_fails_the_job_after_the_other_tables(spark, sources, monkeypatch, job):
+    written = []
+
+    def publish(rows, layout, destination):
+        rows = failing(rows, "driver") if layout is reporting.LAPS else rows
+        publish_csv(rows, layout, destination)
+        written.append(layout)
+
+    monkeypatch.setattr(core_build, "publish_csv", publish)
+    with pytest.raises(BuildFailed, match="lap_by_lap_data"):
+        job(spark, str(sources))
+    assert len(written) == len(reporting.ALL_TABLES) - 1
+
+
+def test_a_build_of_one_season_pushes_its_sessions_into_the_lap_scan(spark, sources, tmp_path):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        laps = build_feed(spark, str(sources), str(tmp_path), NOW, [2]).tables[reporting.LAPS]
+        plan = laps._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "feed_laps.parquet" in line]
+    assert scans and all("LessThanOrEqual(session_key,9)" in scan for scan in scans)
+
+
 def test_the_feed_build_writes_nothing_without_a_finished_race(spark, sources, tmp_path):
     with pytest.raises(NoFinishedRace):
         build_feed(spark, str(sources), str(tmp_path / "out"), utc(2026, 6, 7, 14))
@@ -162,7 +230,13 @@ def test_reports_are_written_in_reading_order_and_replace_older_ones(spark, odd_
     def nulls_last(text):
         return float(text or "inf")
 
+    def by_driver(record):
+        code = record["driver"]
+        return not code, code.replace("\x01", "").encode(), int(record["round_no"])
+
     for report, place in {
+        "driver_rolling_form": by_driver,
+        "cumulative_points": by_driver,
         "qualifying_race_delta": lambda record: -int(record["places_gained"]),
         "constructor_momentum": lambda record: nulls_last(record["season_position"]),
         "driver_consistency": lambda record: nulls_last(record["consistency_rank"]),
@@ -171,7 +245,9 @@ def test_reports_are_written_in_reading_order_and_replace_older_ones(spark, odd_
             places = []
             for path in sorted(season.glob("*.csv")):
                 with path.open(newline="") as lines:
-                    places += map(place, csv.DictReader(lines))
+                    # The reader would not tell empty text, a pair of quotes, from null.
+                    marked = (re.sub(r'(^|,)""(?=,)', "\\1\x01", line) for line in lines)
+                    places += map(place, csv.DictReader(marked))
             assert places == sorted(places)
 
 

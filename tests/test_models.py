@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lapwise.models import anomalies, clusters, forecasts, queries
 from lapwise.sources.tables import read_tables
-from tests.support import assert_same_rows, rows_of, sql_rows, table
+from tests.support import assert_same_rows, frame, rows_of, sql_rows, table
 
 RESULTS = "(SELECT DISTINCT * FROM session_results)"
 
@@ -152,6 +152,39 @@ def test_weather_clusters_are_tight_and_repeatable(spark, medium_data):
     assert rows_of(queries.race_condition_clusters(spark, medium_data)) == races
 
 
+def test_clusters_ignore_a_constant_measure_and_the_partitioning(spark):
+    dice = random.Random(4)
+    corners = [(air, track) for air in (5.0, 35.0) for track in (10.0, 50.0)]
+    races = [(n, *(value + dice.random() for value in corners[n % 4])) for n in range(40)]
+    constants = {"season_id": 1, "time_ms": 0, "humidity": 0.1, "wind_speed": 2.7}
+    weather = table(spark, "session_weather", "round_no air_temp track_temp", *races, **constants)
+    first, second = (
+        rows_of(clusters.race_condition_clusters(weather.repartition(n)), "round_no cluster_no")
+        for n in (1, 7)
+    )
+    assert first == second
+    assert len({(n % 4, group) for n, group in first}) == len({group for _, group in first}) == 4
+
+
+def test_recall_goes_by_the_last_report_of_a_lap(spark):
+    causes = ["driver_error", "timing_fault", None, None, "car_trouble", None]
+    scored = frame(
+        spark,
+        "session_key bigint, driver_number bigint, lap_number int, cause string",
+        [(9, 7, lap, cause) for lap, cause in enumerate(causes, 1)],
+    )
+    noted = [(1, 1, "car trouble"), (2, 1, "DRIVER ERROR"), (3, 2, "driver error"), (4, 3, None)]
+    noted += [(5, None, "timing fault"), (6, 99, "timing fault")]
+    reports = table(
+        spark, "incident_reports", "row_id lap_number cause", *noted, session_key=9, driver_number=7
+    )
+    assert rows_of(anomalies.recall_by_cause(scored, reports)) == [
+        ("driver_error", 2, 2, 1, 1.0),
+        ("unreported", 3, 1, 0, 1 / 3),
+        ("unstated", 1, 0, 0, 0.0),
+    ]
+
+
 def test_clustering_copes_with_equal_and_incomplete_races(spark):
     weather = table(
         spark,

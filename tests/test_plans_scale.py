@@ -59,6 +59,28 @@ def test_the_feed_lap_table_shuffles_the_laps_once(spark, small_data):
     assert down_to_the_laps.count("Exchange") == 1
 
 
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("feed_lap_table", "feed_stints"),
+        ("feed_pit_stops", "feed_stints"),
+        ("feed_fastest_laps", "feed_stints"),
+        ("constructor_momentum", "session_results"),
+    ],
+)
+def test_a_table_that_is_needed_twice_is_scanned_once(spark, small_data, name, table):
+    rows = QUERIES[name](spark, small_data)
+    rows.collect()
+    final_plan, _, _ = plan_of(rows).partition("== Initial Plan ==")
+    assert final_plan.count(f"{table}.parquet") == 1
+
+
+def test_weather_meets_the_calendar_before_it_is_parsed(spark, small_data):
+    _, _, below_the_join = plan_of(QUERIES["feed_weather"](spark, small_data)).partition("Join")
+    assert "weather_responses" in below_the_join
+    assert "from_json" not in below_the_join
+
+
 def test_a_crowded_key_is_not_sent_to_one_task(spark, crowded_at_ten_rows):
     rows = spark.range(100).withColumn("hot", F.lit(0))
     assert "Exchange" in plan_of(colocate(rows, ["id"]))

@@ -10,11 +10,18 @@ from pyspark.sql import functions as F
 from lapwise import storage
 from lapwise.layouts.forms import Layout
 from lapwise.session import JOB_ERRORS
-from lapwise.sinks.database import Database, LoadMismatch, MissingAddress, session_database
+from lapwise.sinks.database import (
+    Database,
+    LoadMismatch,
+    MissingAddress,
+    UnusableAddress,
+    jdbc_address,
+    session_database,
+)
 from lapwise.sinks.folders import publish_csv, publish_rounds, published_rounds
 from lapwise.sinks.versioned import AppendOnlyTable, UpsertTable
 from lapwise.sources.published import read_published
-from tests.support import failing, frame, rows_of, settings
+from tests.support import failing, frame, records_read, rows_of, settings
 
 
 def notes(spark, *rows):
@@ -100,7 +107,7 @@ def test_a_stopped_upsert_leaves_the_last_good_table(spark, versioned, tmp_path)
     # A write that was stopped after its files were in place, but before it was marked complete.
     unmarked = notes(spark, (1, 1, "half")).withColumn("_version", F.lit(7)).write
     unmarked.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.parquet(str(tmp_path / "00000007-00000007-0"))
+    unmarked.parquet(str(tmp_path / "folder=00000007-00000007-0" / "_block=0"))
     assert rows_of(versioned.read()) == [(1, 1, "good")]
     versioned.write(notes(spark, (1, 1, "better")))
     assert rows_of(versioned.read()) == [(1, 1, "better")]
@@ -109,9 +116,10 @@ def test_a_stopped_upsert_leaves_the_last_good_table(spark, versioned, tmp_path)
 def test_lookups_skip_unrelated_versions_and_compaction_keeps_the_rows(spark, versioned):
     for week in range(6):
         versioned.write(notes(spark, (week % 3, 1, f"week {week}")))
-    found = versioned.read(only=frame(spark, "season_id bigint", [(1,)]))
-    assert rows_of(found) == [(1, 1, "week 4")]
-    assert len({Path(path).parent for path in found.inputFiles()}) == 2
+    found = versioned.read(only=frame(spark, "season_id bigint", [(1,), (-(2**62) + 9999,), (2**63 - 1,)]))
+    with records_read(spark) as read:
+        assert found.collect() == [(1, 1, "week 4")]
+    assert read() == 2
     assert versioned.obsolete_folders() == []
 
     versioned.write(notes(spark, (0, 1, "week 6")))
@@ -120,7 +128,7 @@ def test_lookups_skip_unrelated_versions_and_compaction_keeps_the_rows(spark, ve
 
 
 def test_merges_of_merges_keep_every_appended_row(spark, tmp_path):
-    table = AppendOnlyTable(spark, str(tmp_path), "id bigint", merge_every=2)
+    table = AppendOnlyTable(spark, str(tmp_path), "id bigint", "id", merge_every=2)
     for _ in range(5):
         table.write(spark.range(2))
     assert rows_of(table.read()) == [(0,)] * 5 + [(1,)] * 5
@@ -133,6 +141,29 @@ def test_a_database_needs_an_address(spark, url):
         Database(spark, url)
 
 
+def test_a_postgresql_uri_becomes_a_jdbc_address_and_properties():
+    # The login is made up.
+    uri = "postgresql+psycopg2://ann.x:p%40ss:word@db.example:6543/racing?sslmode=require"
+    assert jdbc_address(uri) == (
+        "jdbc:postgresql://db.example:6543/racing",
+        {"user": "ann.x", "password": "p@ss:word", "sslmode": "require"},
+    )
+    assert jdbc_address("postgres://[::1]") == ("jdbc:postgresql://[::1]/", {})
+    assert jdbc_address("jdbc:derby:memory:x") == ("jdbc:derby:memory:x", {})
+
+
+def test_an_unusable_address_or_jdbc_class_is_refused_without_showing_the_address(spark, database):
+    def connect(url, **properties):
+        Database(spark, url, properties).require_connection()
+
+    with pytest.raises(UnusableAddress) as refusal:
+        connect("jdbc:unheard-of:made-up-secret")
+    assert "secret" not in str(refusal.value)
+    connect(database._url, driver="org.apache.derby.jdbc.EmbeddedDriver")
+    with pytest.raises(UnusableAddress, match="NoSuchClass"):
+        connect(database._url, driver="NoSuchClass")
+
+
 def test_a_database_table_is_replaced_whole_or_not_at_all(spark, database):
     database.replace("my notes", notes(spark, (1, 1, "old")).drop("round_no"), 1)
     new = notes(spark, (1, 1, "new"), (2, None, None))
