@@ -9,24 +9,31 @@ from lapwise.analytics import (
     conditions,
     entrants,
     pace,
+    race_facts,
     running_order,
     season_reports,
     strategy,
     venues,
 )
+from lapwise.keys import SessionKind
 from lapwise.plans.queries import (
     AS_OF,
     complete_race_results,
     constructor_standings_current,
     qualifying_results,
+    started_rounds,
 )
+from lapwise.plans.results import of_kind
 from lapwise.sources.tables import read_table, read_tables
 from lapwise.storage import materialize
 
 
 def driver_rolling_form(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each driver's mean finishing position over their last three results."""
-    return season_reports.driver_rolling_form(complete_race_results(spark, data_dir, as_of))
+    return season_reports.driver_rolling_form(
+        complete_race_results(spark, data_dir, as_of),
+        drawn_from=of_kind(read_table(spark, data_dir, "session_results"), SessionKind.RACE),
+    )
 
 
 def cumulative_points(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -181,3 +188,9 @@ def laps_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def rain_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells of rain in every race, and the laps begun in them."""
     return conditions.rain_spells(*read_tables(spark, data_dir, "session_weather", "session_laps"))
+
+
+def driver_race_facts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """One wide row per car and race: its qualifying, result, pace, stops, tyres and weather."""
+    tables = read_tables(spark, data_dir, "session_results", "session_laps", "session_weather")
+    return race_facts.driver_race_facts(*tables, started_rounds(spark, data_dir, as_of))

@@ -4,8 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapwise.jobs.core_build import core_tables
 from lapwise.plans.queries import AS_OF, started_rounds
-from lapwise.quality import completeness, reconciliation, validation
+from lapwise.quality import completeness, key_audit, reconciliation, validation
+from lapwise.sources.schemas import RESULTS_TABLES
 from lapwise.sources.tables import read_table, read_tables
 from lapwise.storage import new_work_folder
 
@@ -66,3 +68,9 @@ def standings_points_reconciliation(spark: SparkSession, data_dir: str) -> DataF
 def team_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team of the standings that each team name in the results stands for."""
     return reconciliation.team_names(*read_tables(spark, data_dir, "session_results", "standings"))
+
+
+def reporting_key_audit(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The repeated keys and unknown drivers or teams in each reporting table and season."""
+    sources = {name: read_table(spark, data_dir, name) for name in RESULTS_TABLES}
+    return key_audit.audit_keys(core_tables(sources, as_of))
