@@ -54,6 +54,9 @@ _COUNTED = (
     "doc_ids array<long>, training array<boolean>, n_tokens array<long>, counts binary,"
     " vocabulary_share double, events array<long>, event_counts array<long>"
 )
+_SCORES = (
+    "doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double"
+)
 
 
 class _Training(NamedTuple):
@@ -248,7 +251,7 @@ def score_documents(
     scored = map_batches(
         counted.select("doc_ids", "training", "n_tokens", "counts"),
         partial(_scores, training=size, vocabulary=vocabulary, weights=weights),
-        "doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double",
+        _SCORES,
     )
     return scored.withColumns(
         {

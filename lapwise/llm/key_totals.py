@@ -11,7 +11,7 @@ through the same steps, so slices stay long at any size of corpus.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -24,6 +24,7 @@ from lapwise.llm.batches import Columns, batch_maker, map_batches, pack, records
 FAN_OUT_BITS = 10
 
 Tally = tuple[int, np.ndarray, np.ndarray]
+Tallier = Callable[[dict], Tally]
 
 _SLICES = "part long, low_key long, keys binary, counts binary"
 _TOTALS = "part long, low_key long, totals binary"
@@ -45,7 +46,9 @@ def _unpacked(column: pa.ChunkedArray) -> list[np.ndarray]:
     return [unpack(packed) for packed in column.to_pylist()]
 
 
-def _slices(batches: Iterator[pa.RecordBatch], tally_of, free_bits: int) -> Iterator[Columns]:
+def _slices(
+    batches: Iterator[pa.RecordBatch], tally_of: Tallier, free_bits: int
+) -> Iterator[Columns]:
     for part, keys, counts in map(tally_of, records(batches)):
         low_keys = keys >> free_bits << free_bits
         cuts = np.flatnonzero(low_keys[1:] != low_keys[:-1]) + 1
@@ -65,7 +68,11 @@ def _pooled_tally(row: dict) -> Tally:
 
 
 def key_totals(
-    parts: DataFrame, tally_of, n_parts: int, fan_out_bits: int = FAN_OUT_BITS, free_bits: int = 64
+    parts: DataFrame,
+    tally_of: Tallier,
+    n_parts: int,
+    fan_out_bits: int = FAN_OUT_BITS,
+    free_bits: int = 64,
 ) -> DataFrame:
     """Rows of `part`, `low_key` and `totals`; `joined_totals` puts those of one part together.
 

@@ -110,14 +110,15 @@ class LanguageNetwork:
         """Each text's language and its probability, from the mean logits of all its windows."""
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        cuts = [(t, at) for t, text in enumerate(texts) for at in range(0, len(text), _WINDOW_BYTES)]
+        sizes = [len(text) for text in texts]
+        cuts = [(t, at) for t, size in enumerate(sizes) for at in range(0, size, _WINDOW_BYTES)]
         evidence = np.zeros((len(texts), len(self.languages)))
         for done in range(0, len(cuts), _BATCH_WINDOWS):
             batch = cuts[done : done + _BATCH_WINDOWS]
             pieces = [texts[t][at : at + _WINDOW_BYTES + _REACH - 1] for t, at in batch]
-            shares = [[min(_WINDOW_BYTES, len(texts[t]) - at) / len(texts[t])] for t, at in batch]
+            shares = [[min(_WINDOW_BYTES, sizes[t] - at) / sizes[t]] for t, at in batch]
             np.add.at(evidence, [t for t, _ in batch], self.logits(_as_windows(pieces)) * shares)
-        probabilities, judged = _softmax(evidence), [bool(text) for text in texts]
+        probabilities, judged = _softmax(evidence), np.array(sizes) > 0
         best = np.array(self.languages, object)[probabilities.argmax(axis=1)]
         return np.where(judged, best, UNDETERMINED), probabilities.max(axis=1) * judged
 

@@ -47,7 +47,8 @@ def _segments(messages: DataFrame, segment_turns: int) -> DataFrame:
     messages = messages.withColumn("page", page)
     # Stored first, so that Spark knows its size and need not shuffle the texts to join it.
     overfull = materialize(_overfull_turns(messages, segment_turns), "overfull-turns")
-    among_tied = F.when(F.col("tied") > segment_turns, F.pmod(F.xxhash64("speaker", "text"), "tied"))
+    draw = F.pmod(F.xxhash64("speaker", "text"), "tied")
+    among_tied = F.when(F.col("tied") > segment_turns, draw)
     slot = F.zeroifnull("before") + F.zeroifnull(among_tied)
     return (
         join_group(messages, overfull, ["conv_id", "turn"], "left")

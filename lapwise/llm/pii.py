@@ -152,9 +152,9 @@ def _trusted_patterns(
     """
     edges = keep(mentions.select(F.explode("patterns").alias("pattern"), "value").distinct())
     certain = seeds.withColumn("belief", F.lit(1.0))
-    evidence = certain
+    evidence, strongest = certain, F.max("belief").cast("decimal(7,6)").alias("belief")
     for _ in range(iterations):
-        beliefs = evidence.groupBy("value").agg(F.max("belief").cast("decimal(7,6)").alias("belief"))
+        beliefs = evidence.groupBy("value").agg(strongest)
         scored = (
             join_group(edges, beliefs, ["value"], "left")
             .groupBy("pattern")
@@ -201,7 +201,8 @@ def with_personal_data(
         trusted = _trusted_patterns(
             mentions, seeds.select("value"), min_confidence, min_support, iterations, keep
         )
-        discovered = candidates.withColumn("pattern", F.explode("patterns")).join(trusted, "pattern")
+        by_pattern = candidates.withColumn("pattern", F.explode("patterns"))
+        discovered = by_pattern.join(trusted, "pattern")
         rank = F.array_position(F.lit(KINDS), F.col("kind")).alias("rank")
         span = F.struct("kind", "start", "end", "confidence").alias("span")
         found = (
@@ -214,9 +215,9 @@ def with_personal_data(
             .agg(F.sort_array(F.collect_list(F.struct("start", rank, span)))["span"].alias("spans"))
         )
         found = materialize(found, "personal-data")
-    rows = docs.select(row_key().alias("row"), F.struct("*").alias("doc")).join(found, "row", "left")
+    rows = docs.select(row_key().alias("row"), F.struct("*").alias("doc"))
     marked = F.col("doc").withField("spans", F.coalesce("spans", F.array()))
-    return rows.select(marked.alias("doc")).select("doc.*")
+    return rows.join(found, "row", "left").select(marked.alias("doc")).select("doc.*")
 
 
 def redacted(text: Column, spans: Column) -> Column:

@@ -59,12 +59,12 @@ def test_against_sql(spark, request, name, data):
         assert_same_rows(list(counted(found).elements()), expected.fetchall())
 
 
-@pytest.mark.parametrize("query", [*QUERIES.values(), corpus_pipeline.run], ids=lambda q: q.__name__)
+@pytest.mark.parametrize("query", [*QUERIES.values(), corpus_pipeline.run])
 def test_no_input_gives_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
 
 
-@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES[:-1]).values(), ids=lambda s: s.__name__)
+@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES[:-1]).values())
 def test_a_filtering_stage_returns_some_of_its_odd_rows_unchanged(spark, odd_corpus, stage):
     docs = read_corpus_table(spark, odd_corpus, "documents")
     kept = materialize(stage(spark, docs, odd_corpus), "kept")
@@ -75,9 +75,9 @@ def test_a_filtering_stage_returns_some_of_its_odd_rows_unchanged(spark, odd_cor
 def test_each_stage_takes_out_what_was_planted_for_it(spark, small_data, tmp_path):
     items = read_corpus_table(spark, small_data, "benchmark")
     texts = dict(sample_rows(small_data, "documents", "text", "lang"))
-    # Reversing the words of a few sample texts makes originals that no benchmark has.
-    originals = [(" ".join(text.split()[::-1]), lang) for text, lang in texts.items()]
-    originals = list({lang: (text, lang) for text, lang in sorted(originals, key=lambda r: len(r[0]))}.values())
+    # The longest text of each language, with its words reversed so that no benchmark has them.
+    longest = {texts[text]: text for text in sorted(texts, key=len)}
+    originals = [(" ".join(text.split()[::-1]), lang) for lang, text in longest.items()]
     text, lang = originals[0]
     planted = [("12345 ...", lang), (text.replace(" ", "\n"), lang), (f"{text} ", lang)]
     planted.append((items.first().text, None))

@@ -29,7 +29,8 @@ def plain_groups(rows):
 def crowded_rows():
     """A third are copies of one text, a third one repeated row, a third share a long heading."""
     heading = "the same heading " * 10
-    return [row for n in range(300) for row in ((n, "copy"), (-1, "row"), (-n, f"{heading}{n % 99}"))]
+    thirds = (((n, "copy"), (-1, "row"), (-n, f"{heading}{n % 99}")) for n in range(300))
+    return [row for three in thirds for row in three]
 
 
 @pytest.mark.parametrize("rows", [odd_documents, crowded_rows])

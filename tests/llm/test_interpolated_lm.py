@@ -33,7 +33,8 @@ def plain_base_scores(rows, is_training):
 def plain_trigram_scores(training, texts):
     def events(text):
         tokens = [START, START, *tokens_of(text)]
-        return [[(tuple(tokens[at - n : at]), tokens[at]) for n in range(3)] for at in range(2, len(tokens))]
+        for at in range(2, len(tokens)):
+            yield [(tuple(tokens[at - n : at]), tokens[at]) for n in range(3)]
 
     def tally(some):
         ngrams = Counter(ngram for text in some for event in events(text) for ngram in event)
@@ -84,7 +85,8 @@ def test_the_sample_corpus(spark, medium_data):
     scored = queries.language_model_scores(spark, medium_data)
     rows = sample_rows(medium_data, "documents", "doc_id", "text")
     expected = plain_base_scores(rows, lambda doc_id: fold_of(doc_id, 10) != 0)
-    assert_same_rows(base_columns(scored.withColumn("training", ~F.col("held_out"))), list(expected))
+    found = base_columns(scored.withColumn("training", ~F.col("held_out")))
+    assert_same_rows(found, list(expected))
     model, base = scored.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert model > base
 
@@ -126,7 +128,7 @@ def test_em_finds_the_weights_that_made_the_events():
 def test_totals_are_the_same_through_any_number_of_levels(spark, fan_out_bits):
     draws = random.Random(3)
     keys = [-(2**63), 2**63 - 1, 0, -1, *(draws.getrandbits(64) - 2**63 for _ in range(60))]
-    tallies = [(part, sorted(draws.sample(keys, 30)), draws.choices(range(9), k=30)) for part in range(7)]
+    tallies = [(n, sorted(draws.sample(keys, 30)), draws.choices(range(9), k=30)) for n in range(7)]
     totals = Counter()
     for _, own, counts in tallies:
         totals.update(dict(zip(own, counts)))

@@ -49,7 +49,8 @@ def test_gradients_are_the_slopes_of_the_loss():
 def test_held_out_accuracy_on_the_sample_corpus(spark, medium_data):
     truth = dict(sample_rows(medium_data, "documents", "doc_id", "lang"))
     found = queries.document_languages(spark, medium_data).collect()
-    assert all(row.held_out == (fold_of(row.doc_id, 3) == 1) and 0 <= row.score <= 1 for row in found)
+    assert all(row.held_out == (fold_of(row.doc_id, 3) == 1) for row in found)
+    assert all(0 <= row.score <= 1 for row in found)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in found if row.held_out]) > 0.98
 
 
@@ -83,4 +84,5 @@ def test_unidentified_texts_are_dropped(spark, network):
     assert_rows_unchanged(language_id.drop_unidentified(docs, network, min_score=0.999), rows[:2])
     untaught = language_id.fit_language_network(labelled(spark).where("lang IS NULL"))
     assert_rows_unchanged(language_id.drop_unidentified(docs, untaught), rows[:3])
-    assert {row.lang_pred for row in language_id.identify_languages(docs, untaught).collect()} == {"und"}
+    found = language_id.identify_languages(docs, untaught).collect()
+    assert {row.lang_pred for row in found} == {"und"}

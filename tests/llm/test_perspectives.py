@@ -23,11 +23,15 @@ def learned_parts(view):
 def test_each_of_three_speakers_becomes_the_assistant(spark):
     rows = [(1, 3, "ann", "🏁 ok"), (1, 0, "system", "Be kind"), (1, 1, "ann", "hi")]
     rows += [(1, 2, "bo b", "yo"), (1, 4, "cy", "")]
-    views = {row.participant: row for row in rotate_perspectives(turns(spark, rows), template=BRIEF).collect()}
+    rotated = rotate_perspectives(turns(spark, rows), template=BRIEF)
+    views = {view.participant: view for view in rotated.collect()}
     assert views["ann"].text == (
         "[system] Be kind$|[assistant] hi$|[user:bo_b] yo$|[assistant] 🏁 ok$|[user:cy] $|"
     )
-    assert views["bo b"].messages[1:3] == [(1, "user", "ann", "hi", False), (2, "assistant", None, "yo", True)]
+    assert views["bo b"].messages[1:3] == [
+        (1, "user", "ann", "hi", False),
+        (2, "assistant", None, "yo", True),
+    ]
     assert {name: learned_parts(view) for name, view in views.items()} == {
         "ann": ["hi$", "🏁 ok$"],
         "bo b": ["yo$"],
@@ -65,13 +69,14 @@ def test_the_sample_conversations_in_one_shuffle_without_python(spark, medium_da
     for conv_id, dialogue in dialogues.items():
         for participant in {role for role, _ in dialogue} - {"system"}:
             rendered, mask, spans = "", "", []
+            unnamed = {participant: "assistant", "system": "system"}
             for role, text in dialogue:
-                header = {participant: "assistant", "system": "system"}.get(role, f"user name={role}")
+                header = unnamed.get(role, f"user name={role}")
                 start = len(rendered := f"{rendered}<|im_start|>{header}\n")
                 rendered += f"{text}<|im_end|>\n"
                 mask += str(int(role == participant))
                 spans += [f"{start}:{len(rendered) - 1}"] * (role == participant)
-            expected[conv_id, 0, 0, participant, len(dialogue), rendered, mask, ",".join(spans)] += 1
+            expected[conv_id, 0, 0, participant, len(mask), rendered, mask, ",".join(spans)] += 1
 
     views = queries.dialogue_perspectives(spark, medium_data)
     plan = views._jdf.queryExecution().executedPlan().toString()

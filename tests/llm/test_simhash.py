@@ -77,8 +77,8 @@ def test_splitting_crowded_buckets_loses_no_pair(spark, distance, bucket_rows):
     with working_tables(spark, "pairs") as keep:
         rows = frame(spark, "fingerprint bigint", [(own,) for own in prints])
         found = set(counted(simhash._close_pairs(rows, distance, bucket_rows, keep)))
-    close = {(a, b) for a, b in combinations(prints, 2) if ((a ^ b) & ALL_BITS).bit_count() <= distance}
-    assert found == close
+    pairs = combinations(prints, 2)
+    assert found == {(a, b) for a, b in pairs if ((a ^ b) & ALL_BITS).bit_count() <= distance}
 
 
 def test_one_row_of_each_group_stays(spark):
