@@ -7,16 +7,19 @@ and the texts are shuffled once, before they are multiplied by the participants.
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapwise.llm.corpus import text_or_empty
+from lapwise.llm.corpus import text_or_empty, working_tables
 from lapwise.operators.joins import join_group
+from lapwise.operators.windows import Ordering, sum_of, with_preceding
 from lapwise.storage import materialize
 
 SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
-SEGMENT_TURNS = 1024
+SEGMENT_MESSAGES = 2048
+
+_MESSAGE = ["conv_id", "turn", "speaker", "text_hash"]
 
 
 class ChatTemplate(NamedTuple):
@@ -29,30 +32,27 @@ class ChatTemplate(NamedTuple):
     between: str = "\n"
 
 
-def _overfull_turns(messages: DataFrame, segment_turns: int) -> DataFrame:
-    """The turns of pages that ties make too large, with their sizes and the messages before."""
-    page = Window.partitionBy("conv_id", "page")
-    turns = messages.groupBy("conv_id", "page", "turn").agg(F.count("*").alias("tied"))
-    return (
-        turns.withColumn("before", F.sum("tied").over(page.orderBy("turn")) - F.col("tied"))
-        .withColumn("overfull", F.sum("tied").over(page) > 2 * segment_turns)
-        .where("overfull")
-        .select("conv_id", "turn", "tied", "before")
-    )
+def _later_segments(messages: DataFrame, segment_messages: int) -> DataFrame:
+    """The `segment` of each message beyond its dialogue's first. Usually there is none.
 
-
-def _segments(messages: DataFrame, segment_turns: int) -> DataFrame:
-    """The `dialogue` of each `page` of turn numbers, in several `part`s if it is overfull."""
-    page = F.coalesce(F.expr(f"turn div {segment_turns:d}"), F.lit(0))
-    messages = messages.withColumn("page", page)
-    # Stored first, so that Spark knows its size and need not shuffle the texts to join it.
-    overfull = materialize(_overfull_turns(messages, segment_turns), "overfull-turns")
-    draw = F.pmod(F.xxhash64("speaker", "text"), "tied")
-    among_tied = F.when(F.col("tied") > segment_turns, draw)
-    slot = F.zeroifnull("before") + F.zeroifnull(among_tied)
+    A long dialogue is counted through in ranges, so no task gets all of it. The result is stored,
+    so that Spark knows its size and need not shuffle the texts to join it.
+    """
+    with working_tables(messages.sparkSession, "long-dialogues") as keep:
+        long = keep(messages.groupBy("conv_id").count().where(F.col("count") > segment_messages))
+        keys = join_group(messages, long, ["conv_id"], "left_semi").select(_MESSAGE).distinct()
+        ranged = keys.repartitionByRange(*_MESSAGE).withColumn("range", F.spark_partition_id())
+        in_dialogue = Ordering(_MESSAGE[:1], _MESSAGE[1:], [F.col("range")], crowded=F.lit(True))
+        numbered = with_preceding(keep(ranged), in_dialogue, before=sum_of(F.lit(1)))
+        segment = F.floor(F.col("before") / segment_messages).alias("segment")
+        return materialize(numbered.select(*_MESSAGE, segment).where("segment > 0"), "segments")
+
+
+def _segments(messages: DataFrame, segment_messages: int) -> DataFrame:
+    messages = messages.withColumn("text_hash", F.xxhash64("text"))
     return (
-        join_group(messages, overfull, ["conv_id", "turn"], "left")
-        .groupBy("conv_id", "page", F.floor(slot / segment_turns).alias("part"))
+        join_group(messages, _later_segments(messages, segment_messages), _MESSAGE, "left")
+        .groupBy("conv_id", F.zeroifnull("segment").alias("segment"))
         .agg(F.sort_array(F.collect_set(F.struct("turn", "speaker", "text"))).alias("dialogue"))
     )
 
@@ -97,17 +97,17 @@ def rotate_perspectives(
     turns: DataFrame,
     speaker: str = "role",
     template: ChatTemplate = ChatTemplate(),
-    segment_turns: int = SEGMENT_TURNS,
+    segment_messages: int = SEGMENT_MESSAGES,
 ) -> DataFrame:
     """Render each dialogue in `turns` (`conv_id`, `turn`, `text`, speaker) for each participant.
 
-    Gives `conv_id`, `page`, `part`, `participant`, the `messages` (`turn`, `role`, `name`,
-    `content`, `learned`), the rendered `text` and its `loss_spans`: the participant's contents with
-    their closing marks, in code points, end exclusive.
+    Gives `conv_id`, `segment`, `participant`, the `messages` (`turn`, `role`, `name`, `content`,
+    `learned`), the rendered `text` and its `loss_spans`: the participant's contents with their
+    closing marks, in code points, end exclusive.
 
-    A dialogue of ordinary length has page 0 and part 0. A longer one goes on in a new page every
-    `segment_turns` turn numbers, and a page that ties make over twice that size is cut into parts.
-    Each such segment is rendered for those who speak in it, so no row grows with the dialogue.
+    A dialogue is whole in segment 0, unless it has more than `segment_messages` messages. It then
+    goes on in further segments, each rendered for those who speak in it, so that no row grows
+    with the dialogue and every message is still learned once.
 
     Messages go by turn, null first, then by speaker and text. Identical rows count once. A null
     text is empty, a null speaker is `unknown`, and rows with a null `conv_id` are one dialogue.
@@ -121,7 +121,7 @@ def rotate_perspectives(
     )
     participants = F.array_remove(F.array_distinct("dialogue.speaker"), SYSTEM)
     return (
-        _segments(messages, segment_turns)
+        _segments(messages, segment_messages)
         .withColumn("participant", F.explode(participants))
         .withColumn("messages", F.transform("dialogue", _as_seen_by_participant))
         .withColumn("text", _rendered(F.col("messages"), template))

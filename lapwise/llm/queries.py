@@ -57,8 +57,7 @@ def dialogue_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     mask = F.col("messages.learned").cast("array<int>").cast("array<string>")
     return views.select(
         "conv_id",
-        "page",
-        "part",
+        "segment",
         "participant",
         _count("messages").alias("n_messages"),
         "text",

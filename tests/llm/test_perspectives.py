@@ -13,7 +13,7 @@ BRIEF = ChatTemplate(opening="[", name=":", body="] ", closing="$", between="|")
 
 def turns(spark, rows):
     messages = frame(spark, "conv_id bigint, turn bigint, role string, text string", rows)
-    return messages.selectExpr("*", "'x' AS participant", "'x' AS page", "'x' AS speaker")
+    return messages.selectExpr("*", "'x' AS participant", "'x' AS segment", "'x' AS speaker")
 
 
 def learned_parts(view):
@@ -55,10 +55,12 @@ def test_nulls_ties_and_repeats(spark):
 def test_huge_dialogues_are_cut_into_segments_and_every_message_is_learned_once(spark):
     rows = [(1, n, f"s{n % 3}", f"long {n}") for n in range(300)]
     rows += [(2, 5 if n < 280 else n % 10, f"s{n % 3}", f"tied {n}") for n in range(300)]
-    views = rotate_perspectives(turns(spark, rows), template=BRIEF, segment_turns=10).collect()
-    assert max(len(view.messages) for view in views) <= 25
+    rows += [(3, -(2**63), "s0", "early"), *[(3, 0, "s1", "again")] * 50, (3, 2**62, "s0", "late")]
+    views = rotate_perspectives(turns(spark, rows), template=BRIEF, segment_messages=10).collect()
+    assert {(view.conv_id, len(view.messages)) for view in views} == {(1, 10), (2, 10), (3, 3)}
+    assert all(v.messages[0].turn == 10 * v.segment for v in views if v.conv_id == 1)
     learned = Counter((view.participant, part) for view in views for part in learned_parts(view))
-    assert learned == Counter((speaker, f"{text}$") for _, _, speaker, text in rows)
+    assert learned == Counter((speaker, f"{text}$") for _, _, speaker, text in set(rows))
 
 
 def test_the_sample_conversations_in_one_shuffle_without_python(spark, medium_data):
@@ -76,7 +78,7 @@ def test_the_sample_conversations_in_one_shuffle_without_python(spark, medium_da
                 rendered += f"{text}<|im_end|>\n"
                 mask += str(int(role == participant))
                 spans += [f"{start}:{len(rendered) - 1}"] * (role == participant)
-            expected[conv_id, 0, 0, participant, len(mask), rendered, mask, ",".join(spans)] += 1
+            expected[conv_id, 0, participant, len(mask), rendered, mask, ",".join(spans)] += 1
 
     views = queries.dialogue_perspectives(spark, medium_data)
     plan = views._jdf.queryExecution().executedPlan().toString()
