@@ -28,7 +28,6 @@ EFFECT_TOLERANCE = 0.002
 
 # One team's cars at one race.
 _GARAGE = (*RACE, "team_name")
-_MONTHS_PER_WRITE = 3
 
 
 def teammate_groups(results: DataFrame) -> DataFrame:
@@ -71,10 +70,10 @@ def _monthly_matches(results: DataFrame, schedule: DataFrame) -> DataFrame:
 
 
 def _play(ratings: DataFrame, matches: DataFrame, months: Sequence[date]) -> DataFrame:
-    """Take the ratings through the matches of successive months.
+    """The new ratings of the drivers in one quarter's matches, month by month.
 
-    A match is two rows, one for each side, which swap their ratings. Every driver also has a bye,
-    a row without a month, that carries their rating through the months in which they do not race.
+    A match is two rows, one for each side, which swap their ratings. Each of these drivers also
+    has a bye, a row without a month, that carries their rating through a month without a race.
     """
     rating, sides = F.col("rating"), ("driver_id", "opponent")
     match = Window.partitionBy(F.least(*sides), F.greatest(*sides))
@@ -93,18 +92,22 @@ def elo_ratings(results: DataFrame, schedule: DataFrame) -> DataFrame:
     """Elo ratings from race duels between teammates.
 
     Ratings move once a month, so all of a month's duels are scored in parallel. The loop runs
-    over the calendar, not the data, and stores the ratings every few months.
+    over the calendar, not the data, and stores the ratings after each quarter. Drivers who do not
+    race in a quarter take no part in its months.
     """
     with scratch_tables(results.sparkSession, "elo") as keep:
         matches = keep(_monthly_matches(results, schedule))
-        months = sorted(month for (month,) in matches.select("month").distinct().collect())
         drivers = matches.groupBy("driver_id").agg(F.sum("duels").alias("duels"))
-        # Stored in order of month, so that each month's scan skips the others' rows.
-        with_byes = union_all([matches, drivers.select("driver_id")])
-        matches = keep(with_byes.orderBy("month", "driver_id", "opponent"))
+        matches = matches.withColumn("quarter", F.trunc("month", "quarter"))
+        calendar = matches.groupBy("quarter").agg(F.sort_array(F.collect_set("month"))).collect()
+        # Stored in order of time, so that each month's scan skips the others' rows.
+        with_byes = union_all([matches, matches.select("quarter", "driver_id").distinct()])
+        matches = keep(with_byes.orderBy("quarter", "month", "driver_id", "opponent"))
         ratings = drivers.select("driver_id", F.lit(INITIAL_RATING).alias("rating"))
-        for start in range(0, len(months), _MONTHS_PER_WRITE):
-            ratings = keep(_play(ratings, matches, months[start : start + _MONTHS_PER_WRITE]))
+        for quarter, months in sorted(calendar):
+            due = matches.where(F.col("quarter") == quarter)
+            resting = ratings.join(due.where(F.col("month").isNull()), "driver_id", "left_anti")
+            ratings = keep(_play(ratings, due, months).unionByName(resting))
         return materialize(drivers.join(ratings, "driver_id"), "elo-ratings")
 
 
