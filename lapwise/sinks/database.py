@@ -48,7 +48,8 @@ def jdbc_address(url: str) -> tuple[str, dict[str, str]]:
     login = {"user": parts.username, "password": parts.password}
     properties = {name: unquote(value) for name, value in login.items() if value is not None}
     server = parts.netloc.rpartition("@")[2]
-    return f"jdbc:postgresql://{server}{parts.path or '/'}", dict(parse_qsl(parts.query)) | properties
+    address = f"jdbc:postgresql://{server}{parts.path or '/'}"
+    return address, dict(parse_qsl(parts.query)) | properties
 
 
 class Database:

@@ -116,7 +116,8 @@ def test_a_stopped_upsert_leaves_the_last_good_table(spark, versioned, tmp_path)
 def test_lookups_skip_unrelated_versions_and_compaction_keeps_the_rows(spark, versioned):
     for week in range(6):
         versioned.write(notes(spark, (week % 3, 1, f"week {week}")))
-    found = versioned.read(only=frame(spark, "season_id bigint", [(1,), (-(2**62) + 9999,), (2**63 - 1,)]))
+    wanted = [(1,), (9999 - 2**62,), (2**63 - 1,)]
+    found = versioned.read(only=frame(spark, "season_id bigint", wanted))
     with records_read(spark) as read:
         assert found.collect() == [(1, 1, "week 4")]
     assert read() == 2

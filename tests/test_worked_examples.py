@@ -10,6 +10,8 @@ from tests.support import land, records, rows_of, utc
 
 QUERIES = named_queries()
 RACE = {"season_id": 1, "round_no": 1}
+CAR = {"session_key": 9, "driver_number": 7}
+A = {"driver_number": 7, "driver_id": "a"}
 OLD, NEW = utc(2026, 6, 1), utc(2026, 6, 8)
 
 
@@ -75,7 +77,11 @@ def test_a_driver_who_can_just_draw_level_is_in_contention(ask):
         "title_contenders",
         standings=standings("points", *drivers, after_round=2),
         event_schedule=records("round_no event_format", *rounds, season_id=1),
-    ) == [(1, "a", 100.0, 2, 158.0, True), (1, "b", 42.0, 2, 100.0, True), (1, "c", 0.0, 2, 58.0, False)]
+    ) == [
+        (1, "a", 100.0, 2, 158.0, True),
+        (1, "b", 42.0, 2, 100.0, True),
+        (1, "c", 0.0, 2, 58.0, False),
+    ]
 
 
 def test_the_rollup_tells_a_nameless_team_from_a_subtotal(ask):
@@ -94,14 +100,12 @@ def test_the_rollup_tells_a_nameless_team_from_a_subtotal(ask):
 
 def test_a_scoring_streak_runs_across_series_in_order_of_date(ask):
     days = [(1, 1, 1), (2, 1, 2), (1, 2, 3), (2, 2, 4), (1, 3, None)]
-    events = [(season, season, round_no, day and date(2026, 6, day)) for season, round_no, day in days]
+    events = [(season, season, nth, day and date(2026, 6, day)) for season, nth, day in days]
     entries = [(1, 1, 1, 25.0), (2, 1, 12, None), (1, 2, 3, 15.0), (2, 2, 4, 12.0), (1, 3, 1, 25.0)]
     assert ask(
         "driver_careers",
         event_schedule=records("season_id series_id round_no event_date", *events),
-        session_results=records(
-            "season_id round_no position_no points", *entries, kind="R", driver_number=7, driver_id="a"
-        ),
+        session_results=records("season_id round_no position_no points", *entries, kind="R", **A),
     ) == [("a", 4, 2, 2, 1, 2, 52.0, date(2026, 6, 1), date(2026, 6, 4), 2)]
 
 
@@ -122,7 +126,7 @@ def test_an_undercut_needs_an_answer_one_to_three_laps_later(ask):
     # Car 2 runs 5 ms behind, stops on lap 3 and is then 7 ms ahead. The race ends on lap 6, except
     # where car 1 stops on lap 7. Each round is named after the lap on which car 1 stops.
     rows = [
-        (answer, car, lap, 100 * lap + (car - 1) * (5 if lap < 3 else -7), 1 if lap == stop else None)
+        (answer, car, lap, 100 * lap + (car - 1) * (5 if lap < 3 else -7), {stop: 1}.get(lap))
         for answer in (2, 3, 4, 6, 7)
         for car, stop in ((1, answer), (2, 3))
         for lap in range(1, max(answer, 6) + 1)
@@ -183,17 +187,23 @@ def test_stops_without_a_team_still_set_the_norm_for_the_ranking(ask):
     teams = [(1, 1, "Old"), (2, 1, "A"), (3, 1, None), (4, 2, "B"), (5, 3, "C"), (6, 5, "D")]
     assert ask(
         "team_pit_ranking",
-        feed_pits=records("row_id driver_number lane_duration", *stops, session_key=9, lap_number=5),
+        feed_pits=records(
+            "row_id driver_number lane_duration", *stops, session_key=9, lap_number=5
+        ),
         feed_drivers=records("row_id driver_number team_name", *teams, session_key=9),
         feed_sessions=records("session_key season_id session_name", (9, 1, "RACE")),
-    ) == [(1, "A", 1, 20000, -2000.0, 1), (1, "B", 1, 20000, -2000.0, 1), (1, "C", 1, 24000, 2000.0, 3)]
+    ) == [
+        (1, "A", 1, 20000, -2000.0, 1),
+        (1, "B", 1, 20000, -2000.0, 1),
+        (1, "C", 1, 24000, 2000.0, 3),
+    ]
 
 
 def test_a_lap_that_returns_to_an_earlier_time_is_an_update(ask):
     last = utc(2026, 6, 15)
     rows = [(1, 1, None, OLD), (2, 1, None, NEW), (3, None, 80.0, NEW)]
     rows += [(4, 1, 80.0, last), (5, 1, None, last)]
-    delivered = records("row_id lap_number lap_duration landed_at", *rows, session_key=9, driver_number=7)
+    delivered = records("row_id lap_number lap_duration landed_at", *rows, **CAR)
     assert ask("refresh_change_report", feed_laps=delivered) == [
         (OLD, 9, 1, 0, 0, True),
         (NEW, 9, 0, 0, 1, False),
@@ -216,7 +226,8 @@ CALENDARS = {
 
 
 def test_a_cancelled_race_shifts_the_later_rounds_of_the_feed(ask):
-    assert ask("round_number_reconciliation", **CALENDARS) == [(7, 1, 2, None, None), (8, 1, 1, 2, 1)]
+    rounds = ask("round_number_reconciliation", **CALENDARS)
+    assert rounds == [(7, 1, 2, None, None), (8, 1, 1, 2, 1)]
 
 
 def test_lap_times_agree_within_half_a_millisecond_or_if_both_are_missing(ask):
@@ -224,7 +235,7 @@ def test_lap_times_agree_within_half_a_millisecond_or_if_both_are_missing(ask):
     core = [(7, 1, 80_000), (7, 1, 80_000), (7, 2, None), (7, 3, 80_000), (7, 4, 80_000), (7, 5, 1)]
     assert ask(
         "lap_source_reconciliation",
-        feed_laps=records("row_id lap_number lap_duration", *feed, session_key=9, driver_number=7),
+        feed_laps=records("row_id lap_number lap_duration", *feed, **CAR),
         session_laps=laps("lap_time_ms", *core),
         **CALENDARS,
     ) == [(9, 1, 1, 2, 2, 1, 1)]
@@ -232,16 +243,18 @@ def test_lap_times_agree_within_half_a_millisecond_or_if_both_are_missing(ask):
 
 def test_official_points_are_explained_only_by_rounds_up_to_their_snapshot(ask):
     scores = [(1, "R", 25.0), (1, "R", 25.0), (2, "S", 8.0), (2, "R", None), (3, "R", 18.0)]
+    official = [("a", NEW, 30.0), ("a", OLD, 1.0), ("b", NEW, None)]
     assert ask(
         "standings_points_reconciliation",
-        standings=standings("points", ("a", NEW, 30.0), ("a", OLD, 1.0), ("b", NEW, None), after_round=2),
-        session_results=records("round_no kind points", *scores, season_id=1, driver_number=7, driver_id="a"),
+        standings=standings("points", *official, after_round=2),
+        session_results=records("round_no kind points", *scores, season_id=1, **A),
     ) == [(1, "a", 2, 30.0, 25.0, 8.0, -3.0), (1, "b", 2, None, 0.0, 0.0, None)]
 
 
 @pytest.mark.parametrize("kind, other", [("driver", "constructor"), ("constructor", "driver")])
 def test_dimensions_keep_everybody_as_last_listed_and_standings_only_the_newest(ask, kind, other):
-    listed = standings("nationality", ("a", OLD, "X"), ("a", NEW, None), ("A", OLD, " y "), kind=kind)
+    rows = [("a", OLD, "X"), ("a", NEW, None), ("A", OLD, " y ")]
+    listed = standings("nationality", *rows, kind=kind)
     listed += standings("", ("z", utc(2026, 7, 1)), kind=other)
     columns = f"{kind}_id nationality"
     assert ask(f"{kind}_master", columns, standings=listed) == [("A", " y "), ("a", None)]
@@ -263,8 +276,10 @@ STARTED = records("event_name session1_utc", ("GP", OLD), **RACE)
 
 
 def test_race_facts_keep_a_car_without_laps_and_count_an_unclassified_best_lap(ask):
-    entries = [("R", 1, 1, 25.0), ("R", 1, 1, 25.0), ("Q", 1, 4, None), ("S", 1, 2, 7.0), ("R", 2, 2, None)]
-    timed = [(1, 1, 0, None, None), (1, 2, 82, 160, "SOFT"), (1, 3, 81, None, "HARD"), (3, 1, 79, None, None)]
+    entries = [("R", 1, 1, 25.0), ("R", 1, 1, 25.0), ("Q", 1, 4, None), ("S", 1, 2, 7.0)]
+    entries.append(("R", 2, 2, None))
+    timed = [(1, 1, 0, None, None), (1, 2, 82, 160, "SOFT"), (1, 3, 81, None, "HARD")]
+    timed.append((3, 1, 79, None, None))
     readings = [(1, 30.0, False), (1, 30.0, False), (2, 33.0, None), (3, float("nan"), False)]
     assert ask(
         "driver_race_facts",
