@@ -2,20 +2,24 @@
 
 A text starts as single characters. An agenda holds the adjacent pairs that form a piece, best
 score first and leftmost among equals, and merging a pair puts its new neighbours on the agenda.
-No piece reaches from one word into the next, so a task merges each distinct word only once.
+Nothing merges across two characters that are adjacent in no piece. Such places cut a text into
+segments of about a word, and a task merges each distinct segment only once.
 
 The sentencepiece library supplies the vocabulary and the normalisation, decodes, and checks each
-Arrow batch: every newly merged word, and some whole texts. A difference fails the job.
+Arrow batch: every newly merged segment, and some whole texts. A difference fails the job.
 """
 
 import os
-import re
+import sys
 from array import array
 from functools import cached_property
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -26,9 +30,10 @@ from lapwise.llm.corpus import text_bytes
 DEFAULT_MODEL = "piece_bpe_32k.model"
 CHECK_EVERY = 64
 
-_WORD_START = "▁"
-_WORDS = re.compile(f"{_WORD_START}+[^{_WORD_START}]*|[^{_WORD_START}]+")
-_CACHED_CHARACTERS = 5_000_000
+_CACHED_BYTES = 32 << 20
+# A private-use character, which no normalisation changes and no piece has.
+_SEPARATOR = "\ue123"
+_SEGMENTS_PER_CHECK = 16
 
 
 def merge_symbols(word: str, costs: dict[str, float]) -> list[str]:
@@ -62,8 +67,9 @@ class PieceCodec:
         path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
         self._model = Path(path).read_bytes()
         self._check_every = check_every
-        self._merged: dict[str, bytes] = {}
-        self._cached_characters = 0
+        # Each segment, in UTF-32, with the bytes of its ids.
+        self._merged: dict[bytes, bytes] = {}
+        self._cached_bytes = 0
 
     @cached_property
     def _library(self) -> SentencePieceProcessor:
@@ -84,46 +90,75 @@ class PieceCodec:
     def _byte_ids(self) -> list[int]:
         return self._library.piece_to_id([f"<0x{byte:02X}>" for byte in range(256)])
 
+    @cached_property
+    def _adjacency(self) -> tuple[np.ndarray, np.ndarray]:
+        """A number for each code point, and by two such numbers whether some piece has the pair."""
+        pairs = np.array([pair for piece in self._ids for pair in pairwise(map(ord, piece))])
+        code_points = np.unique(pairs)
+        numbers = np.zeros(sys.maxunicode + 1, np.uint16)
+        numbers[code_points] = np.arange(1, len(code_points) + 1)
+        adjacent = np.zeros((len(code_points) + 1,) * 2, bool)
+        adjacent[*numbers[pairs.T]] = True
+        return numbers, adjacent
+
     def require_support(self) -> None:
-        """Refuse a vocabulary without byte pieces, or with pieces of more than one word."""
+        """Refuse a vocabulary that cannot spell unknown characters as bytes."""
         if not all(map(self._library.is_byte, self._byte_ids)):
             raise ValueError("The model must have byte fallback.")
-        if not all(map(_WORDS.fullmatch, self._ids)):
-            raise ValueError("The model's pieces must not reach across words.")
 
-    def _encode_word(self, word: str) -> list[int]:
+    def _encode_segment(self, segment: str) -> list[int]:
         ids, known = [], self._ids
-        for symbol in merge_symbols(word, self._costs):
+        for symbol in merge_symbols(segment, self._costs):
             if symbol in known:
                 ids.append(known[symbol])
             else:
                 ids.extend(self._byte_ids[byte] for byte in symbol.encode())
         return ids
 
-    def _check_words(self, encoded: dict[str, list[int]]) -> None:
-        # The library puts this mark before a text by itself, and so cannot be given it alone.
-        added = self._library.normalize("a").removesuffix("a")
-        encoded.pop(added, None)
-        if texts := [word.removeprefix(added) for word in encoded]:
-            _require_same(list(encoded.values()), self._library.encode(texts, num_threads=1))
-
-    def _merge_new(self, words: set[str]) -> None:
-        if self._cached_characters > _CACHED_CHARACTERS:
-            self._merged, self._cached_characters = {}, 0
-        new = list(words.difference(self._merged))
-        encoded = [self._encode_word(word) for word in new]
-        self._check_words(dict(zip(new, encoded)))
+    def _check_segments(self, segments: list[str], encoded: list[list[int]]) -> None:
+        """Have the library encode the segments too, several to a text and kept apart."""
+        opening, gap = self._library.encode(_SEPARATOR), self._encode_segment(_SEPARATOR)
+        for first in range(0, len(segments), _SEGMENTS_PER_CHECK):
+            some = slice(first, first + _SEGMENTS_PER_CHECK)
+            own = opening + [each for ids in encoded[some] for each in ids + gap]
+            _require_same(own, self._library.encode(_SEPARATOR.join(["", *segments[some], ""])))
+
+    def _ids_of(self, segments: list[bytes]) -> pa.Array:
+        if self._cached_bytes > _CACHED_BYTES:
+            self._merged, self._cached_bytes = {}, 0
+        new = [segment for segment in segments if segment not in self._merged]
+        spelt = [segment.decode("utf-32-le") for segment in new]
+        encoded = [self._encode_segment(segment) for segment in spelt]
+        self._check_segments(spelt, encoded)
         self._merged.update(zip(new, (array("i", ids).tobytes() for ids in encoded)))
-        self._cached_characters += sum(map(len, new))
+        self._cached_bytes += sum(map(len, new))
+        return pa.array(map(self._merged.get, segments), pa.large_binary())
+
+    def _segments(self, texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The segments of all the normalised texts, and the number at which each text begins."""
+        normalised = [self._library.normalize(text).decode() for text in texts]
+        text_starts = np.cumsum([0, *map(len, normalised)])
+        characters = "".join(normalised).encode("utf-32-le")
+        numbers, adjacent = self._adjacency
+        numbered = numbers.take(np.frombuffer(characters, "<u4"))
+        is_cut = np.ones(len(numbered) + 1, bool)
+        is_cut[1:-1] = ~adjacent[numbered[:-1], numbered[1:]]
+        is_cut[text_starts] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(4 * cuts), pa.py_buffer(characters)]
+        segments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        return segments.dictionary_encode(), np.searchsorted(cuts, text_starts)
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each text, without begin or end ids."""
-        worded = [_WORDS.findall(self._library.normalize(text).decode()) for text in texts]
-        self._merge_new(set().union(*worded))
-        lookup = self._merged.__getitem__
-        encoded = [np.frombuffer(b"".join(map(lookup, words)), np.int32) for words in worded]
-        expected = self._library.encode(texts[:: self._check_every], num_threads=1)
-        _require_same([ids.tolist() for ids in encoded[:: self._check_every]], expected)
+        segments, firsts = self._segments(texts)
+        distinct = segments.dictionary.to_numpy(zero_copy_only=False).tolist()
+        by_segment = self._ids_of(distinct).take(segments.indices)
+        by_text = pa.LargeListArray.from_arrays(firsts, by_segment)
+        joined = pc.binary_join(by_text, pa.scalar(b"", pa.large_binary()))
+        encoded = [np.frombuffer(ids, np.int32) for ids in joined.to_pylist()]
+        for at in range(0, len(texts), self._check_every):
+            _require_same(encoded[at].tolist(), self._library.encode(texts[at]))
         return encoded
 
     def decode(self, ids: list[int]) -> str:
@@ -131,7 +166,7 @@ class PieceCodec:
         return self._library.decode(ids) if ids else ""
 
 
-def _require_same(merged: list[list[int]], expected: list[list[int]]) -> None:
+def _require_same(merged: list[int], expected: list[int]) -> None:
     if merged != expected:
         raise ValueError("The ids differ from the library's. Is this a plain merge-type model?")
 
@@ -144,7 +179,7 @@ def encode_documents(
 ) -> DataFrame:
     """One row per input row: `doc_id`, `ids` and, if asked for, the text `decoded` from them.
 
-    The model defaults to the 32k vocabulary in `TOKENIZER_DIR`. Besides all words, one text in
+    The model defaults to the 32k vocabulary in `TOKENIZER_DIR`. Besides all segments, one text in
     `check_every` is checked whole. Null and empty texts have no ids and decode to the empty text.
     Rows are encoded one by one, so null ids and repeats pass through. Other columns are ignored.
     """
