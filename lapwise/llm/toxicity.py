@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from lapwise.llm.batches import Columns, map_batches, per_text, text_chunks
 from lapwise.llm.corpus import text_bytes, working_tables
 from lapwise.llm.training import balanced_sample, minimise
-from lapwise.llm.words import ALPHANUMERIC
+from lapwise.llm.words import ALPHANUMERIC, Words, window_hashes
 from lapwise.operators.joins import join_group
+from lapwise.operators.picks import first_per_key
 
 MAX_TRAINING_ROWS = 30_000
 MAX_FEATURES = 4096
@@ -32,6 +33,7 @@ _HASH_BITS = 22
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _CHARACTERS_AT_ONCE = 1 << 20
 _BATCH_ROWS = 256
+_SHINGLE_WORDS = 5
 # The G statistic that chance exceeds once in a thousand times.
 _MIN_EVIDENCE = 10.83
 
@@ -43,7 +45,8 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 
 def _ngrams(texts: list[bytes], wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a text's number and an n-gram's hash, for all or `wanted` hashes."""
-    spaced = [f" {text.translate(ALPHANUMERIC).decode(errors='replace').lower()} " for text in texts]
+    decoded = (text.translate(ALPHANUMERIC).decode(errors="replace") for text in texts)
+    spaced = [f" {text.lower()} " for text in decoded]
     characters = np.frombuffer("".join(spaced).encode("utf-32-le"), "<u4")
     owners = np.repeat(np.arange(len(texts), dtype=np.int32), [len(text) for text in spaced])
     pairs = np.empty(0, np.int64)
@@ -65,6 +68,15 @@ def _ngrams(texts: list[bytes], wanted: np.ndarray | None = None) -> tuple[np.nd
     return pairs >> _HASH_BITS, pairs & ((1 << _HASH_BITS) - 1)
 
 
+def _min_hashes(texts: list[bytes]) -> Columns:
+    """A number that a text shares with its copies and with most of its near copies."""
+    words = Words(texts, ALPHANUMERIC)
+    firsts, owners = words.windows(_SHINGLE_WORDS)
+    smallest = words.digests(words.bounds[:-1], words.bounds[1:]) * (words.counts > 0)
+    np.minimum.at(smallest, owners, window_hashes(words.hashes(), _SHINGLE_WORDS)[firsts])
+    return [smallest.view(np.int64)]
+
+
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     counts = np.zeros((2, 1 << _HASH_BITS), np.int32)
     for chunk in text_chunks(batches):
@@ -161,7 +173,8 @@ def fit_toxicity_model(
     """Learn from the documents for which `labels` (`doc_id`, `toxic`) has a 0 or a 1.
 
     The log-count ratios come from all of them, the regression from at most `max_rows`. Null ids
-    and labels are left out. Equal texts count once, as toxic if any of their labels says so.
+    and labels are left out. An id is toxic if any of its labels says so. Copies with the same label
+    count once, and so do most near copies, whose words would otherwise pass for features.
     Unless both classes occur, the model gives every text the smoothed share of toxic examples,
     which is below the usual threshold if there are none at all.
     """
@@ -169,8 +182,9 @@ def fit_toxicity_model(
     marks = marks.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("label"))
     with working_tables(docs.sparkSession, "toxicity") as keep:
         texts = docs.select("doc_id", text_bytes().alias("text"))
-        labelled = keep(join_group(texts, marks, ["doc_id"]).drop("doc_id"))
-        examples = keep(labelled.groupBy("text").agg(F.max("label").alias("label")))
+        family = per_text(_min_hashes, "family long", F.col("text"))["family"].alias("family")
+        labelled = keep(join_group(texts, marks, ["doc_id"]).select("text", "label", family))
+        examples = keep(first_per_key(labelled, ["family", "label"], "text"))
         sizes = {0: 0, 1: 0, **dict(examples.groupBy("label").count().collect())}
         telling = _telling_ngrams(examples, sizes, max_features) if all(sizes.values()) else []
         telling.sort()
@@ -188,7 +202,9 @@ def fit_toxicity_model(
     return model
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """One row per input row: `doc_id`, `score` from 0 to 1, and `predicted`, 1 from `threshold` on.
 
     The score depends on the whole text and nothing else. Null and empty texts get the score of a
