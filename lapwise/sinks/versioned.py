@@ -4,8 +4,8 @@ Each write adds one numbered folder, so its cost follows the batch and not the t
 counts once Spark has marked it `_SUCCESS` and is never touched again, so a job that stops at any
 moment leaves the last good table readable. There must be one writer at a time.
 
-Every folder is partitioned by blocks of one integer column and sorted by it. A lookup filters on
-that column, so it reads what it is after and not the table's history.
+Every folder is partitioned by blocks of the leading key and sorted by all keys. A lookup filters
+on them, so it reads what it is after and not the table's history.
 """
 
 from collections.abc import Sequence
@@ -47,18 +47,18 @@ class _Folder(NamedTuple):
 class AppendOnlyTable:
     """A table that only gains rows.
 
-    Rows are arranged by the integer column `cluster`, which must not be null. Whenever
-    `merge_every` folders of the same depth have piled up, they are merged into one. So folders
-    stay few, while old rows are rewritten ever more rarely.
+    Rows are arranged by the columns of `key`, the first of which is an integer that is never null.
+    Whenever `merge_every` folders of the same depth have piled up, they are merged into one. So
+    folders stay few, while old rows are rewritten ever more rarely.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, cluster: str, merge_every: int = 16
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], merge_every: int = 16
     ):
         self._spark = spark
         self._path = path
         self._schema = schema
-        self._cluster = cluster
+        self._key = key
         self._merge_every = merge_every
 
     def write(self, rows: DataFrame) -> DataFrame:
@@ -73,13 +73,15 @@ class AppendOnlyTable:
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The table's rows, or those that equal a row of `only` in the columns that it has.
 
-        These columns must include the one by which the table is arranged.
+        These columns must include the first of the key.
         """
         folders = self._live()
         if only is None or not folders:
             rows = self._scan(folders)
         else:
-            wanted = key_ranges(only, self._cluster)
+            # The second key picks a few cars out of a session with very many.
+            finer = [name for name in self._key[1:2] if (name, "bigint") in only.dtypes]
+            wanted = key_ranges(only, self._key[0], *finer)
             nearby = self._scan(folders, wanted.blocks).where(wanted.covers)
             rows = join_group(nearby, only, only.columns, "left_semi")
         return (self._current(rows) if len(folders) > 1 else rows).drop(_VERSION)
@@ -133,9 +135,9 @@ class AppendOnlyTable:
 
     def _write(self, rows: DataFrame, folder: _Folder) -> DataFrame:
         placed = conform(rows, self._schema).withColumns(
-            {_VERSION: F.lit(folder.version), _BLOCK: key_block(self._cluster)}
+            {_VERSION: F.lit(folder.version), _BLOCK: key_block(self._key[0])}
         )
-        arranged = placed.hint("rebalance", _BLOCK).sortWithinPartitions(_BLOCK, self._cluster)
+        arranged = placed.hint("rebalance", _BLOCK).sortWithinPartitions(_BLOCK, *self._key)
         arranged.write.options(**_WRITE_OPTIONS).parquet(self._path_of(folder), partitionBy=_BLOCK)
         return self._scan([folder]).drop(_VERSION)
 
@@ -144,15 +146,8 @@ class UpsertTable(AppendOnlyTable):
     """A table in which a write replaces all earlier rows of each `key` that it has.
 
     A key should have few rows, as a lap or a car's runs do. Look rows up by key columns only.
-    The table is arranged by the first of them.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], merge_every: int = 16
-    ):
-        super().__init__(spark, path, schema, key[0], merge_every)
-        self._key = key
-
     def _current(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc(_VERSION)))
         return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")

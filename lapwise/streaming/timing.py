@@ -127,7 +127,7 @@ class PitLapMatch(DerivingStream):
     group = SESSION_CAR_LAP
 
     def _open_table(self, path: str) -> AppendOnlyTable:
-        return AppendOnlyTable(self.spark, path, self.schema, *SESSION)
+        return AppendOnlyTable(self.spark, path, self.schema, self.group)
 
     def _changes(self) -> DataFrame:
         feeds = {

@@ -23,7 +23,17 @@ from lapwise.sinks.folders import publish_csv
 from lapwise.sources.landed_json import feeds_from_payloads
 from lapwise.sources.published import count_by_season, read_published
 from lapwise.sources.tables import read_table, read_tables
-from tests.support import failing, land, land_payloads, records, rows_of, settings, table, utc
+from tests.support import (
+    failing,
+    land,
+    land_payloads,
+    records,
+    records_read,
+    rows_of,
+    settings,
+    table,
+    utc,
+)
 
 NOW = utc(2026, 6, 8)
 RACE_TIMES = {"date_start": "2026-06-07T13:00:00Z", "date_end": "2026-06-07T15:00:00Z"}
@@ -309,3 +319,19 @@ def test_standings_history_has_one_version_per_change(spark, tmp_path):
         (utc(2026, 6, 3), utc(2026, 6, 6), 25.0, 2),
         (utc(2026, 6, 6), None, None, 1),
     ]
+
+
+def test_a_snapshot_reads_only_the_history_near_its_season_and_a_stale_one_is_reported(
+    spark, tmp_path, caplog
+):
+    def snapshots(seasons, day):
+        rows = [(season, str(entrant)) for season in seasons for entrant in range(20)]
+        fetch = {"kind": "driver", "fetched_at": utc(2026, 6, day)}
+        return table(spark, "standings", "season_id entrant_id", *rows, **fetch)
+
+    history = StandingsHistory(spark, str(tmp_path))
+    history.merge(snapshots(range(0, 20_000, 200), day=8))
+    with records_read(spark) as read:
+        history.merge(snapshots([200], day=1))
+    assert 0 < read() < history.read().count() / 4
+    assert "20 standings rows are older" in caplog.text

@@ -128,8 +128,19 @@ def test_lookups_skip_unrelated_versions_and_compaction_keeps_the_rows(spark, ve
     assert len(versioned.obsolete_folders()) == 7
 
 
+def test_a_lookup_reads_a_few_pages_of_a_very_large_session(spark, tmp_path):
+    schema = "session_key bigint, driver_number bigint"
+    table = AppendOnlyTable(spark, str(tmp_path), schema, ["session_key", "driver_number"])
+    cars = F.nullif(F.col("id") % 10_000, F.lit(0)).alias("driver_number")
+    table.write(spark.range(200_000).select(F.lit(9).alias("session_key"), cars))
+    found = table.read(only=frame(spark, schema, [(9, 5050), (9, None)]))
+    with records_read(spark) as read:
+        assert len(found.collect()) == 40
+    assert read() <= 8000
+
+
 def test_merges_of_merges_keep_every_appended_row(spark, tmp_path):
-    table = AppendOnlyTable(spark, str(tmp_path), "id bigint", "id", merge_every=2)
+    table = AppendOnlyTable(spark, str(tmp_path), "id bigint", ["id"], merge_every=2)
     for _ in range(5):
         table.write(spark.range(2))
     assert rows_of(table.read()) == [(0,)] * 5 + [(1,)] * 5
