@@ -72,13 +72,24 @@ def records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(at, 1).to_pylist()[0]
 
 
-def pack(numbers: np.ndarray) -> bytes:
-    """Compress integers. Grouping their bytes by significance makes small or sorted ones cheap."""
-    by_significance = numbers.astype("<i8", copy=False).ravel().view(np.uint8).reshape(-1, 8).T
-    return zstandard.compress(np.ascontiguousarray(by_significance).tobytes(), 1)
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    """The integers that were given to `pack`, as a flat array."""
-    by_significance = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return np.stack(by_significance, axis=1).view("<i8").ravel()
+def pack(arrays: Iterable[np.ndarray]) -> list[bytes]:
+    """Compress arrays of integers, byte place by byte place, so small or sorted ones are cheap."""
+    compressor, packed = zstandard.ZstdCompressor(level=1), []
+    for numbers in arrays:
+        unsigned = numbers.astype("<i8", copy=False).ravel().view("<u8")
+        width = (int(unsigned.max(initial=1)).bit_length() + 7) // 8
+        by_place = np.ascontiguousarray(unsigned.view(np.uint8).reshape(-1, 8).T[:width])
+        packed.append(bytes([width]) + compressor.compress(by_place.ravel()))
+    return packed
+
+
+def unpack(packed: Iterable[bytes]) -> list[np.ndarray]:
+    """The arrays that were given to `pack`, flattened."""
+    decompressor, arrays = zstandard.ZstdDecompressor(), []
+    for one in packed:
+        by_place = np.frombuffer(decompressor.decompress(one[1:]), np.uint8).reshape(one[0], -1)
+        numbers = np.zeros((by_place.shape[1], 8), np.uint8)
+        for place, values in enumerate(by_place):
+            numbers[:, place] = values
+        arrays.append(numbers.view("<i8").ravel())
+    return arrays

@@ -134,13 +134,18 @@ def _count_tokens(block: dict, totals: pa.Table, order: int, training: _Training
     other_counts = np.empty((order, len(document)), np.int64)
     for at, keys in enumerate(_ngram_keys(block, order)):
         by_key = joined_totals(totals.filter(totals["order"].to_numpy() == at + 1))
-        counts[at] = by_key[np.unique(keys, return_inverse=True)[1]]
-        _, own_counts, places = sum_by_key(keys[learned] ^ document.view(np.int64), None)
-        other_counts[at] = counts[at][learned] - own_counts[places]
+        _, in_block, places = sum_by_key(keys, learned)
+        counts[at] = by_key[places]
+        # Only an n-gram that repeats in the block can repeat in its document.
+        repeated = np.flatnonzero(in_block[places[learned]] > 1)
+        in_document = keys[learned][repeated] ^ document.view(np.int64)[repeated]
+        _, own_counts, own_places = sum_by_key(in_document)
+        other_counts[at] = counts[at][learned] - 1
+        other_counts[at][repeated] -= own_counts[own_places] - 1
     events = np.unique(_held_out_events(other_counts, learned_sizes, training), return_counts=True)
     # The occurrences of a word share it equally, so these sums add up to the vocabulary's size.
     vocabulary_share = (1 / counts[0][learned]).sum()
-    return [block["doc_ids"], is_training, n_tokens, pack(counts), vocabulary_share, *events]
+    return [block["doc_ids"], is_training, n_tokens, *pack([counts]), vocabulary_share, *events]
 
 
 def _counted_blocks(rows: DataFrame, order: int, block_bytes: int) -> tuple[DataFrame, _Training]:
@@ -214,7 +219,7 @@ def _scores(
     base_total = training.tokens + BASE_PSEUDOCOUNT * (vocabulary + 1)
     for block in records(batches):
         n_tokens = np.array(block["n_tokens"])
-        counts = unpack(block["counts"]).reshape(-1, n_tokens.sum())
+        counts = unpack([block["counts"]])[0].reshape(-1, n_tokens.sum())
         buckets, estimates = _estimates(counts, n_tokens, training)
         components = zip(weights.T, [1 / (vocabulary + 1), *estimates])
         mixed = sum(weight[buckets] * estimate for weight, estimate in components)

@@ -5,9 +5,9 @@ Tallies are sliced by the keys' leading bits, slices with the same bits are summ
 is answered with the totals alone, in the order of its keys. Slices are packed arrays, so a key
 costs about seven bytes on the way there and one on the way back.
 
-A group never holds much more than one part does, however frequent a key is. Where there are more
-parts than a tally is cut into slices, pools of parts are summed first and the pools' tallies go
-through the same steps, so slices stay long at any size of corpus.
+A group holds about as much as two parts at most, however frequent a key is. Where the parts are too
+many for that, pools of parts are summed first and the pools' tallies go through the same steps, so
+slices stay long at any size of corpus.
 """
 
 import math
@@ -31,8 +31,8 @@ _TOTALS = "part long, low_key long, totals binary"
 _POOLED = "part long, keys binary, counts binary"
 
 
-def sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct keys in order, their summed counts, and each given key's place among them."""
+def sum_by_key(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """The distinct keys in order, their summed counts (1 each if none), and each key's place."""
     distinct, places = np.unique(keys, return_inverse=True)
     return distinct, np.bincount(places, counts, len(distinct)).astype(np.int64), places
 
@@ -43,7 +43,7 @@ def joined_totals(answers: pa.Table) -> np.ndarray:
 
 
 def _unpacked(column: pa.ChunkedArray) -> list[np.ndarray]:
-    return [unpack(packed) for packed in column.to_pylist()]
+    return unpack(column.to_pylist())
 
 
 def _slices(
@@ -52,7 +52,7 @@ def _slices(
     for part, keys, counts in map(tally_of, records(batches)):
         low_keys = keys >> free_bits << free_bits
         cuts = np.flatnonzero(low_keys[1:] != low_keys[:-1]) + 1
-        packed = ([pack(piece) for piece in np.split(values, cuts)] for values in (keys, counts))
+        packed = (pack(np.split(values, cuts)) for values in (keys, counts))
         yield [part] * (len(cuts) + 1), low_keys[np.append(0, cuts)], *packed
 
 
@@ -64,7 +64,7 @@ def _summed(slices: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]
 
 
 def _pooled_tally(row: dict) -> Tally:
-    return row["part"], unpack(row["keys"]), unpack(row["counts"])
+    return row["part"], *unpack([row["keys"], row["counts"]])
 
 
 def key_totals(
@@ -80,8 +80,9 @@ def key_totals(
     order, of which there is at least one, and their counts. The keys of one row differ only in
     their last `free_bits`, and are spread evenly over those.
     """
-    step = min(max(n_parts - 1, 1).bit_length(), fan_out_bits)
-    free_bits, n_pools = free_bits - step, max(math.ceil(n_parts / 2**step), 1)
+    needed_bits = max((n_parts - 1) // 2, 1).bit_length()
+    free_bits -= min(needed_bits, fan_out_bits)
+    n_pools = 1 if needed_bits <= fan_out_bits else math.ceil(n_parts / 2**fan_out_bits)
     slices = map_batches(parts, partial(_slices, tally_of=tally_of, free_bits=free_bits), _SLICES)
     pool = F.pmod(F.xxhash64("part"), F.lit(n_pools))
     groups = slices.withColumn("pool", pool).groupBy("low_key", "pool")
@@ -91,11 +92,11 @@ def key_totals(
         _, sums, places = _summed(group)
         totals = sums if from_pools is None else joined_totals(from_pools)
         asked = (group[name].to_numpy() for name in ("part", "low_key"))
-        return pa.table(make_totals([*asked, [pack(totals[own]) for own in places]]))
+        return pa.table(make_totals([*asked, pack(totals[own] for own in places)]))
 
     def tally_pool(group: pa.Table) -> pa.Table:
         keys, sums, _ = _summed(group)
-        return pa.table(make_pooled([[group["pool"][0].as_py()], [pack(keys)], [pack(sums)]]))
+        return pa.table(make_pooled([[group["pool"][0].as_py()], pack([keys]), pack([sums])]))
 
     if n_pools == 1:
         return groups.applyInArrow(lambda group: answer(group, None), _TOTALS)

@@ -41,7 +41,7 @@ def test_windows_hash_alike_exactly_if_their_words_are_equal(shapes):
 @PROPERTY
 @given(st.lists(st.integers(-(2**63), 2**63 - 1)))
 def test_packed_numbers_come_back(numbers):
-    assert unpack(pack(np.array(numbers, np.int64))).tolist() == numbers
+    assert unpack(pack([np.array(numbers, np.int64)]))[0].tolist() == numbers
 
 
 def test_chunks_keep_every_row_in_order_and_stay_small():
