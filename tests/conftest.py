@@ -10,6 +10,9 @@ from lapwise.sinks.database import session_database
 from tests.odd_rows import odd_tables
 from tests.support import land, settings
 
+# Tests run thousands of tiny jobs, for which thorough compiling and parallel collecting never pay.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC -Xmn512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,6 +22,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
