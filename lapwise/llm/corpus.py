@@ -37,11 +37,9 @@ def text_bytes() -> Column:
 
 def row_key() -> Column:
     """A document's identity where ids may repeat or be null. It sorts by id, null ids last."""
-    return F.struct(
-        F.col("doc_id").isNull().alias("unnumbered"),
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64(F.col("text").cast("string")).alias("text_hash"),
-    )
+    key = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(F.col("text").cast("string")))
+    # With the very type that a stored key has, a join to one needs no cast and no further shuffle.
+    return key.cast("struct<unnumbered: boolean, doc_id: long, text_hash: long>")
 
 
 def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:

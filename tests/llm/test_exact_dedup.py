@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapwise.llm import exact_dedup
+from lapwise.llm.corpus import keep_rows, read_corpus_table, row_key
+from lapwise.storage import materialize
 from tests.llm.support import assert_rows_unchanged, counted, documents, odd_documents, sha256
 from tests.support import settings
 
@@ -56,3 +58,11 @@ def test_the_first_row_stays_with_its_own_text(spark):
     rows = [(4, "a b"), (2, "a\n\nb"), (2, "a\n\nb"), (None, "a b"), (2, "A b"), (6, ""), (5, None)]
     kept = exact_dedup.drop_duplicates(documents(spark, [*rows, (None, "a b ")]))
     assert_rows_unchanged(kept, [(2, "a\n\nb"), (2, "A b"), (5, None), (None, "a b ")])
+
+
+def test_keeping_chosen_rows_shuffles_the_texts_once(spark, small_data):
+    docs = read_corpus_table(spark, small_data, "documents")
+    chosen = materialize(docs.select(row_key().alias("row")), "chosen")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = keep_rows(docs, chosen)._jdf.queryExecution().executedPlan().toString()
+    assert plan.partition("FileScan")[0].count("Exchange") == 1
