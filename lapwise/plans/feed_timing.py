@@ -5,7 +5,7 @@ no join multiplies laps, and the laps are shuffled once, by car, which spreads e
 session evenly.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapwise.functions.racing import is_fresh_tyre, is_fully_timed, stint_length, tyre_life
@@ -13,7 +13,7 @@ from lapwise.functions.times import elapsed_seconds, parse_utc
 from lapwise.keys import SESSION, SESSION_CAR, SESSION_CAR_LAP
 from lapwise.operators.joins import join_group
 from lapwise.operators.picks import drop_missing, first_per_key, latest_per_key
-from lapwise.operators.unions import conform, union_labelled
+from lapwise.operators.unions import union_labelled
 from lapwise.plans import timing_columns
 from lapwise.plans.feed_calendar import attach_race
 from lapwise.sources.schemas import FEED_DURATIONS
@@ -25,10 +25,7 @@ SECONDS_COLUMNS = {
     "duration_sector_3": "sector3_seconds",
 }
 
-# What one delivered row says about a car. A stop has its lap as `lap_start`.
-_DETAIL = """
-    kind string, row_id bigint, lap_start int, lap_end int, stint_number int, text string,
-    tyre_age_at_start int, entered timestamp, lane_duration double"""
+_STINT = ("row_id", "lap_start", "lap_end", "stint_number", "compound", "tyre_age_at_start")
 
 
 def with_lap_key(rows: DataFrame) -> DataFrame:
@@ -56,48 +53,48 @@ def attach_driver_code(facts: DataFrame, drivers: DataFrame) -> DataFrame:
     return join_group(facts, driver_directory(drivers), SESSION_CAR, "left")
 
 
+def _each_detail(kind: str, value: str) -> str:
+    """SQL for the list of a `value` of each detail `d` of one kind."""
+    return f"transform(filter(details, d -> d.kind = '{kind}'), d -> {value})"
+
+
 def car_details(
     stints: DataFrame, drivers: DataFrame | None = None, pits: DataFrame | None = None
 ) -> DataFrame:
-    """One row per car and session, whose `details` are its stints, its code and its stops.
+    """Per car and session: its `stints` as delivered and, if given, its `driver` code and `stops`.
 
-    Only the rows that can count are listed, in order of delivery: the first stint for a range of
-    laps, the last code, and the last stop on a lap. So the list stays short.
+    Only the rows that can count are gathered: the first stint for a range of laps, the last code,
+    and the last stop on a lap. So the lists stay short.
     """
     # A stint without a car covers no lap, but may show that its session reports tyre ages.
-    first_lap = F.when(F.col("driver_number").isNotNull(), F.col("lap_start"))
-    kinds = {"stint": stints.withColumns({"text": F.col("compound"), "lap_start": first_lap})}
+    carless = {
+        "driver_number": F.zeroifnull("driver_number"),
+        "lap_start": F.nvl2("driver_number", "lap_start", F.lit(None)),
+    }
+    kinds = {"stint": stints.withColumns(carless).select(*SESSION_CAR, *_STINT)}
+    stint = f"struct({', '.join(f'd.{name} AS {name}' for name in _STINT)})"
+    columns = [f"sort_array({_each_detail('stint', stint)}) AS stints"]
     if drivers is not None:
-        kinds["code"] = _with_code(drivers).withColumnRenamed("name_acronym", "text")
+        kinds["code"] = _with_code(drivers).select(*SESSION_CAR, "row_id", "name_acronym")
+        columns.append(f"get({_each_detail('code', 'd.name_acronym')}, 0) AS driver")
     if pits is not None:
-        stops = with_lap_key(pits).withColumn("entered", parse_utc(F.col("pit_date")))
-        kinds["stop"] = stops.withColumnRenamed("lap_number", "lap_start")
-    delivered = drop_missing(union_labelled(kinds, "kind"), *SESSION).fillna({"driver_number": 0})
-    delivered = conform(delivered, f"session_key bigint, driver_number bigint, {_DETAIL}")
-
-    subject = [*SESSION_CAR, "kind", "lap_start", "lap_end", F.col("tyre_age_at_start").isNull()]
-    precedence = F.when(F.col("kind") == "stint", F.col("row_id")), F.desc("row_id")
-    detail = F.struct(*delivered.drop(*SESSION_CAR).columns)
-    in_force = first_per_key(delivered, subject, *precedence).groupBy(*SESSION_CAR)
-    return in_force.agg(F.sort_array(F.collect_list(detail)).alias("details"))
-
-
-def _first_detail(kind: str, on_lap: Column | None = None) -> Column:
-    def applies(each: Column) -> Column:
-        last_lap = each.lap_end if kind == "stint" else each.lap_start
-        is_kind = each.kind == kind
-        return is_kind if on_lap is None else on_lap.between(each.lap_start, last_lap) & is_kind
-
-    return F.get(F.filter("details", applies), 0)
-
+        times = F.struct(parse_utc(F.col("pit_date")).alias("entered"), "lane_duration")
+        kinds["stop"] = with_lap_key(pits).select(*SESSION_CAR_LAP, "row_id", times.alias("times"))
+        by_lap = _each_detail("stop", "struct(bigint(d.lap_number), d.times)")
+        columns.append(f"map_from_entries({by_lap}) AS stops")
 
-def _with_driver(cars: DataFrame) -> DataFrame:
-    return cars.withColumn("driver", _first_detail("code").text)
+    delivered = drop_missing(union_labelled(kinds, "kind"), *SESSION)
+    laps = [name for name in delivered.columns if name.startswith("lap_")]
+    subject = [*SESSION_CAR, "kind", *laps, F.isnull("tyre_age_at_start")]
+    precedence = F.expr("CASE kind WHEN 'stint' THEN row_id END"), F.desc("row_id")
+    details = F.collect_list(F.struct(*delivered.drop(*SESSION_CAR).columns)).alias("details")
+    per_car = first_per_key(delivered, subject, *precedence).groupBy(*SESSION_CAR).agg(details)
+    return per_car.selectExpr(*SESSION_CAR, *columns)
 
 
 def _with_age_reports(rows: DataFrame, details: DataFrame) -> DataFrame:
     """Add whether each row's session `has_ages` for any tyres."""
-    aged = F.exists("details", lambda each: each.tyre_age_at_start.isNotNull())
+    aged = F.expr("exists(stints, s -> s.tyre_age_at_start IS NOT NULL)")
     sessions = details.groupBy(*SESSION).agg(F.bool_or(aged).alias("has_ages"))
     return join_group(rows, sessions, SESSION, "left")
 
@@ -107,9 +104,9 @@ def _with_stint(facts: DataFrame) -> DataFrame:
 
     Where stints overlap, the one delivered first counts.
     """
-    matched = facts.withColumn("covering", _first_detail("stint", F.col("lap_number")))
-    return matched.withColumns(
-        {"stint": F.col("covering.stint_number"), "compound": F.col("covering.text")}
+    covering = F.expr("filter(stints, s -> s.lap_start <= lap_number AND lap_number <= s.lap_end)")
+    return facts.withColumn("covering", F.get(covering, 0)).withColumns(
+        {"stint": F.col("covering.stint_number"), "compound": F.col("covering.compound")}
     )
 
 
@@ -128,22 +125,20 @@ def enrich_laps(
     missing out-lap does not pass its exit on to a later lap. With a `calendar`, only the laps of
     its races are kept, and get their race's columns.
     """
-    cars = _with_driver(cars.join(details, list(SESSION_CAR), "left"))
+    cars = cars.join(details, list(SESSION_CAR), "left")
     if calendar is None:
         cars = _with_age_reports(cars, details)
     else:
         cars = attach_race(cars, _with_age_reports(calendar, details))
     lap, stint = F.col("lap_number").cast("bigint"), F.col("covering")
-    visits = {"stop": _first_detail("stop", lap), "previous_stop": _first_detail("stop", lap - 1)}
     derived = {
-        name: F.when(F.col(name).isNotNull(), F.struct(f"{name}.entered", f"{name}.lane_duration"))
-        for name in visits
-    } | {
+        "stop": F.try_element_at("stops", lap),
+        "previous_stop": F.try_element_at("stops", lap - 1),
         "tyre_life": tyre_life(stint.tyre_age_at_start, lap, stint.lap_start),
         "fresh_tyre": is_fresh_tyre(stint.isNotNull(), stint.tyre_age_at_start, F.col("has_ages")),
     }
-    matched = _with_stint(join_group(laps, cars, SESSION_CAR)).withColumns(visits)
-    return matched.withColumns(derived).drop("details", "has_ages", "covering")
+    matched = _with_stint(join_group(laps, cars, SESSION_CAR))
+    return matched.withColumns(derived).drop("stints", "stops", "has_ages", "covering")
 
 
 def lap_table_columns(enriched_race_laps: DataFrame, *also_keep: str) -> DataFrame:
@@ -179,7 +174,7 @@ def tyre_strategy(stints: DataFrame, drivers: DataFrame, calendar: DataFrame) ->
 
 def pit_stops(pits: DataFrame, details: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per delivered stop of the calendar's races, with the tyres that came off."""
-    stops = join_group(attach_race(pits, calendar), _with_driver(details), SESSION_CAR, "left")
+    stops = join_group(attach_race(pits, calendar), details, SESSION_CAR, "left")
     entered = elapsed_seconds(parse_utc(F.col("pit_date")), F.col("start_time"))
     return (
         _with_stint(stops)
@@ -198,7 +193,7 @@ def fastest_laps(laps: DataFrame, details: DataFrame, calendar: DataFrame) -> Da
     per_car = first_per_key(
         drop_missing(laps, "driver_number", "lap_duration"), SESSION_CAR, *quickest
     )
-    coded = drop_missing(_with_driver(per_car.join(details, list(SESSION_CAR))), "driver")
+    coded = drop_missing(per_car.join(details, list(SESSION_CAR)), "driver")
     per_code = first_per_key(coded, [*SESSION, "driver"], *quickest)
     return (
         _with_stint(attach_race(per_code, calendar))

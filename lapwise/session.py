@@ -18,8 +18,13 @@ Result = TypeVar("Result")
 # The JVM never compiles a longer method, so wide projections must not be fused into one.
 COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
+# A few shuffled bytes can stand for many rows, or for hundreds of folders that are each a slow call
+# to the file system, so even a small table is worth several tasks.
+SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
+
 SETTINGS = {
     **COMPILABLE_CODE,
+    **SMALL_TASKS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression costs ten calls into the JVM for each.

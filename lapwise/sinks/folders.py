@@ -9,14 +9,10 @@ from pyspark.sql import functions as F
 from lapwise.keys import RACE, SEASON
 from lapwise.layouts.dialect import WRITE_OPTIONS
 from lapwise.layouts.forms import Layout
-from lapwise.session import COMPILABLE_CODE, batched_listing, default_settings
+from lapwise.session import COMPILABLE_CODE, SMALL_TASKS, batched_listing, default_settings
 
 log = logging.getLogger(__name__)
 
-# A few bytes can stand for hundreds of folders, each a slow call to the file system, so even a
-# small table is worth several writing tasks.
-_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
-
 
 def _arrange(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Deal the rows out to the writing tasks in equal ranges of `order`.
@@ -33,7 +29,7 @@ def _replace_folders(
     rows: DataFrame, path: str, folders: Sequence[str], keep_others: bool, **options: str
 ) -> int:
     counter = Observation()
-    with default_settings(rows.sparkSession, _SMALL_TASKS | COMPILABLE_CODE):
+    with default_settings(rows.sparkSession, SMALL_TASKS | COMPILABLE_CODE):
         rows.observe(counter, F.count("*").alias("rows")).write.save(
             path,
             mode="overwrite",
