@@ -8,10 +8,14 @@ WITH split AS MATERIALIZED (
 ), sizes AS (
     SELECT DISTINCT least(len(words), 13) AS size FROM split WHERE is_item AND len(words) > 0
 ), windows AS (
-    SELECT row_no, is_item, id, size, unnest(places) AS place,
-           unnest(list_transform(places, lambda p: array_to_string(words[p:p + size - 1], ' '))) AS phrase
-    FROM (SELECT *, range(1, len(words) - size + 2) AS places FROM split, sizes
+    SELECT row_no, is_item, id, size, place, string_agg(word, ' ') OVER ahead AS phrase
+    FROM (SELECT row_no, is_item, id, size, unnest(words) AS word,
+                 generate_subscripts(words, 1) AS place
+          FROM split, sizes
           WHERE NOT is_item OR size = least(len(words), 13))
+    WINDOW ahead AS (
+        PARTITION BY row_no, size ORDER BY place ROWS BETWEEN CURRENT ROW AND size - 1 FOLLOWING)
+    QUALIFY count(*) OVER ahead = size
 ), hits AS (
     SELECT row_no, count(DISTINCT word_no) AS n_hit, list_sort(list_distinct(list(item))) AS items
     FROM (SELECT own.row_no, item.id::VARCHAR AS item,
