@@ -35,8 +35,8 @@ _BATCH_ROWS = 256
 _SHINGLE_WORDS = 5
 # Up to so many labels, about 60 MB, go to the texts. Beyond that, the texts are shuffled to them.
 _MAX_BROADCAST_LABELS = 1_000_000
-# The G statistic that chance exceeds once in a thousand times.
-_MIN_EVIDENCE = 10.83
+# The G statistic that chance exceeds once in ten thousand times.
+_MIN_EVIDENCE = 15.14
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
@@ -145,7 +145,11 @@ class ToxicityModel:
         return [_logistic(margins + float(self.bias))]
 
     def fit(self, sample: list[Row], penalty: float, steps: int) -> None:
-        """Minimise the log loss of the rows that the sample stands for, plus the weights' sizes."""
+        """Minimise the log loss of the rows that the sample stands for, plus the squared weights.
+
+        Squares spread the weight over abusive words that come together, so each also counts alone.
+        No weight is negative, so adding words to a text never lowers its score.
+        """
         bits = np.array([np.frombuffer(row.presence, np.uint8) for row in sample])
         labels = np.array([row.label for row in sample], np.float32)
         importance = np.array([1 / row.rate for row in sample], np.float32)
@@ -158,9 +162,11 @@ class ToxicityModel:
             present = np.unpackbits(bits[batch], axis=1, count=len(self.ngrams)).astype(np.float32)
             predicted = _logistic(present @ (self.weights * self.ratios) + self.bias)
             errors = (predicted - labels[batch]) * importance[batch] / _BATCH_ROWS
-            return [errors @ present * self.ratios + penalty / len(sample), errors.sum()]
+            shrinkage = penalty / len(sample) * self.weights
+            return [errors @ present * self.ratios + shrinkage, errors.sum()]
 
         minimise([self.weights, self.bias], gradients, steps, learning_rate=0.03)
+        np.maximum(self.weights, 0, out=self.weights)
 
 
 def fit_toxicity_model(
