@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lapwise.llm.batches import Columns, map_batches, per_text, text_chunks
 from lapwise.llm.corpus import text_bytes, working_tables
-from lapwise.llm.training import balanced_sample, minimise
+from lapwise.llm.training import balanced_sample, join_labels, minimise
 from lapwise.llm.words import ALPHANUMERIC, Words, window_hashes
 from lapwise.operators.picks import first_per_key
 
@@ -33,8 +33,6 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 _CHARACTERS_AT_ONCE = 1 << 20
 _BATCH_ROWS = 256
 _SHINGLE_WORDS = 5
-# Up to so many labels, about 60 MB, go to the texts. Beyond that, the texts are shuffled to them.
-_MAX_BROADCAST_LABELS = 1_000_000
 # The G statistic that chance exceeds once in ten thousand times.
 _MIN_EVIDENCE = 15.14
 
@@ -188,11 +186,9 @@ def fit_toxicity_model(
     marks = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
     marks = marks.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("label"))
     with working_tables(docs.sparkSession, "toxicity") as keep:
-        texts, marks = docs.select("doc_id", text_bytes().alias("text")), keep(marks)
-        if marks.count() <= _MAX_BROADCAST_LABELS:
-            marks = F.broadcast(marks)
+        texts = join_labels(docs.select("doc_id", text_bytes().alias("text")), keep(marks))
         family = per_text(_min_hashes, "family long", F.col("text"))["family"].alias("family")
-        labelled = keep(texts.join(marks, "doc_id").select("text", "label", family))
+        labelled = keep(texts.select("text", "label", family))
         examples = keep(first_per_key(labelled, ["family", "label"], "text"))
         sizes = {0: 0, 1: 0, **dict(examples.groupBy("label").count().collect())}
         telling = _telling_ngrams(examples, sizes, max_features) if all(sizes.values()) else []
