@@ -1,9 +1,6 @@
 """The records of drivers and teams."""
 
-from collections.abc import Callable
-from operator import gt, lt
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapwise.functions.numbers import or_zero, positive, sum_or_zero
@@ -14,7 +11,7 @@ from lapwise.operators.joins import join_group
 from lapwise.operators.pairs import pairs_within
 from lapwise.operators.picks import drop_missing
 from lapwise.operators.windows import Ordering, block_of, sum_of, with_preceding
-from lapwise.plans.results import distinct_results, of_kind
+from lapwise.plans.results import distinct_results
 from lapwise.plans.schedule import attach_event
 
 # The ways a race ends, as the results source words them.
@@ -32,39 +29,22 @@ _SEASONS_PER_SLICE = 65_536
 def teammate_head_to_head(results: DataFrame) -> DataFrame:
     """For each pair of teammates, how often each was ahead in qualifying and in races.
 
-    A car's season with a team is first folded into one row, so each pair is formed only once.
+    Cars are paired within a session, so those who drove for a team at different times cost nothing.
     """
     kinds = {"quali": SessionKind.QUALIFYING, "race": SessionKind.RACE}
-    finish = F.struct("round_no", "position_no")
-    positions_by_round = [
-        F.map_from_entries(F.collect_set(F.when(F.col("kind") == kind, finish))).alias(label)
-        for label, kind in kinds.items()
-    ]
-    team = [*SEASON, "team_name"]
-    cars = (
-        drop_missing(of_kind(results, *kinds.values()), "team_name", "position_no")
-        .groupBy(*team, "driver_number")
-        .agg(*positions_by_round)
-    )
-
-    def rounds_where(label: str, outcome: Callable[[Column, Column], Column]) -> Column:
-        def holds(round_no: Column, own: Column) -> Column:
-            return outcome(own, F.try_element_at(f"b.{label}", round_no))
-
-        return F.size(F.map_filter(f"a.{label}", holds)).cast("bigint")
-
-    outcomes = {"duels": lambda _, other: other.isNotNull(), "wins_a": lt, "wins_b": gt}
-    scores = pairs_within(cars, team, "driver_number").select(
-        *team,
-        F.col("a.driver_number").alias("driver_a"),
-        F.col("b.driver_number").alias("driver_b"),
+    placing = ("team_name", "position_no")
+    placed = drop_missing(distinct_results(results, list(kinds.values()), *placing), *placing)
+    duels = pairs_within(placed, [*RACE, "kind", "team_name"], "driver_number")
+    a, b = F.col("a.position_no"), F.col("b.position_no")
+    outcomes = {"duels": F.lit(True), "wins_a": a < b, "wins_b": a > b}
+    drivers = (F.col(f"{side}.driver_number").alias(f"driver_{side}") for side in ("a", "b"))
+    return duels.groupBy(*SEASON, "team_name", *drivers).agg(
         *(
-            rounds_where(label, outcome).alias(f"{label}_{name}")
-            for label in kinds
+            F.count_if((F.col("kind") == kind) & outcome).alias(f"{label}_{name}")
+            for label, kind in kinds.items()
             for name, outcome in outcomes.items()
-        ),
+        )
     )
-    return scores.where(F.col("quali_duels") + F.col("race_duels") > 0)
 
 
 def qualifying_gaps(results: DataFrame) -> DataFrame:
