@@ -11,7 +11,10 @@ from lapwise import storage
 from lapwise.functions.numbers import nan_to_null
 from lapwise.sources.schemas import TABLES
 
-_STREAM_OPTIONS = {"maxFileAge": "36500d", "maxBytesPerTrigger": str(256 << 30)}
+FILE_AGE_SETTING = "spark.lapwise.stream.maxFileAge"
+
+_ANY_FILE_AGE = "36500d"
+_BYTES_PER_BATCH = 256 << 30
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -66,12 +69,17 @@ def read_table_if_present(
 def stream_table(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
     """Stream the files that land in a table's folder, typed as in `read_table`.
 
-    The stream can start ahead of the first delivery, and takes a file however old its date.
-    A large backlog is worked off in several batches.
+    The stream can start ahead of the first delivery, and works a large backlog off in several
+    batches. By default it takes a file however old its date, and so remembers every file's name.
+    With `FILE_AGE_SETTING`, such as `60d`, it forgets files that much older than the newest, and
+    ignores any that land with such a date. Set it only where files are dated as they land.
     """
     folder = table_path(landing_dir, name)
     storage.make_folder(spark, folder)
-    landed = spark.readStream.schema(TABLES[name]).options(**_STREAM_OPTIONS)
+    landed = spark.readStream.schema(TABLES[name]).options(
+        maxFileAge=spark.conf.get(FILE_AGE_SETTING, _ANY_FILE_AGE),
+        maxBytesPerTrigger=_BYTES_PER_BATCH,
+    )
     return _without_nan(landed.parquet(folder))
 
 

@@ -1,6 +1,7 @@
 """Reading input tables, landed JSON and folders of CSV."""
 
 import json
+import os
 
 import pytest
 
@@ -8,8 +9,8 @@ from lapwise.layouts import reporting
 from lapwise.sources.csv_catalog import describe_catalog, load_catalog, query_catalog
 from lapwise.sources.flat_files import FlatFiles
 from lapwise.sources.landed_json import scan_feed
-from lapwise.sources.tables import read_table, read_table_if_present
-from tests.support import land, land_payloads, records, rows_of
+from lapwise.sources.tables import FILE_AGE_SETTING, read_table, read_table_if_present, stream_table
+from tests.support import land, land_payloads, records, rows_of, settings
 
 
 def test_nan_is_read_as_null(spark, tmp_path):
@@ -24,6 +25,24 @@ def test_an_undelivered_table_has_its_schema_and_no_rows(spark, tmp_path, small_
     assert absent.isEmpty()
 
 
+@pytest.mark.parametrize("limit, taken", [({}, [1, 2, 3]), ({FILE_AGE_SETTING: "60d"}, [1, 3])])
+def test_a_stream_ignores_backdated_files_only_if_told_to(spark, tmp_path, limit, taken):
+    with settings(spark, limit):
+        laps = stream_table(spark, str(tmp_path), "feed_laps")
+    stored = str(tmp_path / "stored")
+    copying = laps.writeStream.start(stored, checkpointLocation=str(tmp_path / "progress"))
+    try:
+        for row_id, day in ((1, 20_000), (2, 19_900), (3, 19_990)):
+            land(tmp_path / f"fetch-{row_id}", "feed_laps", records("row_id", (row_id,)))
+            (fetched,) = tmp_path.glob(f"fetch-{row_id}/*/*")
+            os.utime(fetched, (day * 86_400,) * 2)
+            os.link(fetched, tmp_path / "feed_laps.parquet" / f"{row_id}.parquet")
+            copying.processAllAvailable()
+    finally:
+        copying.stop()
+    assert rows_of(spark.read.parquet(stored), "row_id") == [(row_id,) for row_id in taken]
+
+
 def test_payload_order_runs_through_the_good_pages(spark, tmp_path):
     stint = {"driver_number": 4, "compound": "SOFT"}
     # Made-up payloads; pages 3 to 7 are deliberately bad.
