@@ -7,7 +7,8 @@ A normal lap is learned in three layers, each from what the one before leaves un
 2. A regression on compound and tyre age, fitted over all sessions.
 3. The car's own median offset in the session.
 
-A lap's score is its distance from that expectation, in robust standard deviations.
+A lap's score is its distance from that expectation, in robust standard deviations. Its sectors are
+scored as well, because a short moment stands out of one sector and drowns in the whole lap.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,6 +40,10 @@ _LEAST_SPREAD = 0.003
 _MAD_TO_DEVIATION = 1.4826
 # A loss is a single moment if one sector holds this share of it.
 _ONE_SECTOR = 0.6
+# A car has finished if it covers this share of the leading cars' laps.
+_FINISHING_DISTANCE = 0.9
+# A session is a race to the flag if this share of its cars finish. In others, cars stop at will.
+_FINISHING_CARS = 2 / 3
 
 
 def _neighbours(value: Column) -> tuple[Column, Column]:
@@ -95,7 +100,15 @@ def _residuals(laps: DataFrame) -> DataFrame:
 
     tyre_gap, expected = F.col("tyre_gap"), F.col("expected_seconds")
     offset, residual = or_zero(car_median(gap - tyre_gap)), F.log(seconds / expected)
-    losses = [F.col(name) - expected * car_median(F.col(name) / seconds) for name in FEED_SECTORS]
+    due = {name: expected * car_median(F.col(name) / seconds) for name in FEED_SECTORS}
+    losses = {name: F.col(name) - due[name] for name in FEED_SECTORS}
+    lost = seconds - expected
+    # A safety car shifts time between sectors, so a sector's loss counts only as far as the lap's.
+    moments = [
+        F.when((loss > 0) & (lost > 0), F.try_divide(F.least(loss, lost), due[name]))
+        for name, loss in losses.items()
+    ]
+    _, next_lap = _neighbours(F.col("lap_number"))
     return (
         laps.withColumn("tyre_gap", clamp(tyres.predict(features), -_USUAL_GAP, _USUAL_GAP))
         .withColumn("expected_seconds", F.col("field_seconds") * F.exp(tyre_gap + offset))
@@ -109,45 +122,72 @@ def _residuals(laps: DataFrame) -> DataFrame:
             "racing",
             "on_wets",
             (F.col("lap_number") == 1).alias("is_first_lap"),
+            next_lap.isNull().alias("is_last_lap"),
             residual.alias("residual"),
             F.greatest(*_neighbours(F.when(racing, residual))).alias("neighbour_residual"),
-            (F.greatest(*losses) < _ONE_SECTOR * (seconds - expected)).alias("slow_all_round"),
+            (F.greatest(*losses.values()) < _ONE_SECTOR * lost).alias("slow_all_round"),
+            *(F.try_divide(loss, due[name]).alias(f"{name}_gap") for name, loss in losses.items()),
+            F.greatest(*moments).alias("worst_moment"),
         )
     )
 
 
+def _spreads(laps: DataFrame) -> DataFrame:
+    """How much like laps scatter, as a whole (`spread`) and in their least steady sector."""
+
+    def spread(*gaps: str) -> Column:
+        deviations = (_MAD_TO_DEVIATION * F.percentile_approx(F.abs(gap), 0.5) for gap in gaps)
+        return F.greatest(*deviations, F.lit(_LEAST_SPREAD))
+
+    by_sector = spread(*(f"{name}_gap" for name in FEED_SECTORS)).alias("sector_spread")
+    like_laps = laps.where("racing").groupBy(*_LIKE_LAPS)
+    return like_laps.agg(spread("residual").alias("spread"), by_sector)
+
+
+def _race_distances(laps: DataFrame) -> DataFrame:
+    """The `finishing_laps` of each session that is a race to the flag."""
+    reached = F.percentile_approx("lap_number", [1 - _FINISHING_CARS, 0.9]).alias("reached")
+    by_most, to_finish = F.col("reached")[0], F.col("reached")[1] * _FINISHING_DISTANCE
+    sessions = laps.where("is_last_lap").groupBy(*SESSION).agg(reached)
+    return sessions.where(by_most >= to_finish).select(*SESSION, to_finish.alias("finishing_laps"))
+
+
 def lap_anomaly_scores(feed_laps: DataFrame, stints: DataFrame, pits: DataFrame) -> DataFrame:
     """Score the current version of every lap, and name the likely `cause` of those that stand out.
 
     * `timing_fault`: the time is not positive, its sectors disagree, or it is implausibly fast.
-    * `car_trouble`: it is slow and so is a lap next to it, or it is slow all the way round.
+    * `car_trouble`: it is slow and so is a lap next to it, or it is slow all the way round, or the
+      car retires from a race on it.
     * `driver_error`: it alone is slow, and the time went in one sector.
 
-    Laps through the pits may be as slow as they like. A lap without a time has no score.
+    Laps through the pits may be as slow as they like. A lap without a time has no score, unless
+    the car retires on it.
     """
     with scratch_tables(feed_laps.sparkSession, "anomalies") as keep:
         laps = keep(_in_context(feed_laps, stints, pits))
         paced = join_group(laps, keep(_field_pace(laps)), _PEERS)
         laps = materialize(_residuals(paced), "lap-residuals")
 
-    deviations = laps.where("racing").groupBy(*_LIKE_LAPS)
-    deviations = deviations.agg(F.percentile_approx(F.abs("residual"), 0.5).alias("mad"))
-    spread = F.greatest(_MAD_TO_DEVIATION * F.col("mad"), F.lit(_LEAST_SPREAD))
-    residual = F.col("residual")
+    residual, spread = F.col("residual"), F.col("spread")
     signed = F.when(F.col("pitted") & (residual > 0), 0.0).otherwise(residual / spread)
+    in_one_sector = F.col("racing") & ~F.col("slow_all_round")
+    moment = F.when(in_one_sector, F.col("worst_moment") / F.col("sector_spread"))
     lasts = F.col("neighbour_residual") / spread >= THRESHOLD
+    retires = F.col("is_last_lap") & (F.col("lap_number") < F.col("finishing_laps"))
     cause = (
         F.when(F.col("mistimed") | (signed <= -THRESHOLD), "timing_fault")
-        .when((signed >= THRESHOLD) & (lasts | F.col("slow_all_round")), "car_trouble")
-        .when(signed >= THRESHOLD, "driver_error")
+        .when(retires | ((signed >= THRESHOLD) & (lasts | F.col("slow_all_round"))), "car_trouble")
+        .when(F.greatest(signed, moment) >= THRESHOLD, "driver_error")
     )
-    return join_group(laps, deviations, _LIKE_LAPS, "left").select(
+    score = F.greatest(F.abs(signed), moment, F.when(F.col("mistimed") | retires, THRESHOLD))
+    measured = join_group(laps, _spreads(laps), _LIKE_LAPS, "left")
+    return join_group(measured, _race_distances(laps), SESSION, "left").select(
         "row_id",
         *SESSION_CAR_LAP,
         "lap_duration",
         "expected_seconds",
         F.col("pitted").alias("is_pit_lap"),
-        F.greatest(F.abs(signed), F.when(F.col("mistimed"), THRESHOLD)).alias("score"),
+        score.alias("score"),
         cause.alias("cause"),
     )
 

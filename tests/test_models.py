@@ -201,7 +201,7 @@ def test_clustering_copes_with_equal_and_incomplete_races(spark):
 
 
 def test_planted_incidents_are_found_and_ordinary_events_are_not(spark):
-    # A made-up race: a safety car on laps 8 and 9, one stop per car, and five planted incidents.
+    # A made-up race: a safety car on laps 8 and 9, one stop per car, and seven planted incidents.
     dice = random.Random(7)
     planted = {
         (1, 5): ("driver_error", (0, 7, 0)),
@@ -209,13 +209,17 @@ def test_planted_incidents_are_found_and_ordinary_events_are_not(spark):
         (2, 25): ("car_trouble", (3, 3, 3)),
         (3, 4): ("timing_fault", (0, -20, 0)),
         (4, 6): ("timing_fault", (0, 0, 0)),
+        # Too small to show in the lap's time.
+        (7, 20): ("driver_error", (1.3, 0, 0)),
+        # At full speed, but the car's last.
+        (8, 18): ("car_trouble", (0, 0, 0)),
     }
     laps, stints, pits = [], [], []
     for car in range(1, 13):
         stop = 10 + car // 2
         stints += [(car, car, 1, "SOFT", 1, stop), (-car, car, 2, "HARD", stop + 1, 25)]
         pits += [(car, car, stop)] if car != 5 else []
-        for lap in range(1, 26):
+        for lap in range(1, 19 if car == 8 else 26):
             pace = 30 + car / 10 + (0.04 * lap if lap <= stop else 0.3) + 12 * (lap in (8, 9))
             losses = planted.get((car, lap), (None, (15 * (lap == stop + 1), 0, 6 * (lap == stop))))
             sectors = [round(pace + dice.gauss(0, 0.1) + loss, 3) for loss in losses[1]]
@@ -237,3 +241,13 @@ def test_planted_incidents_are_found_and_ordinary_events_are_not(spark):
     assert {row[:2]: row[3] for row in rows if row[3]} == {at: planted[at][0] for at in planted}
     assert {row[:2] for row in rows if (row[2] or 0) >= anomalies.THRESHOLD} == set(planted)
     assert [row[:2] for row in rows if row[2] is None] == [(6, 26)]
+
+
+@pytest.mark.parametrize("lengths, retired", [([20] * 5 + [7], [(5, 7)]), ([5, 8, 12, 20], [])])
+def test_stopping_early_is_a_retirement_only_where_most_cars_finish(spark, lengths, retired):
+    laps = [(100 * car + n, car, n + 1) for car, last in enumerate(lengths) for n in range(last)]
+    steady = {"session_key": 1, "lap_duration": 90.0}
+    feed_laps = table(spark, "feed_laps", "row_id driver_number lap_number", *laps, **steady)
+    no_details = table(spark, "feed_stints"), table(spark, "feed_pits")
+    flagged = anomalies.lap_anomaly_scores(feed_laps, *no_details).where("cause IS NOT NULL")
+    assert rows_of(flagged, "driver_number lap_number") == retired
