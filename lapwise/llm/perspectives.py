@@ -93,6 +93,16 @@ def _loss_spans(messages: Column, template: ChatTemplate) -> Column:
     return F.aggregate(messages, F.struct(F.lit(0), F.array()).cast(state), advance)["spans"]
 
 
+def _has_markup(messages: Column, template: ChatTemplate) -> Column:
+    marks = F.array_remove(F.lit([template.opening, template.closing]), "")
+
+    def quotes_a_mark(message: Column) -> Column:
+        name, content = F.coalesce(message["name"], F.lit("")), message["content"]
+        return F.exists(marks, lambda mark: name.contains(mark) | content.contains(mark))
+
+    return F.exists(messages, quotes_a_mark)
+
+
 def rotate_perspectives(
     turns: DataFrame,
     speaker: str = "role",
@@ -103,7 +113,9 @@ def rotate_perspectives(
 
     Gives `conv_id`, `segment`, `participant`, the `messages` (`turn`, `role`, `name`, `content`,
     `learned`), the rendered `text` and its `loss_spans`: the participant's contents with their
-    closing marks, in code points, end exclusive.
+    closing marks, in code points, end exclusive. Contents are never altered, so one with the
+    template's opening or closing mark could pass for a further message. `has_markup` tells which
+    rows have such a content or name, so that they can be kept out of training.
 
     A dialogue is whole in segment 0, unless it has more than `segment_messages` messages. It then
     goes on in further segments, each rendered for those who speak in it, so that no row grows
@@ -126,5 +138,6 @@ def rotate_perspectives(
         .withColumn("messages", F.transform("dialogue", _as_seen_by_participant))
         .withColumn("text", _rendered(F.col("messages"), template))
         .withColumn("loss_spans", _loss_spans(F.col("messages"), template))
+        .withColumn("has_markup", _has_markup(F.col("messages"), template))
         .drop("dialogue")
     )
