@@ -20,7 +20,7 @@ def possibly_labelled(docs: DataFrame, labels: DataFrame, words: int = FILTER_WO
     """All rows whose `doc_id` is in `labels`, and a few others, found without shuffling them.
 
     The ids go into a Bloom filter of at most `words` 64-bit words, however many they are. With the
-    default size and ten million ids, about one other row in fifteen gets through.
+    default size and ten million ids, about one other row in eighteen gets through.
     """
     hashed, one = F.xxhash64(F.col("doc_id").cast("long")), F.lit(1).cast("long")
     places = (F.shiftrightunsigned(hashed, shift).cast("int") % 64 for shift in _FILTER_SHIFTS)
