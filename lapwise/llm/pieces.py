@@ -7,11 +7,15 @@ segments of about a word, and a task merges each distinct segment only once.
 
 The sentencepiece library supplies the vocabulary and the normalisation, decodes, and checks each
 Arrow batch: every newly merged segment, and some whole texts. A difference fails the job.
+
+An agenda takes hundreds of bytes for each character, and the library's not much less. So a long
+text is merged, checked and decoded in parts, which are cut where that changes nothing.
 """
 
 import os
 import sys
 from array import array
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
@@ -34,6 +38,9 @@ _CACHED_BYTES = 32 << 20
 # A private-use character, which no normalisation changes and no piece has.
 _SEPARATOR = "\ue123"
 _SEGMENTS_PER_CHECK = 16
+# The characters or ids in a part of a long text, and the characters on the agenda of a long run.
+_PART_SIZE = 1 << 17
+_STRETCH_SIZE = 1 << 11
 
 
 def merge_symbols(word: str, costs: dict[str, float]) -> list[str]:
@@ -60,6 +67,39 @@ def merge_symbols(word: str, costs: dict[str, float]) -> list[str]:
     return [word[start:end] for start, end in enumerate(ends) if end]
 
 
+def merge_long_run(run: str, costs: dict[str, float]) -> list[str]:
+    """What `merge_symbols` gives, with only a stretch of the run on the agenda at a time.
+
+    Symbols are the outcome of merging exactly if each two neighbours are, taken alone. So a stretch
+    is merged with ever more of the symbols before it, until the two at its seam pass that test.
+    """
+    symbols: list[str] = []
+    for start in range(0, len(run), _STRETCH_SIZE):
+        stretch, reopened = run[start : start + _STRETCH_SIZE], 4
+        while True:
+            stretch = "".join(symbols[-reopened:]) + stretch
+            del symbols[-reopened:]
+            merged = merge_symbols(stretch, costs)
+            seam = symbols[-1:] + merged[:1]
+            if merge_symbols("".join(seam), costs) == seam:
+                break
+            reopened *= 2
+        symbols.extend(map(sys.intern, merged))
+    return symbols
+
+
+def _in_parts(items: Sequence, is_joined: Callable[..., bool]) -> Iterator[Sequence]:
+    """One or more parts of `_PART_SIZE` items, each extended until it ends at unjoined ones."""
+    start, end = 0, _PART_SIZE
+    while end < len(items):
+        if is_joined(items[end - 1], items[end]):
+            end += 1
+        else:
+            yield items[start:end]
+            start, end = end, end + _PART_SIZE
+    yield items[start:]
+
+
 class PieceCodec:
     """A model's encoder and decoder. It travels as the model's bytes and is set up on first use."""
 
@@ -134,9 +174,22 @@ class PieceCodec:
         self._cached_bytes += sum(map(len, new))
         return pa.array(map(self._merged.get, segments), pa.large_binary())
 
-    def _segments(self, texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    def _can_merge(self, left: str, right: str) -> bool:
+        numbers, adjacent = self._adjacency
+        return adjacent[numbers[ord(left)], numbers[ord(right)]]
+
+    def _parts(self, text: bytes) -> Iterator[str]:
+        """The normalised text in bounded parts, whose ids add up to those of the whole."""
+        for part in _in_parts(self._library.normalize(text).decode(), self._can_merge):
+            if len(part) <= _PART_SIZE + _STRETCH_SIZE:
+                yield part
+            else:
+                symbols = merge_long_run(part, self._costs)
+                for first in range(0, len(symbols), _STRETCH_SIZE):
+                    yield "".join(symbols[first : first + _STRETCH_SIZE])
+
+    def _segments(self, normalised: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The segments of all the normalised texts, and the number at which each text begins."""
-        normalised = [self._library.normalize(text).decode() for text in texts]
         text_starts = np.cumsum([0, *map(len, normalised)])
         characters = "".join(normalised).encode("utf-32-le")
         numbers, adjacent = self._adjacency
@@ -149,21 +202,50 @@ class PieceCodec:
         segments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
         return segments.dictionary_encode(), np.searchsorted(cuts, text_starts)
 
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        """The ids of each text, without begin or end ids."""
-        segments, firsts = self._segments(texts)
+    def _encode_parts(self, parts: list[str]) -> list[np.ndarray]:
+        segments, firsts = self._segments(parts)
         distinct = segments.dictionary.to_numpy(zero_copy_only=False).tolist()
         by_segment = self._ids_of(distinct).take(segments.indices)
         by_text = pa.LargeListArray.from_arrays(firsts, by_segment)
         joined = pc.binary_join(by_text, pa.scalar(b"", pa.large_binary()))
-        encoded = [np.frombuffer(ids, np.int32) for ids in joined.to_pylist()]
-        for at in range(0, len(texts), self._check_every):
-            _require_same(encoded[at].tolist(), self._library.encode(texts[at]))
+        return [np.frombuffer(ids, np.int32) for ids in joined.to_pylist()]
+
+    def _encode_long_text(self, parts: list[str], check: bool) -> np.ndarray:
+        encoded = []
+        for part in parts:
+            encoded += self._encode_parts([part])
+            if check:
+                self._check_segments([part], [encoded[-1].tolist()])
+        return np.concatenate(encoded)
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """The ids of each text, without begin or end ids."""
+        by_text = [list(self._parts(text)) for text in texts]
+        short = iter(self._encode_parts([parts[0] for parts in by_text if len(parts) == 1]))
+        encoded = []
+        for at, parts in enumerate(by_text):
+            check = at % self._check_every == 0
+            if len(parts) > 1:
+                encoded.append(self._encode_long_text(parts, check))
+            else:
+                encoded.append(next(short))
+                if check:
+                    _require_same(encoded[-1].tolist(), self._library.encode(texts[at]))
         return encoded
 
-    def decode(self, ids: list[int]) -> str:
+    def _decode_together(self, left: int, right: int) -> bool:
+        """Whether `right` continues a character, or may still be where the text opens."""
+        return right in self._byte_ids[0x80:0xC0] or not self._library.decode([int(left)])
+
+    def decode(self, ids: Sequence[int] | np.ndarray) -> str:
         """The text that the ids stand for."""
-        return self._library.decode(ids) if ids else ""
+        if not len(ids):
+            return ""
+        first, *later = _in_parts(np.asarray(ids), self._decode_together)
+        # The library drops the space that opens a text, so later parts get a letter in front.
+        letter, decode = self._byte_ids[ord("x")], self._library.decode
+        rest = (decode([letter, *part.tolist()])[1:] for part in later)
+        return "".join([decode(first.tolist()), *rest])
 
 
 def _require_same(merged: list[int], expected: list[int]) -> None:
@@ -189,7 +271,7 @@ def encode_documents(
     def compute(texts: list[bytes]) -> Columns:
         encoded = codec.encode(texts)
         if with_decoded:
-            return encoded, [codec.decode(ids.tolist()) for ids in encoded]
+            return encoded, [codec.decode(ids) for ids in encoded]
         return [encoded]
 
     schema = "ids array<int>, decoded string" if with_decoded else "ids array<int>"
@@ -200,7 +282,7 @@ def encode_documents(
 def decode_documents(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
     """One row per input row: `doc_id` and the `text` of its `ids`. Null ids stand for nothing."""
     codec = PieceCodec(model_path)
-    decode = F.udf(lambda ids: codec.decode(ids), "string", useArrow=True)
+    decode = F.udf(lambda ids: codec.decode(ids or ()), "string", useArrow=True)
     return encoded.select("doc_id", decode(F.array_compact("ids")).alias("text"))
 
 
