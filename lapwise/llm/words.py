@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import Column
@@ -21,6 +22,7 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE_MULTIPLIER = np.uint64(pow(int(MULTIPLIER), -1, 1 << 64))
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _SHORT_WORD_BYTES = 32
+_PHRASES_AT_ONCE = 1 << 16
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -72,8 +74,14 @@ class Words:
 
     def phrases(self, firsts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
         """The words from each of `firsts` up to its end, joined by single spaces."""
-        places = map(slice, self.starts[firsts].tolist(), (self.starts[ends] - 1).tolist())
-        return map(self.data.__getitem__, places)
+
+        def places(done: int) -> Iterator[slice]:
+            some = slice(done, done + _PHRASES_AT_ONCE)
+            starts, stops = self.starts[firsts[some]], self.starts[ends[some]] - 1
+            return map(slice, starts.tolist(), stops.tolist())
+
+        portions = map(places, range(0, len(firsts), _PHRASES_AT_ONCE))
+        return map(self.data.__getitem__, chain.from_iterable(portions))
 
     def digests(self, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The 64-bit XXH3 of each of those `phrases`."""

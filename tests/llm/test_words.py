@@ -28,6 +28,13 @@ def test_words_are_those_of_a_plain_split(texts):
         assert list(words.phrases(numbers, numbers + 1)) == [w for t in texts for w in split(t)]
 
 
+def test_phrases_come_in_order_across_their_portions(monkeypatch):
+    monkeypatch.setattr("lapwise.llm.words._PHRASES_AT_ONCE", 2)
+    firsts = np.arange(5)
+    phrases = Words([b"a b c d e f"], VERBATIM).phrases(firsts, firsts + 2)
+    assert list(phrases) == [b"a b", b"b c", b"c d", b"d e", b"e f"]
+
+
 @PROPERTY
 @given(st.lists(st.tuples(st.sampled_from([0, 6, 7, 8, 30, 31, 32, 70]), st.sampled_from("ab\0"))))
 def test_windows_hash_alike_exactly_if_their_words_are_equal(shapes):
