@@ -6,9 +6,12 @@ patterns and values form a graph. In turns, a pattern is scored by how surely it
 personal, and a value by its best pattern. Candidates in a trusted pattern are then reported as
 well, so that "call me on" finds numbers in formats that no rule describes.
 
-Only Spark SQL functions are used. The texts are not shuffled, only mentions and their contexts.
+Only Spark SQL functions are used. Learning shuffles only mentions and their contexts. Texts that
+are wanted in the result are shuffled once at most, to meet their spans.
 """
 
+import codecs
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -221,18 +224,23 @@ def with_personal_data(
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """A text with each of its `spans` replaced by its kind, as `[EMAIL]`. Overlaps are merged."""
-
-    def replace(so_far: Column, span: Column) -> Column:
-        kept = F.substring(text, so_far["reach"] + 1, span["start"] - so_far["reach"])
-        marked = F.concat(so_far["text"], kept, F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        return F.struct(
-            F.when(span["start"] < so_far["reach"], so_far["text"]).otherwise(marked).alias("text"),
-            F.greatest(so_far["reach"], span["end"]).alias("reach"),
-        )
+    """A text with each of its `spans` replaced by its kind, as `[EMAIL]`. Overlaps are merged.
+
+    The spans must be ordered by start. A null text stays null. The text is cut in UTF-32, where a
+    place is found without counting up to it, so many spans in a long text cost no quadratic time.
+    """
+    # A span overlaps none of the n before it exactly if the n smallest ends are not past its start.
+    reaches = F.array_prepend(F.sort_array(spans["end"]), 0)
+
+    def replace_all(wide: Column) -> Column:
+        def up_to(span: Column, reach: Column) -> Column:
+            first, end = 4 * reach, F.coalesce(4 * span["start"], F.length(wide))
+            kept = F.concat(F.lit(codecs.BOM_UTF32_BE), F.substring(wide, first + 1, end - first))
+            mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            return F.when(first <= end, F.concat_ws("", F.decode(kept, "UTF-32"), mark))
 
-    def finish(so_far: Column) -> Column:
-        return F.concat(so_far["text"], F.substr(text, so_far["reach"] + 1))
+        return F.array_join(F.zip_with(spans, reaches, up_to), "")
 
-    nothing = F.struct(F.lit(""), F.lit(0)).cast("struct<text: string, reach: long>")
-    return F.aggregate(spans, nothing, replace, finish)
+    # As the argument of a lambda, the text is encoded once and not for each span.
+    replaced = F.transform(F.array(F.encode(text, "UTF-32")), replace_all)[0]
+    return F.when(text.isNotNull() & (F.size(spans) > 0), replaced).otherwise(text)

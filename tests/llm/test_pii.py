@@ -104,3 +104,29 @@ def test_redaction_merges_overlapping_spans(spark):
     assert counted(found.select("doc_id", pii.redacted(F.col("text"), F.col("spans")))) == Counter(
         [(1, "🏁 [EMAIL], [IP]!"), *rows[1:]]
     )
+
+
+def test_redaction_of_nested_touching_and_odd_spans_is_that_of_a_plain_scan(spark):
+    draws, rows, expected = random.Random(3), [], Counter()
+    for _ in range(200):
+        text = "".join(draws.choices("a é🏁\ufeff\ufffe\x00", k=20))
+        starts = sorted(draws.choices(range(20), k=draws.randrange(6)))
+        spans = [(f"k{n}", at, min(at + draws.randint(1, 7), 20)) for n, at in enumerate(starts)]
+        plain, reach = "", 0
+        for kind, start, end in spans:
+            plain += f"{text[reach:start]}[{kind.upper()}]" if start >= reach else ""
+            reach = max(reach, end)
+        rows.append((text, spans))
+        expected[(plain + text[reach:],)] += 1
+    marked = frame(spark, "text string, spans array<struct<kind:string,start:long,end:long>>", rows)
+    assert counted(marked.select(pii.redacted(F.col("text"), F.col("spans")))) == expected
+
+
+def test_redaction_of_a_long_text_with_very_many_spans(spark):
+    def span(at):
+        return F.struct(F.lit("email").alias("kind"), at.alias("start"), (at + 5).alias("end"))
+
+    spans = F.transform(F.sequence(F.lit(2), F.col("id") * 8, F.lit(8)), span)
+    repeats = spark.range(200_000, 200_001)
+    (text,) = repeats.select(pii.redacted(F.repeat(F.lit("é a@b.c "), "id"), spans)).first()
+    assert text == "é [EMAIL] " * 200_000
