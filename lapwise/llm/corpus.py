@@ -1,5 +1,6 @@
 """What the operators share on Spark's side: inputs, folds, row identity and working tables."""
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -8,11 +9,12 @@ from pyspark.sql import functions as F
 
 from lapwise.session import default_settings
 from lapwise.sources.tables import table_path
-from lapwise.storage import scratch_tables
+from lapwise.storage import exists, list_folder, scratch_tables
 
 Keep = Callable[[DataFrame], DataFrame]
 
 _FREE_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,3 +60,16 @@ def working_tables(spark: SparkSession, purpose: str) -> Iterator[Keep]:
     """`scratch_tables`, with the shuffle files behind each table freed once it is written."""
     with default_settings(spark, _FREE_FINISHED_SHUFFLES), scratch_tables(spark, purpose) as keep:
         yield keep
+
+
+def write_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> str:
+    """The path of a complete Parquet table below `folder`, which is built only if there is none.
+
+    Every attempt has a subfolder of its own, so one that broke off is neither read nor removed.
+    """
+    for attempt in list_folder(spark, folder):
+        if exists(spark, f"{attempt.path}/_SUCCESS"):
+            return attempt.path
+    path = f"{folder}/{uuid.uuid4().hex}"
+    build().write.options(**_MARK_SUCCESS).parquet(path)
+    return path
