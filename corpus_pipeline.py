@@ -5,10 +5,15 @@ last return some of those rows with all their columns unchanged, whatever the co
 No documents in means no documents out.
 """
 
+import argparse
+from collections.abc import Iterator, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lapwise.llm import decontamination, exact_dedup, language_id, pieces, simhash
-from lapwise.llm.corpus import read_corpus_table, working_tables
+from lapwise.llm.corpus import read_corpus_table, working_tables, write_once
+from lapwise.session import build_session
 from lapwise.storage import materialize
 
 
@@ -63,3 +68,30 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = keep(stage(spark, docs, sf_dir))
         return materialize(last_stage(spark, docs, sf_dir), last_name)
+
+
+def stored_stages(spark: SparkSession, data_dir: str, out_dir: str) -> Iterator[tuple[str, str]]:
+    """Like `run`, but keep every stage's table below `out_dir`. Yields each one's name and path.
+
+    Stages that are complete there are not repeated, so a job that was stopped goes on where it
+    broke off. Other input therefore needs another `out_dir`.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    for name, stage in STAGES:
+        path = write_once(spark, f"{out_dir}/{name}", partial(stage, spark, docs, data_dir))
+        docs = spark.read.parquet(path)
+        yield name, path
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the stages, and print how many documents each has left, and where."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder of documents and benchmark")
+    parser.add_argument("--out", required=True, help="folder for the stages of this input")
+    args, spark = parser.parse_args(argv), build_session()
+    for name, path in stored_stages(spark, args.data, args.out):
+        print(name, spark.read.parquet(path).count(), path, sep="\t", flush=True)
+
+
+if __name__ == "__main__":
+    main()
