@@ -1,6 +1,5 @@
 """The queries and the pipeline as a whole: against SQL, on odd and empty tables, from elsewhere."""
 
-import inspect
 import subprocess
 import sys
 from pathlib import Path
@@ -12,18 +11,15 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lapwise.llm import pieces, queries, substring_dedup
+from lapwise.llm.__main__ import QUERIES, main
 from lapwise.llm.corpus import read_corpus_table
+from lapwise.session import JOB_ERRORS
 from lapwise.sources.tables import table_path
 from lapwise.statements import statement
 from lapwise.storage import materialize
 from tests.llm.support import counted, documents, odd_documents, prose, sample_rows
 from tests.support import assert_same_rows, frame
 
-QUERIES = {
-    name: query
-    for name, query in inspect.getmembers(queries, inspect.isfunction)
-    if query.__module__ == queries.__name__ and not name.startswith("_")
-}
 STATED = sorted(path.stem for path in Path(queries.__file__).parent.glob("sql/*.sql"))
 
 
@@ -96,6 +92,40 @@ def test_each_stage_takes_out_what_was_planted_for_it(spark, small_data, tmp_pat
     assert sorted(counted(decoded)) == [row[:2] for row in rows[: len(originals)]]
 
 
+def test_a_stopped_pipeline_goes_on_with_the_stage_that_broke_off(
+    spark, small_data, tmp_path, monkeypatch, capsys
+):
+    started = []
+
+    def even_ids(spark, docs, data_dir):
+        started.append("even")
+        return docs.where("doc_id % 2 = 0")
+
+    def failing_once(spark, docs, data_dir):
+        started.append("shaky")
+        return docs.where(F.assert_true(F.lit(started.count("shaky") > 1)).isNull())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", even_ids), ("shaky", failing_once)])
+    arguments = ["--data", small_data, "--out", str(tmp_path)]
+    with pytest.raises(JOB_ERRORS):
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.main(arguments)
+    assert started == ["even", "shaky", "shaky"]
+
+    name, count, path = capsys.readouterr().out.splitlines()[-1].split("\t")
+    ids = sample_rows(small_data, "documents", "doc_id")
+    expected = sorted((doc_id,) for (doc_id,) in ids if doc_id % 2 == 0)
+    assert (name, int(count)) == ("shaky", len(expected))
+    assert sorted(counted(spark.read.parquet(path), "doc_id").elements()) == expected
+
+
+def test_the_command_line_saves_a_query(spark, small_data, tmp_path):
+    saved = str(tmp_path / "saved")
+    main(["benchmark_contamination", "--data", small_data, "--save", saved])
+    expected = queries.benchmark_contamination(spark, small_data)
+    assert counted(spark.read.parquet(saved)) == counted(expected)
+
+
 def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
     work = cloudpickle.dumps([pieces.PieceCodec().encode, substring_dedup._passages])
     script = "import pickle, sys; print(pickle.load(sys.stdin.buffer)[0]([b'hello'])[0].size)"
