@@ -13,6 +13,11 @@ from lapwise.storage import exists, list_folder, scratch_tables
 
 Keep = Callable[[DataFrame], DataFrame]
 
+# This bounds a broadcast to about 60 MB.
+FILTER_WORDS = 1 << 20
+
+# An id sets three bits of one word. Their numbers begin at these places in its hash.
+_FILTER_SHIFTS = (40, 46, 52)
 _FREE_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -44,6 +49,23 @@ def row_key() -> Column:
     return key.cast("struct<unnumbered: boolean, doc_id: long, text_hash: long>")
 
 
+def possibly_listed(docs: DataFrame, listed: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
+    """All rows whose `doc_id` is in `listed`, and a few others, found without shuffling them.
+
+    The ids go into a Bloom filter of at most `words` 64-bit words, however many they are. With the
+    default size and ten million ids, about one other row in eighteen gets through.
+    """
+    hashed, one = F.xxhash64(F.col("doc_id").cast("long")), F.lit(1).cast("long")
+    places = (F.shiftrightunsigned(hashed, shift).cast("int") % 64 for shift in _FILTER_SHIFTS)
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    probe = F.pmod(hashed, F.lit(words)).alias("word"), bits.alias("bits")
+    bloom = listed.select(*probe).groupBy("word").agg(F.bit_or("bits").alias("set_bits"))
+    probed = docs.select(F.struct("*").alias("doc"), *probe).join(F.broadcast(bloom), "word")
+    all_set = F.col("set_bits").bitwiseAND(F.col("bits")) == F.col("bits")
+    return probed.where(all_set).select("doc.*")
+
+
 def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of `docs`, with all its columns, for each `row_key` in the `row` column of `chosen`.
 

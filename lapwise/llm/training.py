@@ -6,31 +6,13 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from lapwise.llm.corpus import possibly_listed
+
 MAX_LABELS = 1000
-# Each of these bounds a broadcast to about 60 MB.
+# This bounds a broadcast to about 60 MB.
 BROADCAST_LABELS = 1_000_000
-FILTER_WORDS = 1 << 20
 
 _DRAWS = 1 << 53
-# An id sets three bits of one word. Their numbers begin at these places in its hash.
-_FILTER_SHIFTS = (40, 46, 52)
-
-
-def possibly_labelled(docs: DataFrame, labels: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
-    """All rows whose `doc_id` is in `labels`, and a few others, found without shuffling them.
-
-    The ids go into a Bloom filter of at most `words` 64-bit words, however many they are. With the
-    default size and ten million ids, about one other row in eighteen gets through.
-    """
-    hashed, one = F.xxhash64(F.col("doc_id").cast("long")), F.lit(1).cast("long")
-    places = (F.shiftrightunsigned(hashed, shift).cast("int") % 64 for shift in _FILTER_SHIFTS)
-    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
-    bits = first.bitwiseOR(second).bitwiseOR(third)
-    probe = F.pmod(hashed, F.lit(words)).alias("word"), bits.alias("bits")
-    bloom = labels.select(*probe).groupBy("word").agg(F.bit_or("bits").alias("set_bits"))
-    probed = docs.select(F.struct("*").alias("doc"), *probe).join(F.broadcast(bloom), "word")
-    all_set = F.col("set_bits").bitwiseAND(F.col("bits")) == F.col("bits")
-    return probed.where(all_set).select("doc.*")
 
 
 def join_labels(
@@ -39,11 +21,11 @@ def join_labels(
     """An inner join on `doc_id` that leaves the unlabelled bulk of a corpus where it lies.
 
     Up to `broadcast_labels` narrow rows of `labels` are sent to the texts. Beyond that, only the
-    texts that are `possibly_labelled` are shuffled. The rows are the same either way.
+    texts that are `possibly_listed` are shuffled. The rows are the same either way.
     """
     if labels.count() <= broadcast_labels:
         return docs.join(F.broadcast(labels), "doc_id")
-    return possibly_labelled(docs, labels).join(labels, "doc_id")
+    return possibly_listed(docs, labels).join(labels, "doc_id")
 
 
 def balanced_sample(rows: DataFrame, max_rows: int) -> list[Row]:

@@ -5,6 +5,7 @@ from functools import partial
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from xxhash import xxh3_64_intdigest
 
@@ -58,6 +59,11 @@ class Words:
         self.data = raw[1:][inside[1:] | inside[:-1]].tobytes()
         self.starts = np.concatenate([[0], np.cumsum(edges[1::2] - edges[::2] + 1)])
 
+    def array(self) -> pa.Array:
+        """Each word with the space after it, for Arrow's exact lookups. Nothing is copied."""
+        buffers = [None, pa.py_buffer(self.starts.astype(np.int64)), pa.py_buffer(self.data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self.starts) - 1, buffers)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, taken eight bytes at a time."""
         eights = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=(1,))

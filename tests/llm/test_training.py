@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from lapwise.llm import training
+from lapwise.llm import corpus, training
 from tests.llm.support import assert_rows_unchanged, counted, documents, odd_documents
 from tests.support import frame
 
@@ -23,7 +23,7 @@ def test_both_joins_give_the_labelled_rows(spark, broadcast_labels):
 def test_the_filter_loses_no_labelled_row_and_passes_few_others(spark):
     docs = spark.range(200_000).toDF("doc_id")
     is_labelled = F.col("doc_id") % 20 == 0
-    passed = training.possibly_labelled(docs, docs.where(is_labelled), words=1024)
+    passed = corpus.possibly_listed(docs, docs.where(is_labelled), words=1024)
     sizes = dict(passed.groupBy(is_labelled).count().collect())
     assert sizes[True] == 10_000
     assert sizes[False] < 190_000 / 12
@@ -32,5 +32,5 @@ def test_the_filter_loses_no_labelled_row_and_passes_few_others(spark):
 def test_a_full_filter_passes_every_row_and_an_empty_one_none(spark):
     rows = [(1, "one"), (1, "one"), (2**62, None), (None, "")]
     docs, labels = documents(spark, rows), spark.range(5000).toDF("doc_id")
-    assert_rows_unchanged(training.possibly_labelled(docs, labels, words=1), rows)
-    assert_rows_unchanged(training.possibly_labelled(docs, labels.limit(0)), [])
+    assert_rows_unchanged(corpus.possibly_listed(docs, labels, words=1), rows)
+    assert_rows_unchanged(corpus.possibly_listed(docs, labels.limit(0)), [])
