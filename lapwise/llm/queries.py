@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwise.llm import (
+    clustering,
     decontamination,
     exact_dedup,
     interpolated_lm,
+    jaccard_join,
     language_id,
+    lexical_search,
     perspectives,
     pieces,
     pii,
@@ -128,3 +131,30 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = substring_dedup.remove_repeated_passages(_documents(spark, data_dir))
     digest = F.sha2(F.trim(exact_dedup.single_spaced(F.col("text"))), 256)
     return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return lexical_search.search_documents(_documents(spark, data_dir), benchmark)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster and distance, the inertias, and a digest of its centroid."""
+    found = clustering.cluster_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+    def of_cluster(values: list, kind: str) -> Column:
+        return F.get(F.lit(values).cast(f"array<{kind}>"), "cluster")
+
+    centroids = [",".join(map(str, centroid)) for centroid in found.centroids]
+    return found.assignments.select(
+        "*",
+        of_cluster(found.inertias, "long").alias("cluster_inertia"),
+        F.lit(found.inertia).cast("long").alias("inertia"),
+        F.sha2(of_cluster(centroids, "string"), 256).alias("centroid_sha256"),
+    )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, among texts that share 85 percent of their four-word shingles."""
+    return jaccard_join.similar_groups(_documents(spark, data_dir), shingle_words=4, min_percent=85)

@@ -37,7 +37,7 @@ def odd_corpus(spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def empty_corpus(spark, small_data, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("empty-corpus"))
-    for name in ("documents", "benchmark", "labels", "conversations"):
+    for name in ("documents", "benchmark", "labels", "conversations", "embeddings"):
         read_corpus_table(spark, small_data, name).limit(0).write.parquet(table_path(folder, name))
     return folder
 
