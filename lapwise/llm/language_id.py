@@ -5,6 +5,7 @@ along the window, each filter keeps its strongest response, and a softmax layer
 The network is fitted on a bounded sample and then applied to every window of every text.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lapwise.llm.batches import Columns, per_text
 from lapwise.llm.corpus import text_bytes, text_or_empty
-from lapwise.llm.training import balanced_sample, minimise
+from lapwise.llm.training import balanced_sample, label_sizes, minimise
 
 UNDETERMINED = "und"
 MAX_TRAINING_ROWS = 20_000
@@ -25,7 +26,6 @@ _FILTER_WIDTHS = (1, 2, 3, 5)
 _REACH = max(_FILTER_WIDTHS)
 _EMBEDDING_SIZE = 8
 _BATCH_WINDOWS = 64
-_EXCERPT_BYTES = 512
 # This byte never occurs in UTF-8.
 _PADDING = b"\xff"
 
@@ -127,6 +127,22 @@ def _has_letter() -> Column:
     return text_or_empty().rlike(r"\p{L}")
 
 
+def training_windows(count: int) -> Column:
+    """Windows from anywhere in a `text`, placed by its `draw`.
+
+    Their lengths vary, so that short texts and last windows are learned as well.
+    """
+    text = text_bytes()
+
+    def window(number: Column) -> Column:
+        fraction = F.pmod(F.xxhash64("draw", -number), F.lit(1000)) / 1000
+        wanted = F.least(F.pow(2, 3 + 5 * fraction).cast("int"), F.lit(_WINDOW_BYTES + _REACH - 1))
+        room = F.greatest(F.length(text) - wanted, F.lit(0)) + 1
+        return F.substring(text, F.pmod(F.xxhash64("draw", number), room).cast("int") + 1, wanted)
+
+    return F.transform(F.sequence(F.lit(1), F.lit(count)), window)
+
+
 def fit_language_network(
     labelled: DataFrame,
     max_rows: int = MAX_TRAINING_ROWS,
@@ -134,34 +150,31 @@ def fit_language_network(
     steps: int = 600,
     seed: int = 0,
 ) -> LanguageNetwork:
-    """Learn `lang` from `text`, on excerpts from anywhere in at most `max_rows` documents.
+    """Learn `lang` from the whole `text` of at most `max_rows` documents.
 
-    Every language has the same allowance of rows. Rows with a null `lang` or without a letter are
-    left out, and repeated rows count once. Without any row, the network knows no language.
+    Every step sees new windows, which Spark cuts from anywhere in those texts, however long they
+    are. Every language has the same allowance of rows. Rows with a null `lang` or without a letter
+    are left out, and repeated rows count once. Without any row, the network knows no language.
     """
-    draw = F.xxhash64("doc_id", "text", F.lit(seed))
-    room = F.greatest(F.length(text_bytes()) - _EXCERPT_BYTES + 1, F.lit(1))
-    start = F.pmod(F.xxhash64(draw), room).cast("int") + 1
     rows = labelled.where(F.col("lang").isNotNull() & _has_letter()).select(
         F.col("lang").cast("string").alias("label"),
-        draw.alias("draw"),
-        F.substring(text_bytes(), start, _EXCERPT_BYTES).alias("excerpt"),
+        F.xxhash64("doc_id", "text", F.lit(seed)).alias("draw"),
+        "text",
     )
-    sample = balanced_sample(rows, max_rows)
-    languages, labels = np.unique([row.label for row in sample], return_inverse=True)
+    sizes = label_sizes(rows)
+    expected_rows = sum(min(size, max_rows / len(sizes)) for size in sizes.values())
+    per_row = training_windows(math.ceil(steps * _BATCH_WINDOWS / max(expected_rows, 1)))
+    sample = balanced_sample(rows, sizes, max_rows, windows=per_row)
+    pieces = [bytes(window) for row in sample for window in row.windows]
+    named = [row.label for row in sample for _ in row.windows]
+    languages, labels = np.unique(named, return_inverse=True)
     random = np.random.default_rng(seed)
     network = LanguageNetwork.untrained(languages.tolist(), filters_per_width, random)
-
-    def crop(excerpt: bytes) -> bytes:
-        """A piece of any length, so that short texts and last windows are learned as well."""
-        length = min(int(2 ** random.uniform(3, 8)), _WINDOW_BYTES + _REACH - 1, len(excerpt))
-        first = random.integers(len(excerpt) - length + 1)
-        return bytes(excerpt[first : first + length])
+    batches = iter(np.resize(random.permutation(len(pieces)), (steps, _BATCH_WINDOWS)))
 
     def gradients() -> list[np.ndarray]:
-        batch = random.integers(len(sample), size=_BATCH_WINDOWS)
-        windows = _as_windows([crop(sample[at].excerpt) for at in batch])
-        return network.gradients(windows, labels[batch])
+        batch = next(batches)
+        return network.gradients(_as_windows([pieces[at] for at in batch]), labels[batch])
 
     if len(languages) > 1:
         minimise(network.parameters(), gradients, steps, learning_rate=0.02)
@@ -179,7 +192,8 @@ def identify_languages(docs: DataFrame, network: LanguageNetwork) -> DataFrame:
 
     A null text or one without a letter is `und` with the score 0, and so is every text if the
     network knows no language. Ties go to the language that sorts first. Rows are judged one by
-    one, so null ids and repeats pass through. Other columns are ignored.
+    one, on every window of their text, so null ids and repeats pass through and an empty table
+    gives no rows. Other columns are ignored.
     """
     judged = docs.select("doc_id", predicted_language(network).alias("prediction"))
     return judged.select("doc_id", "prediction.*")

@@ -1,9 +1,9 @@
 """Toxicity scores from character n-grams with naive Bayes features (Wang and Manning, 2012).
 
-Spark counts in how many toxic and how many harmless training texts each hashed n-gram occurs. The
-n-grams that tell the two apart best become features, each scaled by its log-count ratio, and a
-logistic regression over them is fitted on a bounded sample. A feature is present or not, so a few
-abusive words weigh the same in a long text as in a short one.
+Spark counts in how many toxic and how many harmless training texts each hashed n-gram occurs. All
+n-grams that are surely commoner in either become features, each scaled by its log-count ratio, and
+a logistic regression over them is fitted on a bounded sample. A feature is present or not, so a few
+abusive words weigh the same in a long text as in a short one. The hashes bound the model's size.
 
 N-grams are taken in lower case within words, with a space on either side of a word.
 """
@@ -17,14 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from lapwise.llm.batches import Columns, map_batches, per_text, text_chunks
+from lapwise.llm.batches import Columns, map_batches, pack, per_text, text_chunks, unpack
 from lapwise.llm.corpus import text_bytes, working_tables
-from lapwise.llm.training import balanced_sample, join_labels, minimise
-from lapwise.llm.words import ALPHANUMERIC, Words, window_hashes
-from lapwise.operators.picks import first_per_key
+from lapwise.llm.training import balanced_sample, join_labels, label_sizes, minimise
+from lapwise.llm.words import ALPHANUMERIC
 
 MAX_TRAINING_ROWS = 30_000
-MAX_FEATURES = 4096
 THRESHOLD = 0.3
 
 _SHORTEST_NGRAM, _LONGEST_NGRAM = 3, 9
@@ -32,7 +30,6 @@ _HASH_BITS = 22
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _CHARACTERS_AT_ONCE = 1 << 20
 _BATCH_ROWS = 256
-_SHINGLE_WORDS = 5
 # The G statistic that chance exceeds once in ten thousand times.
 _MIN_EVIDENCE = 15.14
 
@@ -67,15 +64,6 @@ def _ngrams(texts: list[bytes], wanted: np.ndarray | None = None) -> tuple[np.nd
     return pairs >> _HASH_BITS, pairs & ((1 << _HASH_BITS) - 1)
 
 
-def _min_hashes(texts: list[bytes]) -> Columns:
-    """A number that a text shares with its copies and with most of its near copies."""
-    words = Words(texts, ALPHANUMERIC)
-    firsts, owners = words.windows(_SHINGLE_WORDS)
-    smallest = words.digests(words.bounds[:-1], words.bounds[1:]) * (words.counts > 0)
-    np.minimum.at(smallest, owners, window_hashes(words.hashes(), _SHINGLE_WORDS)[firsts])
-    return [smallest.view(np.int64)]
-
-
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     counts = np.zeros((2, 1 << _HASH_BITS), np.int32)
     for chunk in text_chunks(batches):
@@ -86,8 +74,10 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns
         yield seen, *counts[:, seen]
 
 
-def _telling_ngrams(examples: DataFrame, sizes: dict[int, int], max_features: int) -> list[Row]:
-    """The n-grams most surely commoner in toxic texts, with the log of how much commoner."""
+def _telling_ngrams(examples: DataFrame, sizes: dict[int, int]) -> list[np.ndarray]:
+    """The n-grams whose shares differ beyond chance, in order, and the logs of their ratios."""
+    if len(sizes) < 2:
+        return [np.empty(0, np.int32), np.empty(0)]
     schema = "ngram int, harmless int, toxic int"
     counts = map_batches(examples, _document_frequencies, schema).groupBy("ngram")
     counts = counts.agg(F.sum("harmless").alias("harmless"), F.sum("toxic").alias("toxic"))
@@ -102,9 +92,8 @@ def _telling_ngrams(examples: DataFrame, sizes: dict[int, int], max_features: in
     # One more text with the n-gram is shared between the classes in proportion to their sizes.
     prior = 1 / (sizes[0] + sizes[1])
     ratio = F.ln((toxic / sizes[1] + prior) / (harmless / sizes[0] + prior))
-    rated = counts.select("ngram", ratio.alias("ratio"), evidence.alias("evidence"))
-    telling = rated.where((F.col("ratio") > 0) & (F.col("evidence") >= _MIN_EVIDENCE))
-    return telling.orderBy(F.desc("evidence"), "ngram").limit(max_features).collect()
+    telling = counts.where(evidence >= _MIN_EVIDENCE).select("ngram", ratio).toArrow()
+    return [column.to_numpy() for column in telling.sort_by("ngram").columns]
 
 
 def _logistic(margins: np.ndarray) -> np.ndarray:
@@ -126,15 +115,19 @@ class ToxicityModel:
         wanted[self.ngrams] = True
         return wanted
 
+    @cached_property
+    def _numbers(self) -> np.ndarray:
+        return np.cumsum(self._wanted, dtype=np.int32) - 1
+
     def _features(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         owners, ngrams = _ngrams(texts, self._wanted)
-        return owners, np.searchsorted(self.ngrams, ngrams)
+        return owners, self._numbers[ngrams]
 
     def presence(self, texts: list[bytes]) -> Columns:
-        """For each text, one bit per feature."""
-        present = np.zeros((len(texts), len(self.ngrams)), bool)
-        present[self._features(texts)] = True
-        return [[bits.tobytes() for bits in np.packbits(present, axis=1)]]
+        """For each text, the steps from one of its features' numbers to the next, packed."""
+        owners, features = self._features(texts)
+        by_text = np.split(features, np.searchsorted(owners, np.arange(1, len(texts))))
+        return [pack(np.diff(own, prepend=0) for own in by_text)]
 
     def scores(self, texts: list[bytes]) -> Columns:
         """For each text, the probability that it is toxic."""
@@ -146,9 +139,9 @@ class ToxicityModel:
         """Minimise the log loss of the rows that the sample stands for, plus the squared weights.
 
         Squares spread the weight over abusive words that come together, so each also counts alone.
-        No weight is negative, so adding words to a text never lowers its score.
+        No weight is negative, so a feature can only count the way that its ratio points.
         """
-        bits = np.array([np.frombuffer(row.presence, np.uint8) for row in sample])
+        features = [np.cumsum(*unpack([row.presence]), dtype=np.int32) for row in sample]
         labels = np.array([row.label for row in sample], np.float32)
         importance = np.array([1 / row.rate for row in sample], np.float32)
         importance /= importance.mean()
@@ -157,11 +150,13 @@ class ToxicityModel:
         def gradients() -> list[np.ndarray]:
             np.maximum(self.weights, 0, out=self.weights)
             batch = random.integers(len(sample), size=_BATCH_ROWS)
-            present = np.unpackbits(bits[batch], axis=1, count=len(self.ngrams)).astype(np.float32)
-            predicted = _logistic(present @ (self.weights * self.ratios) + self.bias)
-            errors = (predicted - labels[batch]) * importance[batch] / _BATCH_ROWS
-            shrinkage = penalty / len(sample) * self.weights
-            return [errors @ present * self.ratios + shrinkage, errors.sum()]
+            by_row = [features[at] for at in batch]
+            present = np.concatenate(by_row)
+            owners = np.repeat(np.arange(_BATCH_ROWS), [len(own) for own in by_row])
+            margins = np.bincount(owners, (self.weights * self.ratios)[present], _BATCH_ROWS)
+            errors = (_logistic(margins + self.bias) - labels[batch]) * importance[batch]
+            slopes = np.bincount(present, errors[owners], len(self.ngrams)) / _BATCH_ROWS
+            return [slopes * self.ratios + penalty / len(sample) * self.weights, errors.mean()]
 
         minimise([self.weights, self.bias], gradients, steps, learning_rate=0.03)
         np.maximum(self.weights, 0, out=self.weights)
@@ -171,15 +166,14 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_rows: int = MAX_TRAINING_ROWS,
-    max_features: int = MAX_FEATURES,
     penalty: float = 1.0,
     steps: int = 1500,
 ) -> ToxicityModel:
     """Learn from the documents for which `labels` (`doc_id`, `toxic`) has a 0 or a 1.
 
-    The log-count ratios come from all of them, the regression from at most `max_rows`. Null ids
-    and labels are left out. An id is toxic if any of its labels says so. Copies with the same label
-    count once, and so do most near copies, whose words would otherwise pass for features.
+    The log-count ratios come from all of them, the regression from at most `max_rows`, and texts
+    count whole. Null ids and labels are left out. An id is toxic if any of its labels says so.
+    Identical texts with the same label count once.
     Unless both classes occur, the model gives every text the smoothed share of toxic examples,
     which is below the usual threshold if there are none at all.
     """
@@ -187,23 +181,15 @@ def fit_toxicity_model(
     marks = marks.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("label"))
     with working_tables(docs.sparkSession, "toxicity") as keep:
         texts = join_labels(docs.select("doc_id", text_bytes().alias("text")), keep(marks))
-        family = per_text(_min_hashes, "family long", F.col("text"))["family"].alias("family")
-        labelled = keep(texts.select("text", "label", family))
-        examples = keep(first_per_key(labelled, ["family", "label"], "text"))
-        sizes = {0: 0, 1: 0, **dict(examples.groupBy("label").count().collect())}
-        telling = _telling_ngrams(examples, sizes, max_features) if all(sizes.values()) else []
-        telling.sort()
-        model = ToxicityModel(
-            ngrams=np.array([row.ngram for row in telling], np.int64),
-            ratios=np.array([row.ratio for row in telling], np.float32),
-            weights=np.zeros(len(telling), np.float32),
-            bias=np.array(np.log((sizes[1] + 0.1) / (sizes[0] + 0.9)), np.float32),
-        )
-        if telling:
+        examples = keep(texts.select("text", "label").distinct())
+        sizes = label_sizes(examples)
+        ngrams, ratios = _telling_ngrams(examples, sizes)
+        odds = (sizes.get(1, 0) + 0.1) / (sizes.get(0, 0) + 0.9)
+        model = ToxicityModel(ngrams, ratios, np.zeros(len(ngrams)), np.array(np.log(odds)))
+        if len(ngrams):
             presence = per_text(model.presence, "presence binary", F.col("text"))["presence"]
-            draw = F.xxhash64("text").alias("draw")
-            rows = examples.select("label", draw, presence.alias("presence"))
-            model.fit(balanced_sample(rows, max_rows), penalty, steps)
+            rows = examples.withColumn("draw", F.xxhash64("text"))
+            model.fit(balanced_sample(rows, sizes, max_rows, presence=presence), penalty, steps)
     return model
 
 
@@ -213,7 +199,8 @@ def score_toxicity(
     """One row per input row: `doc_id`, `score` from 0 to 1, and `predicted`, 1 from `threshold` on.
 
     The score depends on the whole text and nothing else. Null and empty texts get the score of a
-    text without features. Null ids and repeats pass through. Other columns are ignored.
+    text without features. Null ids and repeats pass through, and an empty table gives no rows.
+    Other columns are ignored.
     """
     score = per_text(model.scores, "score double", text_bytes())["score"]
     scored = docs.select("doc_id", score.alias("score"))

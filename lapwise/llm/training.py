@@ -1,12 +1,12 @@
 """What the classifiers share: finding labelled rows, bounded samples and the optimiser."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lapwise.llm.corpus import possibly_listed
+from lapwise.llm.corpus import possibly_listed, working_tables
 
 MAX_LABELS = 1000
 # This bounds a broadcast to about 60 MB.
@@ -28,22 +28,31 @@ def join_labels(
     return possibly_listed(docs, labels).join(labels, "doc_id")
 
 
-def balanced_sample(rows: DataFrame, max_rows: int) -> list[Row]:
-    """At most `max_rows` distinct rows, with an equal allowance for each `label`.
-
-    The choice goes by the hash in the column `draw`, so it repeats whatever the partitioning.
-    Each row gets the `rate` at which its label was sampled.
-    """
-    sizes = rows.groupBy("label").count().orderBy("label").limit(MAX_LABELS + 1).collect()
+def label_sizes(rows: DataFrame) -> dict:
+    """How many rows have each `label`, in the order of the labels."""
+    sizes = rows.groupBy("label").count().orderBy("label").take(MAX_LABELS + 1)
     if len(sizes) > MAX_LABELS:
         raise ValueError(f"A classifier can learn at most {MAX_LABELS} labels.")
+    return dict(sizes)
+
+
+def balanced_sample(rows: DataFrame, sizes: Mapping, max_rows: int, **inputs: Column) -> list[Row]:
+    """At most `max_rows` distinct rows, with an equal allowance for each `label` in `sizes`.
+
+    The choice goes by the hash in the column `draw`, so it repeats whatever the partitioning. A row
+    has the `rate` at which its label was sampled, and the `inputs`, which only drawn rows work out.
+    """
     if not sizes:
         return []
-    labels = [label for label, _ in sizes]
-    rates = [min(1.0, max_rows / len(sizes) / size) for _, size in sizes]
-    rated = rows.withColumn("rate", F.map_from_arrays(F.lit(labels), F.lit(rates))[F.col("label")])
-    drawn = rated.where(F.pmod("draw", F.lit(_DRAWS)) < F.col("rate") * _DRAWS).distinct()
-    return drawn.orderBy("draw", "label").limit(max_rows).collect()
+    rates = [min(1.0, max_rows / len(sizes) / size) for size in sizes.values()]
+    by_label = F.map_from_arrays(F.lit(list(sizes)), F.lit(rates))
+    rated = rows.withColumn("rate", by_label[F.col("label")])
+    drawn = rated.where(F.pmod("draw", F.lit(_DRAWS)) < F.col("rate") * _DRAWS).withColumns(inputs)
+    distinct = drawn.select("label", "draw", "rate", *inputs).distinct()
+    with working_tables(rows.sparkSession, "sample") as keep:
+        stored, place = keep(distinct), F.struct("draw", "label").alias("place")
+        last = stored.select(place).orderBy("place").limit(max_rows).agg(F.max("place"))
+        return sorted(stored.where(place <= last.scalar()).collect())
 
 
 def minimise(

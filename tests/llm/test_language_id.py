@@ -46,6 +46,30 @@ def test_gradients_are_the_slopes_of_the_loss():
         assert (loss() - before) / 1e-7 == pytest.approx(gradient[at], rel=1e-3)
 
 
+def test_predictions_are_those_of_plain_loops_over_windows_and_filters(network):
+    text = f"{speech('ka', 22)} {speech('ta', 21)} É".upper().encode()
+    padded, evidence = text.lower() + b"\xff" * 132, 0
+    for start in range(0, len(text), 128):
+        pooled = []
+        for number, width in enumerate(np.repeat([1, 2, 3, 5], 16)):
+            weights = network.filters[: 8 * width, number]
+            patches = (padded[at : at + width] for at in range(start, start + 128))
+            strongest = max(network.embedding[list(patch)].ravel() @ weights for patch in patches)
+            pooled.append(max(strongest + network.filter_bias[number], 0))
+        share = len(text[start : start + 128]) / len(text)
+        evidence += share * (np.array(pooled) @ network.output + network.output_bias)
+    (language,), (score,) = network.predict([text])
+    assert language == network.languages[evidence.argmax()]
+    assert score == pytest.approx(np.exp(evidence).max() / np.exp(evidence).sum(), rel=1e-4)
+
+
+def test_training_windows_come_from_all_over_a_long_text(spark):
+    text = "".join(letter * 10_000 for letter in "abcdefghij")
+    one = frame(spark, "draw bigint, text string", [(1, text)])
+    (windows,) = one.select(language_id.training_windows(300)).first()
+    assert {window[0] for window in windows} == set(b"abcdefghij")
+
+
 def test_held_out_accuracy_on_the_sample_corpus(spark, medium_data):
     truth = dict(sample_rows(medium_data, "documents", "doc_id", "lang"))
     found = queries.document_languages(spark, medium_data).collect()
