@@ -9,14 +9,15 @@ Each block is indexed by its sorted suffixes, and its passages are factored gree
 of earlier documents. A greedy parse can cut through a repeated window, so the windows across each
 factor's end are looked up as well. Factors of a window or more are the duplicate spans.
 
-Text is moved only for blocks that hold different passages of different documents. Passages with
-the same anchor and 64-bit digest are parsed once; their later copies are one whole factor each.
-A block that is still crowded is cut again with whole windows as anchors, which spreads it out.
+Text is moved only for blocks of several documents. Passages with the same anchor and 64-bit digest
+are a class. Its first document is factored in the block. One of the later ones is factored against
+the first, by its own bytes, and its factors hold for them all. A block that is still crowded is cut
+into sub-blocks with whole windows as anchors, and these are factored in just the same way.
 """
 
 from bisect import bisect_left
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from itertools import accumulate, groupby, islice
 from operator import itemgetter
 from os.path import commonprefix
@@ -30,18 +31,24 @@ from lapwise.llm.batches import Columns, map_batches, text_chunks
 from lapwise.llm.corpus import Keep, row_key, text_bytes, working_tables
 from lapwise.llm.words import VERBATIM, Words, window_hashes, without_spans
 from lapwise.operators.joins import join_group
+from lapwise.operators.unions import union_all
 from lapwise.storage import materialize
 
 WINDOW_WORDS = 50
-BLOCK_PASSAGES = 1000
+BLOCK_PASSAGES = 200
 
 _FACTORS_PER_BATCH = 10_000
 # A text is a document, or the excerpt of one that begins at word `offset`.
 _DOCUMENT = ["doc_id", "text_hash"]
 _TEXT = [*_DOCUMENT, "offset"]
 _PASSAGES = "doc_id long, text_hash long, offset int, start int, end int, anchor long, digest long"
-_EXCERPTS = "doc_id long, text_hash long, offset int, anchor long, crowded boolean, text binary"
-_FACTORS = "doc_id long, text_hash long, start int, end int, source_id long"
+# A block has the digest 0, unless it is that of a single class.
+_BLOCK = ["anchor", "digest"]
+_PLACE = "doc_id long, text_hash long, offset int, anchor long, digest long, role string"
+_EXCERPTS = f"{_PLACE}, text binary"
+_FACTORS = f"{_PLACE}, start int, end int, source_id long"
+# An excerpt is parsed for its own document or for its class, or is cut again.
+_OWN, _CLASS, _CROWDED = "own", "class", "crowded"
 
 
 def _sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
@@ -73,10 +80,10 @@ def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for chunk in text_chunks(batches):
         words = Words(chunk["text"].to_pylist(), VERBATIM)
         owners = np.repeat(np.arange(len(chunk)), chunk["wanted"].value_lengths())
-        starts, ends, anchors, crowded = chunk["wanted"].flatten().flatten()
+        starts, ends, *in_block = chunk["wanted"].flatten().flatten()
         texts = words.phrases(*(words.bounds[owners] + edge.to_numpy() for edge in (starts, ends)))
         offsets = chunk["offset"].to_numpy()[owners] + starts.to_numpy()
-        yield *chunk.select(_DOCUMENT).take(owners).columns, offsets, anchors, crowded, list(texts)
+        yield *chunk.select(_DOCUMENT).take(owners).columns, offsets, *in_block, list(texts)
 
 
 class ReferenceBlock:
@@ -124,15 +131,15 @@ class ReferenceBlock:
 
 
 def _factor_blocks(excerpts: Iterator[dict], window: int) -> Iterator[tuple]:
-    for _, block in groupby(excerpts, itemgetter("anchor")):
+    for _, block in groupby(excerpts, itemgetter(*_BLOCK)):
         reference, latest = ReferenceBlock(window), {}
         for doc_id, own in groupby(block, itemgetter("doc_id")):
             while latest:
                 reference.add(*latest.popitem())
             for excerpt in own:
-                latest[excerpt["text"]], offset = doc_id, excerpt["offset"]
-                for start, end, source_id in reference.factors(excerpt["text"]):
-                    yield doc_id, excerpt["text_hash"], offset + start, offset + end, source_id
+                latest[excerpt["text"]] = doc_id
+                for factor in reference.factors(excerpt["text"]):
+                    yield *itemgetter(*_TEXT, *_BLOCK, "role")(excerpt), *factor
 
 
 def _parse(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Columns]:
@@ -143,7 +150,7 @@ def _parse(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Columns]:
 
 
 def _shared_passages(texts: DataFrame, window: int, anchor: int, keep: Keep) -> DataFrame:
-    """The passages in blocks of several documents, each with the first document that has it."""
+    """The passages in blocks of several documents, with their class's first and last document."""
     with working_tables(texts.sparkSession, "passages") as keep_here:
         cut = partial(_passages, window=window, anchor=anchor)
         passages = keep_here(map_batches(texts, cut, _PASSAGES))
@@ -152,36 +159,42 @@ def _shared_passages(texts: DataFrame, window: int, anchor: int, keep: Keep) ->
             (F.min("digest") < F.max("digest")).alias("varied"),
         )
         shared = keep_here(join_group(passages, blocks.where("shared").drop("shared"), ["anchor"]))
-        sources = shared.groupBy("anchor", "digest").agg(F.min("doc_id").alias("source_id"))
-        return keep(join_group(shared, sources, ["anchor", "digest"]))
+        ends = F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
+        return keep(join_group(shared, shared.groupBy(*_BLOCK).agg(*ends), _BLOCK))
 
 
 def _block_excerpts(texts: DataFrame, shared: DataFrame, block_passages: float) -> DataFrame:
-    """The text of the passages that need parsing, and whether their block is `crowded`."""
-    originals = shared.where(F.col("varied") & (F.col("doc_id") == F.col("source_id")))
-    blocks = originals.groupBy("anchor").agg((F.count("*") > block_passages).alias("crowded"))
-    wanted = F.collect_set(F.struct("start", "end", "anchor", "crowded")).alias("wanted")
-    by_text = join_group(originals, blocks, ["anchor"]).groupBy(*_TEXT).agg(wanted)
-    return map_batches(texts.join(by_text, _TEXT), _excerpts, _EXCERPTS)
+    """The text of the passages that need parsing, each with its `block` and its `role` there."""
+    doc_id, first_id, last_id = F.col("doc_id"), F.col("first_id"), F.col("last_id")
+    originals = shared.where(F.col("varied") & (doc_id == first_id))
+    role = F.when(F.count("*") > block_passages, _CROWDED).otherwise(_OWN).alias("role")
+    originals = join_group(originals, originals.groupBy("anchor").agg(role), ["anchor"])
+    class_ends = shared.where((first_id < last_id) & doc_id.isin(first_id, last_id))
+    class_ends = class_ends.withColumn("role", F.lit(_CLASS))
+    needed = originals.withColumn("digest", F.lit(0)).unionByName(class_ends)
+    wanted = F.collect_set(F.struct("start", "end", *_BLOCK, "role")).alias("wanted")
+    return map_batches(texts.join(needed.groupBy(*_TEXT).agg(wanted), _TEXT), _excerpts, _EXCERPTS)
 
 
 def _long_factors(documents: DataFrame, window: int, block_passages: int, keep: Keep) -> DataFrame:
     texts = documents.where(F.col("doc_id").isNotNull()).withColumn("offset", F.lit(0))
-    in_document = [(F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")]
-    factors = []
+    role, excerpts, copies = F.col("role"), [], []
     for anchor, limit in ((max(window // 3, 1), block_passages), (window, float("inf"))):
         shared = _shared_passages(texts, window, anchor, keep)
-        copies = shared.where(F.col("doc_id") > F.col("source_id"))
-        factors.append(copies.select(*_DOCUMENT, *in_document, "source_id"))
-
-        excerpts = keep(_block_excerpts(texts, shared, limit))
-        blocks = excerpts.where(~F.col("crowded")).repartition("anchor")
-        blocks = blocks.sortWithinPartitions("anchor", *_TEXT)
-        factors.append(map_batches(blocks, partial(_parse, window=window), _FACTORS))
-        texts = excerpts.where("crowded").select(*_TEXT, "text")
+        later = shared.where(F.col("doc_id") > F.col("first_id"))
+        copies.append(later.selectExpr(*_DOCUMENT, "offset + start AS offset", *_BLOCK))
+        cut = keep(_block_excerpts(texts, shared, limit))
+        excerpts.append(cut.where(role != _CROWDED))
+        texts = cut.where(role == _CROWDED).select(*_TEXT, "text")
         if texts.isEmpty():
             break
-    return reduce(DataFrame.unionByName, factors)
+    blocks = union_all(excerpts).repartition(*_BLOCK).sortWithinPartitions(*_BLOCK, *_TEXT)
+    factors = keep(map_batches(blocks, partial(_parse, window=window), _FACTORS))
+    of_classes = factors.where(role == _CLASS).drop(*_TEXT).distinct()
+    placed = join_group(union_all(copies), of_classes, _BLOCK)
+    in_document = ((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end"))
+    everywhere = placed.unionByName(factors.where(role == _OWN))
+    return everywhere.select(*_DOCUMENT, *in_document, "source_id")
 
 
 def remove_repeated_passages(
@@ -194,7 +207,8 @@ def remove_repeated_passages(
 
     Words are parted by ASCII white space and compared unchanged, always in the input. A null text
     is empty. Repeats within a document stay, and rows with the same id take nothing from each
-    other. A null id is neither smaller nor larger than another. Other columns are ignored.
+    other. A null id is neither smaller nor larger than another. Texts of any length count whole,
+    and an empty table gives no rows. Other columns are ignored.
     `block_passages` bounds a reference block and has no effect on which words go.
     """
     documents = docs.select(row_key().alias("row"), text_bytes().alias("text"))
