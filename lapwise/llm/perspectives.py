@@ -7,7 +7,7 @@ and the texts are shuffled once, before they are multiplied by the participants.
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapwise.llm.corpus import text_or_empty, working_tables
@@ -20,6 +20,7 @@ UNKNOWN_SPEAKER = "unknown"
 SEGMENT_MESSAGES = 2048
 
 _MESSAGE = ["conv_id", "turn", "speaker", "text_hash"]
+_SEGMENT = ["conv_id", "segment"]
 
 
 class ChatTemplate(NamedTuple):
@@ -32,49 +33,76 @@ class ChatTemplate(NamedTuple):
     between: str = "\n"
 
 
-def _later_segments(messages: DataFrame, segment_messages: int) -> DataFrame:
-    """The `segment` of each message beyond its dialogue's first. Usually there is none.
+def _as_seen(message: Column, own: Column) -> Column:
+    speaker = message["speaker"]
+    role = F.when(own, "assistant").when(speaker == SYSTEM, SYSTEM).otherwise("user")
+    return F.struct(
+        message["turn"].alias("turn"),
+        role.alias("role"),
+        F.when(role == "user", speaker).alias("name"),
+        message["text"].alias("content"),
+        own.alias("learned"),
+    )
 
-    A long dialogue is counted through in ranges, so no task gets all of it. The result is stored,
-    so that Spark knows its size and need not shuffle the texts to join it.
+
+def _header(message: Column, template: ChatTemplate) -> Column:
+    name = F.concat(F.lit(template.name), F.regexp_replace(message["name"], r"\s", "_"))
+    return F.concat_ws("", F.lit(template.opening), message["role"], name, F.lit(template.body))
+
+
+def _long_dialogues(messages: DataFrame, segment_messages: int) -> DataFrame:
+    """The `segment` and `length` of each message of the dialogues that have several segments.
+
+    A long dialogue is counted through in ranges, so no task gets all of it. Usually there is none.
+    The result is stored, so that Spark knows its size and need not shuffle the texts to join it.
     """
     with working_tables(messages.sparkSession, "long-dialogues") as keep:
         long = keep(messages.groupBy("conv_id").count().where(F.col("count") > segment_messages))
-        keys = join_group(messages, long, ["conv_id"], "left_semi").select(_MESSAGE).distinct()
+        keys = join_group(messages, long, ["conv_id"], "left_semi")
+        keys = keys.select(*_MESSAGE, F.length("text").alias("length")).distinct()
         ranged = keys.repartitionByRange(*_MESSAGE).withColumn("range", F.spark_partition_id())
         in_dialogue = Ordering(_MESSAGE[:1], _MESSAGE[1:], [F.col("range")], crowded=F.lit(True))
         numbered = with_preceding(keep(ranged), in_dialogue, before=sum_of(F.lit(1)))
         segment = F.floor(F.col("before") / segment_messages).alias("segment")
-        return materialize(numbered.select(*_MESSAGE, segment).where("segment > 0"), "segments")
+        return materialize(numbered.select(*_MESSAGE, "length", segment), "segments")
 
 
-def _segments(messages: DataFrame, segment_messages: int) -> DataFrame:
+def _audiences(placed: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Every `participant` of a long dialogue for each of its segments, with the `offset` there."""
+    blank = F.struct("turn", "speaker", F.lit("").alias("text"))
+    as_own, as_other = (
+        F.length(_header(_as_seen(blank, F.lit(own)), template)) for own in (True, False)
+    )
+    length = as_other + F.col("length") + len(template.closing + template.between)
+    segments = placed.groupBy(*_SEGMENT).agg(F.sum(length).alias("length"))
+    spoken = placed.where(F.col("speaker") != SYSTEM).withColumn("participant", F.col("speaker"))
+    gains = spoken.groupBy(*_SEGMENT, "participant").agg(F.sum(as_own - as_other).alias("gain"))
+    views = join_group(segments, spoken.select("conv_id", "participant").distinct(), ["conv_id"])
+    views = join_group(views, gains, [*_SEGMENT, "participant"], "left")
+    seen = F.col("length") + F.zeroifnull("gain")
+    so_far = F.sum(seen).over(Window.partitionBy("conv_id", "participant").orderBy("segment"))
+    audience, offset = F.array("participant").alias("audience"), (so_far - seen).alias("offset")
+    return materialize(views.select(*_SEGMENT, audience, offset), "audiences")
+
+
+def _views(messages: DataFrame, template: ChatTemplate, segment_messages: int) -> DataFrame:
+    """The `dialogue` within each segment, once for each `participant` of the whole."""
     messages = messages.withColumn("text_hash", F.xxhash64("text"))
-    return (
-        join_group(messages, _later_segments(messages, segment_messages), _MESSAGE, "left")
+    placed = _long_dialogues(messages, segment_messages)
+    segments = (
+        join_group(messages, placed, _MESSAGE, "left")
         .groupBy("conv_id", F.zeroifnull("segment").alias("segment"))
         .agg(F.sort_array(F.collect_set(F.struct("turn", "speaker", "text"))).alias("dialogue"))
     )
-
-
-def _as_seen_by_participant(message: Column) -> Column:
-    speaker = message["speaker"]
-    own = speaker == F.col("participant")
-    role = F.when(own, "assistant").when(speaker == SYSTEM, SYSTEM).otherwise("user")
-    return F.struct(
-        message["turn"].alias("turn"),
-        role.alias("role"),
-        F.when(role == "user", speaker).alias("name"),
-        message["text"].alias("content"),
-        own.alias("learned"),
+    speakers = F.array_remove(F.array_distinct("dialogue.speaker"), SYSTEM)
+    return join_group(segments, _audiences(placed, template), _SEGMENT, "left").select(
+        *_SEGMENT,
+        F.explode(F.coalesce("audience", speakers)).alias("participant"),
+        F.zeroifnull("offset").alias("offset"),
+        "dialogue",
     )
 
 
-def _header(message: Column, template: ChatTemplate) -> Column:
-    name = F.concat(F.lit(template.name), F.regexp_replace(message["name"], r"\s", "_"))
-    return F.concat_ws("", F.lit(template.opening), message["role"], name, F.lit(template.body))
-
-
 def _rendered(messages: Column, template: ChatTemplate) -> Column:
     ending = F.lit(template.closing + template.between)
     parts = F.transform(messages, lambda m: F.concat(_header(m, template), m["content"], ending))
@@ -89,8 +117,8 @@ def _loss_spans(messages: Column, template: ChatTemplate) -> Column:
         spans = F.when(message["learned"], extended).otherwise(so_far["spans"])
         return F.struct((end + len(template.between)).alias("length"), spans.alias("spans"))
 
-    state = "struct<length: int, spans: array<struct<start: int, end: int>>>"
-    return F.aggregate(messages, F.struct(F.lit(0), F.array()).cast(state), advance)["spans"]
+    state = "struct<length: long, spans: array<struct<start: long, end: long>>>"
+    return F.aggregate(messages, F.struct("offset", F.array()).cast(state), advance)["spans"]
 
 
 def _has_markup(messages: Column, template: ChatTemplate) -> Column:
@@ -117,13 +145,14 @@ def rotate_perspectives(
     template's opening or closing mark could pass for a further message. `has_markup` tells which
     rows have such a content or name, so that they can be kept out of training.
 
-    A dialogue is whole in segment 0, unless it has more than `segment_messages` messages. It then
-    goes on in further segments, each rendered for those who speak in it, so that no row grows
-    with the dialogue and every message is still learned once.
+    A row holds up to `segment_messages` messages, so that none grows with the dialogue. Every
+    participant gets every segment, and their texts, in order, are the whole rendering. A text
+    begins at `offset` in it, and the spans count from the start of the whole, too.
 
     Messages go by turn, null first, then by speaker and text. Identical rows count once. A null
     text is empty, a null speaker is `unknown`, and rows with a null `conv_id` are one dialogue.
-    The system is no participant, so its messages alone give no row. Other columns are ignored.
+    The system is no participant, so its messages alone give no row, and neither does an empty
+    table. Contents of any length stay whole. Other columns are ignored.
     """
     messages = turns.select(
         "conv_id",
@@ -131,11 +160,10 @@ def rotate_perspectives(
         F.coalesce(F.col(speaker).cast("string"), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
         text_or_empty().alias("text"),
     )
-    participants = F.array_remove(F.array_distinct("dialogue.speaker"), SYSTEM)
+    seen = F.transform("dialogue", lambda m: _as_seen(m, m["speaker"] == F.col("participant")))
     return (
-        _segments(messages, segment_messages)
-        .withColumn("participant", F.explode(participants))
-        .withColumn("messages", F.transform("dialogue", _as_seen_by_participant))
+        _views(messages, template, segment_messages)
+        .withColumn("messages", seen)
         .withColumn("text", _rendered(F.col("messages"), template))
         .withColumn("loss_spans", _loss_spans(F.col("messages"), template))
         .withColumn("has_markup", _has_markup(F.col("messages"), template))

@@ -17,7 +17,7 @@ def turns(spark, rows):
 
 
 def learned_parts(view):
-    return [view.text[start:end] for start, end in view.loss_spans]
+    return [view.text[start - view.offset : end - view.offset] for start, end in view.loss_spans]
 
 
 def test_each_of_three_speakers_becomes_the_assistant(spark):
@@ -74,6 +74,20 @@ def test_huge_dialogues_are_cut_into_segments_and_every_message_is_learned_once(
     assert learned == Counter((speaker, f"{text}$") for _, _, speaker, text in set(rows))
 
 
+def test_the_segments_of_a_long_dialogue_join_to_its_whole_rendering(spark):
+    # One of the three speaks only at the very start, and one only at the very end.
+    speakers = ["system", "ann", *["bo b"] * 4997, "cy"]
+    dialogue = turns(spark, [(None, n, who, f"é {n}") for n, who in enumerate(speakers)])
+    whole = rotate_perspectives(dialogue, segment_messages=5000).collect()
+    segments = rotate_perspectives(dialogue).orderBy("segment").collect()
+    assert (len(whole), len(segments)) == (3, 9)
+    for view in whole:
+        own = [each for each in segments if each.participant == view.participant]
+        assert "".join(each.text for each in own) == view.text
+        assert [message for each in own for message in each.messages] == view.messages
+        assert [span for each in own for span in each.loss_spans] == view.loss_spans
+
+
 def test_the_sample_conversations_in_one_shuffle_without_python(spark, medium_data):
     dialogues, expected = defaultdict(list), Counter()
     columns = ("conv_id", "turn", "role", "text")
@@ -89,7 +103,8 @@ def test_the_sample_conversations_in_one_shuffle_without_python(spark, medium_da
                 rendered += f"{text}<|im_end|>\n"
                 mask += str(int(role == participant))
                 spans += [f"{start}:{len(rendered) - 1}"] * (role == participant)
-            expected[conv_id, 0, participant, len(mask), rendered, mask, ",".join(spans)] += 1
+            masks = mask, ",".join(spans)
+            expected[conv_id, 0, participant, len(mask), rendered, *masks, 0, False] += 1
 
     views = queries.dialogue_perspectives(spark, medium_data)
     plan = views._jdf.queryExecution().executedPlan().toString()
