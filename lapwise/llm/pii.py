@@ -37,8 +37,7 @@ _CANDIDATE_FORM = (
     r"(?<![\p{L}0-9._@/+-])(?=[\p{L}./+-]*+[0-9@_])[\p{L}0-9._@/+-]*[\p{L}0-9]"
     r"(?:(?<=[0-9])\)?[\x20-][0-9]{2,4}(?![0-9]))*+"
 )
-_CANDIDATE_LENGTHS = (6, 128)
-_CONTEXT_CHARACTERS = 48
+_TWO_WORDS = r"\p{L}++(?:\P{L}++\p{L}++)?"
 
 MIN_CONFIDENCE = 0.6
 MIN_SUPPORT = 3
@@ -63,13 +62,12 @@ def _is_valid(kind: Column, value: Column) -> Column:
         F.when(kind == "ip", in_range)
         .when(kind == "card", F.when(F.length(digits).between(12, 19), _passes_luhn(digits)))
         .when(kind == "phone", F.length(digits).between(9, 15))
-        .when(kind == DISCOVERED, F.length(value).between(*_CANDIDATE_LENGTHS))
         .otherwise(value.isNotNull())
     )
 
 
 def _matches(docs: DataFrame) -> DataFrame:
-    """Every valid match of every form, with its place and the text `before` and `after` it."""
+    """Every valid match of every form, with its place and two words `before` and `after` it."""
     by_form = [
         F.struct(
             F.lit(kind).alias("kind"),
@@ -90,8 +88,8 @@ def _matches(docs: DataFrame) -> DataFrame:
             "number",
             "piece.value",
             (F.length("piece.gap") + F.length("piece.value")).alias("length"),
-            F.left("piece.gap", F.lit(_CONTEXT_CHARACTERS)).alias("opening"),
-            F.right("piece.gap", F.lit(_CONTEXT_CHARACTERS)).alias("before"),
+            F.regexp_extract("piece.gap", _TWO_WORDS, 0).alias("opening"),
+            F.reverse(F.regexp_extract(F.reverse("piece.gap"), _TWO_WORDS, 0)).alias("before"),
         )
         .distinct()
         .repartition("row")
@@ -188,7 +186,8 @@ def with_personal_data(
     personal. A pattern is trusted if it has `min_confidence`, and `min_support` distinct values
     that are seeds or were discovered in an earlier iteration.
 
-    A null or empty text has no spans. Rows with null or repeated ids get the spans of their own
+    Texts, values and context words of any length count whole. A null or empty text has no spans,
+    and an empty table gives no rows. Rows with null or repeated ids get the spans of their own
     text. Other columns pass through, but one named `spans` is replaced.
     """
     if iterations < 1:

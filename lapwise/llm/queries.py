@@ -66,6 +66,8 @@ def dialogue_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
         "text",
         F.array_join(mask, "").alias("message_mask"),
         _listed(F.col("loss_spans"), "start", "end").alias("loss_spans"),
+        "offset",
+        "has_markup",
     )
 
 
@@ -82,6 +84,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *(_count(of_kind(kind)).alias(f"n_{kind}") for kind in pii.SEED_FORMS),
         F.sha2(_listed(of_kind(*pii.SEED_FORMS), *fields), 256).alias("base_sha256"),
         _listed(spans, *fields).alias("spans"),
+        _count(of_kind(pii.DISCOVERED)).alias(f"n_{pii.DISCOVERED}"),
     )
 
 

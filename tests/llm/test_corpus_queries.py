@@ -10,9 +10,9 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from lapwise.llm import pieces, queries, substring_dedup
+from lapwise.llm import jaccard_join, lexical_search, pieces, queries, substring_dedup
 from lapwise.llm.__main__ import QUERIES, main
-from lapwise.llm.corpus import read_corpus_table
+from lapwise.llm.corpus import in_fold, read_corpus_table
 from lapwise.session import JOB_ERRORS
 from lapwise.sources.tables import table_path
 from lapwise.statements import statement
@@ -68,6 +68,29 @@ def test_a_filtering_stage_returns_some_of_its_odd_rows_unchanged(spark, odd_cor
     assert counted(kept) and counted(kept) < counted(docs)
 
 
+def test_every_stage_takes_very_long_texts_and_odd_rows_whole(spark, odd_corpus):
+    rows = odd_documents()
+    docs = documents(spark, rows).withColumn("lang", F.when(F.col("doc_id") > 4, "xx"))
+    *filters, (_, tokenize) = corpus_pipeline.STAGES
+    assert len(tokenize(spark, docs, odd_corpus).drop("ids").collect()) == len(rows)
+    for _, stage in filters:
+        docs = materialize(stage(spark, docs, odd_corpus), "kept")
+    decoded = counted(pieces.decode_documents(tokenize(spark, docs, odd_corpus)))
+    assert all(decoded[row] == 1 for row in rows if len(row[1] or "") >= 100_000)
+
+
+@pytest.mark.parametrize("query", [queries.document_languages, queries.toxicity_scores])
+def test_held_out_labels_teach_nothing(spark, small_data, tmp_path, query):
+    for name, column, held_out, other in [
+        ("documents", "lang", in_fold(1, 3), "xx"),
+        ("labels", "toxic", in_fold(2, 4), 1 - F.col("toxic")),
+    ]:
+        rows = read_corpus_table(spark, small_data, name)
+        changed = rows.withColumn(column, F.when(held_out, other).otherwise(F.col(column)))
+        changed.write.parquet(table_path(str(tmp_path), name))
+    assert counted(query(spark, str(tmp_path))) == counted(query(spark, small_data))
+
+
 def test_each_stage_takes_out_what_was_planted_for_it(spark, small_data, tmp_path):
     items = read_corpus_table(spark, small_data, "benchmark")
     texts = dict(sample_rows(small_data, "documents", "text", "lang"))
@@ -127,7 +150,8 @@ def test_the_command_line_saves_a_query(spark, small_data, tmp_path):
 
 
 def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
-    work = cloudpickle.dumps([pieces.PieceCodec().encode, substring_dedup._passages])
+    steps = substring_dedup._passages, jaccard_join._link_tiles, lexical_search._search_trees
+    work = cloudpickle.dumps([pieces.PieceCodec().encode, *steps])
     script = "import pickle, sys; print(pickle.load(sys.stdin.buffer)[0]([b'hello'])[0].size)"
     command = [sys.executable, "-I", "-c", script]
     assert int(subprocess.check_output(command, input=work, cwd=tmp_path)) > 0

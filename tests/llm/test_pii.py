@@ -5,8 +5,10 @@ All addresses, numbers and keys here are made up for the tests.
 
 import random
 import re
+import string
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from lapwise.llm import pii, queries
@@ -79,7 +81,8 @@ def test_the_sample_corpus(spark, medium_data):
         seeds = plain_seeds(text)
         counts = (sum(own == kind for own, _, _ in seeds) for kind in RULES)
         expected[doc_id, *counts, sha256(",".join(":".join(map(str, s)) for s in seeds))] += 1
-    assert counted(queries.personal_data(spark, medium_data).drop("spans")) == expected
+    found = queries.personal_data(spark, medium_data)
+    assert counted(found.drop("spans", "n_identifier")) == expected
 
 
 def test_patterns_find_new_values_which_teach_further_patterns(spark):
@@ -92,6 +95,34 @@ def test_patterns_find_new_values_which_teach_further_patterns(spark):
     assert found_values(spark, texts) == {*local, "P_77/12"}
 
 
+def test_values_and_cue_words_of_any_length_count(spark):
+    cue, values = "Zugangs" * 12 + "kennung" + "." * 60, {"k9" * 150, "48213", "7"}
+    texts = [f"{cue} {value}" for value in [*values, *(f"u{n}@a.example" for n in range(12))]]
+    assert found_values(spark, [*texts, f"X{cue[1:]} 1234567"]) == values
+
+
+def test_confidences_are_those_of_a_plain_walk_over_the_graph(spark):
+    draws, seeds = random.Random(4), [f"u{n}@a.example" for n in range(60)]
+    others = [f"id{n}" for n in range(25)]
+    graph = {
+        cue: {*draws.sample(seeds, draws.randrange(15)), *draws.sample(others, draws.randint(1, 9))}
+        for cue in string.ascii_lowercase
+    }
+    beliefs = dict.fromkeys(seeds, 1.0)
+    for _ in range(pii.ITERATIONS):
+        best = Counter()
+        for values in graph.values():
+            known = [beliefs[value] for value in values if value in beliefs]
+            if len(known) >= 3 and (confidence := sum(known) / (len(values) + 1)) >= 0.61:
+                best |= Counter(dict.fromkeys(values.difference(seeds), confidence))
+        beliefs = dict.fromkeys(seeds, 1.0) | {value: 0.9 * best[value] for value in best}
+
+    rows = list(enumerate(f"{cue} {value}" for cue in graph for value in graph[cue]))
+    found = pii.with_personal_data(documents(spark, rows), min_confidence=0.61).collect()
+    scores = {r.text[2:]: s.confidence for r in found for s in r.spans if s.kind == pii.DISCOVERED}
+    assert best and scores == pytest.approx(dict(best), abs=1e-5)
+
+
 def test_known_values_are_seeds_too(spark):
     texts = [f"member no. KX-{n:05} paid" for n in range(7)] + ["part AB-12345 shipped"]
     known = frame(spark, "value string", [(f"kx-{n:05}",) for n in range(6)] + [(None,)])
