@@ -3,7 +3,7 @@
 import json
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,14 +28,15 @@ def _without_nan(rows: DataFrame) -> DataFrame:
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, skip_damaged: bool = False
+    spark: SparkSession, data_dir: str, name: str, files: Column | None = None
 ) -> DataFrame:
     """Scan a table with its declared schema. NaN and absent columns are read as null.
 
-    A file that cannot be read is an error, unless `skip_damaged` is on.
+    A file that cannot be read is an error, unless `files`, a test of its `_metadata`, rules it out.
     """
-    reader = spark.read.schema(TABLES[name]).option("ignoreCorruptFiles", skip_damaged)
-    return _without_nan(reader.parquet(table_path(data_dir, name)))
+    reader = spark.read.schema(TABLES[name]).option("ignoreCorruptFiles", False)
+    rows = reader.parquet(table_path(data_dir, name))
+    return _without_nan(rows if files is None else rows.where(files))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -52,17 +53,19 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Some rows of plain values. Unlike `createDataFrame`, this runs no Python on executors."""
     names = StructType.fromDDL(schema).names
-    text = json.dumps([dict(zip(names, row, strict=True)) for row in rows])
-    listed = F.from_json(F.lit(text), f"array<struct<{schema}>>")
+    named = [dict(zip(names, row, strict=True)) for row in rows]
+    if not named:
+        return empty_frame(spark, schema)
+    listed = F.from_json(F.lit(json.dumps(named)), f"array<struct<{schema}>>")
     return spark.range(1, numPartitions=1).select(F.inline(listed))
 
 
 def read_table_if_present(
-    spark: SparkSession, data_dir: str, name: str, skip_damaged: bool = False
+    spark: SparkSession, data_dir: str, name: str, files: Column | None = None
 ) -> DataFrame:
     """Like `read_table`, but a table that has not been delivered yet has no rows."""
     if storage.exists(spark, table_path(data_dir, name)):
-        return read_table(spark, data_dir, name, skip_damaged)
+        return read_table(spark, data_dir, name, files)
     return empty_frame(spark, TABLES[name])
 
 

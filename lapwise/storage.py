@@ -14,6 +14,9 @@ from lapwise.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Stores rows and reads them back.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 class Entry(NamedTuple):
     """A file or folder inside a folder."""
@@ -34,10 +37,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def address_path(spark: SparkSession, path: str) -> str:
-    """The path within a file's full address, escaped as in the metadata of Spark's scans."""
+def address(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system, which means the same on every machine."""
     file_system, location = _resolve(spark, path)
-    return file_system.makeQualified(location).toUri().getRawPath()
+    return file_system.makeQualified(location).toString()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -68,6 +71,15 @@ def has_entries(spark: SparkSession, folder: str) -> bool:
     return any(_visible_entries(spark, folder))
 
 
+def entries(spark: SparkSession, path: str) -> Iterator[tuple[str, bool, int, int]]:
+    """What `task_files.entries` gives, through Spark's own file systems."""
+    file_system, location = _resolve(spark, path)
+    is_file = file_system.isFile(location)
+    for name, own_path, is_folder in [("", path, False)] if is_file else list_folder(spark, path):
+        status = file_system.getFileStatus(_resolve(spark, own_path)[1])
+        yield name, is_folder, status.getLen(), status.getModificationTime()
+
+
 @cache
 def _temporary_folder() -> tempfile.TemporaryDirectory:
     """A folder of this process's own, which goes away with it."""
@@ -104,12 +116,19 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Give a block its own `materialize`, whose tables last only until the block ends."""
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Give a block a new folder in shared working space, which lasts only until the block ends."""
     own_folder = new_work_folder(spark, purpose)
     make_folder(spark, own_folder)
     try:
-        yield lambda rows: _write_and_read(spark, rows, f"{own_folder}/{uuid.uuid4().hex}")
+        yield own_folder
     finally:
         file_system, location = _resolve(spark, own_folder)
         file_system.delete(location, True)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Keep]:
+    """Give a block its own `materialize`, whose tables last only until the block ends."""
+    with scratch_folder(spark, purpose) as folder:
+        yield lambda rows: _write_and_read(spark, rows, f"{folder}/{uuid.uuid4().hex}")
