@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lapwise.keys import SESSION_CAR_LAP
 from lapwise.operators.unions import union_all
 from lapwise.plans.feed_timing import with_lap_key
-from lapwise.sinks.versioned import UpsertTable
+from lapwise.sinks.versioned import LandingIndex, UpsertTable
 from lapwise.sources.schemas import FEED_DURATIONS
 from lapwise.storage import scratch_tables
 
@@ -26,7 +26,8 @@ class CorrectedLaps:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._table = UpsertTable(spark, path, _SCHEMA, [*SESSION_CAR_LAP, "receipt"])
+        weeks = LandingIndex(spark, f"{path}/_weeks", "session_key", "first_landed_at")
+        self._table = UpsertTable(spark, path, _SCHEMA, [*SESSION_CAR_LAP, "receipt"], index=weeks)
 
     def read(self) -> DataFrame:
         """Each lap's current values, its number of `versions` and its `first_landed_at`."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapwise.keys import SEASON
 from lapwise.operators.windows import with_run_number
-from lapwise.sinks.versioned import UpsertTable
+from lapwise.sinks.versioned import LandingIndex, UpsertTable
 
 log = logging.getLogger(__name__)
 
@@ -22,7 +22,8 @@ class StandingsHistory:
     """A stored table with one version per change in an entrant's position, points or wins."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = UpsertTable(spark, path, _SCHEMA, [*_ENTRANT, "valid_from"])
+        weeks = LandingIndex(spark, f"{path}/_weeks", "season_id", "valid_from")
+        self._table = UpsertTable(spark, path, _SCHEMA, [*_ENTRANT, "valid_from"], index=weeks)
 
     def read(self) -> DataFrame:
         """Every version, with the `snapshots` that showed it. The last has no `valid_to`."""

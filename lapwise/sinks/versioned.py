@@ -5,25 +5,32 @@ counts once Spark has marked it `_SUCCESS` and is never touched again, so a job
 moment leaves the last good table readable. There must be one writer at a time.
 
 Every folder is partitioned by blocks of the leading key and sorted by all keys. A lookup filters
-on them, so it reads what it is after and not the table's history.
+on them, so it reads what it is after and not the table's history. A week's delivery, though, has
+keys in nearly every block. Tables that take such batches have a `LandingIndex`, and then a set of
+blocks for each week in which keys first landed. A lookup opens only the weeks of its own keys.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lapwise import storage
 from lapwise.operators.joins import join_group
-from lapwise.operators.pruning import key_block, key_ranges
+from lapwise.operators.pruning import BLOCKS, key_block, key_ranges
 from lapwise.operators.unions import conform
-from lapwise.session import batched_listing
+from lapwise.session import SMALL_TASKS, batched_listing, default_settings
 from lapwise.sources.tables import empty_frame
 
 _VERSION = "_version"
 _FOLDER = "folder"
 _BLOCK = "_block"
+_WEEK = "_week"
+_WEEK_SECONDS = 7 * 86_400
+_MONDAY_TO_EPOCH = 3 * 86_400
 
 _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
@@ -32,6 +39,10 @@ _WRITE_OPTIONS = {
 }
 
 
+def _any_of(names: Iterable) -> str:
+    return "{" + ",".join(map(str, names)) + "}"
+
+
 class _Folder(NamedTuple):
     """A folder that stands for the versions `since` to `version`, `merges` merges deep."""
 
@@ -49,26 +60,45 @@ class AppendOnlyTable:
 
     Rows are arranged by the columns of `key`, the first of which is an integer that is never null.
     Whenever `merge_every` folders of the same depth have piled up, they are merged into one. So
-    folders stay few, while old rows are rewritten ever more rarely.
+    folders stay few, while old rows are rewritten ever more rarely. Tables with the same first key
+    can share an `index`.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], merge_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        merge_every: int = 16,
+        index: "LandingIndex | None" = None,
     ):
         self._spark = spark
         self._path = path
         self._schema = schema
         self._key = key
         self._merge_every = merge_every
+        self._index = index
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Commit `rows`, and return them as they were stored."""
-        version = self._next_version()
-        stored = self._write(rows, _Folder(version, version, 0))
+        version, block = self._next_version(), key_block(self._key[0])
+        folder = _Folder(version, version, 0)
+        if self._index is None:
+            self._write(rows.withColumn(_BLOCK, block), folder)
+        else:
+            needed = {*StructType.fromDDL(self._schema).names, self._index.time}
+            # The rows are gone through for their keys first, and then in full.
+            rows = rows.select([name for name in rows.columns if name in needed]).persist()
+            try:
+                dated = join_group(rows, self._index.enter(rows), self._key[:1], "left")
+                self._write(dated.withColumn(_BLOCK, F.zeroifnull(_WEEK) * BLOCKS + block), folder)
+            finally:
+                rows.unpersist()
         while pile := self._full_pile():
             merged = _Folder(self._next_version(), pile[-1].since, pile[-1].merges + 1)
             self._write(self._current(self._scan(pile)), merged)
-        return stored
+        return self._scan([folder]).drop(_VERSION, _BLOCK)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The table's rows, or those that equal a row of `only` in the columns that it has.
@@ -81,10 +111,11 @@ class AppendOnlyTable:
         else:
             # The second key picks a few cars out of a session with very many.
             finer = [name for name in self._key[1:2] if (name, "bigint") in only.dtypes]
-            wanted = key_ranges(only, self._key[0], *finer)
-            nearby = self._scan(folders, wanted.blocks).where(wanted.covers)
+            blocks, covers = key_ranges(only, self._key[0], *finer)
+            dated = self._index.blocks_by_week(only, blocks) if self._index else []
+            nearby = self._scan(folders, blocks + dated).where(covers)
             rows = join_group(nearby, only, only.columns, "left_semi")
-        return (self._current(rows) if len(folders) > 1 else rows).drop(_VERSION)
+        return (self._current(rows) if len(folders) > 1 else rows).drop(_VERSION, _BLOCK)
 
     def obsolete_folders(self) -> list[str]:
         """The folders that no new reader needs, for a retention job to clear."""
@@ -123,23 +154,59 @@ class AppendOnlyTable:
         return pile if is_full else []
 
     def _scan(self, folders: list[_Folder], blocks: list[int] | None = None) -> DataFrame:
-        schema = f"{self._schema}, {_VERSION} int"
-        if not folders:
+        """The rows of some folders. Given `blocks`, the files of others are not even listed."""
+        schema = f"{self._schema}, {_VERSION} int, {_BLOCK} int"
+        if not folders or blocks == []:
             return empty_frame(self._spark, schema)
-        reader = self._spark.read.schema(f"{schema}, {_FOLDER} string, {_BLOCK} int")
-        with batched_listing(self._spark):
-            rows = reader.option("basePath", self._path).parquet(*map(self._path_of, folders))
-        if blocks is not None:
-            rows = rows.where(F.col(_BLOCK).isin(blocks))
-        return rows.drop(_FOLDER, _BLOCK)
-
-    def _write(self, rows: DataFrame, folder: _Folder) -> DataFrame:
-        placed = conform(rows, self._schema).withColumns(
-            {_VERSION: F.lit(folder.version), _BLOCK: key_block(self._key[0])}
-        )
+        pattern = f"{self._path}/{_any_of(folder.name for folder in folders)}"
+        pattern += f"/{_BLOCK}={_any_of(blocks)}" if blocks else ""
+        reader = self._spark.read.schema(f"{schema}, {_FOLDER} string")
+        try:
+            with batched_listing(self._spark):
+                return reader.option("basePath", self._path).parquet(pattern).drop(_FOLDER)
+        except AnalysisException as error:
+            if not blocks or error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return empty_frame(self._spark, schema)
+
+    def _write(self, rows: DataFrame, folder: _Folder) -> None:
+        placed = conform(rows, f"{self._schema}, {_BLOCK} int")
+        placed = placed.withColumn(_VERSION, F.lit(folder.version))
         arranged = placed.hint("rebalance", _BLOCK).sortWithinPartitions(_BLOCK, *self._key)
-        arranged.write.options(**_WRITE_OPTIONS).parquet(self._path_of(folder), partitionBy=_BLOCK)
-        return self._scan([folder]).drop(_VERSION)
+        writer = arranged.write.options(**_WRITE_OPTIONS).partitionBy(_BLOCK)
+        with default_settings(self._spark, SMALL_TASKS):
+            writer.parquet(self._path_of(folder))
+
+
+class LandingIndex(AppendOnlyTable):
+    """The week in which each value of a key first landed, going by the rows' `time`.
+
+    A key keeps its week for good, so its late rows and corrections lie beside its first ones. It is
+    entered before any of its rows are stored. Rows whose key has no entry go to a week 0, which
+    every lookup reads.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, time: str = "landed_at"):
+        super().__init__(spark, path, f"{key} bigint, {_WEEK} int", [key])
+        self.time = time
+
+    def enter(self, rows: DataFrame) -> DataFrame:
+        """Enter the new keys of rows that have a time. Returns the entries for all their keys."""
+        (key,) = self._key
+        blocks, covers = key_ranges(rows, key)
+        known = self._scan(self._live(), blocks).where(covers).select(key, _WEEK)
+        if self.time not in rows.columns:
+            return known
+        week = F.floor((F.unix_seconds(F.min(self.time)) + _MONDAY_TO_EPOCH) / _WEEK_SECONDS)
+        new = rows.groupBy(key).agg(week.alias(_WEEK)).dropna().join(known, key, "left_anti")
+        return known if new.isEmpty() else known.union(self.write(new))
+
+    def blocks_by_week(self, wanted: DataFrame, blocks: list[int]) -> list[int]:
+        """Where the rows of the wanted keys lie, which belong to these `blocks`."""
+        (key,) = self._key
+        entries = self._scan(self._live(), blocks).join(wanted.select(key).distinct(), key, "semi")
+        found = entries.select(F.col(_WEEK) * BLOCKS + F.col(_BLOCK)).distinct()
+        return sorted(block for (block,) in found.collect())
 
 
 class UpsertTable(AppendOnlyTable):
@@ -151,3 +218,25 @@ class UpsertTable(AppendOnlyTable):
     def _current(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc(_VERSION)))
         return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+
+class Snapshot:
+    """A small table that a write replaces as a whole. A write that is stopped changes nothing."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._spark = spark
+        self._path = path
+        self._schema = schema
+
+    def read(self) -> DataFrame:
+        """The rows of the last complete write, or none."""
+        for entry in reversed(storage.list_folder(self._spark, self._path)):
+            if storage.exists(self._spark, f"{entry.path}/_SUCCESS"):
+                return self._spark.read.schema(self._schema).parquet(entry.path)
+        return empty_frame(self._spark, self._schema)
+
+    def write(self, rows: DataFrame) -> None:
+        """Commit `rows` as the next version. Older ones stay, for a retention job to clear."""
+        versions = [int(entry.name) for entry in storage.list_folder(self._spark, self._path)]
+        writer = conform(rows, self._schema).write.options(**_WRITE_OPTIONS)
+        writer.parquet(f"{self._path}/{max(versions, default=0) + 1:08d}")

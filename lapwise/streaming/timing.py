@@ -123,11 +123,10 @@ class PitLapMatch(DerivingStream):
         pit_row_id bigint, lap_row_id bigint, {_LAP}, seconds_into_lap double,
         lane_duration double"""
     fact_schema = f"feed string, {_LAP}, row_id bigint, time timestamp, lane_duration double"
-    key = ("pit_row_id", "lap_row_id")
-    group = SESSION_CAR_LAP
+    key = group = SESSION_CAR_LAP
 
     def _open_table(self, path: str) -> AppendOnlyTable:
-        return AppendOnlyTable(self.spark, path, self.schema, self.group)
+        return AppendOnlyTable(self.spark, path, self.schema, self.key, index=self.index)
 
     def _changes(self) -> DataFrame:
         feeds = {
@@ -152,4 +151,4 @@ class PitLapMatch(DerivingStream):
             .distinct()
         )
         stored = self.table.read(only=stops.select(*self.group))
-        self.table.write(pairs.join(stored, list(self.key), "left_anti"))
+        self.table.write(pairs.join(stored, ["pit_row_id", "lap_row_id"], "left_anti"))

@@ -36,6 +36,7 @@ class WeatherIngest(TableStream):
         return self._landed("weather_responses")
 
     def _merge(self, batch: DataFrame) -> None:
+        self.index.enter(batch)
         stored = F.col("stored_row_id")
         newer = (
             self.table.read(only=batch.select(*SESSION))
