@@ -12,31 +12,23 @@ from lapwise import storage
 from lapwise.keys import RACE, SEASON
 from lapwise.layouts import reporting
 from lapwise.layouts.forms import Layout
-from lapwise.operators.unions import prefer, union_all
+from lapwise.operators.joins import join_group
+from lapwise.operators.unions import hold
 from lapwise.plans import core_timing, results, schedule, standings
+from lapwise.plans.combined import CORE
 from lapwise.quality.completeness import load_report
 from lapwise.session import JOB_ERRORS, error_summary, run_concurrently
 from lapwise.sinks.folders import publish_csv
-from lapwise.sources.published import read_published, stack_tables
+from lapwise.sources.deliveries import Deliveries, is_read_failure
+from lapwise.sources.published import feed_seasons, read_published
 from lapwise.sources.schemas import RESULTS_TABLES
-from lapwise.sources.tables import (
-    empty_frame,
-    in_seasons,
-    literal_frame,
-    read_table_if_present,
-    table_path,
-)
+from lapwise.sources.tables import in_seasons, literal_frame, table_path
 
 log = logging.getLogger(__name__)
 
 LOAD_REPORT = "_reports/load_report"
 PROBLEMS = "_reports/problems"
 
-# Spark's error class for an input file that it cannot read.
-_DAMAGED_FILE = "FAILED_READ_FILE"
-_KEPT = "table_name string, season_id bigint, round_no int"
-_LOGGED_ROUNDS = 20
-
 
 class BuildFailed(RuntimeError):
     """Tables could not be written, for another reason than a missing or damaged source."""
@@ -49,9 +41,9 @@ class CoreBuild:
     Attributes:
         seasons: The seasons that it covered, or `None` for all.
         written: The rows written, by table.
-        problems: What went wrong, by source or table. `<destination>/_reports/problems` lists
-            them, with every round that kept its published rows because of a damaged file.
-        failed: The tables that could not be written.
+        problems: What went wrong, by source, file or table, as `<destination>/_reports/problems`
+            lists it. `<destination>/_reports/damage` has the races held for each unreadable file.
+        failed: The error of each table that could not be written.
         missing_datasets: How many results, lap sets and weather sets of started rounds have not
             arrived. `<destination>/_reports/load_report` lists them.
     """
@@ -59,7 +51,7 @@ class CoreBuild:
     seasons: Sequence[int] | None
     written: dict[str, int] = field(default_factory=dict)
     problems: dict[str, str] = field(default_factory=dict)
-    failed: set[str] = field(default_factory=set)
+    failed: dict[str, Exception] = field(default_factory=dict)
     missing_datasets: int = 0
 
     def report(self, name: str, problem: str) -> None:
@@ -70,10 +62,11 @@ class CoreBuild:
         """Note whether `write` succeeds, so that a failure does not stop the other tables."""
         try:
             write()
-            self.failed.discard(name)
+            self.failed.pop(name, None)
+            self.problems.pop(name, None)
         except JOB_ERRORS as error:
             self.report(name, error_summary(error))
-            self.failed.add(name)
+            self.failed[name] = error
 
     def attempt_all(
         self, spark: SparkSession, write: Callable[[Layout], None], layouts: Iterable[Layout]
@@ -116,67 +109,14 @@ def _write_load_report(sources: Mapping[str, DataFrame], as_of: datetime, destin
     return gaps.get["missing"]
 
 
-def _endangered_rows(
-    published: Mapping[Layout, DataFrame], readable: Mapping[Layout, DataFrame]
-) -> dict[Layout, DataFrame]:
-    """The published rows that a build from the readable files alone could lose.
-
-    A damaged file does not tell what it held. So these are all rounds of which any table now has
-    fewer rows, and all of the tables that are drawn from a season's standings as a whole.
-    """
-    by_round = [layout for layout in readable if "round_no" in layout.columns]
-    if not by_round:
-        return dict(published)
-
-    def sizes(tables: Mapping[Layout, DataFrame], sign: int) -> DataFrame:
-        chosen = {layout: tables[layout] for layout in by_round}
-        return stack_tables(chosen, lambda rows: rows.select(*RACE, F.lit(sign).alias("gain")))
-
-    both = sizes(readable, 1).union(sizes(published, -1))
-    gains = both.groupBy("table_name", *RACE).agg(F.sum("gain").alias("gain"))
-    shrunk = storage.materialize(gains.where("gain < 0").select(*RACE), "unreadable-rounds")
-    return {
-        layout: rows.join(shrunk, list(RACE), "left_semi") if layout in by_round else rows
-        for layout, rows in published.items()
-    }
-
-
-def _salvage(
-    spark: SparkSession,
-    readable: Mapping[Layout, DataFrame],
-    destination: str,
-    feed_folders: DataFrame | None,
-    build: CoreBuild,
-) -> DataFrame:
-    """Publish what can be read beside what could otherwise be lost, and list the latter."""
-
-    def own(layout: Layout, rows: DataFrame) -> DataFrame:
-        if feed_folders is None:
-            return rows
-        foreign = feed_folders.where(F.col("table_name") == layout.name)
-        return rows.join(foreign, list(SEASON), "left_anti")
-
-    readable = {layout: own(layout, rows) for layout, rows in readable.items()}
-    published = {
-        layout: own(layout, in_seasons(read_published(spark, destination, layout), build.seasons))
-        for layout in readable
-    }
-    endangered, kept = _endangered_rows(published, readable), [empty_frame(spark, _KEPT)]
-    with storage.scratch_tables(spark, "carried-over") as keep:
-
-        def publish(layout: Layout) -> None:
-            unit = RACE if "round_no" in layout.columns else SEASON
-            carried = keep(endangered[layout])
-            rows = prefer(carried, readable[layout].select(carried.columns), unit)
-            build.written[layout.name] = publish_csv(rows, layout, destination)
-            kept.append(carried.select(F.lit(layout.name).alias("table_name"), *unit))
-
-        build.attempt_all(spark, publish, readable)
-        listed = storage.materialize(union_all(kept).distinct(), "kept-rounds")
-    rounds = listed.select(*RACE).dropna().distinct().orderBy(*RACE)
-    for season, round_no in rounds.take(_LOGGED_ROUNDS):
-        log.error("Season %d, round %d is unreadable and keeps its rows.", season, round_no)
-    return listed.withColumn("problem", F.lit("unreadable, so the published rows are kept"))
+def _held_for(layout: Layout, lost: DataFrame) -> DataFrame:
+    """The races, or for the standings the seasons, that a table keeps as they were published."""
+    origin = F.col("table_name")
+    if "round_no" not in layout.columns:
+        return lost.where(origin == "standings").select(*SEASON).dropna()
+    if layout is reporting.SEASON_SCHEDULE:
+        lost = lost.where(origin == "event_schedule")
+    return lost.select(*RACE).dropna()
 
 
 def build_core(
@@ -185,15 +125,17 @@ def build_core(
     destination: str,
     as_of: datetime,
     seasons: Sequence[int] | None = None,
-    feed_folders: DataFrame | None = None,
+    before_timing: Callable[[], None] | None = None,
 ) -> CoreBuild:
     """Publish the reporting tables of `seasons`, or of all, as they stand at `as_of`.
 
-    A season's table is replaced when it has rows and kept when it has none. Nothing that goes
-    wrong with one source or round stops the rest, and all of it is reported. A missing source has
-    no rows. A table that meets a damaged file is built from the other files, and the rounds that
-    would lose rows keep those that were published. The `feed_folders` (`table_name`, `season_id`)
-    number their rounds differently, and are then left as they are.
+    A season's table is replaced when it has rows and kept when it has none, or when the feed has
+    filled it. Nothing that goes wrong with one source or file stops the rest, and all of it is
+    reported. A missing source has no rows, and neither has an unreadable file. If an earlier build
+    read that file, every race that it had rows for is held: all tables keep the race as it was
+    published, whatever else has arrived, until the file can be read again.
+
+    With `before_timing`, the five timing tables are published only once that has succeeded.
 
     Raises:
         BuildFailed: After the other tables are done, if one could not be written.
@@ -202,36 +144,52 @@ def build_core(
     for name in RESULTS_TABLES:
         if not storage.exists(spark, table_path(data_dir, name)):
             build.report(name, "the source is missing")
+    deliveries = Deliveries(spark, data_dir, destination, CORE, RESULTS_TABLES)
+    deliveries.record(deliveries.lost())
 
-    def sources(skip_damaged: bool) -> dict[str, DataFrame]:
-        return {
-            name: in_seasons(read_table_if_present(spark, data_dir, name, skip_damaged), seasons)
-            for name in RESULTS_TABLES
-        }
+    def sources() -> dict[str, DataFrame]:
+        return {name: in_seasons(rows, seasons) for name, rows in deliveries.tables().items()}
 
-    tables, kept = core_tables(sources(skip_damaged=False), as_of), [empty_frame(spark, _KEPT)]
+    def publish_all(layouts: Iterable[Layout], keep: storage.Keep) -> None:
+        tables = core_tables(sources(), as_of)
+        lost = keep(deliveries.lost()) if deliveries.damaged else None
 
-    def publish(layout: Layout) -> None:
-        build.written[layout.name] = publish_csv(tables[layout], layout, destination)
+        def publish(layout: Layout) -> None:
+            rows = tables[layout]
+            if lost is not None:
+                published = in_seasons(read_published(spark, destination, layout), seasons)
+                rows = keep(hold(_held_for(layout, lost), published, rows))
+            if layout in reporting.TIMING_TABLES:
+                rows = join_group(rows, feed_seasons(spark, destination, layout), SEASON, "anti")
+            build.written[layout.name] = publish_csv(rows, layout, destination)
 
-    def salvage() -> None:
-        damaged = [each for each in tables if _DAMAGED_FILE in build.problems.get(each.name, "")]
-        if damaged:
-            readable = core_tables(sources(skip_damaged=True), as_of)
-            readable = {layout: readable[layout] for layout in damaged}
-            kept.append(_salvage(spark, readable, destination, feed_folders, build))
+        build.attempt_all(spark, publish, layouts)
+
+    def publish_readable(layouts: Sequence[Layout]) -> None:
+        with storage.scratch_tables(spark, "held-races") as keep:
+            publish_all(layouts, keep)
+            if any(map(is_read_failure, build.failed.values())):
+                deliveries.survey(trust_unchanged=False)
+                deliveries.record(deliveries.lost())
+                publish_all(layouts, keep)
 
     def write_load_report() -> None:
-        build.missing_datasets = _write_load_report(sources(skip_damaged=True), as_of, destination)
+        build.missing_datasets = _write_load_report(sources(), as_of, destination)
 
     def write_problems() -> None:
+        build.problems |= deliveries.problems()
         found = literal_frame(spark, build.problems.items(), "table_name string, problem string")
-        union_all([*kept, found]).write.mode("overwrite").parquet(f"{destination}/{PROBLEMS}")
-
-    build.attempt_all(spark, publish, tables)
-    build.attempt("salvage", salvage)
-    build.attempt(LOAD_REPORT, write_load_report)
-    build.attempt(PROBLEMS, write_problems)
+        found.write.mode("overwrite").parquet(f"{destination}/{PROBLEMS}")
+
+    waiting = reporting.TIMING_TABLES if before_timing else ()
+    publish_readable([layout for layout in reporting.ALL_TABLES if layout not in waiting])
+    try:
+        if before_timing:
+            before_timing()
+            publish_readable(waiting)
+    finally:
+        build.attempt(LOAD_REPORT, write_load_report)
+        build.attempt(PROBLEMS, write_problems)
     if build.missing_datasets:
         log.warning("Started rounds lack %d datasets; see %s.", build.missing_datasets, LOAD_REPORT)
     if build.failed:

@@ -99,8 +99,8 @@ class Layout:
         )
         return records.select(*values, *SEASON)
 
-    def decode(self, records: DataFrame) -> DataFrame:
-        """Turn text records into typed rows.
+    def decode(self, records: DataFrame, *also: Column | str) -> DataFrame:
+        """Turn text records into typed rows, followed by the columns in `also`.
 
         A column is read from the last of its fields that the records have, and is null if they
         have none of them.
@@ -111,4 +111,4 @@ class Layout:
             if header in present:
                 sources[column] = (F.col(header), form)
         values = (form.read(text).alias(column) for column, (text, form) in sources.items())
-        return records.select(*SEASON, *values)
+        return records.select(*SEASON, *values, *also)

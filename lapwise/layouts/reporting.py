@@ -4,6 +4,9 @@ Dashboards and SQL downstream bind to these table names, headers and column orde
 fields go at the end.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from lapwise.layouts.forms import (
     BIGINT,
     DATE,
@@ -223,3 +226,11 @@ ALL_TABLES = (
     CONSTRUCTOR_STANDINGS,
     CONSTRUCTOR_POINTS,
 )
+
+_AMOUNTS = "points q1_seconds lap_time_seconds total_laps pit_in_seconds track_temp".split()
+
+
+def control_amount(layout: Layout) -> Column:
+    """A table's main measure, whose sum shows whether a copy of it is intact. Null without one."""
+    own = (F.col(name) for name in _AMOUNTS if name in layout.columns)
+    return next(own, F.lit(None)).cast("double")

@@ -38,3 +38,10 @@ def prefer(preferred: DataFrame, fallback: DataFrame, keys: Sequence[str]) -> Da
     """Take each group whole from `preferred` if it has rows there, else from `fallback`."""
     covered = preferred.select(*keys).distinct()
     return preferred.unionByName(join_group(fallback, covered, keys, "left_anti"))
+
+
+def hold(held: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """The `old` rows of the groups that are `held`, be they none, and the `new` of all others."""
+    groups = held.distinct()
+    carried = join_group(old, groups, groups.columns, "left_semi")
+    return carried.union(join_group(new, groups, groups.columns, "left_anti").select(old.columns))

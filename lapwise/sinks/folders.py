@@ -10,6 +10,7 @@ from lapwise.keys import RACE, SEASON
 from lapwise.layouts.dialect import WRITE_OPTIONS
 from lapwise.layouts.forms import Layout
 from lapwise.session import COMPILABLE_CODE, SMALL_TASKS, batched_listing, default_settings
+from lapwise.sources.tables import empty_frame
 
 log = logging.getLogger(__name__)
 
@@ -51,17 +52,30 @@ def publish_csv(
     destination: str,
     order: Sequence[Column | str] = (),
     keep_other_seasons: bool = True,
+    stem: str = "part",
 ) -> int:
-    """Write `<destination>/<table>/season_id=<n>/*.csv` and return the number of rows.
+    """Write `<destination>/<table>/season_id=<n>/<stem>-*.csv` and return the number of rows.
 
     Each season that has rows is replaced as a whole. The others are left as they are, unless
     `keep_other_seasons` is off.
     """
     records = layout.encode(_arrange(rows.select(*SEASON, *layout.columns), [*SEASON, *order]))
     path = f"{destination}/{layout.name}"
-    return _replace_folders(
-        records, path, SEASON, keep_other_seasons, format="csv", **WRITE_OPTIONS
-    )
+    options = {**WRITE_OPTIONS, "format": "csv", "mapreduce.output.basename": stem}
+    return _replace_folders(records, path, SEASON, keep_other_seasons, **options)
+
+
+def publish_as_empty(spark: SparkSession, layout: Layout, destination: str, season: int) -> None:
+    """Replace one season of a CSV table by its header alone."""
+    header = empty_frame(spark, ", ".join(f"`{name}` string" for name in layout.headers))
+    writer = header.write.mode("overwrite").options(**WRITE_OPTIONS)
+    writer.csv(f"{destination}/{layout.name}/season_id={season:d}")
+
+
+def publish_seasons(rows: DataFrame, path: str) -> int:
+    """Replace exactly the seasons that `rows` has in a Parquet table, and return its row count."""
+    arranged = rows.hint("rebalance", *SEASON)
+    return _replace_folders(arranged, path, SEASON, keep_others=True, format="parquet")
 
 
 def publish_rounds(rows: DataFrame, path: str, run_no: int) -> int:

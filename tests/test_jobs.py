@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapwise.jobs import core_build, queries, reports, weekly
-from lapwise.jobs.core_build import LOAD_REPORT, PROBLEMS, BuildFailed, build_core
+from lapwise.jobs.core_build import LOAD_REPORT, BuildFailed, build_core
 from lapwise.jobs.feed_build import NoFinishedRace, build_feed
 from lapwise.jobs.lap_corrections import CorrectedLaps
 from lapwise.jobs.mirror import mirror_folder
@@ -20,6 +20,7 @@ from lapwise.layouts import reporting
 from lapwise.plans import queries as tables
 from lapwise.quality.validation import audit_responses, validate_laps
 from lapwise.sinks.folders import publish_csv
+from lapwise.sources.deliveries import damage_report
 from lapwise.sources.landed_json import feeds_from_payloads
 from lapwise.sources.published import count_by_season, read_published
 from lapwise.sources.tables import read_table, read_tables
@@ -65,11 +66,10 @@ def sources(spark, tmp_path):
 
 def test_the_core_build_reports_gaps_and_publishes_the_rest(spark, sources, tmp_path):
     # A made-up delivery that is deliberately not Parquet.
-    (sources / "session_laps.parquet" / "round-2.parquet").write_text("torn in transit")
+    (torn := sources / "session_laps.parquet" / "round-2.parquet").write_text("torn in transit")
     build = build_core(spark, str(sources), str(tmp_path), NOW, seasons=[1])
 
-    assert {"standings", "session_weather", "lap_by_lap_data"} <= set(build.problems)
-    assert "complete_race_results" not in build.problems
+    assert set(build.problems) == {"standings", "session_weather", f"file:{torn}"}
     gaps = spark.read.parquet(str(tmp_path / LOAD_REPORT)).where("missing")
     assert rows_of(gaps, "season_id dataset") == [(1, "qualifying"), (1, "weather")]
     assert build.missing_datasets == 2
@@ -90,25 +90,22 @@ def test_a_damaged_round_keeps_its_published_rows_and_is_named(spark, sources, t
     out = str(tmp_path / "out")
     land_round(2)
     build_core(spark, str(sources), out, NOW)
-    from_feed = build_feed(spark, str(sources), out, NOW).replaced()
+    build_feed(spark, str(sources), out, NOW)
     before = rows_of(read_published(spark, out, reporting.LAPS))
 
     # The delivery of round 2 is deliberately damaged.
     (sources / "session_laps.parquet" / "delivery-2.parquet").write_text("torn in transit")
     land_round(3)
     land_round(2, season=2)
-    build_core(spark, str(sources), out, NOW, feed_folders=from_feed)
+    build_core(spark, str(sources), out, NOW)
 
     laps = read_published(spark, out, reporting.LAPS)
     assert rows_of(laps.where("round_no < 3")) == before
     assert rows_of(laps.where("round_no = 3"), "lap_number") == [(1,), (2,)]
     fastest = read_published(spark, out, reporting.FASTEST_LAPS).where("season_id = 1")
     assert rows_of(fastest, "round_no lap_time_seconds") == [(1, 80.5), (2, 80.0), (3, 80.0)]
-    named = spark.read.parquet(f"{out}/{PROBLEMS}").dropna()
-    assert rows_of(named, "table_name season_id round_no") == [
-        ("fastest_laps", 1, 2),
-        ("lap_by_lap_data", 1, 2),
-    ]
+    torn = f"file:{sources}/session_laps.parquet/delivery-2.parquet"
+    assert rows_of(damage_report(spark, out), "path season_id round_no") == [(torn, 1, 2)]
     assert "Season 1, round 2" in caplog.text
 
 
