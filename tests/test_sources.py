@@ -7,7 +7,7 @@ import pytest
 
 from lapwise.layouts import reporting
 from lapwise.sources.csv_catalog import describe_catalog, load_catalog, query_catalog
-from lapwise.sources.flat_files import FlatFiles
+from lapwise.sources.flat_files import judge_files, read_flat
 from lapwise.sources.landed_json import scan_feed
 from lapwise.sources.tables import FILE_AGE_SETTING, read_table, read_table_if_present, stream_table
 from tests.support import land, land_payloads, records, rows_of, settings
@@ -123,7 +123,7 @@ def test_sql_on_one_season_takes_quoted_names(spark, csv_folder):
 def test_a_single_season_file_is_read_by_its_headers(spark, tmp_path):
     path = tmp_path / "pit_stop_summary.csv"
     path.write_text("Driver,Round,LapNumber,PitInTime\nAAA,3,12.0,0 days 00:20:01.500000\n")
-    stops = FlatFiles.find(spark, {2026: str(tmp_path)}, reporting.PIT_STOPS).read(spark)
+    stops = read_flat(judge_files(spark, {2026: str(tmp_path)}), reporting.PIT_STOPS)
     assert rows_of(stops, "season_id round_no lap_number pit_in_seconds compound") == [
         (2026, 3, 12, 1201.5, None)
     ]
