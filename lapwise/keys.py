@@ -12,6 +12,8 @@ RESULT = (*RACE_CAR, "kind")
 SESSION = ("session_key",)
 SESSION_CAR = (*SESSION, "driver_number")
 SESSION_CAR_LAP = (*SESSION_CAR, "lap_number")
+# Bucketed laps have their session and car in one column too, which is never null.
+CAR_KEY = "car_key"
 
 
 class SessionKind:

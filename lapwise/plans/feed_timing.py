@@ -2,7 +2,7 @@
 
 Codes, stints and stops are reduced to one row per car and session before they meet the laps. So
 no join multiplies laps, and the laps are shuffled once, by car, which spreads even the largest
-session evenly.
+session evenly. Laps that are stored in buckets by car are not shuffled at all.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lapwise.functions.racing import is_fresh_tyre, is_fully_timed, stint_length, tyre_life
 from lapwise.functions.times import elapsed_seconds, parse_utc
-from lapwise.keys import SESSION, SESSION_CAR, SESSION_CAR_LAP
+from lapwise.keys import CAR_KEY, SESSION, SESSION_CAR, SESSION_CAR_LAP
 from lapwise.operators.joins import join_group
 from lapwise.operators.picks import drop_missing, first_per_key, latest_per_key
 from lapwise.operators.unions import union_labelled
@@ -112,7 +112,13 @@ def _with_stint(facts: DataFrame) -> DataFrame:
 
 def cars_with_laps(laps: DataFrame) -> DataFrame:
     """Each session and car number that has laps, a missing number included."""
-    return laps.select(*SESSION_CAR).distinct()
+    return laps.select(*SESSION_CAR, *{CAR_KEY}.intersection(laps.columns)).distinct()
+
+
+def _with_cars(laps: DataFrame, cars: DataFrame) -> DataFrame:
+    if CAR_KEY in laps.columns:
+        return laps.join(cars.drop(*SESSION_CAR), CAR_KEY)
+    return join_group(laps, cars, SESSION_CAR)
 
 
 def enrich_laps(
@@ -137,7 +143,7 @@ def enrich_laps(
         "tyre_life": tyre_life(stint.tyre_age_at_start, lap, stint.lap_start),
         "fresh_tyre": is_fresh_tyre(stint.isNotNull(), stint.tyre_age_at_start, F.col("has_ages")),
     }
-    matched = _with_stint(join_group(laps, cars, SESSION_CAR))
+    matched = _with_stint(_with_cars(laps, cars))
     return matched.withColumns(derived).drop("stints", "stops", "has_ages", "covering")
 
 
