@@ -11,7 +11,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapwise.session import is_local
+from lapwise.session import JOB_ERRORS, error_summary, is_local
+from lapwise.storage import scratch_tables
 
 log = logging.getLogger(__name__)
 
@@ -20,6 +21,8 @@ URL_SETTING = "spark.lapwise.database.url"
 DEFAULT_CONNECTIONS = 8
 
 _LOAD_ATTEMPTS = 3
+_PART = "lapwise_part"
+_ROWS_PER_PART = 1_000_000
 _ROWS_PER_INSERT = 10_000
 _DERBY = "jdbc:derby:"
 # Derby reports a successful drop as an error with this SQL state.
@@ -106,30 +109,58 @@ class Database:
         return counts.withColumn("row_count", F.col("row_count").cast("bigint"))
 
     def replace(self, table: str, rows: DataFrame, row_count: int) -> int:
-        """Make `row_count` rows the whole of a table, and return the database's count of them.
+        """Make `row_count` rows the whole of a table, and return that count once it is checked.
 
         The rows are loaded into a table of their own, which takes the old one's place in a
         single transaction. Readers never see half a table, and a failed load changes nothing.
-        An executor that is lost just after its commit has its rows sent again, so a load whose
-        count is off is thrown away and repeated.
+
+        Rows go in numbered parts, which the database counts one by one. A part can get lost with a
+        connection, or doubled by an executor that is lost just after its commit. Only such parts
+        are taken out and sent again.
         """
-        for _ in range(_LOAD_ATTEMPTS):
-            staging = f"loading_{uuid.uuid4().hex}"
+        staging = f"loading_{uuid.uuid4().hex}"
+        dealt = rows.repartition(max(self._max_connections, row_count // _ROWS_PER_PART))
+        with scratch_tables(self._spark, "database-parts") as keep:
+            # Once stored, a part has the same rows however often it is sent.
+            parts = keep(dealt.withColumn(_PART, F.spark_partition_id()))
+            sizes = dict(parts.groupBy(_PART).count().collect())
+            if (found := sum(sizes.values())) != row_count:
+                raise LoadMismatch(f"There are {found} rows for {table}, not {row_count}.")
             try:
-                self._load(staging, rows)
-                stored = self.count_rows(staging).first().row_count
-                if stored == row_count:
-                    self._swap(table, staging)
-                    return stored
-                log.warning("The database got %d rows for %s, not %d.", stored, table, row_count)
+                self._send(staging, parts.limit(0))
+                self._fill(staging, parts, sizes)
+                self._execute(f"ALTER TABLE {self.quote(staging)} DROP COLUMN {self.quote(_PART)}")
+                self._swap(table, staging)
             finally:
                 self._swap(staging, None)
-        raise LoadMismatch(f"Could not load {table} without lost or doubled rows.")
+        return row_count
 
-    def _load(self, table: str, rows: DataFrame) -> None:
-        # A shuffle, unlike the writer's own limit, leaves the parsing before it fully parallel.
-        writer = rows.repartition(self._max_connections).write.option("batchsize", _ROWS_PER_INSERT)
-        writer.jdbc(self._url, self.quote(table), properties=self._properties)
+    def _fill(self, table: str, parts: DataFrame, sizes: Mapping[int, int]) -> None:
+        """Send parts until the table holds each of them exactly once."""
+        pending, failure = parts, None
+        for _ in range(_LOAD_ATTEMPTS):
+            try:
+                self._send(table, pending)
+            except JOB_ERRORS as error:
+                failure = error
+                log.warning("Sending rows to the database broke off: %s", error_summary(error))
+            stored = dict(self.count_rows(table, _PART).collect())
+            wrong = sorted(part for part in sizes if stored.get(part) != sizes[part])
+            if not wrong:
+                return
+            log.warning("%d of %d parts did not arrive exactly once.", len(wrong), len(sizes))
+            chosen = f"{self.quote(_PART)} IN ({', '.join(map(str, wrong))})"
+            self._execute(f"DELETE FROM {self.quote(table)} WHERE {chosen}")
+            pending = parts.where(F.col(_PART).isin(wrong))
+        raise LoadMismatch("Could not load a table without lost or doubled rows.") from failure
+
+    def _send(self, table: str, rows: DataFrame) -> None:
+        writer = rows.write.options(batchsize=_ROWS_PER_INSERT, numPartitions=self._max_connections)
+        writer.jdbc(self._url, self.quote(table), "append", self._properties)
+
+    def _execute(self, statement: str) -> None:
+        with self._swapping, closing(self._connect()) as connection:
+            connection.createStatement().executeUpdate(statement)
 
     def _connect(self):
         java = self._spark._jvm.java

@@ -19,9 +19,9 @@ from lapwise.sinks.database import (
     session_database,
 )
 from lapwise.sinks.folders import publish_csv, publish_rounds, published_rounds
-from lapwise.sinks.versioned import AppendOnlyTable, UpsertTable
+from lapwise.sinks.versioned import AppendOnlyTable, LandingIndex, Snapshot, UpsertTable
 from lapwise.sources.published import read_published
-from tests.support import failing, frame, records_read, rows_of, settings
+from tests.support import failing, frame, records_read, rows_of, settings, utc
 
 
 def notes(spark, *rows):
@@ -147,6 +147,34 @@ def test_merges_of_merges_keep_every_appended_row(spark, tmp_path):
     assert len({Path(path).parent for path in table.read().inputFiles()}) == 2
 
 
+def test_a_key_keeps_the_week_in_which_it_first_landed(spark, tmp_path):
+    schema, weeks = "id bigint, note string", LandingIndex(spark, str(tmp_path / "weeks"), "id")
+    table = UpsertTable(spark, str(tmp_path / "notes"), schema, ["id"], merge_every=2, index=weeks)
+
+    def write(*rows):
+        table.write(frame(spark, f"{schema}, landed_at timestamp", list(rows)))
+
+    june, july = utc(2026, 6, 1), utc(2026, 7, 6)
+    write((1, "first", june), (2, "undated", None), (3, "undated", None))
+    write((1, "corrected", july), (2, "dated", july), (4, "first", utc(1969, 1, 1)))
+    write((5, "first", utc(2026, 6, 7, 23)))
+    expected = [(1, "corrected"), (2, "dated"), (3, "undated"), (4, "first"), (5, "first")]
+    assert rows_of(table.read(only=spark.range(9))) == rows_of(table.read()) == expected
+    week_of = dict(rows_of(weeks.read()))
+    assert week_of[1] == week_of[5] == week_of[2] - 5 and 3 not in week_of
+    assert len(table.read(only=spark.range(2, 3)).inputFiles()) == 2
+
+
+def test_a_snapshot_outlasts_a_stopped_write(spark, tmp_path):
+    snapshot = Snapshot(spark, str(tmp_path), "note string")
+    assert snapshot.read().isEmpty()
+    for note in ("old", "good"):
+        snapshot.write(notes(spark, (1, 1, note)))
+    with pytest.raises(JOB_ERRORS):
+        snapshot.write(failing(notes(spark, (1, 1, "lost")), "note"))
+    assert rows_of(snapshot.read()) == [("good",)]
+
+
 @pytest.mark.parametrize("url", [None, "", " "])
 def test_a_database_needs_an_address(spark, url):
     with pytest.raises(MissingAddress):
@@ -187,6 +215,27 @@ def test_a_database_table_is_replaced_whole_or_not_at_all(spark, database):
     assert rows_of(database.read("my notes")) == rows_of(new)
 
 
+def test_only_doubled_and_lost_parts_are_sent_again(spark, database, monkeypatch):
+    send, sent, part = database._send, [], F.col("lapwise_part")
+
+    def unreliable(table, rows):
+        sent.append([number for (number,) in rows_of(rows.select(part).distinct())])
+        if len(sent) != 2:
+            return send(table, rows)
+        send(table, rows.where(part != 5).union(rows.where(part == 3)))
+        return send(table, failing(rows, "id"))
+
+    monkeypatch.setattr(database, "_send", unreliable)
+    assert database.replace("ids", spark.range(800), 800) == 800
+    assert sent == [[], list(range(8)), [3, 5]]
+    assert rows_of(database.read("ids")) == rows_of(spark.range(800))
+
+    monkeypatch.setattr(database, "_send", lambda table, rows: send(table, rows.union(rows)))
+    with pytest.raises(LoadMismatch):
+        database.replace("ids", spark.range(5), 5)
+    assert database.read("ids").count() == 800
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark):
     shared = Path(spark.conf.get(storage.CHECKPOINT_SETTING))
     storage.materialize(spark.range(3), "lasting")
