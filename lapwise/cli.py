@@ -14,15 +14,19 @@ from lapwise import storage
 from lapwise.catalog import named_queries
 from lapwise.jobs.core_build import BuildFailed, build_core
 from lapwise.jobs.feed_build import NoFinishedRace, build_feed, feeds_from_tables
+from lapwise.jobs.flat_export import export_flat_files
 from lapwise.jobs.lap_corrections import CorrectedLaps
 from lapwise.jobs.mirror import FAILED, mirror_folder
+from lapwise.jobs.publication_diff import OverlappingFolders, compare_publications
 from lapwise.jobs.reports import MissingInput, publish_flat_reports, publish_reports
 from lapwise.jobs.response_ingest import ingest_responses
+from lapwise.jobs.season_archive import load_archive, register_archive
 from lapwise.jobs.standings_history import StandingsHistory
 from lapwise.jobs.weekly import weekly_refresh
 from lapwise.plans.combined import seasons_of_year
 from lapwise.quality.validation import audit_responses, validate_laps
 from lapwise.session import build_session
+from lapwise.sinks.bucketed import BucketedLaps
 from lapwise.sinks.database import (
     DEFAULT_CONNECTIONS,
     URL_SETTING,
@@ -31,7 +35,7 @@ from lapwise.sinks.database import (
     UnusableAddress,
 )
 from lapwise.sources.csv_catalog import query_catalog
-from lapwise.sources.flat_files import season_folders
+from lapwise.sources.flat_files import REJECTED, season_folders
 from lapwise.sources.landed_json import feeds_from_payloads
 from lapwise.sources.saved_responses import feeds_from_responses
 from lapwise.sources.tables import in_seasons, read_table, read_table_if_present, read_tables
@@ -57,6 +61,16 @@ STREAMS = {
 }
 MERGED_TABLES = {"corrected-laps": CorrectedLaps, "standings-history": StandingsHistory}
 
+# Errors whose message says it all.
+_REFUSALS = (
+    BuildFailed,
+    LoadMismatch,
+    MissingInput,
+    NoFinishedRace,
+    OverlappingFolders,
+    UnusableAddress,
+)
+
 
 def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
     configured = os.environ.get("DATABASE_URL") or spark.conf.get(URL_SETTING, None)
@@ -81,6 +95,10 @@ def _seasons(
     return sorted(season for (season,) in chosen)
 
 
+def _season_folders(spark: SparkSession, args: argparse.Namespace) -> dict[int, str]:
+    return season_folders(spark, args.tables) if args.season is None else {args.season: args.tables}
+
+
 def _require_store(spark: SparkSession, args: argparse.Namespace) -> None:
     if not storage.has_entries(spark, args.store):
         raise MissingInput(f"There is no stored table in {args.store}.")
@@ -95,7 +113,7 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
 
 def weekly(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Publish the core tables, then the feed tables, then mirror them to the database."""
-    database = _database(spark, args)
+    database = None if args.no_database else _database(spark, args)
     run = weekly_refresh(spark, args.data, args.out, database, args.as_of, _seasons(spark, args))
     return bool(run.problems)
 
@@ -105,11 +123,22 @@ def core(spark: SparkSession, args: argparse.Namespace) -> bool:
     return bool(build_core(spark, args.data, args.out, args.as_of, _seasons(spark, args)).problems)
 
 
-def feed(spark: SparkSession, args: argparse.Namespace) -> None:
+def feed(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Publish the five timing tables from the timing feed."""
-    feeds = args.read_feeds(spark, args.data)
+    if not args.read_feeds and not args.bucketed_laps:
+        seasons = _seasons(spark, args)
+        return bool(build_feed(spark, args.data, args.out, args.as_of, seasons).problems)
+    feeds = (args.read_feeds or feeds_from_tables)(spark, args.data)
+    if args.bucketed_laps:
+        feeds["feed_laps"] = BucketedLaps(spark, args.bucketed_laps).read()
     seasons = _seasons(spark, args, feeds["feed_sessions"])
     build_feed(spark, args.data, args.out, args.as_of, seasons, lambda *_: feeds)
+    return False
+
+
+def bucket_laps(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a delivery of feed laps to a table that is bucketed by session and car."""
+    BucketedLaps(spark, args.out, args.buckets).add(read_table(spark, args.data, "feed_laps"))
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -138,11 +167,31 @@ def reports(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def flat_reports(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Publish the five season reports from season folders of flat CSV files."""
-    if args.season is None:
-        folders = season_folders(spark, args.tables)
-    else:
-        folders = {args.season: args.tables}
-    return bool(publish_flat_reports(spark, folders, args.out).missing)
+    return bool(publish_flat_reports(spark, _season_folders(spark, args), args.out).missing)
+
+
+def flat_export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export the published tables as one ordered <season>/<table>.csv each."""
+    if not export_flat_files(spark, args.tables, args.out, args.seasons).files:
+        raise MissingInput(f"There are no such published tables in {args.tables}.")
+
+
+def archive(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Load season folders of flat CSV files into typed tables, and set unusable files aside."""
+    files = load_archive(spark, _season_folders(spark, args), args.out)
+    return not files.where(files.outcome == REJECTED).isEmpty()
+
+
+def archive_sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a file of SQL on the typed tables of an archive."""
+    _require_store(spark, args)
+    register_archive(spark, args.store)
+    _deliver(spark.sql(args.file.read_text(encoding="utf-8")), args)
+
+
+def diff(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the rows that were added and removed between two versions of the published tables."""
+    compare_publications(spark, args.old, args.new, args.out)
 
 
 def validate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -202,7 +251,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
 
     def feed_format(read_feeds: Callable, description: str) -> dict:
-        reader = {"dest": "read_feeds", "const": read_feeds, "default": feeds_from_tables}
+        reader = {"dest": "read_feeds", "const": read_feeds}
         return {"action": "store_const", **reader, "help": f"--data holds {description}"}
 
     options = {
@@ -228,6 +277,11 @@ def build_parser() -> argparse.ArgumentParser:
         },
         "--payloads": feed_format(feeds_from_payloads, "JSON Lines files of raw payloads"),
         "--responses": feed_format(feeds_from_responses, "saved responses, one JSON array each"),
+        "--no-database": {"action": "store_true", "help": "publish the files only"},
+        "--bucketed-laps": {"help": "take the laps from this table of bucket-laps"},
+        "--buckets": {"type": int, "help": "of a new table (default: the shuffle partitions)"},
+        "--old": {"required": True, "help": "folder of the earlier published tables"},
+        "--new": {"required": True, "help": "folder of the later published tables"},
         "--every": {"help": "keep running and look for files this often, as in '30 seconds'"},
         "--save": {"help": "new folder to write the result to as Parquet, instead of showing it"},
         "--show": {"type": int, "default": 20, "help": "how many rows to show"},
@@ -239,14 +293,19 @@ def build_parser() -> argparse.ArgumentParser:
     database = "--database-url --database-property --jdbc-class --connections"
     period = "--as-of --seasons --year"
     commands: dict[Command, str] = {
-        weekly: f"--data --out {period} {database}",
+        weekly: f"--data --out {period} {database} --no-database",
         core: f"--data --out {period}",
-        feed: f"--data --out {period} --payloads --responses",
+        feed: f"--data --out {period} --payloads --responses --bucketed-laps",
+        bucket_laps: "--data --out --buckets",
         refresh: f"--data --store --out {period}",
         ingest: "--data --out",
         mirror: f"--tables {database}",
         reports: "--tables --out",
         flat_reports: "--tables --season --out",
+        flat_export: "--tables --out --seasons",
+        archive: "--tables --season --out",
+        archive_sql: "file --store --save --show",
+        diff: "--old --new --out",
         validate: "--data --out",
         merge_laps: "--data --out",
         merge_standings: "--data --out",
@@ -275,6 +334,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("lapwise").setLevel(logging.INFO)
     try:
         return int(bool(args.command(build_session(), args)))
-    except (BuildFailed, LoadMismatch, MissingInput, NoFinishedRace, UnusableAddress) as reason:
+    except _REFUSALS as reason:
         log.error("%s", reason)
         return 1

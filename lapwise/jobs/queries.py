@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from lapwise.jobs import exports, reports, weekly
 from lapwise.jobs.core_build import build_core
 from lapwise.jobs.feed_build import build_feed, count_by_race
+from lapwise.jobs.flat_export import export_flat_files, rounds_in_files
 from lapwise.keys import RACE_CAR, SEASON, SESSION
 from lapwise.layouts import reporting
+from lapwise.plans import feed_timing
 from lapwise.plans import queries as tables
+from lapwise.plans.feed_calendar import race_calendar
 from lapwise.plans.queries import AS_OF
 from lapwise.session import run_concurrently
+from lapwise.sinks.bucketed import BucketedLaps
 from lapwise.sinks.database import session_database
 from lapwise.sinks.folders import publish_csv
 from lapwise.sources.published import count_by_season
@@ -45,6 +49,23 @@ def weekly_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return run.manifest.drop("checksum")
 
 
+def flat_csv_export(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Publish the tables, export them as single files, and show where each round lies in these."""
+    published, destination = (new_work_folder(spark, name) for name in ("tables", "flat-files"))
+    weekly.publish_tables(spark, data_dir, published, as_of)
+    export_flat_files(spark, published, destination)
+    return rounds_in_files(spark, destination)
+
+
+def bucketed_lap_table(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Store the feed's laps in buckets by car, and build the lap table without shuffling them."""
+    laps = BucketedLaps(spark, new_work_folder(spark, "bucketed-laps"))
+    laps.add(read_table(spark, data_dir, "feed_laps"))
+    about_cars = read_tables(spark, data_dir, "feed_stints", "feed_drivers", "feed_pits")
+    calendar = race_calendar(*read_tables(spark, data_dir, "feed_sessions", "feed_meetings"), as_of)
+    return feed_timing.lap_table(laps.read(), feed_timing.car_details(*about_cars), calendar)
+
+
 def championship_reports_publish(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
