@@ -5,20 +5,20 @@ its segments: one unit looks for sets with the same subset there, and a second f
 shingle more or less. By the pigeonhole principle any such allocation finds every partner, so each
 set takes the units whose lists in the index are shortest. That steers it around boilerplate.
 
-1. Texts with the same words are folded into one set.
-2. The subsets of all sets are counted. A set with `needed` subsets of its own has an allocation
+1. The subsets of all sets are counted. A set with `needed` subsets of its own has an allocation
    that costs nothing, and so no partner. That settles most of a corpus.
-3. The other sets are indexed by their subsets and one-deletion neighbours, and choose their probes.
-4. Each is compared with the most central member of every list that it probes. This unites a group
-   of near copies, however large, with about one comparison for each.
-5. Lists that still span several groups are worked through in tiles of bounded size.
+2. Of the others, copies are folded into one. They are indexed by their subsets and by those less
+   one shingle, and choose their probes.
+3. Each is compared with the most central set that its probes find. This unites a group of near
+   copies, however large, with one comparison for each member.
+4. The lists that still span several groups are worked through, in tiles of bounded size.
 
 Hashes only propose. Sets are compared by their words, and a tile gives just the links that unite
 groups, so the pairs within a group are never formed.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import groupby, islice
@@ -26,59 +26,34 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapwise.llm.batches import Columns, map_batches, per_text, text_chunks
-from lapwise.llm.corpus import Keep, possibly_listed, row_key, text_bytes, working_tables
-from lapwise.llm.shingle_sets import Segmented, ShingleSets, ranges
+from lapwise.llm.corpus import working_tables
+from lapwise.llm.segment_index import index_sets, screen
+from lapwise.llm.shingle_sets import Measure, ShingleSets
 from lapwise.operators.components import connected_components
 from lapwise.operators.joins import join_group
-from lapwise.operators.picks import drop_missing, first_per_key
 from lapwise.storage import materialize
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
-TILE_SHINGLES = 1 << 17
+TILE_SHINGLES = 1 << 16
 
 _LINKS_PER_BATCH = 10_000
-_ENTRY = ["set", "band"]
 _TILE = ["pivot", "probing_part", "listed_part"]
-_PROFILE = """
-    size long, digest binary, entries array<struct<band: int, needed: int, keys: array<long>>>"""
-_POSTINGS = "set long, band int, spare int, segment int, shorter boolean, key long"
 
 
-def _nested(sizes: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
-    return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)), values)
+def _are_similar(texts: list[bytes], others: list[bytes], measure: Measure) -> Columns:
+    places = {text: at for at, text in enumerate(dict.fromkeys(texts + others))}
+    sets = ShingleSets(list(places), measure)
+    return [[sets.similar(places[a], [places[b]])[0] for a, b in zip(texts, others)]]
 
 
-def _profile(texts: list[bytes], shingle_words: int, threshold: Fraction) -> Columns:
-    sets = ShingleSets(texts, shingle_words)
-    cut = Segmented.of(sets, threshold)
-    fields = {"band": cut.bands, "needed": cut.needed, "keys": _nested(cut.segments, cut.keys)}
-    entries = pa.StructArray.from_arrays(fields.values(), list(fields))
-    per_set = np.bincount(cut.texts, minlength=len(texts))
-    return sets.sizes, sets.digests(), _nested(per_set, entries)
-
-
-def _postings(
-    batches: Iterator[pa.RecordBatch], shingle_words: int, threshold: Fraction
-) -> Iterator[Columns]:
-    """Every subset, and every `shorter` one. An entry has `spare` units that it need not use."""
-    for chunk in text_chunks(batches):
-        cut = Segmented.of(ShingleSets(chunk["text"].to_pylist(), shingle_words), threshold)
-        by_entry = chunk["set"].to_numpy()[cut.texts], cut.bands, 2 * cut.segments - cut.needed
-        by_subset = [np.repeat(values, cut.segments) for values in by_entry]
-        by_subset.append(ranges(np.zeros_like(cut.segments), cut.segments))
-        yield *by_subset, np.zeros(len(cut.keys), bool), cut.keys
-        by_shingle = (values[cut.deleted_from] for values in by_subset)
-        yield *by_shingle, np.ones(len(cut.shorter_keys), bool), cut.shorter_keys
-
-
-def _link_tile(rows: list[dict], shingle_words: int, threshold: Fraction) -> Iterator[tuple]:
+def _link_tile(rows: list[dict], measure: Measure) -> Iterator[tuple]:
     """Compare each probing set with the members of its lists that are not yet in its group."""
-    sets = ShingleSets([row["text"] for row in rows], shingle_words)
+    sets = ShingleSets([row["text"] for row in rows], measure)
     groups, members = np.array([row["group"] for row in rows]), defaultdict(list)
     for at, row in enumerate(rows):
         for name in () if row["probing"] else row["lists"]:
@@ -88,99 +63,59 @@ def _link_tile(rows: list[dict], shingle_words: int, threshold: Fraction) -> Ite
             found = np.fromiter(set().union(*(members[name] for name in row["lists"])), np.int64)
             found = found[groups[found] != groups[at]]
             if len(found):
-                joined = np.unique(groups[found[sets.similar(at, found, threshold)]])
+                joined = np.unique(groups[found[sets.similar(at, found)]])
                 yield from ((groups[at], other) for other in joined)
                 groups[np.isin(groups, joined)] = groups[at]
 
 
-def _link_tiles(batches: Iterator[pa.RecordBatch], **measure) -> Iterator[Columns]:
+def _link_tiles(batches: Iterator[pa.RecordBatch], measure: Measure) -> Iterator[Columns]:
     rows = (row for chunk in text_chunks(batches) for row in chunk.to_pylist())
     tiles = (list(tile) for _, tile in groupby(rows, itemgetter(*_TILE)))
-    links = (link for tile in tiles for link in _link_tile(tile, **measure))
+    links = (link for tile in tiles for link in _link_tile(tile, measure))
     while batch := list(islice(links, _LINKS_PER_BATCH)):
         yield list(zip(*batch))
 
 
-def _screen(docs: DataFrame, measure: dict, keep: Keep) -> tuple[DataFrame, DataFrame]:
-    """Every row's `size` and `digest`, and the text of each `set` that may have a partner."""
-    profile = per_text(partial(_profile, **measure), _PROFILE, text_bytes())
-    profiled = docs.select(row_key().alias("row"), profile.alias("profile"))
-    number = F.monotonically_increasing_id().alias("set")
-    with working_tables(docs.sparkSession, "segment-subsets") as keep_here:
-        profiles = keep_here(profiled.select("row", number, "profile.*"))
-        rows = materialize(profiles.select("row.doc_id", "size", "digest"), "shingle-sets")
-        sets = first_per_key(drop_missing(profiles, "digest"), ["digest"], "set")
-        # One number for both, because this is the widest shuffle of the join.
-        entry = (F.col("set") * 64 + F.col("band")).alias("entry")
-        entries = sets.select("set", "row", "size", "digest", F.inline("entries"))
-        holders = entries.select(entry, F.explode("keys").alias("key")).groupBy("key")
-        holders = holders.agg(F.min("entry").alias("entry"), F.count("*").alias("holders"))
-        own = holders.where(F.col("holders") == 1).groupBy("entry").agg(F.count("*").alias("own"))
-        judged = entries.select("*", entry).join(own, "entry", "left")
-        unsettled = judged.where(F.zeroifnull("own") < F.col("needed"))
-        unsettled = keep(unsettled.select("set", "row", "size", "digest").distinct())
-    nearby = possibly_listed(docs, unsettled.select("row.doc_id"))
-    texts = nearby.select(row_key().alias("row"), text_bytes().alias("text"))
-    return rows, keep(first_per_key(texts, ["row"], "text").join(unsettled, "row").drop("row"))
+def _around_pivots(sets: DataFrame, measure: Measure) -> DataFrame:
+    """Give each set a `centre`: the most central set that it probes if they link, else itself."""
+    centre = F.struct("company", "set")
+    members = sets.select(F.explode("lists").alias("list"), centre.alias("pivot"))
+    by_list = members.groupBy("list").agg(F.max("pivot").alias("pivot"))
+    found = join_group(sets.select("set", F.explode("probes").alias("list")), by_list, ["list"])
+    chosen = sets.join(found.groupBy("set").agg(F.max("pivot").alias("pivot")), "set", "left")
+    pivots = sets.select(centre.alias("pivot"), F.col("text").alias("other"))
+    compare = partial(_are_similar, measure=measure)
+    verdict = per_text(compare, "linked boolean", F.col("text"), F.coalesce("other", F.lit(b"")))
+    paired = join_group(chosen, pivots, ["pivot"], "left")
+    joined = F.when(verdict["linked"], F.col("pivot")).otherwise(centre).alias("centre")
+    return paired.select("set", "digest", "size", "company", "lists", "probes", joined)
 
 
-def _list(shorter: Column) -> Column:
-    """The name of the index's list of the sets that have `key`, after a deletion or without."""
-    return F.xxhash64("key", shorter).alias("list")
+def _across_groups(grouped: DataFrame) -> DataFrame:
+    """The `lists` that each set is `probing` or is on for another group's sake, by their `pivot`.
 
-
-def allocate(matches: DataFrame) -> DataFrame:
-    """The `set` and `list` of the probes that each entry's cheapest units stand for.
-
-    `matches` are postings, each with the number of sets that have its key `as_whole` subset and
-    `as_shorter` one. Units are chosen greedily by the members that they add, a segment's second
-    never before its first. Units without any cost have no row here, so instead of choosing the
-    cheapest, an entry leaves out its `spare` dearest.
+    Partners find each other from either side, so only the less central group probes the other.
     """
-    shorter, as_whole, as_shorter = F.col("shorter"), F.col("as_whole"), F.col("as_shorter")
-    equal_subsets = F.when(shorter, 0).otherwise(as_whole - 1), _list(shorter)
-    one_apart = F.when(shorter, as_whole).otherwise(as_shorter), _list(~shorter)
-    first, second = (
-        F.struct(F.sum(cost).alias("cost"), F.collect_list(F.when(cost > 0, name)).alias("lists"))
-        for cost, name in (equal_subsets, one_apart)
+    probing, centre = F.col("probing"), F.col("centre")
+    sides = F.create_map(F.lit(True), "probes", F.lit(False), "lists")
+    postings = grouped.select("*", F.explode(sides).alias("probing", "names"))
+    postings = postings.withColumn("list", F.explode("names"))
+    extremes = postings.groupBy("list").agg(
+        F.min(F.when(probing, centre)).alias("lowest"),
+        F.max(F.when(~probing, centre)).alias("highest"),
     )
-    second = second.withField("cost", F.greatest(first["cost"], second["cost"]))
-    segments = matches.repartition(*_ENTRY).groupBy(*_ENTRY, "spare", "segment")
-    segments = segments.agg(F.array(first, second).alias("units"))
-    units = segments.select("*", F.posexplode("units").alias("step", "unit"))
-    dearest = Window.partitionBy(*_ENTRY).orderBy(F.desc("unit.cost"), F.desc("step"), "segment")
-    chosen = units.withColumn("place", F.row_number().over(dearest)).where("place > spare")
-    return chosen.select("set", F.explode("unit.lists").alias("list"))
-
-
-def _index(sets: DataFrame, measure: dict, keep: Keep) -> tuple[DataFrame, DataFrame]:
-    """The members and the probes of each `list` that is probed, with the list's `pivot`."""
-    postings = map_batches(sets.select("set", "text"), partial(_postings, **measure), _POSTINGS)
-    shorter, as_whole, as_shorter = F.col("shorter"), F.col("as_whole"), F.col("as_shorter")
-    sizes = postings.groupBy("key").agg(
-        F.count_if(~shorter).alias("as_whole"), F.count_if(shorter).alias("as_shorter")
-    )
-    shared = keep(sizes.where((as_whole > 0) & (as_whole + as_shorter > 1)))
-    matches = keep(join_group(postings, shared, ["key"]))
-    probes = keep(allocate(matches))
-
-    company = matches.where(~shorter).groupBy(_ENTRY).agg(F.sum(as_whole).alias("company"))
-    listed = matches.select(*_ENTRY, _list(shorter))
-    members = keep(join_group(listed, probes.select("list").distinct(), ["list"], "left_semi"))
-    central = F.max(F.struct("company", "set"))["set"].alias("pivot")
-    pivots = keep(members.join(company, _ENTRY).groupBy("list").agg(central))
-    return join_group(members.drop("band"), pivots, ["list"]), join_group(probes, pivots, ["list"])
+    mixed = join_group(postings, extremes.where("lowest < highest"), ["list"])
+    concerned = F.when(probing, centre < F.col("highest")).otherwise(centre > F.col("lowest"))
+    names = F.col("highest.set").alias("pivot"), centre["set"].alias("group")
+    by_set = mixed.where(concerned).groupBy(*names, "set", "size", "probing")
+    return by_set.agg(F.collect_list("list").alias("lists"))
 
 
-def _verified_links(
-    wanted: DataFrame, sets: DataFrame, measure: dict, tile_shingles: int, keep: Keep
-) -> DataFrame:
-    """Links between groups, from the `lists` that each set is `probing` or on, by their `pivot`.
+def _tiles(wanted: DataFrame, sets: DataFrame, tile_shingles: int) -> DataFrame:
+    """Cut either side of a pivot's lists into parts of about `tile_shingles`, and pair the parts.
 
-    The lists of one pivot hold much the same sets, so these travel once for all of them. Either
-    side is cut into parts of about `tile_shingles`, and a tile is one part of each side.
+    The lists of one pivot hold much the same sets, so these travel once for all of them.
     """
-    wanted = keep(join_group(wanted, sets.select("set", "size"), ["set"]))
     sides = {"probing": F.col("probing"), "listed": ~F.col("probing")}
     loads = {name: F.sum(F.when(side, F.col("size"))) for name, side in sides.items()}
     parts = (
@@ -192,55 +127,9 @@ def _verified_links(
         count = F.col(f"{name}_parts")
         own, every = F.array(F.pmod(F.xxhash64("set"), count)), F.sequence(F.lit(0), count - 1)
         placed = placed.withColumn(f"{name}_part", F.explode(F.when(side, own).otherwise(every)))
-    tiles = join_group(placed, sets.select("set", "text"), ["set"])
-    tiles = tiles.select(*_TILE, "group", "probing", "lists", "text").repartition(*_TILE)
-    link = partial(_link_tiles, **measure)
-    return keep(map_batches(tiles.sortWithinPartitions(*_TILE), link, "a long, b long"))
-
-
-def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """Give one `group` to all rows whose groups are connected by links."""
-    if links.isEmpty():
-        return groups
-    labels = connected_components(links).withColumnRenamed("node", "group")
-    labelled = join_group(groups, labels, ["group"], "left")
-    return labelled.withColumn("group", F.coalesce("component", "group")).drop("component")
-
-
-def _with_pivots(probes: DataFrame) -> DataFrame:
-    """What has to meet for each set to be compared with the pivots of the lists that it probes."""
-    probing = probes.where(F.col("set") != F.col("pivot"))
-    both = probing.select("pivot", F.explode(F.array("set", "pivot")).alias("set")).distinct()
-    sides = {"probing": F.col("set") != F.col("pivot"), "lists": F.array("pivot")}
-    return both.withColumns({"group": F.col("set"), **sides})
-
-
-def _across_groups(
-    members: DataFrame, probes: DataFrame, groups: DataFrame, keep: Keep
-) -> DataFrame:
-    """What has to meet for all remaining candidates to be compared.
-
-    Partners find each other from either side, so only the smaller of two groups probes the other.
-    """
-    sized = join_group(groups, groups.groupBy("group").count(), ["group"])
-    ranks = sized.select("set", F.struct("count", "group").alias("rank"))
-    sides = probes.withColumn("probing", F.lit(True)), members.withColumn("probing", F.lit(False))
-    ranked = keep(DataFrame.unionByName(*sides).join(ranks, "set"))
-    probing, rank = F.col("probing"), F.col("rank")
-    extremes = ranked.groupBy("list").agg(
-        F.min(F.when(probing, rank)).alias("lowest"), F.max(F.when(~probing, rank)).alias("highest")
-    )
-    mixed = join_group(ranked, keep(extremes.where("lowest < highest")), ["list"])
-    needed = mixed.where(F.when(probing, rank < F.col("highest")).otherwise(rank > F.col("lowest")))
-    by_set = needed.groupBy("pivot", "set", rank["group"].alias("group"), "probing")
-    return by_set.agg(F.collect_list("list").alias("lists"))
-
-
-def _groups(sets: DataFrame, measure: dict, verify: Callable, keep: Keep) -> DataFrame:
-    members, probes = _index(sets, measure, keep)
-    groups = sets.select("set", "digest", F.col("set").alias("group"))
-    groups = keep(_merged(groups, verify(_with_pivots(probes))))
-    return _merged(groups, verify(_across_groups(members, probes, groups, keep)))
+    tiles = placed.join(sets.select("set", "text"), "set")
+    tiles = tiles.select(*_TILE, "group", "probing", "lists", "text")
+    return tiles.repartition(*_TILE).sortWithinPartitions(*_TILE)
 
 
 def similar_groups(
@@ -263,17 +152,18 @@ def similar_groups(
     """
     if min(shingle_words, tile_shingles) < 1 or not 0 < min_percent <= 100:
         raise ValueError("Sizes must be positive, and the similarity from 1 to 100 percent.")
-    measure = {"shingle_words": shingle_words, "threshold": Fraction(min_percent, 100)}
+    measure = Measure(shingle_words, Fraction(min_percent, 100))
+    rows = screen(docs, measure)
+    unsettled = rows.where("unsettled")
     with working_tables(docs.sparkSession, "jaccard-join") as keep:
-        rows, sets = _screen(docs, measure, keep)
-        verify = partial(
-            _verified_links, sets=sets, measure=measure, tile_shingles=tile_shingles, keep=keep
-        )
-        groups = materialize(_groups(sets, measure, verify, keep).drop("set"), "similar-sets")
-    firsts = drop_missing(rows, "digest").groupBy("digest").agg(F.min("doc_id").alias("first_copy"))
-    linked = firsts.join(groups, "digest")
-    smallest = linked.groupBy("group").agg(F.min("first_copy").alias("first_linked"))
-    named = firsts.join(join_group(groups, smallest, ["group"]), "digest", "left")
-    component = F.coalesce("first_linked", "first_copy", "doc_id").alias("component_id")
-    labelled = join_group(rows, named, ["digest"], "left")
-    return labelled.select("doc_id", F.col("size").alias("n_shingles"), component)
+        sets = index_sets(docs, unsettled, measure, keep)
+        grouped = materialize(_around_pivots(sets, measure), "similar-sets")
+        tiles = _tiles(keep(_across_groups(grouped)), sets, tile_shingles)
+        links = keep(map_batches(tiles, partial(_link_tiles, measure=measure), "a long, b long"))
+        united = connected_components(links)
+    groups = grouped.selectExpr("digest", "centre.set AS node").join(united, "node", "left")
+    members = unsettled.join(groups, "digest").withColumn("group", F.coalesce("component", "node"))
+    smallest = members.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    alone = rows.where(~F.col("unsettled")).withColumn("component_id", F.col("doc_id"))
+    labelled = join_group(members, smallest, ["group"]).select(alone.columns).union(alone)
+    return labelled.select("doc_id", F.col("size").alias("n_shingles"), "component_id")

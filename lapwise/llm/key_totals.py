@@ -34,7 +34,9 @@ _POOLED = "part long, keys binary, counts binary"
 def sum_by_key(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     """The distinct keys in order, their summed counts (1 each if none), and each key's place."""
     distinct, places = np.unique(keys, return_inverse=True)
-    return distinct, np.bincount(places, counts, len(distinct)).astype(np.int64), places
+    sums = np.zeros(len(distinct), np.int64)
+    np.add.at(sums, places, 1 if counts is None else counts.astype(np.int64, copy=False))
+    return distinct, sums, places
 
 
 def joined_totals(answers: pa.Table) -> np.ndarray:
@@ -63,7 +65,8 @@ def _summed(slices: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]
     return distinct, sums, np.split(places, np.cumsum([len(own) for own in keys])[:-1])
 
 
-def _pooled_tally(row: dict) -> Tally:
+def stored_tally(row: dict) -> Tally:
+    """The tally of a row that has it as `part` and packed `keys` and `counts`."""
     return row["part"], *unpack([row["keys"], row["counts"]])
 
 
@@ -101,7 +104,7 @@ def key_totals(
     if n_pools == 1:
         return groups.applyInArrow(lambda group: answer(group, None), _TOTALS)
     pools = groups.applyInArrow(tally_pool, _POOLED)
-    from_pools = key_totals(pools, _pooled_tally, n_pools, fan_out_bits, free_bits).withColumn(
+    from_pools = key_totals(pools, stored_tally, n_pools, fan_out_bits, free_bits).withColumn(
         "wider_low_key", F.shiftleft(F.shiftright("low_key", free_bits), free_bits)
     )
     return groups.cogroup(from_pools.groupBy("wider_low_key", "part")).applyInArrow(answer, _TOTALS)

@@ -27,9 +27,20 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
 
-def most_differences(size, threshold: Fraction):
-    """In how many shingles a set of this size can differ from one that is similar to it."""
-    return size * (threshold.denominator - threshold.numerator) // threshold.numerator
+class Measure(NamedTuple):
+    """When texts are similar: the words in a shingle, and the least Jaccard similarity."""
+
+    shingle_words: int
+    threshold: Fraction
+
+    def most_differences(self, sizes: np.ndarray) -> np.ndarray:
+        """In how many shingles sets of these sizes can differ from one that is similar to them."""
+        shared, whole = self.threshold.as_integer_ratio()
+        return sizes * (whole - shared) // shared
+
+    def smallest_partners(self, sizes: np.ndarray) -> np.ndarray:
+        """How few shingles a set can have that is similar to one of these sizes."""
+        return -(-sizes * self.threshold.numerator // self.threshold.denominator)
 
 
 def _band(sizes: np.ndarray) -> np.ndarray:
@@ -43,15 +54,18 @@ class ShingleSets:
     within the chunk and come from comparing words, not from hashes.
     """
 
-    def __init__(self, texts: Sequence[bytes], shingle_words: int):
+    def __init__(self, texts: Sequence[bytes], measure: Measure):
+        self.measure = measure
         self._words = words = Words(texts, LOWER_CASE)
-        self._shingle_words = shingle_words
-        counts = np.maximum(words.counts - shingle_words + 1, words.counts > 0)
+        counts = np.maximum(words.counts - measure.shingle_words + 1, words.counts > 0)
         owners = np.repeat(np.arange(len(texts)), counts)
         firsts = ranges(words.bounds[:-1], counts)
-        shingles, *following = self._by_place(numbered(words.array()) + 1, firsts, owners)
-        for word in following:
-            shingles = numbered(shingles << 32 | word)
+        vocabulary = numbered(words.array()) + 1
+        shingles, base = np.zeros_like(firsts), int(vocabulary.max(initial=0)) + 1
+        for word in self._by_place(vocabulary, firsts, owners):
+            has_room = (int(shingles.max(initial=0)) + 1) * base < 1 << 63
+            shingles = (shingles if has_room else numbered(shingles)) * base + word
+        shingles = numbered(shingles)
         _, once = np.unique(owners << 32 | shingles, return_index=True)
         self._firsts, self._owners, self.shingles = firsts[once], owners[once], shingles[once]
         self.sizes = np.bincount(self._owners, minlength=len(texts))
@@ -62,7 +76,7 @@ class ShingleSets:
     ) -> Iterator[np.ndarray]:
         """The value of each shingle's first word, then its second and so on; 0 past the text."""
         ends = self._words.bounds[1:][owners]
-        for place in range(self._shingle_words):
+        for place in range(self.measure.shingle_words):
             yield per_word.take(firsts + place, mode="clip") * (firsts + place < ends)
 
     def hashes(self) -> np.ndarray:
@@ -77,22 +91,21 @@ class ShingleSets:
         whole = self._words.phrases(self._words.bounds[:-1], self._words.bounds[1:])
         return [hashlib.sha256(text).digest() if n else None for text, n in zip(whole, self.sizes)]
 
-    def similar(self, text: int, others: np.ndarray, threshold: Fraction) -> np.ndarray:
-        """Whether each of the `others` has at least this Jaccard similarity to a text."""
+    def similar(self, text: int, others: Sequence[int]) -> np.ndarray:
+        """Whether each of the `others` is similar to a text that has words."""
         own = np.zeros(len(self._words.starts), bool)
         own[self.shingles[self.starts[text] :][: self.sizes[text]]] = True
         sizes = self.sizes[others]
         found = own[self.shingles[ranges(self.starts[others], sizes)]]
-        common = np.add.reduceat(found, np.cumsum(sizes) - sizes, dtype=np.int64)
-        either = sizes + self.sizes[text] - common
-        return common * threshold.denominator >= either * threshold.numerator
+        common = np.diff(np.append(0, np.cumsum(found))[np.cumsum(sizes)], prepend=0)
+        return common >= self.measure.smallest_partners(sizes + self.sizes[text] - common)
 
 
 class Segmented(NamedTuple):
     """Sets cut into segments, once for each band in which they can meet a set that is no larger.
 
-    An entry is the set of one of the `texts` in one of the `bands`. It has `segments` subsets,
-    whose `keys` follow each other, and differs from a partner there in fewer than `needed` shingles.
+    An entry is the set of one of the `texts` in one of the `bands`, where it differs from a partner
+    in fewer than `needed` shingles. It has `segments` subsets, whose `keys` follow each other.
     Deleting a shingle from the subset at its place in `deleted_from` leaves one of `shorter_keys`.
     """
 
@@ -105,13 +118,13 @@ class Segmented(NamedTuple):
     shorter_keys: np.ndarray
 
     @classmethod
-    def of(cls, sets: ShingleSets, threshold: Fraction) -> "Segmented":
+    def of(cls, sets: ShingleSets) -> "Segmented":
         """Cut up the sets that are not empty."""
-        lowest = _band(-(-sets.sizes * threshold.numerator // threshold.denominator))
+        lowest = _band(sets.measure.smallest_partners(sets.sizes))
         spread = (_band(sets.sizes) - lowest + 1) * (sets.sizes > 0)
         texts, bands = np.repeat(np.arange(len(spread)), spread), ranges(lowest, spread)
-        sizes, segments = sets.sizes[texts], most_differences(1 << bands, threshold) + 1
-        needed = most_differences(np.minimum(sizes, 1 << bands), threshold) + 1
+        sizes, segments = sets.sizes[texts], sets.measure.most_differences(1 << bands) + 1
+        needed = sets.measure.most_differences(np.minimum(sizes, 1 << bands)) + 1
 
         hashes = sets.hashes()[ranges(sets.starts[texts], sizes)]
         segment = (hashes >> 33).astype(np.int64) * np.repeat(segments, sizes) >> 31
@@ -120,3 +133,14 @@ class Segmented(NamedTuple):
         np.add.at(keys, subsets, hashes)
         shorter = (keys[subsets] - hashes).view(np.int64)
         return cls(texts, bands, segments, needed, keys.view(np.int64), subsets, shorter)
+
+    def allocate(self, first_costs: np.ndarray, second_costs: np.ndarray) -> np.ndarray:
+        """Each subset's 0, 1 or 2 units, if every entry takes its `needed` ones cheapest first.
+
+        A subset's second unit counts as no cheaper than its first, which has to come before it.
+        """
+        entries = np.tile(np.repeat(np.arange(len(self.needed)), self.segments), 2)
+        costs = np.append(first_costs, np.maximum(first_costs, second_costs))
+        by_cost = np.lexsort([costs, entries])
+        taken = by_cost[ranges(2 * (np.cumsum(self.segments) - self.segments), self.needed)]
+        return np.bincount(taken % len(self.keys), minlength=len(self.keys))

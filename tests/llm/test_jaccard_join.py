@@ -11,9 +11,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lapwise.llm import jaccard_join
-from lapwise.llm.shingle_sets import Segmented, ShingleSets
+from lapwise.llm.segment_index import screen
+from lapwise.llm.shingle_sets import Measure, Segmented, ShingleSets
 from tests.llm.support import counted, documents, lowered, odd_documents, prose, words_of
-from tests.support import frame
+
+MEASURE = Measure(4, Fraction(85, 100))
 
 
 def shingles_of(text, size):
@@ -80,20 +82,21 @@ def test_a_similarity_of_exactly_the_threshold_links_also_across_bands(spark):
     assert sorted(counted(found)) == [(0, 140, 0), (1, 119, 0), (2, 140, 2), (3, 118, 3)]
 
 
-def test_a_second_unit_on_a_rare_subset_saves_probing_a_common_one(spark):
-    columns = "segment int, shorter boolean, key long, as_whole long, as_shorter long"
-    common, rare = [(0, False, 10, 900, 0)], [(1, False, 11, 2, 1), (1, True, 12, 3, 1)]
-    matches = frame(spark, columns, [*common, *rare, (2, False, 13, 9, 50)])
-    probes = jaccard_join.allocate(matches.selectExpr("*", "1L set", "4 band", "3 spare"))
-    cheapest = [(11, False), (11, True), (12, False), (13, False)]
-    lists = frame(spark, "key long, shorter boolean", cheapest).selectExpr("xxhash64(key, shorter)")
-    assert counted(probes, "list") == counted(lists)
+def test_a_second_unit_on_a_rare_subset_saves_probing_a_common_one():
+    cut = Segmented.of(ShingleSets([prose(1, 19).encode()], MEASURE))
+    assert (cut.segments.tolist(), cut.needed.tolist()) == ([3], [3])
+    assert cut.allocate(np.array([900, 1, 8]), np.array([0, 4, 50])).tolist() == [0, 2, 1]
+
+
+def test_a_common_footer_keeps_few_texts_in_the_join(spark):
+    rows = [(at, f"{prose(at, 100 + at)} {prose(-1, 40)}") for at in range(2, 300)]
+    assert screen(documents(spark, rows), MEASURE).where("unsettled").count() < len(rows) / 4
 
 
 @settings(deadline=None)
 @given(st.lists(st.text("aAb \n", max_size=40), min_size=1, max_size=6), st.integers(1, 5))
 def test_sets_have_the_sizes_and_overlaps_of_plain_ones(texts, size):
-    sets = ShingleSets([text.encode() for text in texts], size)
+    sets = ShingleSets([text.encode() for text in texts], MEASURE._replace(shingle_words=size))
     numbers = [set(part) for part in np.split(sets.shingles, sets.starts[1:])]
     plain = [shingles_of(text, size) for text in texts]
     found, expected = ([len(a & b) for a in each for b in each] for each in (numbers, plain))
@@ -103,7 +106,7 @@ def test_sets_have_the_sizes_and_overlaps_of_plain_ones(texts, size):
 def test_deleting_a_shingle_gives_a_key_of_the_shorter_text():
     text = prose(3, 60)
     pair = [text.encode(), text.rpartition(" ")[0].encode()]
-    longer, shorter = (Segmented.of(ShingleSets([each], 4), Fraction(85, 100)) for each in pair)
+    longer, shorter = (Segmented.of(ShingleSets([each], MEASURE)) for each in pair)
     (changed,) = set(shorter.keys) - set(longer.keys)
     assert changed in longer.shorter_keys
 
