@@ -180,6 +180,7 @@ def benchmark_overlap(
     `spans` cover the hit words, and `items` are the distinct ids of the items found, sorted as
     strings. An item with a null id hits words but is not listed. A null text has no words. Rows
     are judged one by one, so null ids and repeats pass through. Other columns are ignored.
+    Texts of any length count whole, and an empty table gives no rows. An empty benchmark hits none.
     """
     matched = _matched(docs, benchmark, window_words, portion_bytes)
     contaminated = _is_contaminated(words_per_hit).alias("contaminated")

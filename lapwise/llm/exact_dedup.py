@@ -88,7 +88,7 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     Texts are equal if they are identical once `single_spaced`; null counts as empty. Exactly one
     row of a group is `kept`, also where a row is repeated: the one with the smallest id, or with a
     null id if there is no other. `text_sha256` names the normalised text across runs. Other
-    columns are ignored.
+    columns are ignored. Texts of any length count whole, and an empty table gives no rows.
     """
     return join_group(*_grouped(docs), ["group"]).select(
         "row.doc_id",

@@ -241,7 +241,8 @@ def score_documents(
     A null text is empty, and so has the end mark alone. Ids are only carried along. Repeated rows
     are learned from and returned as often as they came. Without training rows every token is the
     one unknown token, and all scores are 0. Other columns are ignored. `block_bytes` sets how much
-    text a task holds at once and has no effect on the result.
+    text a task holds at once and has no effect on the result. A longer text still counts whole, and
+    its task needs about thirty times its size.
     """
     if not 1 <= order <= _MAX_ORDER:
         raise ValueError(f"The order must be from 1 to {_MAX_ORDER}.")

@@ -264,6 +264,7 @@ def encode_documents(
     The model defaults to the 32k vocabulary in `TOKENIZER_DIR`. Besides all segments, one text in
     `check_every` is checked whole. Null and empty texts have no ids and decode to the empty text.
     Rows are encoded one by one, so null ids and repeats pass through. Other columns are ignored.
+    Texts of any length count whole, and an empty table gives no rows.
     """
     PieceCodec(model_path).require_support()
     codec = PieceCodec(model_path, check_every)

@@ -126,6 +126,8 @@ def near_duplicate_groups(
     fingerprint 0 and link like any other. A repeated row is returned as often as it came. A row
     with a null id links too, but names no component. Other columns are ignored. `bucket_rows`
     bounds the work on one join key and has no effect on the result.
+
+    Texts of any length count whole, and an empty table gives no rows.
     """
     grouped = _grouped(docs, shingle_words, max_distance, bucket_rows)
     return grouped.select("row.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))

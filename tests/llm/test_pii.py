@@ -110,17 +110,18 @@ def test_confidences_are_those_of_a_plain_walk_over_the_graph(spark):
     }
     beliefs = dict.fromkeys(seeds, 1.0)
     for _ in range(pii.ITERATIONS):
-        best = Counter()
-        for values in graph.values():
+        best, expected = Counter(), {}
+        for cue, values in graph.items():
             known = [beliefs[value] for value in values if value in beliefs]
             if len(known) >= 3 and (confidence := sum(known) / (len(values) + 1)) >= 0.61:
                 best |= Counter(dict.fromkeys(values.difference(seeds), confidence))
+                expected |= {f"{cue} {value}": confidence for value in values.difference(seeds)}
         beliefs = dict.fromkeys(seeds, 1.0) | {value: 0.9 * best[value] for value in best}
 
     rows = list(enumerate(f"{cue} {value}" for cue in graph for value in graph[cue]))
     found = pii.with_personal_data(documents(spark, rows), min_confidence=0.61).collect()
-    scores = {r.text[2:]: s.confidence for r in found for s in r.spans if s.kind == pii.DISCOVERED}
-    assert best and scores == pytest.approx(dict(best), abs=1e-5)
+    scores = {r.text: s.confidence for r in found for s in r.spans if s.kind == pii.DISCOVERED}
+    assert expected and scores == pytest.approx(expected, abs=1e-5)
 
 
 def test_known_values_are_seeds_too(spark):
