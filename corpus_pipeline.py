@@ -2,7 +2,7 @@
 
 A stage takes a session, the documents that its predecessor kept and the data folder. All but the
 last return some of those rows with all their columns unchanged, whatever the columns are called.
-No documents in means no documents out.
+Every stage takes texts whole, however long they are. No documents in means no documents out.
 """
 
 import argparse
@@ -20,7 +20,8 @@ from lapwise.storage import materialize
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that `lang` names, and drop texts that are not likely in any one of them.
 
-    Null texts and those without a letter go too. A row with a null `lang` is judged like any other.
+    Null texts and those without a letter go too. A row with a null `lang` is judged like any other,
+    and the repeats of a row all stay or all go.
     """
     return language_id.drop_unidentified(docs, language_id.fit_language_network(docs))
 
@@ -42,12 +43,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts with a twentieth or more of their words from the benchmark. Null texts stay."""
+    """Drop texts with a twentieth or more of their words from the benchmark.
+
+    Null texts stay, and the repeats of a row all stay or all go.
+    """
     return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, with digests of them and of their decoded text. Null has no ids."""
+    """Each row's token ids, with digests of them and of their decoded text.
+
+    Null has no ids, a repeated row comes out as often as it went in, and other columns are dropped.
+    """
     return pieces.with_digests(pieces.encode_documents(docs, with_decoded=True))
 
 
