@@ -4,10 +4,11 @@ Valid e-mail addresses, IP addresses, card numbers and phone numbers are the see
 that looks like an identifier is a candidate. The words around each of them are its patterns, and
 patterns and values form a graph. In turns, a pattern is scored by how surely its values are
 personal, and a value by its best pattern. Candidates in a trusted pattern are then reported as
-well, so that "call me on" finds numbers in formats that no rule describes.
+well, so that "call me on" finds numbers in formats that no rule describes. Words such as "of the"
+stand beside seeds too, but by chance. They are told apart by how often the corpus has them at all.
 
-Only Spark SQL functions are used. Learning shuffles only mentions and their contexts. Texts that
-are wanted in the result are shuffled once at most, to meet their spans.
+Only Spark SQL functions are used. Learning shuffles only mentions, their contexts and counts of
+those. Texts that are wanted in the result are shuffled once at most, to meet their spans.
 """
 
 import codecs
@@ -15,7 +16,7 @@ import codecs
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapwise.llm.corpus import Keep, row_key, text_or_empty, working_tables
+from lapwise.llm.corpus import FILTER_WORDS, Keep, row_key, text_or_empty, working_tables
 from lapwise.operators.joins import join_group
 from lapwise.storage import materialize
 
@@ -41,6 +42,7 @@ _TWO_WORDS = r"\p{L}++(?:\P{L}++\p{L}++)?"
 
 MIN_CONFIDENCE = 0.6
 MIN_SUPPORT = 3
+MIN_HIT_RATE = 0.05
 ITERATIONS = 3
 # A discovered value counts for less than the pattern that found it, which damps drift.
 _DAMPING = 0.9
@@ -118,6 +120,10 @@ def _patterns(before: Column, after: Column) -> Column:
     return F.array_compact(F.array(*(F.concat(*shape) for shape in shapes)))
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
+
+
 def _mentions(docs: DataFrame) -> DataFrame:
     """The seeds, and the candidates that overlap no seed, each with its `patterns`."""
     is_seed = F.col("kind") != DISCOVERED
@@ -125,10 +131,7 @@ def _mentions(docs: DataFrame) -> DataFrame:
     seed_reach = F.max(F.when(is_seed, F.col("end"))).over(document.orderBy("start"))
     next_seed = F.min(F.when(is_seed, F.col("start"))).over(document.orderBy(F.desc("start")))
     overlaps = ((seed_reach > F.col("start")) | (next_seed < F.col("end"))).eqNullSafe(True)
-    words = {
-        side: F.regexp_extract_all(F.lower(side), F.lit(r"\p{L}+"), 0)
-        for side in ("before", "after")
-    }
+    words = {side: _words(F.col(side)) for side in ("before", "after")}
     return (
         _matches(docs)
         .withColumns({"overlaps": overlaps, "value": F.lower("value"), **words})
@@ -138,8 +141,46 @@ def _mentions(docs: DataFrame) -> DataFrame:
     )
 
 
+def _occurrences(docs: DataFrame, cues: DataFrame) -> DataFrame:
+    """The `occurrences` in the corpus of each `cue`, a word or two, and of a few other phrases.
+
+    Letters within a value are no words. The cues mark slots in a table of fixed size, which bounds
+    the broadcast. Only phrases in a marked slot are counted, by each task before they are shuffled.
+    """
+    word, words = F.col("word"), F.col("words")
+    following = F.slice(words, 2, F.size(words)).alias("following")
+    phrases = (
+        docs.select(_words(F.regexp_replace(text_or_empty(), _CANDIDATE_FORM, " ")).alias("words"))
+        .select(F.inline(F.arrays_zip(words, following)).alias("word", "next"))
+        .select(F.stack(F.lit(2), word, F.concat(word, F.lit(" "), "next")).alias("cue"))
+    )
+    slot = F.pmod(F.xxhash64("cue"), F.lit(FILTER_WORDS))
+    marked = F.broadcast(cues.select(slot.alias("slot")).distinct())
+    wanted = phrases.join(marked, slot == F.col("slot"), "left_semi")
+    return wanted.groupBy("cue").agg(F.count("*").alias("occurrences"))
+
+
+def _graph(
+    docs: DataFrame, mentions: DataFrame, min_support: int, min_hit_rate: float, keep: Keep
+) -> DataFrame:
+    """The distinct pairs of `pattern` and `value`, for the patterns that may discover something.
+
+    Such a pattern has a candidate, and a mention beside `min_hit_rate` of its words' occurrences.
+    """
+    hits, edges = F.col("hits"), mentions.withColumn("pattern", F.explode("patterns"))
+    patterns = keep(
+        edges.groupBy("pattern")
+        .agg(F.count("*").alias("hits"), F.bool_or(F.col("kind") == DISCOVERED).alias("open"))
+        .where(F.col("open") & (hits >= min_support))
+        .withColumn("cue", F.trim(F.regexp_replace("pattern", " ?_ ?", " ")))
+    )
+    counted = patterns.join(_occurrences(docs, patterns), "cue", "left")
+    telling = counted.where(hits >= min_hit_rate * F.zeroifnull("occurrences"))
+    return keep(edges.select("pattern", "value").distinct().join(telling, "pattern", "left_semi"))
+
+
 def _trusted_patterns(
-    mentions: DataFrame,
+    edges: DataFrame,
     seeds: DataFrame,
     min_confidence: float,
     min_support: int,
@@ -151,7 +192,6 @@ def _trusted_patterns(
     A pattern's confidence is the mean belief in its values and one further, harmless, value.
     Beliefs are decimals, whose sums do not depend on the order of the rows.
     """
-    edges = keep(mentions.select(F.explode("patterns").alias("pattern"), "value").distinct())
     certain = seeds.withColumn("belief", F.lit(1.0))
     evidence, strongest = certain, F.max("belief").cast("decimal(7,6)").alias("belief")
     for _ in range(iterations):
@@ -177,6 +217,7 @@ def with_personal_data(
     min_confidence: float = MIN_CONFIDENCE,
     min_support: int = MIN_SUPPORT,
     iterations: int = ITERATIONS,
+    min_hit_rate: float = MIN_HIT_RATE,
 ) -> DataFrame:
     """Add `spans` (`kind`, `start`, `end`, `confidence`), ordered by start and then as in `KINDS`.
 
@@ -184,11 +225,13 @@ def with_personal_data(
     not overlap, without those that fail their check; seeds of different kinds may overlap.
     `known_values` (`value`) are further seeds, such as account numbers that are known to be
     personal. A pattern is trusted if it has `min_confidence`, and `min_support` distinct values
-    that are seeds or were discovered in an earlier iteration.
+    that are seeds or were discovered in an earlier iteration. Of all the places where the corpus
+    has its words, at least `min_hit_rate` must also have a seed or candidate in the pattern's gap.
 
     Texts, values and context words of any length count whole. A null or empty text has no spans,
     and an empty table gives no rows. Rows with null or repeated ids get the spans of their own
-    text. Other columns pass through, but one named `spans` is replaced.
+    text; the repeats of a row add to the counts of its words, but give no further mentions. Other
+    columns pass through, but one named `spans` is replaced.
     """
     if iterations < 1:
         raise ValueError("At least one iteration is needed.")
@@ -200,8 +243,9 @@ def with_personal_data(
         if known_values is not None:
             known = known_values.select(F.lower("value").alias("value"))
             seeds = seeds.unionByName(candidates.join(known, "value", "left_semi"))
+        edges = _graph(docs, mentions, min_support, min_hit_rate, keep)
         trusted = _trusted_patterns(
-            mentions, seeds.select("value"), min_confidence, min_support, iterations, keep
+            edges, seeds.select("value"), min_confidence, min_support, iterations, keep
         )
         by_pattern = candidates.withColumn("pattern", F.explode("patterns"))
         discovered = by_pattern.join(trusted, "pattern")

@@ -7,6 +7,7 @@ import random
 import re
 import string
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -124,6 +125,41 @@ def test_confidences_are_those_of_a_plain_walk_over_the_graph(spark):
     assert expected and scores == pytest.approx(expected, abs=1e-5)
 
 
+def planted_texts(prose):
+    """Texts with seeds after cues and after any word, and the unlisted values that follow cues."""
+    draws, texts, planted = random.Random(8), [], set()
+    for n, text in enumerate(prose):
+        words = text.split(" ")
+        cue = draws.choice(["reach me at", "Kundennummer:", "mon identifiant est"])
+        value = f"u{n}@a.example" if n % 5 else draws.choice([f"KX-{n:05}", f"@u_{n}", f"7{n:04}"])
+        by_chance = f"v{n}@b.example" if n % 7 else f"lot-{n}"
+        for phrase in (f"{cue} {value} ;", f"{by_chance} ;"):
+            words.insert(draws.randrange(len(words) + 1), phrase)
+        texts.append(" ".join(words))
+        planted |= set() if n % 5 else {value}
+    return texts, planted
+
+
+def test_planted_values_are_found_and_those_beside_common_words_are_not(spark, medium_data):
+    prose = [text or "" for (text,) in sample_rows(medium_data, "documents", "text")]
+    texts, planted = planted_texts(prose)
+    found, unchecked = found_values(spark, texts), found_values(spark, texts, min_hit_rate=0)
+    assert len(found & planted) >= 0.95 * max(len(planted), len(found))
+    assert len(unchecked - planted) > 5 * len(found - planted)
+
+
+def test_cues_are_counted_in_every_row_and_whole_text(spark):
+    rows = [*odd_documents(), (20, "One one@two.example, two!")]
+    cues, phrases = ["one", "one two", "la la", "w", "é é", "two one", "absent"], Counter()
+    for _, text in rows:
+        plain = (token for token in (text or "").split() if not re.search("[0-9@]", token))
+        words = re.findall(r"[^\W\d_]+", " ".join(plain).lower())
+        phrases.update([*words, *map(" ".join, pairwise(words))])
+    listed = frame(spark, "cue string", [(cue,) for cue in cues])
+    found = dict(pii._occurrences(documents(spark, rows), listed).collect())
+    assert [found.get(cue, 0) for cue in cues] == [phrases[cue] for cue in cues]
+
+
 def test_known_values_are_seeds_too(spark):
     texts = [f"member no. KX-{n:05} paid" for n in range(7)] + ["part AB-12345 shipped"]
     known = frame(spark, "value string", [(f"kx-{n:05}",) for n in range(6)] + [(None,)])
