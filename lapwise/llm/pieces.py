@@ -283,7 +283,14 @@ def encode_documents(
 def decode_documents(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
     """One row per input row: `doc_id` and the `text` of its `ids`. Null ids stand for nothing."""
     codec = PieceCodec(model_path)
-    decode = F.udf(lambda ids: codec.decode(ids or ()), "string", useArrow=True)
+
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            ids, sizes = lists.flatten().to_numpy(), lists.value_lengths().fill_null(0).to_numpy()
+            spans = pairwise([0, *np.cumsum(sizes)])
+            yield pa.array([codec.decode(ids[start:end]) for start, end in spans], pa.string())
+
     return encoded.select("doc_id", decode(F.array_compact("ids")).alias("text"))
 
 
