@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lapwise.session import default_settings
 from lapwise.sources.tables import table_path
-from lapwise.storage import exists, list_folder, scratch_tables
+from lapwise.storage import exists, list_folder, materialize, scratch_tables
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -49,21 +49,26 @@ def row_key() -> Column:
     return key.cast("struct<unnumbered: boolean, doc_id: long, text_hash: long>")
 
 
-def possibly_listed(docs: DataFrame, listed: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
-    """All rows whose `doc_id` is in `listed`, and a few others, found without shuffling them.
-
-    The ids go into a Bloom filter of at most `words` 64-bit words, however many they are. With the
-    default size and ten million ids, about one other row in eighteen gets through.
-    """
+def _probed(docs: DataFrame, listed: DataFrame, words: int) -> DataFrame:
+    """Each row as `doc`, and whether its id `passes` a Bloom filter of the `listed` ids."""
     hashed, one = F.xxhash64(F.col("doc_id").cast("long")), F.lit(1).cast("long")
     places = (F.shiftrightunsigned(hashed, shift).cast("int") % 64 for shift in _FILTER_SHIFTS)
     first, second, third = (F.call_function("shiftleft", one, place) for place in places)
     bits = first.bitwiseOR(second).bitwiseOR(third)
     probe = F.pmod(hashed, F.lit(words)).alias("word"), bits.alias("bits")
     bloom = listed.select(*probe).groupBy("word").agg(F.bit_or("bits").alias("set_bits"))
-    probed = docs.select(F.struct("*").alias("doc"), *probe).join(F.broadcast(bloom), "word")
-    all_set = F.col("set_bits").bitwiseAND(F.col("bits")) == F.col("bits")
-    return probed.where(all_set).select("doc.*")
+    rows = docs.select(F.struct("*").alias("doc"), *probe).join(F.broadcast(bloom), "word", "left")
+    all_set = F.col("set_bits").bitwiseAND(F.col("bits")).eqNullSafe(F.col("bits"))
+    return rows.select("doc", all_set.alias("passes"))
+
+
+def possibly_listed(docs: DataFrame, listed: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
+    """All rows whose `doc_id` is in `listed`, and a few others, found without shuffling them.
+
+    The ids go into a Bloom filter of at most `words` 64-bit words, however many they are. With the
+    default size and ten million ids, about one other row in eighteen gets through.
+    """
+    return _probed(docs, listed, words).where("passes").select("doc.*")
 
 
 def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -77,6 +82,20 @@ def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return once.join(chosen.select("row"), "row", "left_semi").select("doc.*")
 
 
+def keep_firsts(docs: DataFrame, members: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
+    """`keep_rows` for one row of each group, moving only the texts that may have a rival.
+
+    `members` has every document's `row` key, the key of the `first` in its group, and the
+    `group_size`. A Bloom filter of `words` words holds the ids in groups of several rows, and what
+    it rules out stays where it is. As it fills up, more texts are shuffled, with the same result.
+    """
+    stays = (F.col("row") == F.col("first")).alias("stays")
+    verdicts = materialize(members.select("row", stays, "group_size"), "verdicts")
+    probed = _probed(docs, verdicts.where(F.col("group_size") > 1).select("row.doc_id"), words)
+    alone = probed.where(~F.col("passes")).select("doc.*")
+    return alone.union(keep_rows(probed.where("passes").select("doc.*"), verdicts.where("stays")))
+
+
 @contextmanager
 def working_tables(spark: SparkSession, purpose: str) -> Iterator[Keep]:
     """`scratch_tables`, with the shuffle files behind each table freed once it is written."""

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapwise.llm.batches import Columns, map_batches, text_chunks
-from lapwise.llm.corpus import keep_rows, row_key, text_or_empty, working_tables
+from lapwise.llm.corpus import keep_firsts, row_key, text_or_empty, working_tables
 from lapwise.operators.joins import join_group
 from lapwise.storage import materialize
 
@@ -101,5 +101,5 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """The rows that `duplicate_groups` keeps, with all their columns and their original text."""
-    _, groups = _grouped(docs)
-    return keep_rows(docs, groups.select("first.row"))
+    members = join_group(*_grouped(docs), ["group"])
+    return keep_firsts(docs, members.withColumn("first", F.col("first.row")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from lapwise.llm.batches import Columns, per_text
-from lapwise.llm.corpus import Keep, keep_rows, row_key, text_bytes, working_tables
+from lapwise.llm.corpus import Keep, keep_firsts, row_key, text_bytes, working_tables
 from lapwise.llm.words import LOWER_CASE, Words
 from lapwise.operators.components import connected_components
 from lapwise.operators.joins import join_group
@@ -99,7 +99,7 @@ def _close_pairs(prints: DataFrame, max_distance: int, bucket_rows: int, keep: K
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, bucket_rows: int) -> DataFrame:
-    """Each `row` with its `fingerprint` and the `first` row of its connected component."""
+    """Each `row` with its `fingerprint`, and its component's `first` row and `group_size`."""
     if shingle_words < 1 or not 0 <= max_distance < 64:
         raise ValueError("A shingle needs a word, and the distance must be from 0 to 63 bits.")
     rows = docs.select(row_key().alias("row"), fingerprint(shingle_words).alias("fingerprint"))
@@ -109,8 +109,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, bucket_rows
         components = connected_components(_close_pairs(prints, max_distance, bucket_rows, keep))
     linked = rows.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     linked = linked.withColumn("component", F.coalesce("component", "fingerprint"))
-    firsts = linked.groupBy("component").agg(F.min("row").alias("first"))
-    return join_group(linked, firsts, ["component"])
+    summary = F.min("row").alias("first"), F.count("*").alias("group_size")
+    return join_group(linked, linked.groupBy("component").agg(*summary), ["component"])
 
 
 def near_duplicate_groups(
@@ -140,5 +140,4 @@ def drop_near_duplicates(
 
     It has the group's smallest id, or a null id if the group has no other.
     """
-    grouped = _grouped(docs, shingle_words, max_distance, BUCKET_ROWS)
-    return keep_rows(docs, grouped.where(F.col("row") == F.col("first")))
+    return keep_firsts(docs, _grouped(docs, shingle_words, max_distance, BUCKET_ROWS))

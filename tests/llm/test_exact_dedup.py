@@ -4,10 +4,11 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lapwise.llm import exact_dedup
-from lapwise.llm.corpus import keep_rows, read_corpus_table, row_key
+from lapwise.llm import corpus, exact_dedup
+from lapwise.llm.corpus import FILTER_WORDS, keep_firsts, keep_rows, read_corpus_table, row_key
 from lapwise.storage import materialize
 from tests.llm.support import assert_rows_unchanged, counted, documents, odd_documents, sha256
 from tests.support import settings
@@ -66,3 +67,25 @@ def test_keeping_chosen_rows_shuffles_the_texts_once(spark, small_data):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = keep_rows(docs, chosen)._jdf.queryExecution().executedPlan().toString()
     assert plan.partition("FileScan")[0].count("Exchange") == 1
+
+
+@pytest.mark.parametrize(("words", "moved"), [(FILTER_WORDS, 304), (1, 1004)])
+def test_only_texts_that_may_have_a_rival_are_shuffled(spark, monkeypatch, words, moved):
+    singles = [(n, f"text {n}") for n in range(300, 1000)]
+    rivals = [*((n, "copy") for n in range(300)), (None, "copy"), (-1, "twice"), (-1, "twice")]
+    docs = documents(spark, [*singles, *rivals, (7, "only the id of a copy")])
+    same_text, shuffled = Window.partitionBy("text"), []
+    members = docs.select(
+        row_key().alias("row"),
+        F.min(row_key()).over(same_text).alias("first"),
+        F.count("*").over(same_text).alias("group_size"),
+    )
+
+    def watched(rows, chosen):
+        shuffled.append(rows.count())
+        return keep_rows(rows, chosen)
+
+    monkeypatch.setattr(corpus, "keep_rows", watched)
+    expected = [*singles, (0, "copy"), (-1, "twice"), (7, "only the id of a copy")]
+    assert_rows_unchanged(keep_firsts(docs, members, words), expected)
+    assert shuffled == [moved]
