@@ -13,7 +13,7 @@ from lapwise.keys import SEASON
 from lapwise.layouts import reporting
 from lapwise.layouts.forms import Layout
 from lapwise.operators.joins import join_group
-from lapwise.operators.unions import conform, union_labelled
+from lapwise.operators.unions import union_all, union_labelled
 
 _ENTRY = ("round_no", "driver")
 KEYS = {
@@ -38,27 +38,36 @@ _REFERENCES = (
     ("unknown_drivers", "driver", reporting.DRIVER_MASTER, "driver_code"),
     ("unknown_teams", "team_name", reporting.CONSTRUCTOR_MASTER, "constructor_name"),
 )
-_BY_NAME = """
-    season_id bigint, driver string, team_name string, row_count bigint, null_keys bigint,
-    surplus_rows bigint"""
+_TABLE = ("table_name", *SEASON)
 
 
-def _counts_by_name(table: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """A table's counts, reduced to the names in it so that few rows meet the dimensions."""
-    table = table.withColumnRenamed("abbreviation", "driver")
-    size, is_whole = F.col("count"), F.expr(" AND ".join(f"{name} IS NOT NULL" for name in key))
-    driver = ["driver"] if "driver" in key else []
-    by_key = table.groupBy(*SEASON, *key).count()
-    counts = by_key.groupBy(*SEASON, *driver).agg(
+def _keys(table: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    is_whole = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in key)).alias("is_whole")
+    return table.withColumnRenamed("abbreviation", "driver").select(*SEASON, *key, is_whole)
+
+
+def _counts_by_name(tables: Mapping[Layout, DataFrame]) -> DataFrame:
+    """The tables' counts, reduced to the names in them so that few rows meet the dimensions.
+
+    The keys of all tables are stacked first, so they share their shuffles.
+    """
+    keys = {layout.name: _keys(tables[layout], key) for layout, key in KEYS.items()}
+    stacked = union_labelled(keys, "table_name")
+    by_key = stacked.groupBy(*stacked.columns).count()
+    size, is_whole = F.col("count"), F.col("is_whole")
+    counts = by_key.groupBy(*_TABLE, "driver").agg(
         F.sum(size).alias("row_count"),
+        F.sum(size).alias("mentions"),
         sum_or_zero(F.when(~is_whole, size)).alias("null_keys"),
         sum_or_zero(F.when(is_whole, size - 1)).alias("surplus_rows"),
     )
-    counts = conform(counts, _BY_NAME).withColumn("mentions", F.col("row_count"))
-    if "team_name" not in table.columns:
-        return counts
-    teams = table.groupBy(*SEASON, "team_name").agg(F.count("*").alias("mentions"))
-    return counts.unionByName(teams, allowMissingColumns=True)
+    teams = {
+        layout.name: tables[layout].select(*SEASON, "team_name")
+        for layout in KEYS
+        if "team_name" in tables[layout].columns
+    }
+    by_team = union_labelled(teams, "table_name").groupBy(*_TABLE, "team_name")
+    return union_all([counts, by_team.agg(F.count("*").alias("mentions"))])
 
 
 def audit_keys(tables: Mapping[Layout, DataFrame]) -> DataFrame:
@@ -68,8 +77,7 @@ def audit_keys(tables: Mapping[Layout, DataFrame]) -> DataFrame:
     `unknown_drivers` and `unknown_teams` name somebody whom the season's dimension lacks. Text is
     compared exactly, and repeated rows count each time.
     """
-    counts = {layout.name: _counts_by_name(tables[layout], key) for layout, key in KEYS.items()}
-    rows = union_labelled(counts, "table_name")
+    rows = _counts_by_name(tables)
     for measure, column, dimension, name in _REFERENCES:
         known = tables[dimension].select(*SEASON, F.col(name).alias(column)).distinct()
         rows = join_group(rows, known.withColumn("known", F.lit(True)), [*SEASON, column], "left")
@@ -77,4 +85,4 @@ def audit_keys(tables: Mapping[Layout, DataFrame]) -> DataFrame:
         rows = rows.withColumn(measure, F.when(is_unknown, F.col("mentions"))).drop("known")
     measures = ("row_count", "null_keys", "surplus_rows", "unknown_drivers", "unknown_teams")
     totals = (sum_or_zero(measure).alias(measure) for measure in measures)
-    return rows.groupBy("table_name", *SEASON).agg(*totals)
+    return rows.groupBy(*_TABLE).agg(*totals)

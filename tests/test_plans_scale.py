@@ -75,6 +75,15 @@ def test_a_table_that_is_needed_twice_is_scanned_once(spark, small_data, name, t
     assert final_plan.count(f"{table}.parquet") == 1
 
 
+def test_the_key_audit_counts_the_keys_of_all_tables_in_one_shuffle(spark, small_data):
+    rows = QUERIES["reporting_key_audit"](spark, small_data)
+    rows.collect()
+    final_plan, _, _ = plan_of(rows).partition("== Initial Plan ==")
+    shuffles = re.findall(r"- Exchange hashpartitioning.*", final_plan)
+    assert sum("is_whole" in shuffle for shuffle in shuffles) == 1
+    assert len(shuffles) <= 36
+
+
 def test_weather_meets_the_calendar_before_it_is_parsed(spark, small_data):
     _, _, below_the_join = plan_of(QUERIES["feed_weather"](spark, small_data)).partition("Join")
     assert "weather_responses" in below_the_join
