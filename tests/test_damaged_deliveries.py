@@ -159,7 +159,8 @@ def test_neither_damage_nor_a_failed_feed_stage_puts_core_rows_in_place_of_the_f
     out = tmp_path / "out"
 
     def timing_files():
-        return [sorted(out.glob(f"{layout.name}/*/*.csv")) for layout in reporting.TIMING_TABLES]
+        tables = [sorted(out.glob(f"{layout.name}/*/*.csv")) for layout in reporting.TIMING_TABLES]
+        return [[(path, path.stat().st_mtime_ns) for path in paths] for paths in tables]
 
     land(data, "session_laps", core_laps(1, "AAA", count=1))
     land(data, "session_weather", [{"season_id": 1, "round_no": 1}])
