@@ -21,7 +21,8 @@ from lapwise.layouts.dialect import WRITE_OPTIONS
 from lapwise.layouts.forms import Layout
 from lapwise.session import COMPILABLE_CODE, SMALL_TASKS, batched_listing, default_settings
 from lapwise.sinks import drafts
-from lapwise.sources.inventory import names_in
+from lapwise.sources.inventory import list_files, names_in
+from lapwise.sources.small_files import are_many, count_values
 from lapwise.sources.tables import empty_frame
 
 log = logging.getLogger(__name__)
@@ -206,10 +207,27 @@ def publish_rounds(rows: DataFrame, path: str, run_no: int) -> int:
     return _replace_folders(stamped, path, _parquet(stamped, RACE, partial(_arrange, order=RACE)))
 
 
+def _rows_by_run(spark: SparkSession, path: str) -> DataFrame:
+    """The `rows` that each run has in each file of a table of rounds. Executors find the files."""
+    keys = (
+        F.regexp_extract("path", rf"{key}=(-?\d+)/", 1).try_cast(data_type).alias(key)
+        for key, data_type in zip(RACE, ("bigint", "int"))
+    )
+    with storage.scratch_tables(spark, "round-files") as keep:
+        files = list_files(spark, {"table": path}, keep).select(*keys, "address", "size")
+        counts = count_values(files, "published_by", "int").drop("address", "size")
+        return storage.materialize(counts, "published-rounds")
+
+
 def published_rounds(spark: SparkSession, path: str) -> DataFrame:
     """Each round that `publish_rounds` has stored, with its rows and the run that wrote it."""
-    with batched_listing(spark):
-        stored = spark.read.schema("published_by int, season_id bigint, round_no int").parquet(path)
+    is_reachable = task_files.can_open(storage.address(spark, path))
+    if is_reachable and are_many(spark, len(names_in(spark, path))):
+        stored = _rows_by_run(spark, path)
+    else:
+        reader = spark.read.schema("published_by int, season_id bigint, round_no int")
+        with batched_listing(spark):
+            stored = reader.parquet(path).withColumn("rows", F.lit(1))
     return stored.groupBy(*RACE).agg(
-        F.count("*").alias("row_count"), F.max("published_by").alias("published_by")
+        F.sum("rows").alias("row_count"), F.max("published_by").alias("published_by")
     )

@@ -12,6 +12,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.csv as arrow_csv
+import pyarrow.parquet as pq
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -131,3 +132,21 @@ def read_regular_csv(
     count, size, others = sized.agg(F.count("size"), F.sum("size"), irregular).first()
     regular = _dealt(sized.where(is_regular).drop("size"), count, size)
     return regular.mapInArrow(run, schema), sorted(others)
+
+
+def count_values(files: DataFrame, column: str, data_type: str) -> DataFrame:
+    """The Parquet file at each `address`, once per value of a column, with that value's `rows`."""
+
+    def counts(address: str) -> Iterator[tuple]:
+        file_system, path = locate(address)
+        with file_system.open_input_file(path) as file:
+            stored = pq.ParquetFile(file)
+            values = stored.read([column], use_threads=False)
+        if values.num_columns:
+            yield from zip(*(each.to_pylist() for each in values[0].value_counts().flatten()))
+        elif stored.metadata.num_rows:
+            yield None, stored.metadata.num_rows
+
+    dealt = _dealt(files, *files.agg(F.count("*"), F.sum("size")).first())
+    asked = dealt.withColumn("arguments", F.struct("address"))
+    return for_each(asked, counts, f"{column} {data_type}, rows bigint")
