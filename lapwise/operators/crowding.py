@@ -1,5 +1,6 @@
 """Finding out whether some group is too large for one task, so that a plan can allow for it."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ CROWDED_ROWS_SETTING = "spark.lapwise.crowdedGroupRows"
 DEFAULT_CROWDED_ROWS = 100_000
 
 _HASH_BUCKETS = 65_536
+_ROWS_PER_TASK = 250_000
 
 
 def find_crowds(rows: DataFrame, *groupings: Sequence[str]) -> list[Column | None]:
@@ -37,9 +39,20 @@ def find_crowded(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return find_crowds(rows, keys)[0]
 
 
+def shuffle_by(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Shuffle some `count` rows by `keys`, into enough tasks that each can sort its own in memory.
+
+    Adaptive execution goes by compressed bytes and never adds partitions to such a shuffle.
+    """
+    tasks = math.ceil(count / _ROWS_PER_TASK)
+    if tasks > rows.sparkSession.sparkContext.defaultParallelism:
+        return rows.repartition(tasks, *keys)
+    return rows.repartition(*keys)
+
+
 def colocate_unless(crowded: Column | None, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`colocate`, where the crowds of `keys` are known already."""
-    return rows.repartition(*keys) if crowded is None else rows
+    return shuffle_by(rows, keys, rows.count()) if crowded is None else rows
 
 
 def colocate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
