@@ -9,21 +9,34 @@ A normal lap is learned in three layers, each from what the one before leaves un
 
 A lap's score is its distance from that expectation, in robust standard deviations. Its sectors are
 scored as well, because a short moment stands out of one sector and drowns in the whole lap.
+
+All but the regression stays within a session. So a session's laps are shuffled to one task and
+measured there by windows. Only the laps of a crowded session are grouped and joined across tasks.
 """
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapwise.functions.numbers import clamp, or_zero, positive
 from lapwise.functions.racing import WET_COMPOUNDS
 from lapwise.keys import SESSION, SESSION_CAR, SESSION_CAR_LAP
-from lapwise.models.linear import GAUSSIAN, fit_linear
+from lapwise.models.linear import GAUSSIAN, LinearModel, fit_linear
 from lapwise.models.tyre_features import tyre_features
+from lapwise.operators.crowding import find_crowded, shuffle_by
 from lapwise.operators.joins import join_group
-from lapwise.plans.feed_timing import car_details, cars_with_laps, current_per_lap, enrich_laps
+from lapwise.operators.picks import latest_per_key
+from lapwise.plans.feed_timing import (
+    car_details,
+    cars_with_laps,
+    current_per_lap,
+    enrich_laps,
+    with_lap_key,
+)
 from lapwise.quality.validation import sectors_disagree
 from lapwise.sources.schemas import FEED_DURATIONS, FEED_SECTORS
-from lapwise.storage import materialize, scratch_tables
+from lapwise.storage import Keep, materialize, scratch_tables
 
 # Scores from this one up are anomalies.
 THRESHOLD = 6.0
@@ -45,55 +58,108 @@ _FINISHING_DISTANCE = 0.9
 # A session is a race to the flag if this share of its cars finish. In others, cars stop at will.
 _FINISHING_CARS = 2 / 3
 
+# The same for every version of a lap.
+_CIRCUMSTANCES = ("stint", "compound", "tyre_life", "stopped")
+_SECTOR_GAPS = tuple(f"{name}_gap" for name in FEED_SECTORS)
+
+# Aggregates by name, for each set of keys that laps are grouped by.
+_Measures = Mapping[tuple[str, ...], Mapping[str, Column]]
+
+
+def _by_windows(laps: DataFrame, measures: _Measures) -> DataFrame:
+    """Give each lap the measures of its groups, whose sessions lie in one task each."""
+    for keys, values in measures.items():
+        group = Window.partitionBy(*keys)
+        laps = laps.withColumns({name: value.over(group) for name, value in values.items()})
+    return laps
+
+
+def _grouped(laps: DataFrame, keys: tuple[str, ...], values: Mapping[str, Column]) -> DataFrame:
+    return laps.groupBy(*keys).agg(*(value.alias(name) for name, value in values.items()))
+
+
+def _by_joins(laps: DataFrame, measures: _Measures) -> DataFrame:
+    """Give each lap the measures of its groups, which may be of any size."""
+    measured = laps
+    for keys, values in measures.items():
+        measured = join_group(measured, _grouped(laps, keys, values), keys)
+    return measured
+
 
 def _neighbours(value: Column) -> tuple[Column, Column]:
     by_lap = Window.partitionBy(*SESSION_CAR).orderBy("lap_number")
     return F.lag(value).over(by_lap), F.lead(value).over(by_lap)
 
 
-def _in_context(feed_laps: DataFrame, stints: DataFrame, pits: DataFrame) -> DataFrame:
+def _with_circumstances(feed_laps: DataFrame, stints: DataFrame, pits: DataFrame) -> DataFrame:
+    """Each version of a lap with its tyres, and whether the car `stopped` on it or just before."""
+    details = car_details(stints, pits=pits)
+    laps = enrich_laps(with_lap_key(feed_laps), cars_with_laps(feed_laps), details)
+    stopped = F.col("stop").isNotNull() | F.col("previous_stop").isNotNull()
+    columns = ("row_id", *SESSION_CAR_LAP, *FEED_DURATIONS, *_CIRCUMSTANCES)
+    return laps.withColumn("stopped", stopped).select(*columns)
+
+
+def _in_context(versions: DataFrame) -> DataFrame:
     """Each current lap with its tyres, and whether it `pitted`, is `mistimed` or is `racing`."""
-    laps = current_per_lap(feed_laps, *FEED_DURATIONS)
+    laps = latest_per_key(versions, [*SESSION_CAR_LAP, *_CIRCUMSTANCES], FEED_DURATIONS)
     # The feed misses stops, so a change of stint counts as one too.
     before, after = _neighbours(F.col("stint"))
     changed_tyres = (before != F.col("stint")) | (after != F.col("stint"))
-    stopped = F.col("stop").isNotNull() | F.col("previous_stop").isNotNull()
-    flagged = enrich_laps(laps, cars_with_laps(feed_laps), car_details(stints, pits=pits)).select(
+    flagged = laps.select(
         "row_id",
         *SESSION_CAR_LAP,
         *FEED_DURATIONS,
         "compound",
         "tyre_life",
         F.upper("compound").isin(*WET_COMPOUNDS).alias("on_wets"),
-        (stopped | changed_tyres).eqNullSafe(True).alias("pitted"),
+        (F.col("stopped") | changed_tyres).eqNullSafe(True).alias("pitted"),
         ((F.col("lap_duration") <= 0) | sectors_disagree()).eqNullSafe(True).alias("mistimed"),
     )
     return flagged.withColumn("racing", ~F.col("pitted") & ~F.col("mistimed"))
 
 
-def _field_pace(laps: DataFrame) -> DataFrame:
-    """The `field_seconds` of each set of peers, from sketches of bounded size.
+def _peer_times() -> dict[str, Column]:
+    """The timed `cars` among peers and their `pace`, from a sketch of bounded size."""
+    seconds = F.when(F.col("racing"), F.col("lap_duration"))
+    return {"cars": F.count(seconds), "pace": F.percentile_approx(seconds, 0.5)}
+
+
+def _field_seconds(pace_once: Column) -> Column:
+    """The pace of a lap's peers. `pace_once` has a value in only one row for each set of them.
 
     Too few peers take the pace of the largest set on their lap, or else that of the session.
     """
-    seconds = F.when(F.col("racing"), F.col("lap_duration"))
-    peers = laps.groupBy(*_PEERS).agg(
-        F.count(seconds).alias("cars"), F.percentile_approx(seconds, 0.5).alias("pace")
-    )
     settled = F.when(F.col("cars") >= _QUORUM, F.struct("cars", "pace"))
     of_lap = F.max(settled).over(Window.partitionBy(*SESSION, "lap_number"))
-    of_session = F.median("pace").over(Window.partitionBy(*SESSION))
-    return peers.select(
-        *_PEERS, F.coalesce(settled.pace, of_lap.pace, of_session).alias("field_seconds")
-    )
+    of_session = F.median(pace_once).over(Window.partitionBy(*SESSION))
+    return F.coalesce(settled.pace, of_lap.pace, of_session).alias("field_seconds")
+
+
+def _paced_by_windows(laps: DataFrame) -> DataFrame:
+    timed = _by_windows(laps, {_PEERS: {**_peer_times(), "first_car": F.min("driver_number")}})
+    pace_once = F.when(F.col("driver_number") == F.col("first_car"), F.col("pace"))
+    return timed.select(*laps.columns, _field_seconds(pace_once))
 
 
-def _residuals(laps: DataFrame) -> DataFrame:
+def _paced_by_joins(laps: DataFrame, keep: Keep) -> DataFrame:
+    peers = _grouped(laps, _PEERS, _peer_times()).select(*_PEERS, _field_seconds(F.col("pace")))
+    return join_group(laps, keep(peers), _PEERS)
+
+
+def _gap_to_field() -> Column:
+    return F.log(positive(F.col("lap_duration")) / F.col("field_seconds"))
+
+
+def _fit_tyres(laps: DataFrame) -> LinearModel:
+    usual = laps.where(F.col("racing") & (F.abs(_gap_to_field()) < _USUAL_GAP))
+    return fit_linear(usual, tyre_features(), _gap_to_field(), GAUSSIAN, penalty=1e-6, prior=0.0)
+
+
+def _residuals(laps: DataFrame, tyres: LinearModel) -> DataFrame:
     """Each lap's `expected_seconds` and log `residual`, and where its time was lost."""
     racing, seconds = F.col("racing"), positive(F.col("lap_duration"))
-    gap, features = F.log(seconds / F.col("field_seconds")), tyre_features()
-    usual = laps.where(racing & (F.abs(gap) < _USUAL_GAP))
-    tyres = fit_linear(usual, features, gap, GAUSSIAN, penalty=1e-6, prior=0.0)
+    gap, features = _gap_to_field(), tyre_features()
 
     def car_median(value: Column) -> Column:
         return F.median(F.when(racing, value)).over(Window.partitionBy(*SESSION_CAR))
@@ -132,42 +198,38 @@ def _residuals(laps: DataFrame) -> DataFrame:
     )
 
 
-def _spreads(laps: DataFrame) -> DataFrame:
-    """How much like laps scatter, as a whole (`spread`) and in their least steady sector."""
+def _scatter() -> dict[str, Column]:
+    """The number of `racing_laps`, and the usual size of each of their gaps."""
+    sizes = {gap: F.when(F.col("racing"), F.abs(gap)) for gap in ("residual", *_SECTOR_GAPS)}
+    usual = {f"usual_{gap}": F.percentile_approx(size, 0.5) for gap, size in sizes.items()}
+    return {"racing_laps": F.count_if("racing"), **usual}
 
-    def spread(*gaps: str) -> Column:
-        deviations = (_MAD_TO_DEVIATION * F.percentile_approx(F.abs(gap), 0.5) for gap in gaps)
-        return F.greatest(*deviations, F.lit(_LEAST_SPREAD))
 
-    by_sector = spread(*(f"{name}_gap" for name in FEED_SECTORS)).alias("sector_spread")
-    like_laps = laps.where("racing").groupBy(*_LIKE_LAPS)
-    return like_laps.agg(spread("residual").alias("spread"), by_sector)
+def _spread(*gaps: str) -> Column:
+    """How much like laps scatter in the least steady of some gaps."""
+    deviations = (_MAD_TO_DEVIATION * F.col(f"usual_{gap}") for gap in gaps)
+    return F.when(F.col("racing_laps") > 0, F.greatest(*deviations, F.lit(_LEAST_SPREAD)))
 
 
-def _race_distances(laps: DataFrame) -> DataFrame:
-    """The `finishing_laps` of each session that is a race to the flag."""
-    reached = F.percentile_approx("lap_number", [1 - _FINISHING_CARS, 0.9]).alias("reached")
-    by_most, to_finish = F.col("reached")[0], F.col("reached")[1] * _FINISHING_DISTANCE
-    sessions = laps.where("is_last_lap").groupBy(*SESSION).agg(reached)
-    return sessions.where(by_most >= to_finish).select(*SESSION, to_finish.alias("finishing_laps"))
+def _distances() -> dict[str, Column]:
+    """The laps `reached` by most cars and by the leading ones."""
+    last_lap = F.when(F.col("is_last_lap"), F.col("lap_number"))
+    return {"reached": F.percentile_approx(last_lap, [1 - _FINISHING_CARS, 0.9])}
 
 
-def lap_anomaly_scores(feed_laps: DataFrame, stints: DataFrame, pits: DataFrame) -> DataFrame:
-    """Score the current version of every lap, and name the likely `cause` of those that stand out.
-
-    * `timing_fault`: the time is not positive, its sectors disagree, or it is implausibly fast.
-    * `car_trouble`: it is slow and so is a lap next to it, or it is slow all the way round, or the
-      car retires from a race on it.
-    * `driver_error`: it alone is slow, and the time went in one sector.
+def _finishing_laps() -> Column:
+    """The laps that it takes to finish, in a session that is a race to the flag."""
+    by_most, to_finish = F.col("reached")[0], F.col("reached")[1] * _FINISHING_DISTANCE
+    return F.when(by_most >= to_finish, to_finish)
 
-    Laps through the pits may be as slow as they like. A lap without a time has no score, unless
-    the car retires on it.
-    """
-    with scratch_tables(feed_laps.sparkSession, "anomalies") as keep:
-        laps = keep(_in_context(feed_laps, stints, pits))
-        paced = join_group(laps, keep(_field_pace(laps)), _PEERS)
-        laps = materialize(_residuals(paced), "lap-residuals")
 
+def _scores(laps: DataFrame, measure: Callable[[DataFrame, _Measures], DataFrame]) -> DataFrame:
+    """Each lap's `score` and `cause`, from its residuals and those of its session."""
+    norms = {
+        "spread": _spread("residual"),
+        "sector_spread": _spread(*_SECTOR_GAPS),
+        "finishing_laps": _finishing_laps(),
+    }
     residual, spread = F.col("residual"), F.col("spread")
     signed = F.when(F.col("pitted") & (residual > 0), 0.0).otherwise(residual / spread)
     in_one_sector = F.col("racing") & ~F.col("slow_all_round")
@@ -180,8 +242,8 @@ def lap_anomaly_scores(feed_laps: DataFrame, stints: DataFrame, pits: DataFrame)
         .when(F.greatest(signed, moment) >= THRESHOLD, "driver_error")
     )
     score = F.greatest(F.abs(signed), moment, F.when(F.col("mistimed") | retires, THRESHOLD))
-    measured = join_group(laps, _spreads(laps), _LIKE_LAPS, "left")
-    return join_group(measured, _race_distances(laps), SESSION, "left").select(
+    measured = measure(laps, {_LIKE_LAPS: _scatter(), SESSION: _distances()})
+    return measured.withColumns(norms).select(
         "row_id",
         *SESSION_CAR_LAP,
         "lap_duration",
@@ -192,6 +254,38 @@ def lap_anomaly_scores(feed_laps: DataFrame, stints: DataFrame, pits: DataFrame)
     )
 
 
+def lap_anomaly_scores(feed_laps: DataFrame, stints: DataFrame, pits: DataFrame) -> DataFrame:
+    """Score the current version of every lap, and name the likely `cause` of those that stand out.
+
+    * `timing_fault`: the time is not positive, its sectors disagree, or it is implausibly fast.
+    * `car_trouble`: it is slow and so is a lap next to it, or it is slow all the way round, or the
+      car retires from a race on it.
+    * `driver_error`: it alone is slow, and the time went in one sector.
+
+    Laps through the pits may be as slow as they like. A lap without a time has no score, unless
+    the car retires on it.
+    """
+    crowded, count = find_crowded(feed_laps, SESSION), feed_laps.count()
+
+    def by_session(laps: DataFrame) -> DataFrame:
+        return shuffle_by(laps if crowded is None else laps.where(~crowded), SESSION, count)
+
+    versions = _with_circumstances(feed_laps, stints, pits)
+    with scratch_tables(feed_laps.sparkSession, "anomalies") as keep:
+        paced = _paced_by_windows(_in_context(by_session(versions)))
+        if crowded is not None:
+            crowds = keep(_in_context(versions.where(crowded)))
+            paced = paced.unionByName(_paced_by_joins(crowds, keep))
+        paced = materialize(paced, "paced-laps")
+
+    tyres = _fit_tyres(paced)
+    scores = _scores(_residuals(by_session(paced), tyres), _by_windows)
+    if crowded is None:
+        return scores
+    crowds = materialize(_residuals(paced.where(crowded), tyres), "lap-residuals")
+    return scores.unionByName(_scores(crowds, _by_joins))
+
+
 def recall_by_cause(scored: DataFrame, reports: DataFrame) -> DataFrame:
     """Hold `lap_anomaly_scores` against the officials' log, which the scores have not seen.
 
