@@ -14,11 +14,12 @@ from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapwise import storage
+from lapwise.keys import SESSION
 from lapwise.operators.joins import join_group
 from lapwise.operators.pruning import BLOCKS, key_block, key_ranges
 from lapwise.operators.unions import conform
@@ -29,6 +30,8 @@ _VERSION = "_version"
 _FOLDER = "folder"
 _BLOCK = "_block"
 _WEEK = "_week"
+# A week's sessions are scattered over all blocks, which would make hundreds of tiny files.
+_SESSION_BLOCKS_PER_WEEK = 4
 _WEEK_SECONDS = 7 * 86_400
 _MONDAY_TO_EPOCH = 3 * 86_400
 
@@ -92,7 +95,7 @@ class AppendOnlyTable:
             rows = rows.select([name for name in rows.columns if name in needed]).persist()
             try:
                 dated = join_group(rows, self._index.enter(rows), self._key[:1], "left")
-                self._write(dated.withColumn(_BLOCK, F.zeroifnull(_WEEK) * BLOCKS + block), folder)
+                self._write(dated.withColumn(_BLOCK, self._index.dated_block(block)), folder)
             finally:
                 rows.unpersist()
         while pile := self._full_pile():
@@ -190,6 +193,11 @@ class LandingIndex(AppendOnlyTable):
         super().__init__(spark, path, f"{key} bigint, {_WEEK} int", [key])
         self.time = time
 
+    def dated_block(self, block: Column) -> Column:
+        """Where the rows of a key's `block` go in its week. Without a week, they stay there."""
+        per_week = _SESSION_BLOCKS_PER_WEEK if self._key[0] in SESSION else BLOCKS
+        return F.coalesce(F.col(_WEEK) * BLOCKS + block % per_week, block)
+
     def enter(self, rows: DataFrame) -> DataFrame:
         """Enter the new keys of rows that have a time. Returns the entries for all their keys."""
         (key,) = self._key
@@ -205,7 +213,9 @@ class LandingIndex(AppendOnlyTable):
         """Where the rows of the wanted keys lie, which belong to these `blocks`."""
         (key,) = self._key
         entries = self._scan(self._live(), blocks).join(wanted.select(key).distinct(), key, "semi")
-        found = entries.select(F.col(_WEEK) * BLOCKS + F.col(_BLOCK)).distinct()
+        # Stored folders are never rewritten, and older ones have all blocks in each week.
+        places = F.array(self.dated_block(F.col(_BLOCK)), F.col(_WEEK) * BLOCKS + F.col(_BLOCK))
+        found = entries.select(F.explode(places)).distinct()
         return sorted(block for (block,) in found.collect())
 
 
