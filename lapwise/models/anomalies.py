@@ -32,6 +32,7 @@ from lapwise.plans.feed_timing import (
     cars_with_laps,
     current_per_lap,
     enrich_laps,
+    enrich_laps_by_session,
     with_lap_key,
 )
 from lapwise.quality.validation import sectors_disagree
@@ -82,7 +83,9 @@ def _by_joins(laps: DataFrame, measures: _Measures) -> DataFrame:
     """Give each lap the measures of its groups, which may be of any size."""
     measured = laps
     for keys, values in measures.items():
-        measured = join_group(measured, _grouped(laps, keys, values), keys)
+        # Once stored, the groups are known to be few before any lap is shuffled to meet them.
+        groups = materialize(_grouped(laps, keys, values), "lap-groups")
+        measured = join_group(measured, groups, keys)
     return measured
 
 
@@ -91,13 +94,11 @@ def _neighbours(value: Column) -> tuple[Column, Column]:
     return F.lag(value).over(by_lap), F.lead(value).over(by_lap)
 
 
-def _with_circumstances(feed_laps: DataFrame, stints: DataFrame, pits: DataFrame) -> DataFrame:
+def _with_circumstances(enriched: DataFrame) -> DataFrame:
     """Each version of a lap with its tyres, and whether the car `stopped` on it or just before."""
-    details = car_details(stints, pits=pits)
-    laps = enrich_laps(with_lap_key(feed_laps), cars_with_laps(feed_laps), details)
     stopped = F.col("stop").isNotNull() | F.col("previous_stop").isNotNull()
     columns = ("row_id", *SESSION_CAR_LAP, *FEED_DURATIONS, *_CIRCUMSTANCES)
-    return laps.withColumn("stopped", stopped).select(*columns)
+    return enriched.withColumn("stopped", stopped).select(*columns)
 
 
 def _in_context(versions: DataFrame) -> DataFrame:
@@ -270,11 +271,15 @@ def lap_anomaly_scores(feed_laps: DataFrame, stints: DataFrame, pits: DataFrame)
     def by_session(laps: DataFrame) -> DataFrame:
         return shuffle_by(laps if crowded is None else laps.where(~crowded), SESSION, count)
 
-    versions = _with_circumstances(feed_laps, stints, pits)
+    versions = with_lap_key(feed_laps)
     with scratch_tables(feed_laps.sparkSession, "anomalies") as keep:
-        paced = _paced_by_windows(_in_context(by_session(versions)))
+        details = keep(car_details(stints, pits=pits, in_one_shuffle=True))
+        enriched = enrich_laps_by_session(versions, details, by_session)
+        paced = _paced_by_windows(_in_context(_with_circumstances(enriched)))
         if crowded is not None:
-            crowds = keep(_in_context(versions.where(crowded)))
+            crowds = versions.where(crowded)
+            enriched = enrich_laps(crowds, cars_with_laps(crowds), details.where(crowded))
+            crowds = keep(_in_context(_with_circumstances(enriched)))
             paced = paced.unionByName(_paced_by_joins(crowds, keep))
         paced = materialize(paced, "paced-laps")
 

@@ -5,7 +5,9 @@ no join multiplies laps, and the laps are shuffled once, by car, which spreads e
 session evenly. Laps that are stored in buckets by car are not shuffled at all.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapwise.functions.racing import is_fresh_tyre, is_fully_timed, stint_length, tyre_life
@@ -14,7 +16,7 @@ from lapwise.keys import CAR_KEY, SESSION, SESSION_CAR, SESSION_CAR_LAP
 from lapwise.operators.crowding import colocate
 from lapwise.operators.joins import join_group
 from lapwise.operators.picks import drop_missing, first_per_key, latest_per_key
-from lapwise.operators.unions import union_labelled
+from lapwise.operators.unions import union_all, union_labelled
 from lapwise.plans import timing_columns
 from lapwise.plans.feed_calendar import attach_race
 from lapwise.sources.schemas import FEED_DURATIONS
@@ -143,6 +145,27 @@ def enrich_laps(
         cars = _with_age_reports(cars, details)
     else:
         cars = attach_race(cars, _with_age_reports(calendar, details))
+    return _with_tyres_and_stops(_with_cars(laps, cars))
+
+
+def enrich_laps_by_session(
+    laps: DataFrame, details: DataFrame, by_session: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The tyres and pit visits of `enrich_laps`, for laps that are shuffled `by_session` anyway.
+
+    The cars' details travel in that same shuffle, so the laps need none by car. `fresh_tyre`, which
+    depends on the other cars, is left out.
+    """
+    known = details.select(*SESSION_CAR, F.struct("stints", "stops").alias("_car"))
+    together = by_session(union_all([laps, known]))
+    own = F.first("_car", ignorenulls=True).over(Window.partitionBy(*SESSION_CAR))
+    matched = together.withColumn("_own", own).where(F.col("_car").isNull())
+    matched = matched.select(*laps.columns, "_own.*", F.lit(None).cast("boolean").alias("has_ages"))
+    return _with_tyres_and_stops(matched).drop("fresh_tyre")
+
+
+def _with_tyres_and_stops(laps: DataFrame) -> DataFrame:
+    """Pick out of its car's `stints` and `stops` what belongs to each lap."""
     lap, stint = F.col("lap_number").cast("bigint"), F.col("covering")
     derived = {
         "stop": F.try_element_at("stops", lap),
@@ -150,8 +173,7 @@ def enrich_laps(
         "tyre_life": tyre_life(stint.tyre_age_at_start, lap, stint.lap_start),
         "fresh_tyre": is_fresh_tyre(stint.isNotNull(), stint.tyre_age_at_start, F.col("has_ages")),
     }
-    matched = _with_stint(_with_cars(laps, cars))
-    return matched.withColumns(derived).drop("stints", "stops", "has_ages", "covering")
+    return _with_stint(laps).withColumns(derived).drop("stints", "stops", "has_ages", "covering")
 
 
 def lap_table_columns(enriched_race_laps: DataFrame, *also_keep: str) -> DataFrame:
