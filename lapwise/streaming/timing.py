@@ -9,6 +9,7 @@ from lapwise.operators.histograms import with_rank
 from lapwise.operators.picks import drop_missing
 from lapwise.operators.unions import prefer, union_labelled
 from lapwise.plans.feed_timing import current_per_lap, with_lap_key
+from lapwise.session import HASHED_LOOKUPS, default_settings
 from lapwise.sinks.versioned import AppendOnlyTable
 from lapwise.storage import scratch_tables
 from lapwise.streaming.base import DerivingStream
@@ -116,14 +117,16 @@ class TrackRuns(DerivingStream):
 class PitLapMatch(DerivingStream):
     """Every pit stop paired with the lap that it was made on, whichever of the two lands first.
 
-    A batch appends the pairs that the table lacks, so its files hold each pair exactly once.
+    A batch appends the pairs that the table lacks, so its files hold each pair exactly once. Few
+    laps have a stop, so it finds the stops of its cars first, and then looks up only their laps.
     """
 
     schema = f"""
         pit_row_id bigint, lap_row_id bigint, {_LAP}, seconds_into_lap double,
         lane_duration double"""
     fact_schema = f"feed string, {_LAP}, row_id bigint, time timestamp, lane_duration double"
-    key = group = SESSION_CAR_LAP
+    key = SESSION_CAR_LAP
+    group = SESSION_CAR
 
     def _open_table(self, path: str) -> AppendOnlyTable:
         return AppendOnlyTable(self.spark, path, self.schema, self.key, index=self.index)
@@ -136,10 +139,23 @@ class PitLapMatch(DerivingStream):
         return drop_missing(union_labelled(feeds, "feed"), *SESSION_CAR_LAP, "time")
 
     def _update(self, facts: DataFrame) -> None:
-        stops, laps = (facts.where(F.col("feed") == name).alias(name) for name in ("pit", "lap"))
+        with (
+            default_settings(self.spark, HASHED_LOOKUPS),
+            scratch_tables(self.spark, "touched-stops") as keep,
+        ):
+            stops = keep(facts.where(F.col("feed") == "pit"))
+            wanted = stops.select(*self.key)
+            laps = self.facts.read(only=wanted).where(F.col("feed") == "lap")
+            stored = self.table.read(only=wanted)
+            new = self._pairs(stops, laps).join(stored, ["pit_row_id", "lap_row_id"], "left_anti")
+            self.table.write(keep(new), cache=False)
+
+    @staticmethod
+    def _pairs(stops: DataFrame, laps: DataFrame) -> DataFrame:
         into_lap = elapsed_seconds(F.col("pit.time"), F.col("lap.time"))
-        pairs = (
-            stops.join(laps, list(SESSION_CAR_LAP))
+        return (
+            stops.alias("pit")
+            .join(laps.alias("lap"), list(SESSION_CAR_LAP))
             .where(into_lap.between(0, LONGEST_LAP_SECONDS))
             .select(
                 F.col("pit.row_id").alias("pit_row_id"),
@@ -150,5 +166,3 @@ class PitLapMatch(DerivingStream):
             )
             .distinct()
         )
-        stored = self.table.read(only=stops.select(*self.group))
-        self.table.write(pairs.join(stored, ["pit_row_id", "lap_row_id"], "left_anti"))
