incremental_feed_refresh: stop reading a batch's rows over and over

Symptom: Each batch read all stored rows of its sessions six times, cached the rebuilt laps just to learn their keys, and kept rescanning the week index.
Evidence: On 0.1 GB the tool counted 74,232,912 rows read, 211 CPU seconds and 1,325 MB shuffled; its event log has 106 scans, 168 stages and 2,688 tasks.
Fix: Keep each feed's rows together in the files so that a scan skips the other feeds, look a batch's sessions up once for both storing and reading, give laps their week through their car, and leave repeated stints, codes and stops to the pick that drops them anyway.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2972 -> 2375 s, shuffle 11.40 -> 11.54 GB, spill 0.00 -> 0.00 GB, read 14.14 -> 8.18 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 742 -> 675 MB; at 6 GB of input CPU 13404 -> 12016 s, shuffle 76.22 -> 77.27 GB, spill 24.26 -> 16.94 GB, read 76.33 -> 45.31 GB, longest task 71 -> 52 s, peak JVM execution memory of a task 1712 -> 1712 MB; with hot keys, at 1 GB of input CPU 2850 -> 2441 s, shuffle 11.34 -> 11.34 GB, spill 0.00 -> 0.00 GB, read 15.58 -> 8.47 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 575 -> 575 MB.

@@ -64,7 +64,8 @@ class AppendOnlyTable:
     Rows are arranged by the columns of `key`, the first of which is an integer that is never null.
     Whenever `merge_every` folders of the same depth have piled up, they are merged into one. So
     folders stay few, while old rows are rewritten ever more rarely. Tables with the same first key
-    can share an `index`.
+    can share an `index`. Within a file, rows that agree in the columns of `sections` lie together,
+    so that a filter on these skips the pages of the others.
     """
 
     def __init__(
@@ -75,6 +76,7 @@ class AppendOnlyTable:
         key: Sequence[str],
         merge_every: int = 16,
         index: "LandingIndex | None" = None,
+        sections: Sequence[str] = (),
     ):
         self._spark = spark
         self._path = path
@@ -82,25 +84,30 @@ class AppendOnlyTable:
         self._key = key
         self._merge_every = merge_every
         self._index = index
+        self._order = (_BLOCK, *sections, *key)
 
     def write(self, rows: DataFrame, cache: bool = True) -> DataFrame:
         """Commit `rows`, and return them as they were stored.
 
         With an index, the rows are gone through for their keys first, and then in full. Turn the
-        `cache` off for rows that come straight from files, which are cheaper to read again.
+        `cache` off for rows that come straight from files, which are cheaper to read again. Rows
+        that have got their week from `LandingIndex.with_weeks` are gone through only once.
         """
         version, block = self._next_version(), key_block(self._key[0])
         folder = _Folder(version, version, 0)
         if self._index is None:
             self._write(rows.withColumn(_BLOCK, block), folder)
+        elif _WEEK in rows.columns:
+            self._write(rows.withColumn(_BLOCK, self._index.dated_block(block)), folder)
         else:
             needed = {*StructType.fromDDL(self._schema).names, self._index.time}
             rows = rows.select([name for name in rows.columns if name in needed])
             if cache:
                 rows.persist()
             try:
-                dated = join_group(rows, self._index.enter(rows), self._key[:1], "left")
-                self._write(dated.withColumn(_BLOCK, self._index.dated_block(block)), folder)
+                with storage.scratch_tables(self._spark, "landed-keys") as keep:
+                    dated = self._index.with_weeks(rows, self._index.enter(rows, keep))
+                    self._write(dated.withColumn(_BLOCK, self._index.dated_block(block)), folder)
             finally:
                 rows.unpersist()
         while pile := self._full_pile():
@@ -111,7 +118,8 @@ class AppendOnlyTable:
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The table's rows, or those that equal a row of `only` in the columns that it has.
 
-        These columns must include the first of the key.
+        These columns must include the first of the key. If `only` has its weeks from the index
+        already, they tell where to look, and the index is not read again.
         """
         folders = self._live()
         if only is None or not folders:
@@ -122,7 +130,7 @@ class AppendOnlyTable:
             blocks, covers = key_ranges(only, self._key[0], *finer)
             dated = self._index.blocks_by_week(only, blocks) if self._index else []
             nearby = self._scan(folders, blocks + dated).where(covers)
-            rows = join_group(nearby, only, only.columns, "left_semi")
+            rows = join_group(nearby, only, only.drop(_WEEK).columns, "left_semi")
         return (self._current(rows) if len(folders) > 1 else rows).drop(_VERSION, _BLOCK)
 
     def obsolete_folders(self) -> list[str]:
@@ -180,7 +188,7 @@ class AppendOnlyTable:
     def _write(self, rows: DataFrame, folder: _Folder) -> None:
         placed = conform(rows, f"{self._schema}, {_BLOCK} int")
         placed = placed.withColumn(_VERSION, F.lit(folder.version))
-        arranged = placed.hint("rebalance", _BLOCK).sortWithinPartitions(_BLOCK, *self._key)
+        arranged = placed.hint("rebalance", _BLOCK).sortWithinPartitions(*self._order)
         writer = arranged.write.options(**_WRITE_OPTIONS).partitionBy(_BLOCK)
         # A stream's batch has a session of its own.
         with default_settings(rows.sparkSession, SMALL_TASKS | HASHED_LOOKUPS):
@@ -204,17 +212,25 @@ class LandingIndex(AppendOnlyTable):
         per_week = _SESSION_BLOCKS_PER_WEEK if self._key[0] in SESSION else BLOCKS
         return F.coalesce(F.col(_WEEK) * BLOCKS + block % per_week, block)
 
-    def enter(self, rows: DataFrame) -> DataFrame:
-        """Enter the new keys of rows that have a time. Returns the entries for all their keys."""
+    def with_weeks(self, rows: DataFrame, entries: DataFrame) -> DataFrame:
+        """Add each row's week, from the `entries` for their keys."""
+        return join_group(rows, entries, self._key, "left")
+
+    def enter(self, rows: DataFrame, keep: storage.Keep) -> DataFrame:
+        """Enter the new keys of rows that have a time. Returns the entries for all their keys.
+
+        For such rows, these are exactly one per key. They are kept, and so cheap to use again.
+        """
         (key,) = self._key
         if self.time not in rows.columns:
             return self._entries_near(rows)
         week = F.floor((F.unix_seconds(F.min(self.time)) + _MONDAY_TO_EPOCH) / _WEEK_SECONDS)
-        with storage.scratch_tables(self._spark, "landed-keys") as keep:
-            landed = keep(rows.groupBy(key).agg(week.alias(_WEEK)))
-            known = self._entries_near(landed)
-            new = landed.dropna().join(known, key, "left_anti")
-            return known if new.isEmpty() else known.union(self.write(new))
+        landed = keep(rows.groupBy(key).agg(week.cast("int").alias("landed")))
+        entries = keep(landed.join(self._entries_near(landed), key, "left"))
+        new = entries.where(F.isnull(_WEEK)).select(key, F.col("landed").alias(_WEEK)).dropna()
+        if not new.isEmpty():
+            self.write(new)
+        return entries.select(key, F.coalesce(_WEEK, "landed").alias(_WEEK))
 
     def _entries_near(self, rows: DataFrame) -> DataFrame:
         (key,) = self._key
@@ -224,7 +240,11 @@ class LandingIndex(AppendOnlyTable):
     def blocks_by_week(self, wanted: DataFrame, blocks: list[int]) -> list[int]:
         """Where the rows of the wanted keys lie, which belong to these `blocks`."""
         (key,) = self._key
-        entries = self._scan(self._live(), blocks).join(wanted.select(key).distinct(), key, "semi")
+        if _WEEK in wanted.columns:
+            entries = wanted.select(key, _WEEK).dropna().withColumn(_BLOCK, key_block(key))
+        else:
+            keys = wanted.select(key).distinct()
+            entries = self._scan(self._live(), blocks).join(keys, key, "semi")
         # Stored folders are never rewritten, and older ones have all blocks in each week.
         places = F.array(self.dated_block(F.col(_BLOCK)), F.col(_WEEK) * BLOCKS + F.col(_BLOCK))
         found = entries.select(F.explode(places)).distinct()

@@ -10,6 +10,7 @@ from lapwise.layouts import reporting
 from lapwise.plans.feed_calendar import attach_race, race_calendar
 from lapwise.plans.feed_timing import car_details, cars_with_laps, enrich_laps, lap_table_columns
 from lapwise.sinks.folders import publish_csv
+from lapwise.storage import scratch_tables
 from lapwise.streaming.feeds import SessionFeedStream
 
 
@@ -28,6 +29,7 @@ class IncrementalLapTable(SessionFeedStream):
         fresh_tyre boolean, stop struct<entered: timestamp, lane_duration: double>,
         previous_stop struct<entered: timestamp, lane_duration: double>"""
     key = (*SESSION, "row_id")
+    fact_sections = ("feed",)
 
     def lap_table(self, sessions: DataFrame, meetings: DataFrame, as_of: datetime) -> DataFrame:
         """The lap table, with `session_key`, under the calendar as it stands at `as_of`."""
@@ -42,8 +44,14 @@ class IncrementalLapTable(SessionFeedStream):
         return publish_csv(self.lap_table(sessions, meetings, as_of), reporting.LAPS, destination)
 
     def _update(self, facts: DataFrame) -> None:
-        laps, *about_cars = self._by_feed(facts).values()
-        self.table.write(enrich_laps(laps, cars_with_laps(laps), car_details(*about_cars)))
+        laps = self._by_feed(facts)["feed_laps"]
+        # `car_details` picks one row per stint, code and stop, which drops their repeats too.
+        _, *about_cars = self._as_stored(facts).values()
+        with scratch_tables(self.spark, "touched-cars") as keep:
+            cars = keep(cars_with_laps(laps))
+            # Laps get their week from their car, so they need no cache and no join for it.
+            cars = self.index.with_weeks(cars, self.index.enter(cars, keep))
+            self.table.write(enrich_laps(laps, cars, car_details(*about_cars)))
 
 
 def enrichment_by_race(lap_table: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lapwise.keys import SESSION
 from lapwise.plans.feed_weather import decode_readings, newest_responses, usable_responses
+from lapwise.storage import scratch_tables
 from lapwise.streaming.base import TableStream
 
 
@@ -36,7 +37,8 @@ class WeatherIngest(TableStream):
         return self._landed("weather_responses")
 
     def _merge(self, batch: DataFrame) -> None:
-        self.index.enter(batch)
+        with scratch_tables(self.spark, "landed-keys") as keep:
+            self.index.enter(batch, keep)
         stored = F.col("stored_row_id")
         newer = (
             self.table.read(only=batch.select(*SESSION))
