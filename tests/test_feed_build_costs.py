@@ -1,8 +1,12 @@
-"""What the build of the feed's tables shuffles."""
+"""What the build of the feed's tables reads and shuffles."""
 
+import pytest
+
+from lapwise.jobs.feed_build import build_feed, feeds_from_tables
+from lapwise.layouts import reporting
 from lapwise.operators.crowding import CROWDED_ROWS_SETTING
-from lapwise.plans.feed_timing import car_details
-from tests.support import settings, table
+from lapwise.plans.feed_timing import car_details, fastest_laps, lap_table, pit_stops
+from tests.support import land, records, rows_of, settings, table, utc
 
 
 def shuffles(rows):
@@ -26,3 +30,41 @@ def test_car_details_take_one_shuffle_unless_a_car_is_crowded(spark):
     assert [car.driver for car in expected] == [None, "NEW", "TWO"]
     for details in (gathered, thinned_first):
         assert details.orderBy("driver_number").collect() == expected
+
+
+@pytest.fixture(scope="module")
+def built(spark, tmp_path_factory):
+    """The feeds of a race and a practice with missing keys and times, and their build."""
+    data, out = (tmp_path_factory.mktemp(name) for name in ("data", "out"))
+    day = {"season_id": 1, "date_start": "2026-06-07T13:00:00Z", "date_end": "2026-06-07T15:00:00Z"}
+    sessions = records("session_key session_name", (8, "Practice"), (9, "Race"), **day)
+    cars = ("row_id session_key driver_number", (1, 8, 7), (2, 9, 7), (3, 9, 5), (4, 9, 4))
+    laps = [(1, 9, 7, 1, None), (2, 9, 7, 2, 80.0), (2, 9, 7, 2, 80.0), (3, 9, 7, 3, 80.0)]
+    laps += [(4, 9, 5, 1, None), (5, 9, None, 1, 70.0), (6, 9, 6, None, 75.0)]
+    laps += [(7, 8, 7, 1, 60.0), (8, None, 7, 1, 50.0)]
+    lap = "row_id session_key driver_number lap_number lap_duration"
+    land(data, "feed_sessions", sessions)
+    land(data, "feed_laps", records(lap, *laps))
+    land(data, "feed_drivers", records(*cars, name_acronym="AAA"))
+    land(data, "feed_stints", records(*cars, lap_start=1, lap_end=2, compound="SOFT"))
+    land(data, "feed_pits", records(*cars, lap_number=2, pit_date="2026-06-07T13:03:00Z"))
+    build = build_feed(spark, str(data), str(out), utc(2026, 6, 8))
+    return feeds_from_tables(spark, str(data)), build
+
+
+def test_the_five_tables_scan_the_laps_once_between_them(spark, built):
+    _, build = built
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plans = (rows._jdf.queryExecution().sparkPlan() for rows in build.tables.values())
+        assert sum(plan.toString().count("feed_laps.parquet") for plan in plans) == 1
+
+
+def test_laps_without_a_car_or_a_time_and_repeats_give_the_rows_of_each_plan_alone(built):
+    feeds, build = built
+    laps, pits = feeds["feed_laps"], feeds["feed_pits"]
+    known = car_details(feeds["feed_stints"], feeds["feed_drivers"], pits), build.calendar
+    assert rows_of(build.tables[reporting.LAPS]) == rows_of(lap_table(laps, *known))
+    assert rows_of(build.tables[reporting.PIT_STOPS]) == rows_of(pit_stops(pits, *known))
+    assert rows_of(build.tables[reporting.FASTEST_LAPS]) == rows_of(fastest_laps(laps, *known))
+    assert rows_of(build.tables[reporting.FASTEST_LAPS], "lap_number compound") == [(2, "SOFT")]
+    assert build.written[reporting.LAPS.name] == 7
