lap_corrections_upsert: gather a batch's keys in one pass

Symptom: Applying a batch scanned it five times, three of them only for its keys, and cached all new laps and receipts just to learn their sessions.
Evidence: On 0.1 GB the tool counted 95,299,793 rows read, 112 CPU seconds and 940 MB shuffled; its event log shows the job scanning the laps 17 times.
Fix: Store each car's lap numbers and first landing time once, and serve both the lookup of known laps and the week index from that small table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2216 -> 1990 s, shuffle 10.93 -> 10.84 GB, spill 0.00 -> 0.00 GB, read 12.33 -> 5.39 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 705 -> 638 MB; at 6 GB of input CPU 8994 -> 9172 s, shuffle 65.93 -> 65.61 GB, spill 0.54 -> 1.13 GB, read 73.88 -> 32.22 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 738 -> 805 MB; with hot keys, at 1 GB of input CPU 2095 -> 2014 s, shuffle 9.00 -> 8.95 GB, spill 0.00 -> 0.00 GB, read 11.87 -> 5.63 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapwise.keys import SESSION_CAR_LAP
+from lapwise.keys import SESSION_CAR, SESSION_CAR_LAP
 from lapwise.operators.unions import union_all
 from lapwise.plans.feed_timing import with_lap_key
 from lapwise.sinks.versioned import LandingIndex, UpsertTable
@@ -16,6 +16,14 @@ _SCHEMA = """
     versions bigint, first_landed_at timestamp, receipt bigint"""
 
 
+def _laps_by_car(arrived: DataFrame) -> DataFrame:
+    """Each car's distinct `lap_numbers`, which are few, and when the first of them landed."""
+    return arrived.groupBy(*SESSION_CAR).agg(
+        F.collect_set("lap_number").alias("lap_numbers"),
+        F.min("first_landed_at").alias("first_landed_at"),
+    )
+
+
 class CorrectedLaps:
     """A stored table in which each lap has the values of its highest `row_id`.
 
@@ -26,8 +34,9 @@ class CorrectedLaps:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        weeks = LandingIndex(spark, f"{path}/_weeks", "session_key", "first_landed_at")
-        self._table = UpsertTable(spark, path, _SCHEMA, [*SESSION_CAR_LAP, "receipt"], index=weeks)
+        self._weeks = LandingIndex(spark, f"{path}/_weeks", "session_key", "first_landed_at")
+        key = [*SESSION_CAR_LAP, "receipt"]
+        self._table = UpsertTable(spark, path, _SCHEMA, key, index=self._weeks)
 
     def read(self) -> DataFrame:
         """Each lap's current values, its number of `versions` and its `first_landed_at`."""
@@ -39,7 +48,11 @@ class CorrectedLaps:
         arrived = with_lap_key(batch).withColumnRenamed("landed_at", "first_landed_at")
         arrived = arrived.withColumns({"versions": F.lit(1), "receipt": F.col("row_id")})
         with scratch_tables(self._spark, "lap-corrections") as keep:
-            known = keep(self._table.read(only=arrived.select(lap)))
+            # The lookup and the index go through the keys several times, so gather these once.
+            cars = keep(_laps_by_car(arrived))
+            wanted = cars.select(*SESSION_CAR, F.explode("lap_numbers").alias("lap_number"))
+            # Spark takes the laps for as small as their cars, and would broadcast them.
+            known = keep(self._table.read(only=wanted.hint("merge")))
             unseen = arrived.join(known, "receipt", "left_anti")
             laps = (
                 union_all([known.where(F.col("receipt").isNull()), unseen])
@@ -53,4 +66,5 @@ class CorrectedLaps:
                 )
                 .where(F.col("new_rows") > 0)
             )
-            self._table.write(union_all([laps, unseen.select(*lap, "receipt")]))
+            changes = union_all([laps, unseen.select(*lap, "receipt")])
+            self._table.write(self._weeks.with_weeks(changes, self._weeks.enter(cars, keep)))
